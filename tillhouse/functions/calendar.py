@@ -26,9 +26,9 @@ def hour_of(time: str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), day_of(time).cast("timestamp_ntz"))
 
 
-def each_day(first: date | Column, last: date | Column) -> Column:
-    """A generator of one row per day from ``first`` through ``last``."""
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+def day_literal(day: date | None) -> Column:
+    """A date found in the data. ``lit`` would leave None without a type, and fails before the year 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
 
 
 def days_between(first: date, last: date) -> list[date]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.values import quoted
 
 # Possessive quantifiers keep the matching linear, and off the stack, however long a field is.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 # Spellings that are valid beyond doubt, by type. Other spellings may be valid too.
 _SAFE_SPELLINGS = {

@@ -24,7 +24,7 @@ STRICT_JSON = {
 }
 
 _TAG = "~"
-_STRING_AFTER_QUOTE = r'((?:[^"\\]++|\\(?s:.))*+"?)'
+_STRING_AFTER_QUOTE = r'([^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"?)'
 
 
 def array_elements(document: str) -> Column:

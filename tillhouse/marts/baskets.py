@@ -9,39 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.sales import sold_lines
-from tillhouse.operators.frames import lookup
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize
 
 
 def product_pairs(orders: DataFrame, min_together: int = 3) -> DataFrame:
     """The pairs of products found in at least ``min_together`` baskets, with confidence and lift."""
-    members = _basket_members(orders)
-    pairs, per_product, all_baskets = run_together(
-        orders.sparkSession,
-        lambda: frequent_pairs(members, min_together).toDF("product_a", "product_b", "together"),
-        lambda: materialize(members.groupBy("item").count()),
-        lambda: _basket_count(members),
-    )
-    for side in "ab":
-        pairs = lookup(pairs, per_product.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    return pairs.selectExpr(
-        "product_a",
-        "product_b",
-        "together",
-        "baskets_a",
-        "baskets_b",
-        "together / baskets_a AS confidence",
-        f"double(together) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift",
-    )
+    pairs = frequent_pairs(_basket_members(orders), min_together)
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 
 def product_sets(orders: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(1, 1000)) -> DataFrame:
     """The sets of products, of any size, found in at least ``min_baskets`` and ``min_support`` of the baskets."""
     members = _basket_members(orders)
-    all_baskets = _basket_count(members)
+    all_baskets = members.select("basket").distinct().count()
     return frequent_sets(members, max(min_baskets, math.ceil(min_support * all_baskets))).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
@@ -68,7 +50,3 @@ def _basket_members(orders: DataFrame) -> DataFrame:
     """A basket is the distinct products that one order has a positive quantity of."""
     bought = orders.where("quantity > 0 AND order_id IS NOT NULL AND product_id IS NOT NULL")
     return materialize(bought.selectExpr("order_id AS basket", "product_id AS item").distinct())
-
-
-def _basket_count(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()

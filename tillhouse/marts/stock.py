@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import day_of, week_of
+from tillhouse.functions.calendar import day_literal, day_of, week_of
 from tillhouse.functions.totals import total
 from tillhouse.marts.dimensions import dimension
 from tillhouse.marts.sales import sold_lines
@@ -72,7 +72,7 @@ def weekly_out_rates(reports: DataFrame, products: DataFrame) -> DataFrame:
 def lost_sales(orders: DataFrame, reports: DataFrame) -> DataFrame:
     """Per product that was out while orders were taken: the units that it sold less than on as many stocked days."""
     order_day = day_of("order_date")
-    first, last = (F.lit(day).cast("date") for day in orders.agg(F.min(order_day), F.max(order_day)).first())
+    first, last = map(day_literal, orders.agg(F.min(order_day), F.max(order_day)).first())
     is_out = F.col("is_out")
     shortfall = "greatest(0, double(units_stocked) * out_days - double(units_out) * stocked_days)"
     return (

@@ -80,7 +80,8 @@ def _product_histories(daily: DataFrame, chain: Sequence[float], days: int) -> D
     weight = F.get(_doubles(recency), offset + HISTORY_DAYS) / whole
     chain_units = F.get(_doubles(chain), offset + HISTORY_DAYS)
     return (
-        daily.groupBy("product_id")
+        daily.repartition("product_id")
+        .groupBy("product_id")
         .agg(
             F.bool_or((offset < 0) & (units > 0)).alias("was_sold"),
             total(weight * units).alias("share"),

@@ -6,6 +6,7 @@ had lately. The first tells how likely a shortage is to last, the second how lik
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -30,46 +31,50 @@ def predict_shortages(products: DataFrame, reports: DataFrame, first_day: date,
     The model learns only from before ``first_day``. ``is_out`` and ``was_out`` say what was reported
     for the day and for the day before.
     """
-    lead = MEMORY_DAYS + TRAINING_DAYS
-    start = first_day - timedelta(lead)
-    calendars = materialize(_calendars(products, reports, start, lead + days))
-    record = _situations(calendars, MEMORY_DAYS, TRAINING_DAYS).groupBy("streak", "shortages")
+    last_day = first_day + timedelta(days - 1)
+    calendars = materialize(_calendars(products, reports, last_day, days + TRAINING_DAYS + MEMORY_DAYS))
+    record = _situations(calendars, range(days, days + TRAINING_DAYS)).groupBy("streak", "shortages")
     risks = _risks(record.agg(F.count("*").alias("seen"), F.count_if("is_out").alias("out")).collect())
     # One row per situation.
     table = F.broadcast(literal_rows(products.sparkSession, risks, "streak int, shortages int, risk double"))
     return (
-        _situations(calendars, lead, days)
+        _situations(calendars, range(days))
         .join(table, ["streak", "shortages"])
-        .withColumn("target_day", F.date_add(F.lit(start), "day_no"))
+        .withColumn("target_day", F.date_sub(F.lit(last_day), "age"))
         .selectExpr("product_id", "target_day", "is_out", "streak > 0 AS was_out", "risk")
     )
 
 
-def _calendars(products: DataFrame, reports: DataFrame, start: date, days: int) -> DataFrame:
-    """Per product, a text of one character for each day from ``start``: ``x`` if it was out, else ``.``."""
-    reported = reports.select("product_id", F.datediff(day_of("date"), F.lit(start)).alias("day_no"))
-    marks = f"transform(sequence(0, {days - 1}), day_no -> if(array_contains(out_days, day_no), 'x', '.'))"
+def _calendars(products: DataFrame, reports: DataFrame, last_day: date, days: int) -> DataFrame:
+    """Per product, a bit for each day that it was out, by its age on ``last_day``, in words of ``MEMORY_DAYS`` bits."""
+    reported = reports.select("product_id", F.datediff(F.lit(last_day), day_of("date")).alias("age"))
+    words = (
+        f"bit_or(if(age DIV {MEMORY_DAYS} = {word}, 1L << (age % {MEMORY_DAYS}), 0))"
+        for word in range(math.ceil(days / MEMORY_DAYS))
+    )
     return (
-        union_all([products.select("product_id"), reported.where(F.col("day_no").between(0, days - 1))])
+        union_all([products.select("product_id"), reported.where(F.col("age").between(0, days - 1))])
         .where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(F.bool_or(F.isnull("day_no")).alias("is_known"), F.collect_set("day_no").alias("out_days"))
+        .agg(F.bool_or(F.isnull("age")).alias("is_known"), F.expr(f"array({', '.join(words)}) AS words"))
         .where("is_known")
-        .selectExpr("product_id", f"array_join({marks}, '') AS calendar")
     )
 
 
-def _situations(calendars: DataFrame, first: int, days: int) -> DataFrame:
-    """Each product on each of ``days`` days, with its situation on the evening before."""
+def _situations(calendars: DataFrame, ages: range) -> DataFrame:
+    """Each product on each day of the given ``ages``, with its situation on the evening before."""
+    word, bit = f"age DIV {MEMORY_DAYS}", f"(age % {MEMORY_DAYS})"
     return (
-        calendars.selectExpr("*", f"explode(sequence({first}, {first + days - 1})) AS day_no")
-        .selectExpr("*", f"substring(calendar, day_no + 1 - {MEMORY_DAYS}, {MEMORY_DAYS}) AS past")
+        calendars.selectExpr("*", f"explode(sequence({ages[0]}, {ages[-1]})) AS age")
+        .selectExpr("*", f"(words[{word}] >> {bit}) | (words[{word} + 1] << ({MEMORY_DAYS} - {bit})) AS up_to_day")
+        .selectExpr("*", f"(up_to_day >> 1) & {2**MEMORY_DAYS - 1} AS past")
         .selectExpr(
             "product_id",
-            "day_no",
-            "substring(calendar, day_no + 1, 1) = 'x' AS is_out",
-            f"least({MEMORY_DAYS} - length(trim(TRAILING 'x' FROM past)), {MAX_STREAK}) AS streak",
-            f"least({MEMORY_DAYS} - length(replace(past, '.x', '.')), {MAX_SHORTAGES}) AS shortages",
+            "age",
+            "(up_to_day & 1) = 1 AS is_out",
+            # The ones below the lowest zero; then the ones whose day before is a zero.
+            f"least(bit_count(past & ~(past + 1)), {MAX_STREAK}) AS streak",
+            f"least(bit_count(past & ~(past >> 1)), {MAX_SHORTAGES}) AS shortages",
         )
     )
 

@@ -24,6 +24,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan that is dear to process, on all cores. One with more splits than there are cores is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def fenced(*columns: Column | str) -> Column:
     """Select ``columns`` such that the optimizer doesn't look into how they were made.
 

@@ -26,6 +26,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     levels = [singles.select(F.array("item").alias("items"), "baskets")]
     occurrences = (
         lookup(members, singles.select("item"), "item", "left_semi")
+        .repartition("basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1L AS baskets")

@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import lookup
-from tillhouse.storage.scratch import materialize, materialize_measured
+from tillhouse.session import run_together
+from tillhouse.storage.scratch import materialize
 
 
 def frequent_pairs(members: DataFrame, min_together: int, block_size: int = 512) -> DataFrame:
-    """``item_a`` < ``item_b`` and ``together`` for the pairs found in at least ``min_together`` baskets.
+    """The pairs ``item_a`` < ``item_b`` found in at least ``min_together`` baskets.
 
-    ``members`` holds distinct rows of ``basket`` and ``item``, and is read several times.
-
-    Pairing up a huge basket would be quadratic work, nearly all of it on pairs that occur nowhere
-    else. So each item sets aside its ``min_together - 1`` largest baskets among those of over
-    ``block_size`` items. A frequent pair still meets in the smallest basket that it shares, which
-    neither item can have set aside; only pairs that do meet are then looked up in the rest.
+    ``members`` holds distinct rows of ``basket`` and ``item``, and is read several times. A pair
+    comes with the baskets that hold both (``together``) and each (``baskets_a``, ``baskets_b``),
+    the ``confidence`` of b given a, and the ``lift`` over what chance would give.
     """
-    large, found = materialize_measured(_sizes(members).where(F.col("size") > block_size), baskets=F.count("*"))
-    if not found["baskets"]:
-        return _count_pairs(members.withColumn("blocks", F.lit(1))).where(F.col("together") >= min_together)
+    seen = Observation()
+    sizes = _sizes(members).observe(seen, F.count("*").alias("all"), F.count_if(F.col("size") > block_size).alias("large"))
+    large, per_item = run_together(
+        members.sparkSession,
+        lambda: materialize(sizes.where(F.col("size") > block_size)),
+        lambda: materialize(members.groupBy("item").count()),
+    )
+    if seen.get["large"]:
+        pairs = _count_pairs_sparingly(members, large, min_together, block_size)
+    else:
+        pairs = _count_pairs(members.withColumn("blocks", F.lit(1)))
+    pairs = pairs.where(F.col("together") >= min_together)
+    for side in "ab":
+        pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    return pairs.selectExpr(
+        "item_a",
+        "item_b",
+        "together",
+        "baskets_a",
+        "baskets_b",
+        "together / baskets_a AS confidence",
+        f"double(together) * {seen.get['all']} / (double(baskets_a) * baskets_b) AS lift",
+    )
+
 
+def _count_pairs_sparingly(members: DataFrame, large: DataFrame, min_together: int, block_size: int) -> DataFrame:
+    """Exact counts of all pairs that can reach ``min_together``, without pairing up the largest baskets.
+
+    That would be quadratic work, nearly all of it on pairs that occur nowhere else. Instead each
+    item sets aside its ``min_together - 1`` largest of the ``large`` baskets. A frequent pair still
+    meets in the smallest basket that it shares, which neither item can have set aside. Only the
+    pairs that do meet are then looked up in the baskets set aside.
+    """
     in_large = materialize(lookup(members, large, "basket", "inner"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     set_aside = materialize(in_large.withColumn("place", place).where(F.col("place") < min_together))
@@ -31,7 +58,7 @@ def frequent_pairs(members: DataFrame, min_together: int, block_size: int = 512)
     blocks = _sizes(left_in_large).select("basket", F.ceil(F.col("size") / block_size).cast("int").alias("blocks"))
     in_small = lookup(members, large, "basket", "left_anti").withColumn("blocks", F.lit(1))
     met = _count_pairs(in_small.unionByName(lookup(left_in_large, blocks, "basket")))
-    return _add_set_aside(met, set_aside, in_large, min_together).where(F.col("together") >= min_together)
+    return _add_set_aside(met, set_aside, in_large, min_together)
 
 
 def _sizes(members: DataFrame) -> DataFrame:
@@ -39,11 +66,16 @@ def _sizes(members: DataFrame) -> DataFrame:
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
-    """Count pairs tile by tile. A basket is hashed into ``blocks``, and a tile is one block or two."""
+    """Count pairs tile by tile. A basket is hashed into ``blocks``, and a tile is one block or two.
+
+    Collecting shrinks nothing, so the rows are shuffled as they are and not as partial lists.
+    """
     tiles = (
         members.withColumn("block", F.pmod(F.hash("item"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .repartition("basket", "low", "high")
+        .groupBy("basket", "low", "high")
         .agg(
             F.expr("collect_list(if(block <= partner, item, NULL)) AS low_items"),
             F.expr("collect_list(if(block > partner, item, NULL)) AS high_items"),

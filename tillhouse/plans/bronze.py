@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.environment import Environment
-from tillhouse.functions import json_text
 from tillhouse.functions.calendar import days_between
 from tillhouse.functions.totals import total
 from tillhouse.functions.values import to_text
@@ -100,7 +99,7 @@ def landing_report(lake: Lake, responses: DataFrame, first: date, last: date) ->
     documents = lake.documents().read(days).select(
         "ds",
         F.lit(1).alias("landed"),
-        F.size(json_text.array_elements("body")).alias("elements"),
+        F.json_array_length("body").alias("elements"),
         F.length("body").alias("body_chars"),
     )
     calendar = literal_rows(lake.spark, ([day] for day in days), "ds date")

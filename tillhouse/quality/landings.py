@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import LONG, OUT_OF_STOCK, TEXT, Dataset, schema_of
 from tillhouse.functions import json_text
-from tillhouse.functions.calendar import each_day
+from tillhouse.functions.calendar import day_literal
 from tillhouse.functions.totals import total
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.csv_records import FILE, LandedRecords, is_data_record, with_header_verdict
@@ -48,13 +48,15 @@ def readiness(records: DataFrame, responses: DataFrame, datasets: Sequence[Datas
     A date is ready unless an input is ``missing`` or ``unusable``; an ``empty`` one is valid.
     """
     files, span = materialize_measured(file_checks(records, datasets), first=F.min("ds"), last=F.max("ds"))
-    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    first, last = day_literal(span["first"]), day_literal(span["last"])
     answers = with_verdict(responses.where(F.col("ds").between(first, last)))
     names = [dataset.name for dataset in (*datasets, OUT_OF_STOCK)]
-    expected = records.sparkSession.range(0, 1, 1, 1).select(each_day(first, last).alias("ds"))
+    expected = records.sparkSession.range(0, 1, 1, 1).select(F.explode(F.sequence(first, last)).alias("ds"))
     inputs = union_all(
         [
-            files.selectExpr("ds", "dataset", "verdict = 'ok' AS usable", "data_records AS data_rows"),
+            files.where("verdict != 'unknown_dataset'").selectExpr(
+                "ds", "dataset", "verdict = 'ok' AS usable", "data_records AS data_rows"
+            ),
             answers.selectExpr(
                 "ds", f"'{OUT_OF_STOCK.name}' AS dataset", "verdict = 'accepted' AS usable", "size(elements) AS data_rows"
             ),

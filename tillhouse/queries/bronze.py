@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def bronze_api_backfill(spark: SparkSession, data_dir: str, last: date | None =
     """Pull each date from the run date through ``last``, by default the last one recorded, and report the gaps."""
     environment = fresh_environment(spark, data_dir)
     first = environment.settings.run_date
-    last = last or stock_responses(spark, data_dir).agg(F.max("ds")).first()[0] or date.min
+    last = last or stock_responses(spark, data_dir).agg(F.max("ds")).first()[0] or first - timedelta(1)
     responses = environment.service.responses(first, last)
     land_responses(environment.lake, responses)
     return landing_report(environment.lake, responses, first, last)

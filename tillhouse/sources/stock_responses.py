@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import LONG, OUT_OF_STOCK, TIME, Dataset
 from tillhouse.functions import json_text
 from tillhouse.functions.values import from_text
-from tillhouse.operators.frames import fenced
+from tillhouse.operators.frames import fenced, spread
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.scratch import materialize_measured
 
@@ -21,7 +21,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     ``empty_body``, ``broken_json`` and ``not_array``.
     """
     succeeded = F.col("status").between(200, 299)
-    parsed = responses.withColumn("elements", F.when(succeeded, json_text.array_elements("body")))
+    parsed = spread(responses).withColumn("elements", F.when(succeeded, json_text.array_elements("body")))
     verdict = (
         F.when(F.col("elements").isNotNull(), "accepted")
         .when(F.col("status").isNull(), "no_answer")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.datasets import OUT_OF_STOCK, Dataset
 from tillhouse.functions.calendar import week_of
 from tillhouse.operators.snapshots import newest_states
-from tillhouse.session import run_each, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.csv_records import RecordParser, rejected, sound_files
 from tillhouse.sources.stock_responses import parse_responses
 from tillhouse.storage.dated_table import DatedTable
@@ -28,20 +29,27 @@ def stream_exports(records: DataFrame, lake: Lake, datasets: Sequence[Dataset],
     """
     parser, known = RecordParser(datasets), {dataset.name: dataset for dataset in datasets}
 
+    def store(parsed: DataFrame) -> None:
+        arrivals = parsed.groupBy("dataset").agg(
+            F.expr("collect_set(if(_is_row, ds, NULL))"), F.expr("collect_set(nvl2(reason, ds, NULL))")
+        )
+        appends = []
+        for name, row_dates, reject_dates in arrivals.collect():
+            own = parsed.where(F.col("dataset") == name)
+            if row_dates:
+                rows = own.where("_is_row").select("ds", *parser.columns_of(known[name]))
+                appends.append(partial(lake.silver(known[name]).append_new, rows, row_dates))
+            if reject_dates:
+                appends.append(partial(lake.record_rejects(name).append_new, rejected(own), reject_dates))
+        run_together(lake.spark, *appends)
+
     def load(batch: DataFrame) -> None:
-        with cached(parser.parse(batch, sound_files(batch, datasets))) as parsed:
-            arrivals = parsed.groupBy("dataset").agg(
-                F.expr("collect_set(if(_is_row, ds, NULL))"), F.expr("collect_set(if(reason IS NULL, NULL, ds))")
-            )
-            appends = []
-            for name, row_dates, reject_dates in arrivals.collect():
-                own = parsed.where(F.col("dataset") == name)
-                if row_dates:
-                    rows = own.where("_is_row").select("ds", *parser.columns_of(known[name]))
-                    appends.append((lake.silver(known[name]), rows, row_dates))
-                if reject_dates:
-                    appends.append((lake.record_rejects(name), rejected(own), reject_dates))
-            run_each(lake.spark, lambda append: DatedTable.append_new(*append), appends)
+        with cached(sound_files(batch, datasets)) as sound:
+            # Once Spark has seen how few they are, it spares the records a shuffle.
+            sound.count()
+            parsed = parser.parse(batch, sound).withColumn("raw_text", F.expr("nvl2(reason, raw_text, NULL)"))
+            with cached(parsed):
+                store(parsed)
 
     return for_each_batch(records, lake.stream_progress("exports"), load, every)
 
@@ -56,7 +64,7 @@ def stream_stock_reports(responses: DataFrame, lake: Lake, every: str | None = N
     reports, rejects = stock_reports(lake), lake.rejects(OUT_OF_STOCK)
 
     def load(batch: DataFrame) -> None:
-        with cached(batch) as parsed:
+        with cached(parse_responses(batch)) as parsed:
             rows = parsed.where("_is_row").withColumn(reports.column, week_of("date"))
             faults = parsed.where("reason IS NOT NULL")
             run_together(
@@ -65,7 +73,7 @@ def stream_stock_reports(responses: DataFrame, lake: Lake, every: str | None = N
                 lambda: rejects.append_new(faults, rejects.dates_in(faults)),
             )
 
-    return for_each_batch(parse_responses(responses), lake.stream_progress("stock_reports"), load, every)
+    return for_each_batch(responses, lake.stream_progress("stock_reports"), load, every)
 
 
 def stream_newest_states(
