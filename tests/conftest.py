@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,9 @@ from tests import made_up_shop
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.lake import Lake
 
+# The tests are thousands of tiny jobs, which gain nothing from the JVM's optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,17 +19,22 @@ def spark(tmp_path_factory):
     properties = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "OFF",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with summer time, since no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = SparkSession.builder.master("local[*]").config(map=properties).getOrCreate()
+    # As on a cluster, a failed task is tried again.
+    session = SparkSession.builder.master("local[*,2]").config(map=properties).getOrCreate()
     yield session
     session.stop()
 
@@ -50,6 +59,18 @@ def empty_tables(tmp_path_factory):
     return made_up_shop.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each of the three folders of tables in turn."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(Folder(spark, tmp_path / "lake"))
+
+
+@pytest.fixture
+def jdbc_options():
+    """An empty database in the memory of the session's own JVM. Derby comes with Spark, and opens no port."""
+    return {"url": f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"}

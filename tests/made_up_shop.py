@@ -19,6 +19,7 @@ from tillhouse.datasets import (
     SHOP_DATASETS,
     TEXT,
     TIME,
+    Dataset,
     schema_of,
 )
 
@@ -32,22 +33,34 @@ SCHEMAS = {
 
 NAMES = [
     *(None, "", " ", "NULL", "\\N", "#first", "tea", "Tea", " tea ", "t\tea", "a, b", '"', '""', 'say "hi", twice'),
-    *("back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n\n", "7,x,3\r\n8", "é", "é", "É", "￮", "🍋"),
-    *("﻿mark", "\x01", " ", 'long, "text"\n' * 3000),
+    *("back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n\n", "7,x,3\r\n8", "é", "e\u0301", "É", "\uffee", "🍋"),
+    *("\ufeffmark", "\x01", "\u2028", 'long, "text"\n' * 3000),
 ]
 IDS = [None, -(2**63), -1, 0, 1, 2, 3, 4, 5, 6, 2**40, 2**63 - 1]
 NIGHTS = [date(2021, 11, day) for day in (19, 20, 21, 23, 25)]
+SNAPSHOT_DATES = [date(2021, 11, 17), date(2021, 11, 20), date(2021, 12, 24), date(2022, 1, 2), date(2022, 2, 20)]
+MIDNIGHTS = [datetime(2021, 11, 15) + timedelta(day) for day in (0, 1, 2, 4, 5, 6, 8, 20, 48, 90, 96, 97, 98, 99, 111)]
+# The last one doesn't exist on a clock in the session's zone.
+TIMES = [None, *MIDNIGHTS, *(day + timedelta(seconds=86399.9995) for day in MIDNIGHTS), datetime(2022, 3, 13, 2, 30)]
+VALUES = {
+    "bigint": IDS,
+    "int": [None, -(2**31), -2, 0, 1, 1, 2, 3, 2**31 - 1],
+    "string": NAMES,
+    "timestamp_ntz": TIMES,
+    "double": [None, 0.0, -0.0, float("nan"), float("inf"), 0.1 + 0.2, 5e-324, 1e21],
+}
 
 ODD_INTEGERS = ["+8", "008", '"8"', "-0", " 6 ", "7.0", '""', "x", "0x1", "٣", '"5\n"', "2147483648", str(2**63), "-"]
 ODD_TIMES = [
-    *("2021-11-19", "2021-11-19T00:00:00Z", "2021-11-19 02:00:00+02", "2021-11-18 14:30:00.000-09:30", '""', "notadate"),
-    *("2021-13-01", "2021-02-30 10:00:00", "2021-11-19 25:61:00", "0000-00-00 00:00:00", "2021-11-07 04:00:00Z"),
+    *("2021-11-19", "2021-11-19T00:00:00Z", "2021-11-19 02:00:00+02", "2021-11-18 14:30:00.000-09:30", '""'),
+    *("notadate", "2021-13-01", "2021-02-30 10:00:00", "2021-11-19 25:61:00", "0000-00-00 00:00:00"),
+    "2021-11-07 04:00:00Z",
 ]
 ODD_ELEMENTS = [
     *("null", "5", '"text"', '"{\\"product_id\\":1}"', "[1]", "true", "{}", '{"product_id":"2"}', '{"product_id":3.5}'),
     *('{"Product_ID":4,"date":null}', '{"product_id":[1],"date":false}', '{"product_id":1,"date":""}'),
     *('{"date":20211119}', f'{{"product_id":{2**63}}}', '{"product_id":2,"date":"2021-11-19T02:00:00+02:00"}'),
-    *('{"note":"~\\"]},{\\n","origin":{"date":"x"}}', '{"":"","~product_id":1}'),
+    *('{"note":" \\"]},{\\n","origin":{"date":"x"}}', '{"":""," product_id":1}'),
 ]
 BAD_ANSWERS = [
     *((None, None), (None, "[]"), (500, "[]"), (199, "[]"), (300, "[1]"), (200, None), (200, ""), (204, " \t\r\n")),
@@ -84,29 +97,21 @@ def write_tables(folder: Path, rows: dict[str, list]) -> str:
 def awkward_rows(seed: int = 7) -> dict[str, list]:
     """Few values in many combinations, so that nulls, repeats, conflicts, ties and extremes all meet."""
     pick = random.Random(seed)
-    days = [datetime(2021, 11, 15) + timedelta(days) for days in (0, 1, 2, 4, 5, 6, 8, 20, 48, 90, 96, 97, 98, 99, 111)]
-    # The last one doesn't exist on a clock in the session's zone.
-    times = [None, *days, *(day + timedelta(seconds=86399.9995) for day in days), datetime(2022, 3, 13, 2, 30)]
-    choices = {
-        "bigint": IDS,
-        "int": [None, -(2**31), -2, 0, 1, 1, 2, 3, 2**31 - 1],
-        "string": NAMES,
-        "timestamp_ntz": times,
-        "double": [None, 0.0, -0.0, float("nan"), float("inf"), 0.1 + 0.2, 5e-324, 1e21],
-        "date": [date(2021, 11, 17), date(2021, 11, 20), date(2021, 12, 24), date(2022, 1, 2), date(2022, 2, 20)],
-    }
 
     def rows_of(table: str, count: int) -> list[tuple]:
-        rows = [tuple(pick.choice(choices[field.dataType.simpleString()]) for field in SCHEMAS[table]) for _ in range(count)]
-        return rows + pick.choices(rows, k=count // 4)
+        choices = [VALUES[field.dataType.simpleString()] for field in SCHEMAS[table]]
+        rows = [tuple(map(pick.choice, choices)) for _ in range(count)]
+        return rows + pick.choices(rows, k=count // 4) + [(None,) * len(choices)] * 2
 
-    counts = {"shop_orders": 300, "shop_products": 16, "shop_clients": 60, "out_of_stock": 120, "events": 80}
-    rows = {dataset.source_table: [] for dataset in ALL_DATASETS} | {"events": []}
-    for table in rows:
-        rows[table] = rows_of(table, counts.get(table, 10)) + [(None,) * len(SCHEMAS[table])] * 2
+    counts = dict.fromkeys((dataset.source_table for dataset in ALL_DATASETS), 10)
+    counts |= {"shop_orders": 300, "shop_products": 16, "shop_clients": 60, "out_of_stock": 120, "events": 80}
+    rows = {table: rows_of(table, count) for table, count in counts.items()}
     rows["events"] += [(1, None, None, None, zero, None) for zero in (0.0, -0.0)]
-    rows["shop_clients"] += [(100 + link + end, f" Link\t{link}" if end else f"link {link}", 1) for link in range(9) for end in (0, 1)]
-    rows["product_snapshots"] = [(*row, day) for day in choices["date"] for row in pick.sample(rows["shop_products"], 17)]
+    for link in range(9):
+        rows["shop_clients"] += [(100 + link, f"link {link}", 1), (101 + link, f" Link\t{link}", 1)]
+    rows["product_snapshots"] = [
+        (*product, day) for day in SNAPSHOT_DATES for product in pick.sample(rows["shop_products"], 17)
+    ]
     rows["landed_csv"] = _landed_csv(pick, rows)
     rows["stock_responses"] = _stock_responses(pick, rows["out_of_stock"])
     return rows
@@ -116,39 +121,46 @@ def _landed_csv(pick: random.Random, rows: dict[str, list]) -> list[tuple]:
     files = []
     for dataset in SHOP_DATASETS:
         header, source = ",".join(dataset.columns), rows[dataset.source_table][-40:]
-        rest = "," * (len(dataset.columns) - 1)
-        odd = ["", "   ", "\t", "1", rest + ",", rest + ',"a, b"', *(number + rest for number in ODD_INTEGERS)]
-        if dataset.name == "orders":
-            odd += [f"9,1,1,1,1,{time}" for time in ODD_TIMES] + [f"9,x,1,1,{number},x" for number in ODD_INTEGERS[:2]]
-            odd += [f"9,1,1,1,{number}," for number in ODD_INTEGERS]
-        for night in NIGHTS:
-            if (dataset.name, night.day) in (("stores", 21), ("store_types", 23)):
-                continue
-            if (dataset.name, night.day) in (("aisles", 20), ("orders", 21), ("clients", 25)):
-                files.append((dataset.name, night, 0, [header]))
-                continue
-            late = [f"{night.day}{day},1,1,1,1,2021-11-{day}" for day in range(18, 26) if dataset.name == "orders"]
-            for spelling in (header, '"' + header.upper().replace(",", '","') + '"'):
-                records = [*map(csv_record, pick.sample(source, len(source) // 2)), *pick.sample(odd, 12), *late]
-                files.append((dataset.name, night, 0, [spelling, *records]))
-        for wrong in (",".join(reversed(dataset.columns)), header + ",", " " + header, rest, ""):
-            files.append((dataset.name, pick.choice(NIGHTS), 0, [wrong, csv_record(source[0]), ""]))
+        files += [(dataset.name, night, 0, texts) for night, texts in _sound_files(pick, dataset, source)]
+        reordered, doubled = ",".join(reversed(dataset.columns)), f"{header},{dataset.columns[0]}"
+        for wrong in (reordered, doubled, header + ",", " " + header, "," * (len(dataset.columns) - 1), ""):
+            records = [wrong, csv_record(source[0]), csv_record([*source[1], "extra"]), ""]
+            files.append((dataset.name, pick.choice(NIGHTS), 0, records))
         files.append((dataset.name, date(2021, 11, 26), 1, [header, csv_record(source[0])]))
     files.append(("gift cards/../50%", NIGHTS[0], 0, ["id", "1"]))
     records = [
         (file_id, dataset, night, number, text)
-        for file_id, (dataset, night, first, texts) in enumerate(files)
-        for number, text in enumerate(texts, first)
+        for file_id, (dataset, night, first_number, texts) in enumerate(files)
+        for number, text in enumerate(texts, first_number)
     ]
     return pick.sample(records, len(records))
 
 
+def _sound_files(pick: random.Random, dataset: Dataset, source: list[tuple]):
+    header, rest = ",".join(dataset.columns), "," * (len(dataset.columns) - 1)
+    odd = ["", "   ", "\t", "1", rest + ",", rest + ',"a, b"', *(number + rest for number in ODD_INTEGERS)]
+    if dataset.name == "orders":
+        odd += [f"9,1,1,1,1,{time}" for time in ODD_TIMES] + [f"9,x,1,1,{number},x" for number in ODD_INTEGERS[:2]]
+        odd += [f"9,1,1,1,{number}," for number in ODD_INTEGERS]
+    for night in NIGHTS:
+        if (dataset.name, night.day) in (("aisles", 20), ("orders", 21), ("clients", 25)):
+            yield night, [header]
+        elif (dataset.name, night.day) not in (("stores", 21), ("store_types", 23)):
+            late = [f"{night.day}{day},1,1,1,1,2021-11-{day}" for day in range(18, 26) if dataset.name == "orders"]
+            for spelling in (header, '"' + header.upper().replace(",", '","') + '"'):
+                usual = map(csv_record, pick.sample(source, len(source) // 2))
+                yield night, [spelling, *usual, *pick.sample(odd, 12), *late]
+
+
 def _stock_responses(pick: random.Random, reports: list[tuple]) -> list[tuple]:
+    usual = [json.dumps({"product_id": product, "date": time and str(time)}) for product, time in reports]
+
     def page() -> str:
-        usual = [json.dumps({"product_id": product, "date": time and str(time)}) for product, time in pick.sample(reports, 25)]
-        return "\n[ " + ",\r\n\t".join(usual + pick.sample(ODD_ELEMENTS, 9)) + "] "
+        return "\n[ " + ",\r\n\t".join(pick.sample(usual, 25) + pick.sample(ODD_ELEMENTS, 9)) + "] "
 
-    answers = [(night, 200, page()) for night in (*NIGHTS[:1], *NIGHTS[2:4], date(2021, 11, 18), date(2021, 11, 28)) for _ in "ab"]
+    nights_with_pages = [date(2021, 11, day) for day in (19, 21, 23, 18, 28)]
+    answers = [(night, 200, page()) for night in nights_with_pages * 2]
     answers += [answers[0], (NIGHTS[1], 299, "[]")]
     answers += [(night, status, body) for night in (NIGHTS[0], NIGHTS[4]) for status, body in BAD_ANSWERS]
-    return [(number, night, datetime(2021, 12, 1), status, body) for number, (night, status, body) in enumerate(answers)]
+    fetched_at = datetime(2021, 12, 1)
+    return [(number, night, fetched_at, status, body) for number, (night, status, body) in enumerate(answers)]

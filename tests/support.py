@@ -1,20 +1,52 @@
-"""Comparing results as multisets, with each other and with DuckDB."""
+"""Building small inputs, and comparing results as multisets, with each other and with DuckDB."""
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 
 from tests.made_up_shop import SCHEMAS
+from tillhouse.datasets import RECORD_SCHEMA, Dataset
+from tillhouse.operators.frames import literal_rows
+from tillhouse.sources.csv_records import LandedRecords
+from tillhouse.sources.feed import Feed
+
+FRIDAY, SATURDAY, SUNDAY = (date(2021, 11, day) for day in (19, 20, 21))
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def frame(spark, rows, schema):
+    return literal_rows(spark, rows, schema if isinstance(schema, str) else schema.toDDL())
+
+
+def landed(spark, dataset: Dataset, records_by_date: dict[date, list[str]]) -> Feed:
+    """One sound file per date, with the given data records."""
+    records = [
+        (file_id, dataset.name, day, record_no, text)
+        for file_id, (day, texts) in enumerate(records_by_date.items())
+        for record_no, text in enumerate([",".join(dataset.columns), *texts])
+    ]
+    return LandedRecords(frame(spark, records, RECORD_SCHEMA), [dataset]).feed(dataset)
+
+
+def data_files(folder) -> set[Path]:
+    """The data files below a folder. Spark never gives a rewritten file its old name."""
+    return set(Path(folder.path).rglob("part-*"))
+
+
 def bag(rows) -> Counter:
     """Rows, or a DataFrame's, as a multiset. Doubles count to 12 digits, NaN equals NaN, and 0.0 equals -0.0."""
     rows = rows.collect() if hasattr(rows, "collect") else rows
-    return Counter(tuple(f"{value + 0.0:.12g}" if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value):
+    if isinstance(value, float):
+        return f"{value + 0.0:.12g}"
+    return tuple(value) if isinstance(value, list) else value
 
 
 def database(data_dir: str, **results):

@@ -41,6 +41,7 @@ STATED_IN_SQL = [
     (warehouse.new_table_onboarding, warehouse_sql.DISTINCT_EVENTS),
     (warehouse.warehouse_load, warehouse_sql.TABLE_MEASURES),
     (warehouse.warehouse_atomic_publish, warehouse_sql.SWITCHED_TABLES),
+    (warehouse.warehouse_verification, warehouse_sql.VERIFIED_TABLES),
     (warehouse.warehouse_refresh_newest, warehouse_sql.NEWEST_PRODUCT_SNAPSHOT),
     (history.product_snapshot_diff, history_sql.PRODUCT_CHANGES),
     (history.product_history, history_sql.PRODUCT_VERSIONS),
@@ -49,6 +50,7 @@ STATED_IN_SQL = [
     (history.out_of_stock_accumulate, history_sql.STOCK_HISTORY),
     (quality.csv_header_check, quality_sql.HEADER_VERDICTS),
     (quality.csv_rejects, quality_sql.FAULTY_RECORDS),
+    (quality.csv_header_repair, quality_sql.REBOUND_RECORDS),
     (quality.api_response_check, quality_sql.RESPONSE_VERDICTS),
     (quality.api_element_rejects, quality_sql.FAULTY_ELEMENTS),
     (quality.api_schema_drift, quality_sql.FIELD_CENSUS),
@@ -59,6 +61,7 @@ STATED_IN_SQL = [
     (quality.orphan_references, quality_sql.ORPHANS),
     (quality.late_orders, quality_sql.LATE_ORDERS),
     (quality.source_reconciliation, quality_sql.DRIFT_BY_DAY),
+    (quality.stock_reconciliation, quality_sql.STOCK_DRIFT_BY_DAY),
     (quality.column_profile, quality_sql.COLUMN_PROFILES),
     (marts.product_dimension, marts_sql.NAMED_PRODUCTS),
     (marts.order_facts, marts_sql.WIDE_ORDER_LINES),
@@ -82,8 +85,6 @@ STATED_IN_SQL = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL])
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, query, sql, data_dir):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

@@ -64,10 +64,13 @@ class Dataset:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def is_from_service(self) -> bool:
+        """Whether the dataset is pulled from the stock service instead of being exported from the database."""
+        return self.name == OUT_OF_STOCK.name
+
 
-def _shop_dataset(
-    name: str, schema: StructType, key_columns: int = 1, split_column: str | None = None
-) -> Dataset:
+def _shop_dataset(name: str, schema: StructType, key_columns: int = 1, split_column: str | None = None) -> Dataset:
     key = tuple(schema.fieldNames()[:key_columns])
     return Dataset(name, schema, SHOP_PREFIX + name, name, key, split_column)
 

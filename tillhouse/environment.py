@@ -17,8 +17,8 @@ from tillhouse.sources.tables import DatabaseTables, StoredTables, TableSource
 from tillhouse.storage.database_warehouse import DatabaseWarehouse
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import new_folder
-from tillhouse.storage.warehouse import StoredWarehouse, Warehouse
+from tillhouse.storage.stored_warehouse import StoredWarehouse
+from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +31,11 @@ class Environment:
     """
 
     def __init__(self, spark: SparkSession, settings: Settings):
+        if not settings.lake_root:
+            raise ValueError(f"{PREFIX}lake is not set")
         self.spark = spark
         self.settings = settings
-        root = Folder(spark, settings.lake_root) if settings.lake_root else new_folder(spark, "lake")
-        self.lake = Lake(root, settings.service_file)
+        self.lake = Lake(Folder(spark, settings.lake_root), settings.service_file)
 
     @cached_property
     def stored_tables(self) -> StoredTables:
@@ -66,14 +67,10 @@ class Environment:
             raise ValueError(f"two of the tables {self.settings.tables} and the stock service feed the same dataset")
         return datasets
 
-    @property
-    def stock_dataset(self) -> Dataset:
-        return self.configured(OUT_OF_STOCK)
-
     @property
     def datasets(self) -> list[Dataset]:
         """The one list that drives all layers."""
-        return [*self.table_datasets, self.stock_dataset]
+        return [*self.table_datasets, self.configured(OUT_OF_STOCK)]
 
     def dataset_for(self, source_table: str) -> Dataset:
         """The dataset that a table feeds. One without a declared schema has the schema that its source reports."""

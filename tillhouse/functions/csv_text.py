@@ -13,44 +13,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.values import quoted
+from tillhouse.functions.sql_text import quoted
 
 # Possessive quantifiers keep the matching linear, and off the stack, however long a field is.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
+_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+
 # Spellings that are valid beyond doubt, by type. Other spellings may be valid too.
-_SAFE_SPELLINGS = {
+_PLAIN_SPELLINGS = {
     "bigint": r"-?[0-9]{1,18}+",
     "int": r"-?[0-9]{1,9}+",
     "string": rf'[^",]++|{_QUOTED_FIELD}',
-    "timestamp_ntz": (
-        r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
-        r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-    ),
+    "timestamp_ntz": rf"[12][0-9]{{3}}-(?:{_DAY_OF_ANY_YEAR})(?: {_CLOCK})?",
 }
 
 
-def fields(record: str) -> Column:
-    """The text of each of the record's fields."""
-    record = quoted(record)
-    as_written = rf"""CASE
-        WHEN contains({record}, '"')
-        THEN regexp_extract_all(concat({record}, ','), r'\G({_QUOTED_FIELD}|[^,]*+),', 1)
-        ELSE split({record}, ',')
-    END"""
-    return F.expr(f"""transform({as_written}, field -> CASE
-        WHEN startswith(field, '"') AND endswith(field, '"')
-        THEN replace(substring(field, 2, length(field) - 2), '""', '"')
-        WHEN field != '' THEN field
-    END)""")
+def split_record(record: str) -> Column:
+    """The record's fields as they are written, quotes included."""
+    return F.expr(_split(quoted(record)))
+
+
+def field_text(field: str) -> Column:
+    """The text that one of the fields of ``split_record`` stands for."""
+    return F.expr(_unquote(quoted(field)))
+
 
+def field_texts(record: str) -> Column:
+    """The text of each of the record's fields. Spark interprets this, so it is for headers and not for data."""
+    return F.expr(f"transform({_split(quoted(record))}, field -> {_unquote('field')})")
 
-def is_blank(record: str) -> Column:
-    """Whether the record is empty or only spaces."""
-    return F.expr(f"ltrim({quoted(record)}) = ''")
 
+def plain_record_pattern(schema: StructType) -> str:
+    """A regular expression that most well-formed records of ``schema`` match, and no malformed one does."""
+    spellings = (_PLAIN_SPELLINGS.get(field.dataType.simpleString(), "") for field in schema)
+    return r"\A" + ",".join(f"(?:{spelling})?" for spelling in spellings) + r"\z"
 
-def plainly_fits(record: str, schema: StructType) -> Column:
-    """A quick test that most well-formed records pass and no malformed one does."""
-    spellings = (_SAFE_SPELLINGS.get(field.dataType.simpleString(), "") for field in schema)
-    return F.col(quoted(record)).rlike(r"\A" + ",".join(f"(?:{spelling})?" for spelling in spellings) + r"\z")
+
+def _split(record: str) -> str:
+    return rf"""CASE
+        WHEN contains({record}, '"') THEN regexp_extract_all(concat({record}, ','), r'\G({_QUOTED_FIELD}|[^,]*+),', 1)
+        ELSE split({record}, ',')
+    END"""
+
+
+def _unquote(field: str) -> str:
+    return f"""CASE
+        WHEN {field} LIKE '"%"' THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        WHEN {field} != '' THEN {field}
+    END"""

@@ -1,10 +1,10 @@
-"""Strict reading of JSON arrays, element by element.
+"""Strict reading of JSON arrays, element by element, with Spark's own JSON parser.
 
 ``from_json`` hands over any JSON value as text, but then ``"2"`` and ``2`` look alike, and it
 ignores whatever follows the first value. ``parse_json`` keeps types, but refuses a whole document
-for one repeated name. So every string of a document is first given a leading tag. The text of a
-*tagged value* then shows its type by its first character, and an untagged string placed after the
-document proves that the parser came through to the end. JSON null is SQL null.
+for one repeated name. So every string of a document is first *tagged* with a leading space. The
+text of a tagged value then shows its type by its first character, and an untagged string placed
+after the document proves that the parser came through to the end. JSON null is SQL null.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import quoted
+from tillhouse.functions.sql_text import quoted, string_literal
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -23,13 +23,15 @@ STRICT_JSON = {
     "maxNumLen": str(2**31 - 1),
 }
 
-_TAG = "~"
-_STRING_AFTER_QUOTE = r'([^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"?)'
+# Once escaped backslashes and quotes are respelt, every quote begins or ends a string.
+# A space after it is then the string's tag, or white space that means nothing.
+_TAGGING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" '))
+_TAGGED_STRING = r'" ?([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 
 def array_elements(document: str) -> Column:
     """The tagged elements if the document is exactly one well-formed array, else null."""
-    wrapped = F.concat(F.lit("["), _tagged(document), F.lit(',["end"]]'))
+    wrapped = F.expr(f"""concat('[', {_tagged(document)}, ',["end"]]')""")
     # ``transform`` gives the parsed document a name, so that it is parsed once for its three uses.
     return F.transform(
         F.array(F.from_json(wrapped, "array<array<string>>", STRICT_JSON)),
@@ -39,8 +41,8 @@ def array_elements(document: str) -> Column:
 
 def is_one_value(document: str) -> Column:
     """Whether the document is exactly one well-formed JSON value of any type."""
-    parts = F.from_json(F.concat(F.lit("["), _tagged(document), F.lit(',"end"]')), "array<string>", STRICT_JSON)
-    return F.slice(parts, 2, 2).eqNullSafe(F.lit(["end"]))
+    wrapped = F.expr(f"""concat('[', {_tagged(document)}, ',"end"]')""")
+    return F.slice(F.from_json(wrapped, "array<string>", STRICT_JSON), 2, 2).eqNullSafe(F.lit(["end"]))
 
 
 def is_white_space(document: str) -> Column:
@@ -53,7 +55,7 @@ def json_type(value: str) -> Column:
     value = quoted(value)
     return F.expr(f"""CASE
         WHEN {value} IS NULL THEN 'null'
-        WHEN startswith({value}, '{_TAG}') THEN 'string'
+        WHEN startswith({value}, ' ') THEN 'string'
         WHEN startswith({value}, '{{') THEN 'object'
         WHEN startswith({value}, '[') THEN 'array'
         WHEN {value} IN ('true', 'false') THEN 'boolean'
@@ -63,12 +65,12 @@ def json_type(value: str) -> Column:
 
 def string_content(value: str) -> Column:
     """The text of a tagged string; null for values of other types."""
-    return F.expr(f"CASE WHEN startswith({quoted(value)}, '{_TAG}') THEN substring({quoted(value)}, 2) END")
+    return F.expr(f"CASE WHEN startswith({quoted(value)}, ' ') THEN substring({quoted(value)}, 2) END")
 
 
 def named_members(value: str, names: Sequence[str]) -> Column:
     """A struct of the tagged values that an object has under ``names``, matched with case; null for other types."""
-    tagged_names = ", ".join(f"{quoted(_TAG + name)}: string" for name in names)
+    tagged_names = ", ".join(f"{quoted(' ' + name)}: string" for name in names)
     plain_names = ", ".join(f"{quoted(name)}: string" for name in names)
     return F.from_json(_if_object(value), f"struct<{tagged_names}>", STRICT_JSON).cast(f"struct<{plain_names}>")
 
@@ -91,14 +93,17 @@ def as_json(value: str) -> Column:
     """A tagged value as ordinary JSON text."""
     content = string_content(value)
     return (
-        F.when(F.col(quoted(value)).isNull(), "null")
-        .when(content.isNotNull(), F.btrim(F.to_json(F.array(content)), F.lit("[]")))
-        .otherwise(F.regexp_replace(quoted(value), f'"{_TAG}?{_STRING_AFTER_QUOTE}', '"$1'))
+        F.when(F.isnull(quoted(value)), "null")
+        .when(F.isnotnull(content), F.btrim(F.to_json(F.array(content)), F.lit("[]")))
+        .otherwise(F.regexp_replace(quoted(value), _TAGGED_STRING, '"$1'))
     )
 
 
-def _tagged(document: str) -> Column:
-    return F.regexp_replace(quoted(document), f'"{_STRING_AFTER_QUOTE}', f'"{_TAG}$1')
+def _tagged(document: str) -> str:
+    text = quoted(document)
+    for old, new in _TAGGING:
+        text = f"replace({text}, {string_literal(old)}, {string_literal(new)})"
+    return text
 
 
 def _if_object(value: str) -> Column:

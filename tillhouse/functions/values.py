@@ -13,38 +13,38 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     IntegralType,
+    MapType,
     StringType,
     StructType,
     TimestampNTZType,
     TimestampType,
 )
 
+from tillhouse.functions.sql_text import quoted
+
 _INTEGER = r"[+-]?[0-9]++"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)"
+_BYTES = r"\\x(?:\p{XDigit}{2})*+"
 
+_NESTED_TYPES = (ArrayType, MapType, StructType)
 _NESTED_AS_JSON = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
-def quoted(column: str) -> str:
-    """A column name as Spark must be given it if it may hold dots, spaces or back quotes."""
-    return "`" + column.replace("`", "``") + "`"
-
-
 def to_text(column: str, data_type: DataType) -> Column:
     """The text that ``from_text`` turns back into the same value. Null stays null."""
-    value = F.col(quoted(column))
+    value = quoted(column)
     if isinstance(data_type, TimestampType):
-        return F.expr(f"concat(CAST({_in_utc(quoted(column))} AS STRING), '+00')")
+        return F.expr(f"concat(CAST({_in_utc(value)} AS STRING), '+00')")
     if isinstance(data_type, BinaryType):
         return F.concat(F.lit("\\x"), F.hex(value))
-    if isinstance(data_type, (ArrayType, StructType)):
+    if isinstance(data_type, _NESTED_TYPES):
         return F.to_json(value, _NESTED_AS_JSON)
-    return value.cast("string")
+    return F.expr(f"CAST({value} AS STRING)")
 
 
 def from_text(column: str, data_type: DataType) -> Column:
@@ -57,17 +57,14 @@ def from_text(column: str, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.col(text)
     if isinstance(data_type, IntegralType):
-        number = f"try_cast({text} AS {data_type.simpleString()})"
-        return F.expr(f"CASE WHEN {_spells(text, _INTEGER)} THEN {number} END")
+        return F.expr(f"CASE WHEN {_spells(text, _INTEGER)} THEN try_cast({text} AS {data_type.simpleString()}) END")
     if isinstance(data_type, TimestampNTZType):
         return F.expr(_utc_time(text))
     if isinstance(data_type, TimestampType):
-        since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {_utc_time(text)})"
-        return F.expr(f"timestamp_micros({since_epoch})")
+        return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {_utc_time(text)}))")
     if isinstance(data_type, BinaryType):
-        is_hex = _spells(text, r"\\x(?:\p{XDigit}{2})*+")
-        return F.expr(f"CASE WHEN {is_hex} THEN unhex(substring({text}, 3)) END")
-    if isinstance(data_type, (ArrayType, StructType)):
+        return F.expr(f"CASE WHEN {_spells(text, _BYTES)} THEN unhex(substring({text}, 3)) END")
+    if isinstance(data_type, _NESTED_TYPES):
         return F.from_json(text, data_type, _NESTED_AS_JSON)
     return F.col(text).try_cast(data_type)
 
@@ -77,9 +74,11 @@ def _spells(text: str, pattern: str) -> str:
 
 
 def _utc_time(text: str) -> str:
+    without_offset, with_offset = f"{_DATE}(?:{_CLOCK})?", _DATE + _CLOCK + _OFFSET
+    instant = f"try_cast({text} AS TIMESTAMP_LTZ)"
     return f"""CASE
-        WHEN {_spells(text, f"{_DATE}(?:{_CLOCK})?")} THEN try_cast({text} AS TIMESTAMP_NTZ)
-        WHEN {_spells(text, _DATE + _CLOCK + _OFFSET)} THEN {_in_utc(f"try_cast({text} AS TIMESTAMP_LTZ)")}
+        WHEN {_spells(text, without_offset)} THEN try_cast({text} AS TIMESTAMP_NTZ)
+        WHEN {_spells(text, with_offset)} THEN {_in_utc(instant)}
     END"""
 
 

@@ -34,9 +34,11 @@ def product_sets(orders: DataFrame, min_baskets: int = 5, min_support: Fraction
 
 def basket_size_quantiles(orders: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per store: its baskets, the units in the largest, and estimates of the median, 90th and 99th percentile."""
-    sizes = sold_lines(orders, "order_id", "store_id").groupBy("store_id", "order_id").agg(F.sum("quantity").alias("size"))
     return (
-        sizes.groupBy("store_id")
+        sold_lines(orders, "order_id", "store_id")
+        .groupBy("store_id", "order_id")
+        .agg(F.sum("quantity").alias("size"))
+        .groupBy("store_id")
         .agg(
             F.count("*").alias("basket_count"),
             F.max("size").alias("max_size"),

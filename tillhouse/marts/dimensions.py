@@ -60,8 +60,8 @@ def client_identities(clients: DataFrame) -> DataFrame:
     aliases = clients.dropna(subset="id").select("id", name.alias("name"), "location_area_id")
     linkable = aliases.where("name != '' AND location_area_id IS NOT NULL")
     least_ids = linkable.groupBy("name", "location_area_id").agg(F.min("id").alias("anchor"))
-    anchored = lookup(aliases, least_ids, ["name", "location_area_id"]).selectExpr("id", "coalesce(anchor, id) AS anchor")
-    anchored = materialize(anchored.distinct())
+    anchored = lookup(aliases, least_ids, ["name", "location_area_id"])
+    anchored = materialize(anchored.selectExpr("id", "coalesce(anchor, id) AS anchor").distinct())
 
     first_anchors = anchored.groupBy("id").agg(F.min("anchor").alias("node"))
     roots = component_roots(lookup(anchored, first_anchors, "id").select("anchor", "node"))

@@ -15,7 +15,8 @@ from tillhouse.storage.lake import Lake
 
 def client_sketches(lake: Lake) -> DatedTable:
     """One HyperLogLog sketch of the clients per store and day, kept by week."""
-    return lake.table("daily_client_sketches", schema_of(store_id=LONG, order_day=DAY, clients=BinaryType()), "week_start")
+    schema = schema_of(store_id=LONG, order_day=DAY, clients=BinaryType())
+    return lake.table("daily_client_sketches", schema, "week_start")
 
 
 def store_client_sketches(lake: Lake, orders: DataFrame) -> None:

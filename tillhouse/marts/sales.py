@@ -46,13 +46,13 @@ def store_days(orders: DataFrame) -> DataFrame:
 def monthly_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Dated lines by month, department and aisle, with subtotals. ``grain`` tells a subtotal from a null id."""
     lines = orders.where("order_date IS NOT NULL").distinct().withColumn("month_start", month_of("order_date"))
-    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'aisle' WHEN 1 THEN 'department' WHEN 3 THEN 'month' ELSE 'total' END")
+    grain = "CASE grouping_id() WHEN 0 THEN 'aisle' WHEN 1 THEN 'department' WHEN 3 THEN 'month' ELSE 'total' END"
     keys = ["month_start", "department_id", "aisle_id"]
     return (
         lookup(lines, dimension(products).drop("product_name"), "product_id")
         .rollup(*keys)
         .agg(
-            grain.alias("grain"),
+            F.expr(grain).alias("grain"),
             F.count("*").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
             total("quantity").alias("units"),
@@ -72,7 +72,8 @@ def by_historic_department(orders: DataFrame, snapshots: DataFrame, run_dates: l
     in_force = [(day, ordered[bisect_right(ordered, day) - 1]) for day in days]
     # At most one row per day of the calendar.
     calendar = F.broadcast(literal_rows(orders.sparkSession, in_force, "calendar_day date, ds date"))
-    listings = least_rows(snapshots, "ds", "product_id").selectExpr("ds", "product_id", "department_id", "true AS listed")
+    products = least_rows(snapshots, "ds", "product_id")
+    listings = products.selectExpr("ds", "product_id", "department_id", "true AS listed")
     product_days = (
         orders.where("order_date IS NOT NULL")
         .distinct()

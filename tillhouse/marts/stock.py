@@ -20,7 +20,8 @@ def out_days(reports: DataFrame) -> DataFrame:
 
 def product_days(orders: DataFrame, reports: DataFrame) -> DataFrame:
     """``units`` and ``is_out`` for each ``product_id`` and ``day`` with a sale or a shortage."""
-    sales = sold_lines(orders, "product_id", "order_date").select("product_id", day_of("order_date").alias("day"), "quantity")
+    lines = sold_lines(orders, "product_id", "order_date")
+    sales = lines.select("product_id", day_of("order_date").alias("day"), "quantity")
     return (
         union_all([sales, out_days(reports)])
         .groupBy("product_id", "day")
@@ -38,7 +39,8 @@ def shortages(reports: DataFrame) -> DataFrame:
     return (
         days.withColumn("run", run)
         .groupBy("product_id", "run")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("out_days"))
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .withColumn("out_days", F.datediff("last_day", "first_day") + 1)
         .withColumn("days_since_previous", F.datediff("first_day", previous_end) - 1)
         .withColumn("is_open", F.col("last_day") == last_reported)
         .drop("run")
@@ -56,7 +58,8 @@ def weekly_out_rates(reports: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("weeks", weeks)
         .select("department_id", F.explode("weeks").alias("week_start"), "product_count")
     )
-    product_weeks = out_days(reports).groupBy("product_id", week_of("day").alias("week_start")).agg(F.count("*").alias("days"))
+    days = out_days(reports).withColumn("week_start", week_of("day"))
+    product_weeks = days.groupBy("product_id", "week_start").agg(F.count("*").alias("days"))
     return (
         union_all([ranges, lookup(product_weeks, departments, "product_id", "inner")])
         .groupBy("department_id", "week_start")

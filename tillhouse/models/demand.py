@@ -51,10 +51,12 @@ def forecast_demand(orders: DataFrame, reports: DataFrame, first_day: date, days
 
     products, overall = materialize_measured(
         _product_histories(daily, chain, days),
-        sold_when_out=F.expr("sum(if(out_share < 1, share_when_out, 0))"),
-        due_when_out=F.expr("sum(if(out_share < 1, (share - share_when_out) / (1 - out_share) * out_share, 0))"),
-        out_days=F.expr("sum(size(array_remove(out_offsets, -1)))"),
-        lasting_days=F.expr("sum(size(array_intersect(out_offsets, transform(out_offsets, day -> day + 1))))"),
+        # What products sold while they were out, and what they would have sold at the pace of their other days.
+        sold_when_out="sum(if(out_share < 1, share_when_out, 0))",
+        due_when_out="sum(if(out_share < 1, (share - share_when_out) / (1 - out_share) * out_share, 0))",
+        # The out days whose next day is known, and those that another out day followed.
+        out_days="sum(size(array_remove(out_offsets, -1)))",
+        lasting_days="sum(size(array_intersect(out_offsets, transform(out_offsets, day -> day + 1))))",
     )
     loss = max(0.0, 1 - overall["sold_when_out"] / overall["due_when_out"]) if overall["due_when_out"] else 0.0
     persistence = overall["lasting_days"] / overall["out_days"] if overall["out_days"] else 0.0
@@ -63,7 +65,8 @@ def forecast_demand(orders: DataFrame, reports: DataFrame, first_day: date, days
     usual, last_state = F.col("out_share"), F.array_contains("out_offsets", -1).cast("double")
     out_chance = usual + (last_state - usual) * F.pow(F.lit(persistence), offset + 1)
     share_in_stock = F.col("share") / F.greatest(1 - loss * usual, F.lit(0.1))
-    return products.select("*", F.posexplode(_doubles(forecast_chain(chain, days))).alias("offset", "chain_units")).select(
+    each_day = F.posexplode(_doubles(forecast_chain(chain, days))).alias("offset", "chain_units")
+    return products.select("*", each_day).select(
         "product_id",
         F.date_add(F.lit(first_day), offset).alias("forecast_day"),
         F.expr("coalesce(try_element_at(actuals, offset), 0L) AS actual_units"),
@@ -79,6 +82,7 @@ def _product_histories(daily: DataFrame, chain: Sequence[float], days: int) -> D
     whole = sum(weight * sold for weight, sold in zip(recency, chain)) or 1.0
     weight = F.get(_doubles(recency), offset + HISTORY_DAYS) / whole
     chain_units = F.get(_doubles(chain), offset + HISTORY_DAYS)
+    actual = F.when(offset.between(0, days - 1), F.struct(offset, units))
     return (
         daily.repartition("product_id")
         .groupBy("product_id")
@@ -89,7 +93,7 @@ def _product_histories(daily: DataFrame, chain: Sequence[float], days: int) -> D
             F.least(total(weight * chain_units, where=is_out), F.lit(1.0)).alias("out_share"),
             F.collect_list(F.when(is_out & offset.between(-HISTORY_DAYS, -1), offset)).alias("out_offsets"),
             (total(units, where=offset.between(-BASELINE_DAYS, -1)) / BASELINE_DAYS).alias("baseline_units"),
-            F.map_from_entries(F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, units)))).alias("actuals"),
+            F.map_from_entries(F.collect_list(actual)).alias("actuals"),
         )
         .where("was_sold")
     )

@@ -28,7 +28,7 @@ def recommend(orders: DataFrame, before: date, places: int = 10) -> DataFrame:
     """
     earlier = orders.where(f"order_date < TIMESTAMP_NTZ'{before.isoformat()}'")
     purchases = sold_lines(earlier, "client_id", "product_id").groupBy("client_id", "product_id")
-    bought, found = materialize_measured(purchases.agg(F.count("*").alias("purchases")), pairs=F.count("*"))
+    bought, found = materialize_measured(purchases.agg(F.count("*").alias("purchases")), pairs="count(*)")
     popularity = materialize(
         bought.groupBy("product_id").agg((IMAGINED_PURCHASES * F.count("*") / found["pairs"]).alias("score"))
     )
@@ -47,6 +47,7 @@ def recommend(orders: DataFrame, before: date, places: int = 10) -> DataFrame:
     others = "filter(popular, candidate -> NOT array_contains(own.product_id, candidate.product_id))"
     return (
         favourites.withColumn("popular", most_popular)
-        .selectExpr("client_id", f"posexplode(slice(sort_array(concat(own, {others})), 1, {places})) AS (position, choice)")
+        .selectExpr("client_id", f"sort_array(concat(own, {others})) AS candidates")
+        .selectExpr("client_id", f"posexplode(slice(candidates, 1, {places})) AS (position, choice)")
         .selectExpr("client_id", "position + 1 AS place", "choice.product_id", "-choice.rank AS score")
     )

@@ -29,8 +29,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
-    ends = F.sum(F.col("high").cast("decimal(20, 0)") + F.col("low"))
-    return materialize_measured(edges.distinct(), edges=F.count("*"), ends=ends)
+    return materialize_measured(edges.distinct(), edges="count(*)", ends="sum(CAST(high AS DECIMAL(20, 0)) + low)")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.sql_text import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name; a column that a frame lacks is null there."""
@@ -24,19 +26,33 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the planner knows to be empty, so that it drops joins and unions with it."""
+    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+
+
+def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """The frame, and the SQL aggregates ``measures`` of its rows, which are ready once it has been written.
+
+    No shuffle may follow: only in the last stage does a task that runs twice still count once.
+    """
+    observation = Observation()
+    return frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """A scan that is dear to process, on all cores. One with more splits than there are cores is left as it is."""
+    """A scan that is costly to process, on all cores. One with more splits than there are cores is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def fenced(*columns: Column | str) -> Column:
+def fenced(*columns: str) -> Column:
     """Select ``columns`` such that the optimizer doesn't look into how they were made.
 
     A filter on a parsed column is otherwise pushed below the parsing, where it repeats all of it
     for each mention of the column. Filters on columns outside the fence still reach the scan.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    return F.expr(f"inline(array(struct({', '.join(map(quoted, columns))})))")
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

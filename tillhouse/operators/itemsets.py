@@ -34,14 +34,16 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     for size in count(2):
         grown = _grow(materialize(_sum_baskets(occurrences.where("size(tail) > 1"), "prefix", "tail")))
         candidates = _sum_baskets(grown.withColumn("item", F.explode("tail")), "prefix", "item")
-        frequent, found = materialize_measured(candidates.where(F.col("baskets") >= min_baskets), sets=F.count("*"))
+        frequent, found = materialize_measured(candidates.where(F.col("baskets") >= min_baskets), sets="count(*)")
         levels.append(frequent.selectExpr("array_append(prefix, item) AS items", "baskets"))
         # A frequent set of one more item would have size + 1 frequent subsets of this size.
         if found["sets"] <= size:
             return union_all(levels)
         extensions = frequent.groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("extensions"))
-        occurrences = lookup(grown.where("size(tail) > 1"), extensions, "prefix", "inner").select(
-            "prefix", "baskets", fenced(F.array_intersect("extensions", "tail").alias("tail"))
+        occurrences = (
+            lookup(grown.where("size(tail) > 1"), extensions, "prefix", "inner")
+            .withColumn("tail", F.array_intersect("extensions", "tail"))
+            .select("prefix", "baskets", fenced("tail"))
         )
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import lookup
+from tillhouse.operators.frames import lookup, observed
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize
 
@@ -17,8 +17,7 @@ def frequent_pairs(members: DataFrame, min_together: int, block_size: int = 512)
     comes with the baskets that hold both (``together``) and each (``baskets_a``, ``baskets_b``),
     the ``confidence`` of b given a, and the ``lift`` over what chance would give.
     """
-    seen = Observation()
-    sizes = _sizes(members).observe(seen, F.count("*").alias("all"), F.count_if(F.col("size") > block_size).alias("large"))
+    sizes, seen = observed(_sizes(members), baskets="count(*)", large=f"count_if(size > {block_size})")
     large, per_item = run_together(
         members.sparkSession,
         lambda: materialize(sizes.where(F.col("size") > block_size)),
@@ -38,7 +37,7 @@ def frequent_pairs(members: DataFrame, min_together: int, block_size: int = 512)
         "baskets_a",
         "baskets_b",
         "together / baskets_a AS confidence",
-        f"double(together) * {seen.get['all']} / (double(baskets_a) * baskets_b) AS lift",
+        f"double(together) * {seen.get['baskets']} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import quoted
+from tillhouse.functions.sql_text import quoted
 
 
 def nulls_last(columns: Sequence[str]) -> Column:
@@ -27,15 +26,28 @@ def least_rows(rows: DataFrame, *key: str) -> DataFrame:
     return least.select(*(name if name in key else f"_least.{quoted(name)}" for name in rows.columns))
 
 
-def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``unwanted`` in the columns of ``rows``."""
-    same = (F.expr(f"kept.{quoted(name)} <=> unwanted.{quoted(name)}") for name in rows.columns)
-    return rows.alias("kept").join(unwanted.alias("unwanted"), reduce(lambda a, b: a & b, same), "left_anti")
+def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``others`` in the columns of ``rows``."""
+    return _join_equal_rows(rows, others, "left_anti")
+
+
+def shared_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``others`` in the columns of ``rows``."""
+    return _join_equal_rows(rows, others, "left_semi")
 
 
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either side with ``in_old`` and ``in_new``, in a single shuffle."""
-    sides = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-    return sides.groupBy(*map(quoted, new.columns)).agg(
-        F.bool_or(~F.col("_new")).alias("in_old"), F.bool_or("_new").alias("in_new")
-    )
+    sides = old.selectExpr("*", "false AS _is_new").unionByName(new.selectExpr("*", "true AS _is_new"))
+    alike = sides.groupBy(*map(quoted, new.columns))
+    return alike.agg(F.expr("bool_or(NOT _is_new) AS in_old"), F.expr("bool_or(_is_new) AS in_new"))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the row. Spark's hashes skip nulls, so where the nulls are is hashed as well."""
+    return F.expr(f"xxhash64({', '.join(f'{quoted(name)}, {quoted(name)} IS NULL' for name in columns)})")
+
+
+def _join_equal_rows(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    equal = " AND ".join(f"ours.{quoted(name)} <=> others.{quoted(name)}" for name in rows.columns)
+    return rows.alias("ours").join(others.alias("others"), F.expr(equal), how)

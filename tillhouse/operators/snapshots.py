@@ -13,7 +13,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import quoted
+from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.rows import least_rows, nulls_last
 
@@ -78,7 +78,8 @@ def merge_versions(history: DataFrame, snapshot: DataFrame, key: str, run_date:
     changed, today = ~F.col("old").eqNullSafe(F.col("new")), F.lit(run_date)
     kept = F.col("old").withField("valid_from", F.col("valid_from")).withField("valid_to", F.when(changed, today))
     opened = F.col("new").withField("valid_from", today).withField("valid_to", F.lit(None).cast("date"))
-    merged = current.join(arrived, key, "full").select(F.inline(F.array_compact(F.array(kept, F.when(changed, opened)))))
+    outcomes = F.array_compact(F.array(kept, F.when(changed, opened)))
+    merged = current.join(arrived, key, "full").select(F.inline(outcomes))
     return history.where("valid_to IS NOT NULL").unionByName(merged)
 
 

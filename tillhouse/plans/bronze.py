@@ -6,69 +6,72 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.environment import Environment
 from tillhouse.functions.calendar import days_between
 from tillhouse.functions.totals import total
-from tillhouse.functions.values import to_text
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.plans.silver import snapshot_on
 from tillhouse.session import run_each, run_together
-from tillhouse.sources.stock_responses import with_verdict
+from tillhouse.sources.exports import export_feed, write_export
+from tillhouse.sources.feed import Feed
+from tillhouse.sources.stock_responses import response_feed, with_verdict
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def as_text(rows: DataFrame, *unchanged: str) -> DataFrame:
-    """Every column but the ``unchanged`` ones turned to text, with names and order kept."""
-    return rows.select(
-        *(
-            field.name if field.name in unchanged else to_text(field.name, field.dataType).alias(field.name)
-            for field in rows.schema
-        )
-    )
+def land_bronze(environment: Environment, datasets: Sequence[Dataset], run_date: date, attempt: int = 0) -> None:
+    """Export the datasets' tables and pull the stock service, side by side."""
+    tables = [dataset for dataset in datasets if not dataset.is_from_service]
+    jobs = []
+    if tables:
+        jobs.append(lambda: export_tables(environment, tables, run_date, attempt))
+    if len(tables) < len(datasets):
+        jobs.append(lambda: pull_stock(environment, run_date, run_date))
+    run_together(environment.spark, *jobs)
 
 
-def export_rows(lake: Lake, name: str, rows: DataFrame, run_date: date) -> int:
-    """Make ``rows`` the dataset's export of one run date, and return how many were written.
+def bronze_feeds(lake: Lake, datasets: Sequence[Dataset], run_date: date) -> list[Feed]:
+    """What ``land_bronze`` has left of each dataset on one run date, as input to silver."""
+
+    def feed(dataset: Dataset) -> Feed:
+        if dataset.is_from_service:
+            return response_feed(lake.documents().read([run_date]), dataset)
+        return export_feed(lake, dataset, run_date)
+
+    return run_each(lake.spark, feed, datasets)
 
-    They are counted as they are written. A second scan of a live table might find another number.
-    """
-    exports, written = lake.exports(name, rows.columns), Observation()
-    exports.replace_date(run_date, as_text(rows).observe(written, F.count("*").alias("rows")))
-    count = written.get["rows"]
-    exports.seal([run_date], rows=count, schema=rows.schema.jsonValue())
-    log.info("exported %d rows of %s for %s", count, name, run_date)
-    return count
 
+def export_tables(
+    environment: Environment, datasets: Sequence[Dataset], run_date: date, attempt: int = 0
+) -> dict[str, int]:
+    """Export each dataset's table in full, with the source's own columns, and return the rows written.
 
-def export_tables(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> dict[str, int]:
-    """Export each dataset's source table in full, with the source's own columns and regardless of the others."""
-    source, slices = environment.source, environment.settings.source_slices
+    A table that fails doesn't stop the others.
+    """
+    lake, source, slices = environment.lake, environment.source, environment.settings.source_slices
 
     def export(dataset: Dataset) -> tuple[str, int]:
         if dataset.split_column:
-            rows = source.read_in_parallel(dataset.source_table, dataset.split_column, slices)
+            earlier = snapshot_on(lake, dataset, run_date)
+            rows = source.read_in_parallel(dataset.source_table, dataset.split_column, slices, earlier)
         else:
             rows = source.read(dataset.source_table)
-        return dataset.name, export_rows(environment.lake, dataset.name, rows, run_date)
+        count = write_export(lake, dataset.name, rows, run_date, attempt)
+        log.info("exported %d rows of %s for %s", count, dataset.name, run_date)
+        return dataset.name, count
 
     return dict(run_each(environment.spark, export, datasets))
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
-    """The responses with their ``verdict`` and number of ``elements``, parsed once for all later uses."""
-    return materialize(with_verdict(responses).withColumn("elements", F.array_size("elements").cast("long")))
-
-
-def quarantine_responses(lake: Lake, judged: DataFrame) -> set[date]:
-    """Set the refused responses aside with status and raw body, and return their dates."""
-    refused = lake.refused_responses()
-    return refused.replace_dates_in(refused.gathered(judged.where("verdict != 'accepted'")))
+def pull_stock(environment: Environment, first: date, last: date) -> set[date]:
+    """Ask the stock service for each run date from ``first`` through ``last``, and return the dates landed."""
+    return land_responses(environment.lake, environment.service.responses(first, last))
 
 
 def land_responses(lake: Lake, responses: DataFrame) -> set[date]:
@@ -88,28 +91,33 @@ def land_responses(lake: Lake, responses: DataFrame) -> set[date]:
     return landed
 
 
-def pull_stock(environment: Environment, first: date, last: date) -> set[date]:
-    """Ask the stock service for each run date from ``first`` through ``last``, and return the dates landed."""
-    return land_responses(environment.lake, environment.service.responses(first, last))
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """The responses with their ``verdict`` and number of ``elements``, parsed once for all later uses."""
+    return materialize(with_verdict(responses).withColumn("elements", F.array_size("elements").cast("long")))
+
+
+def quarantine_responses(lake: Lake, judged: DataFrame) -> set[date]:
+    """Set the refused responses aside with status and raw body, and return their dates."""
+    refused = lake.refused_responses()
+    return refused.replace_dates_in(refused.gathered(judged.where("verdict != 'accepted'")))
 
 
 def landing_report(lake: Lake, responses: DataFrame, first: date, last: date) -> DataFrame:
     """For each date of the range: how many responses came, what its bronze folder holds, and the outcome."""
     days = days_between(first, last)
-    documents = lake.documents().read(days).select(
-        "ds",
-        F.lit(1).alias("landed"),
-        F.json_array_length("body").alias("elements"),
-        F.length("body").alias("body_chars"),
-    )
     calendar = literal_rows(lake.spark, ([day] for day in days), "ds date")
-    counts = ("responses", "landed", "elements", "body_chars")
-    outcome = F.expr("""CASE
-        WHEN responses = 0 THEN 'missing' WHEN landed = 0 THEN 'failed' WHEN elements = 0 THEN 'empty' ELSE 'landed'
-    END""")
+    asked = responses.selectExpr("ds", "1 AS responses")
+    sizes = ["json_array_length(body) AS elements", "length(body) AS body_chars"]
+    landed = lake.documents().read(days).selectExpr("ds", "1 AS landed", *sizes)
+    outcome = """CASE
+        WHEN responses = 0 THEN 'missing'
+        WHEN landed = 0 THEN 'failed'
+        WHEN elements = 0 THEN 'empty'
+        ELSE 'landed'
+    END AS outcome"""
     return (
-        union_all([calendar, responses.selectExpr("ds", "1 AS responses"), documents])
+        union_all([calendar, asked, landed])
         .groupBy("ds")
-        .agg(*(total(count).alias(count) for count in counts))
-        .withColumn("outcome", outcome)
+        .agg(*(total(count).alias(count) for count in ("responses", "landed", "elements", "body_chars")))
+        .selectExpr("*", outcome)
     )

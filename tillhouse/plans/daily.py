@@ -6,93 +6,33 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from tillhouse.datasets import OUT_OF_STOCK, Dataset
+from tillhouse.datasets import Dataset
 from tillhouse.environment import Environment
-from tillhouse.plans.bronze import export_tables, pull_stock
+from tillhouse.plans.bronze import bronze_feeds, land_bronze
 from tillhouse.plans.gold import publish_run_date
-from tillhouse.plans.silver import LoadCounts, MissingInput, conform, require_inputs
-from tillhouse.session import run_each, run_together
-from tillhouse.sources.csv_files import export_feed
+from tillhouse.plans.silver import LoadCounts, MissingInput, conform_each, require_inputs
+from tillhouse.sources.exports import export_feed
 from tillhouse.sources.feed import Feed
-from tillhouse.sources.stock_responses import response_feed
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.dated_table import DatedTable
 
 log = logging.getLogger(__name__)
 
 
-class Attempt:
-    """One try at a run date, which knows from the lake alone what earlier tries have finished.
-
-    If the last attempt didn't reach the warehouse, this one resumes it. Otherwise, or with
-    ``afresh``, it starts the date over, and snapshots of earlier attempts don't count as finished.
-    """
-
-    def __init__(self, environment: Environment, run_date: date, afresh: bool = False):
-        self.run_date = run_date
-        self._environment = environment
-        self._lake = environment.lake
-        self._journal = self._lake.run_journal(run_date)
-        last = self._journal.state()
-        self.number = last.get("attempt", 0) + 1
-        self._first = self.number if afresh or last.get("finished", True) else last["first_attempt"]
-        self._journal.update({"attempt": self.number, "first_attempt": self._first, "finished": False})
-
-    def is_finished(self, dataset: Dataset) -> bool:
-        receipt = self._lake.silver(dataset).receipt(self.run_date)
-        return receipt is not None and receipt.get("attempt", 0) >= self._first
-
-    def load_silver(self, feeds: Sequence[Feed]) -> dict[str, LoadCounts]:
-        """Load the datasets that aren't finished, replacing whatever was left of them."""
-
-        def load(feed: Feed) -> tuple[str, LoadCounts]:
-            return feed.dataset.name, conform(self._lake, feed, [self.run_date], attempt=self.number)
-
-        return dict(run_each(self._lake.spark, load, [feed for feed in feeds if not self.is_finished(feed.dataset)]))
-
-    def publish(self, datasets: Sequence[Dataset]) -> None:
-        """Load the warehouse, provided that all datasets are finished, and close the run."""
-        unfinished = [dataset.name for dataset in datasets if not self.is_finished(dataset)]
-        if unfinished:
-            raise MissingInput(f"this run of {self.run_date} hasn't finished {', '.join(unfinished)}")
-        publish_run_date(self._lake, self._environment.warehouse, datasets, self.run_date)
-        self._journal.update({"finished": True})
-
-
-def land_bronze(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> None:
-    """Export the tables and pull the stock service, side by side."""
-    tables = [dataset for dataset in datasets if dataset.name != OUT_OF_STOCK.name]
-    jobs = [lambda: export_tables(environment, tables, run_date)] if tables else []
-    if len(tables) < len(datasets):
-        jobs.append(lambda: pull_stock(environment, run_date, run_date))
-    run_together(environment.spark, *jobs)
-
-
-def bronze_feeds(lake: Lake, datasets: Sequence[Dataset], run_date: date) -> list[Feed]:
-    """What the lake's bronze layer holds for each dataset on one run date."""
-
-    def feed(dataset: Dataset) -> Feed:
-        if dataset.name == OUT_OF_STOCK.name:
-            return response_feed(lake.documents().read([run_date]), dataset)
-        return export_feed(lake, dataset, run_date)
-
-    return run_each(lake.spark, feed, datasets)
-
-
 def run_day(
     environment: Environment, run_date: date, datasets: Sequence[Dataset] | None = None, afresh: bool = False
 ) -> dict[str, LoadCounts]:
     """Carry ``datasets``, by default all configured ones, through bronze and silver to the warehouse.
 
     Each layer starts when the one before is complete. If an input is missing, ``MissingInput`` is
-    raised and nothing passes bronze. After any failure, calling this again does only what is left.
-    Returns the counts of the datasets that this call loaded.
+    raised and nothing passes bronze. After any failure, calling this again does only what is left,
+    unless it is told to start ``afresh``. Returns the counts of the datasets that this call loaded.
     """
     datasets = datasets or environment.datasets
     attempt = Attempt(environment, run_date, afresh)
-    remaining = [dataset for dataset in datasets if not attempt.is_finished(dataset)]
+    remaining = [dataset for dataset in datasets if not attempt.has_loaded(dataset)]
     log.info("attempt %d at %s: %d of %d datasets to do", attempt.number, run_date, len(remaining), len(datasets))
 
-    land_bronze(environment, remaining, run_date)
+    attempt.land_bronze(remaining)
     feeds = bronze_feeds(environment.lake, remaining, run_date)
     require_inputs(feeds, [run_date])
     counts = attempt.load_silver(feeds)
@@ -100,9 +40,63 @@ def run_day(
     return counts
 
 
-def run_landed_day(environment: Environment, feeds: Sequence[Feed], run_date: date) -> dict[str, LoadCounts]:
-    """Like ``run_day``, for inputs that are landed already. A dataset without input becomes empty."""
+def run_landed_day(
+    environment: Environment, feeds: Sequence[Feed], run_date: date, *, missing_is_empty: bool = False
+) -> dict[str, LoadCounts]:
+    """Like ``run_day``, for inputs that are landed already."""
+    if not missing_is_empty:
+        require_inputs(feeds, [run_date])
     attempt = Attempt(environment, run_date)
     counts = attempt.load_silver(feeds)
     attempt.publish([environment.configured(feed.dataset) for feed in feeds])
     return counts
+
+
+class Attempt:
+    """One try at a run date, which knows from the lake alone what earlier tries have finished.
+
+    A *run* is a series of attempts that ends when the warehouse is loaded. An attempt continues the
+    last run if that is still open, and keeps the exports and snapshots sealed during it. Otherwise,
+    or with ``afresh``, it opens a new run, for which nothing counts as done.
+    """
+
+    def __init__(self, environment: Environment, run_date: date, afresh: bool = False):
+        self._environment = environment
+        self._lake = environment.lake
+        self._run_date = run_date
+        self._journal = self._lake.run_journal(run_date)
+        last = self._journal.state()
+        self.number = last.get("attempt", 0) + 1
+        self._first_of_run = self.number if afresh or last.get("finished", True) else last["first_attempt"]
+        self._journal.update({"attempt": self.number, "first_attempt": self._first_of_run, "finished": False})
+
+    def has_exported(self, dataset: Dataset) -> bool:
+        """Whether this run has an export of the dataset that silver can use."""
+        is_sealed = self._has_sealed(self._lake.exports(dataset.name))
+        return is_sealed and self._run_date in export_feed(self._lake, dataset, self._run_date).dates
+
+    def has_loaded(self, dataset: Dataset) -> bool:
+        """Whether this run has finished the dataset's silver snapshot."""
+        return self._has_sealed(self._lake.silver(dataset))
+
+    def land_bronze(self, datasets: Sequence[Dataset]) -> None:
+        """Export the tables that this run hasn't yet. The stock service is always asked again."""
+        remaining = [dataset for dataset in datasets if not self.has_exported(dataset)]
+        land_bronze(self._environment, remaining, self._run_date, self.number)
+
+    def load_silver(self, feeds: Sequence[Feed]) -> dict[str, LoadCounts]:
+        """Load the datasets that this run hasn't yet, replacing whatever was left of them."""
+        remaining = [feed for feed in feeds if not self.has_loaded(feed.dataset)]
+        return conform_each(self._lake, remaining, [self._run_date], self.number)
+
+    def publish(self, datasets: Sequence[Dataset]) -> None:
+        """Load the warehouse, provided that all datasets are finished, and close the run."""
+        unfinished = [dataset.name for dataset in datasets if not self.has_loaded(dataset)]
+        if unfinished:
+            raise MissingInput(f"this run of {self._run_date} hasn't finished {', '.join(unfinished)}")
+        publish_run_date(self._environment, datasets, self._run_date)
+        self._journal.update({"finished": True})
+
+    def _has_sealed(self, table: DatedTable) -> bool:
+        receipt = table.receipt(self._run_date)
+        return receipt is not None and receipt.get("attempt", 0) >= self._first_of_run

@@ -6,24 +6,48 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tillhouse.datasets import Dataset
+from tillhouse.environment import Environment
 from tillhouse.plans.silver import MissingInput
+from tillhouse.quality.integrity import compare_copies
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def publish_run_date(lake: Lake, warehouse: Warehouse, datasets: Sequence[Dataset], run_date: date) -> bool:
+def publish_run_date(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> bool:
     """Switch the datasets' warehouse tables to the silver snapshots of ``run_date``, all at once.
 
-    Every snapshot must be finished. If the warehouse holds a later date, as it does during a
+    Every snapshot must be finished. If the warehouse is already past that date, as it is during a
     backfill, it stays as it is and the result is false.
     """
-    unfinished = [dataset.name for dataset in datasets if lake.silver(dataset).receipt(run_date) is None]
+    snapshots = silver_snapshots(environment.lake, datasets, run_date)
+    tables = {dataset.warehouse_table: snapshots[dataset.name] for dataset in datasets}
+    if len(tables) < len(snapshots):
+        raise ValueError("two datasets are set to fill the same warehouse table")
+    published = environment.warehouse.publish(tables, run_date, environment.settings.warehouse_mode)
+    log.info("published %s" if published else "did not publish %s: the warehouse is past that date", run_date)
+    return published
+
+
+def verify_run_date(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> DataFrame:
+    """Per dataset, the rows in silver and in the warehouse, and whether they are the same rows."""
+    snapshots = silver_snapshots(environment.lake, datasets, run_date)
+    compared = compare_copies(snapshots, warehouse_tables(environment, datasets))
+    return compared.withColumnsRenamed({"original_rows": "silver_rows", "copied_rows": "warehouse_rows"})
+
+
+def silver_snapshots(lake: Lake, datasets: Sequence[Dataset], run_date: date) -> dict[str, DataFrame]:
+    """The snapshots of ``run_date`` by dataset name. Raises ``MissingInput`` unless all are finished."""
+    unfinished = [dataset.name for dataset in datasets if not lake.silver(dataset).is_sealed(run_date)]
     if unfinished:
         raise MissingInput(f"silver of {run_date} isn't finished for {', '.join(unfinished)}")
-    tables = {dataset.warehouse_table: lake.silver(dataset).read_date(run_date) for dataset in datasets}
-    published = warehouse.publish(tables, run_date)
-    log.info("published %s" if published else "did not publish %s: the warehouse holds a later date", run_date)
-    return published
+    return {dataset.name: lake.silver(dataset).read_date(run_date) for dataset in datasets}
+
+
+def warehouse_tables(environment: Environment, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
+    """What the warehouse holds now, by dataset name."""
+    tables = environment.warehouse.read_together([dataset.warehouse_table for dataset in datasets])
+    return {dataset.name: tables[dataset.warehouse_table] for dataset in datasets}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.datasets import DAY, LONG, TEXT, schema_of
+from tillhouse.datasets import DAY, LONG, TEXT, Dataset, schema_of
 from tillhouse.functions.calendar import day_of, week_of
 from tillhouse.operators.snapshots import merge_versions, newest_states, row_changes, versions
 from tillhouse.session import run_together
@@ -20,18 +20,21 @@ from tillhouse.storage.summary import RunningSummary
 from tillhouse.storage.warehouse import Warehouse
 
 
-def load_changes(lake: Lake, warehouse: Warehouse, feed: Feed) -> DatedTable:
+def stored_changes(lake: Lake, dataset: Dataset) -> DatedTable:
+    """The rows that each run date inserted into the dataset and deleted from it."""
+    return lake.table(f"{dataset.name}_changes", StructType([StructField("change_type", TEXT), *dataset.schema]), "ds")
+
+
+def load_changes(lake: Lake, warehouse: Warehouse, feed: Feed) -> None:
     """Send the warehouse only the rows by which each full export differs from the one before.
 
-    Dates up to the one that the table holds aren't compared again. The changes are kept by run
-    date in the table that is returned.
+    They are kept in ``stored_changes``. Dates up to the one that the table holds aren't compared again.
     """
-    dataset, table = feed.dataset, feed.dataset.warehouse_table
-    changes = lake.table(f"{dataset.name}_changes", StructType([StructField("change_type", TEXT), *dataset.schema]), "ds")
+    table, changes = feed.dataset.warehouse_table, stored_changes(lake, feed.dataset)
     held = warehouse.run_dates().get(table)
     pending = sorted(day for day in feed.dates if held is None or day > held)
     if not pending:
-        return changes
+        return
     if held and held not in feed.dates:
         raise ValueError(f"{table} holds run date {held}, whose export is needed to tell what has changed since")
 
@@ -40,34 +43,39 @@ def load_changes(lake: Lake, warehouse: Warehouse, feed: Feed) -> DatedTable:
     changes.replace(pending, found.where(F.col("ds").isin(pending)), keep_empty=True)
     for since, run_date in zip([held, *pending], pending):
         warehouse.apply_changes(table, changes.read_date(run_date), since, run_date)
-    return changes
+
+
+def rows_without_key(lake: Lake, dataset: Dataset) -> DatedTable:
+    """The exported rows that ``upsert_exports`` had to set aside."""
+    return lake.table(f"{dataset.name}_without_key", dataset.schema, "ds")
 
 
 def upsert_exports(lake: Lake, warehouse: Warehouse, table: str, feed: Feed) -> None:
     """Merge full exports, in date order, into a table with one row per key ever seen.
 
     A row has the values of its latest export, ``first_ds`` and ``last_ds``, and ``is_deleted`` if
-    the newest export lacks it. Rows without a key are set aside in the lake.
+    the newest export lacks it. Exports older than the table are left out.
     """
-    dataset, (key,) = feed.dataset, feed.dataset.key
+    (key,) = feed.dataset.key
     held = warehouse.run_dates().get(table)
     pending = sorted(day for day in feed.dates if held is None or day >= held)
     rows = materialize(feed.rows().where(F.col("ds").isin(pending)))
-    keyless = lake.table(f"{dataset.name}_without_key", dataset.schema, "ds")
 
     def merge_in_order() -> None:
-        # Without any export, one merge of nothing still leaves the table in place.
+        # Without any export, one merge of nothing still creates the table.
         for run_date in pending or [held]:
             _upsert(warehouse, table, rows.where(F.col("ds") == run_date), key, run_date)
 
-    run_together(
-        lake.spark, merge_in_order, lambda: keyless.replace(pending, keyless.gathered(rows.where(F.isnull(key))))
-    )
+    def set_aside() -> None:
+        keyless = rows_without_key(lake, feed.dataset)
+        keyless.replace(pending, keyless.gathered(rows.where(F.isnull(key))))
+
+    run_together(lake.spark, merge_in_order, set_aside)
 
 
 def _upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str, run_date: date | None) -> None:
     known = None
-    if table in warehouse.run_dates():
+    if warehouse.has_table(table):
         known = warehouse.read(table).withColumnRenamed("last_ds", "ds").drop("is_deleted")
     merged = newest_states(known, rows, key).withColumns({"last_ds": F.col("ds"), "is_deleted": F.col("ds") < run_date})
     warehouse.publish({table: merged.drop("ds")}, run_date)
@@ -89,27 +97,22 @@ def _with_current_flag(history: DataFrame) -> DataFrame:
     return history.withColumn("is_current", F.isnull("valid_to"))
 
 
-class StockHistory:
-    """Every product and day ever reported out, with the first, last and number of run dates that said so.
+def stock_history(lake: Lake) -> RunningSummary:
+    """Every product and day ever reported out, with the first, last and number of run dates that said so."""
+    reports = schema_of(product_id=LONG, out_day=DAY, ds=DAY)
+    history = schema_of(product_id=LONG, out_day=DAY, first_ds=DAY, last_ds=DAY, run_dates=LONG)
+    return RunningSummary(
+        facts=lake.table("stock_reports_by_run", reports, "week_start"),
+        summary=lake.table("stock_history", history, "week_start"),
+        keys=["product_id", "out_day"],
+        measures=[F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("*").alias("run_dates")],
+    )
 
-    Run dates may be merged in any order and any number of times. A merge touches only the weeks
-    that it reports on.
-    """
 
-    def __init__(self, lake: Lake):
-        reports = schema_of(product_id=LONG, out_day=DAY, ds=DAY)
-        history = schema_of(product_id=LONG, out_day=DAY, first_ds=DAY, last_ds=DAY, run_dates=LONG)
-        self._history = RunningSummary(
-            facts=lake.table("stock_reports_by_run", reports, "week_start"),
-            summary=lake.table("stock_history", history, "week_start"),
-            keys=["product_id", "out_day"],
-            measures=[F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("*").alias("run_dates")],
-        )
-
-    def merge(self, reports: DataFrame) -> None:
-        """Add typed stock rows with their ``ds``. Those without a product or a date are ignored."""
-        reports = reports.dropna(subset=["product_id", "date"])
-        self._history.add(reports.withColumns({"out_day": day_of("date"), "week_start": week_of("date")}))
-
-    def read(self) -> DataFrame:
-        return self._history.read()
+def merge_stock_reports(lake: Lake, reports: DataFrame) -> None:
+    """Upsert typed stock rows with their ``ds`` into ``stock_history``, ignoring those that lack a value.
+
+    Run dates may be merged in any order and any number of times. Only the weeks reported on are touched.
+    """
+    complete = reports.dropna(subset=["product_id", "date"])
+    stock_history(lake).add(complete.withColumns({"out_day": day_of("date"), "week_start": week_of("date")}))

@@ -7,13 +7,16 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import Dataset
-from tillhouse.functions.values import quoted
+from tillhouse.datasets import ORDERS, Dataset
+from tillhouse.functions.calendar import day_of
+from tillhouse.functions.sql_text import quoted
+from tillhouse.operators.frames import observed
 from tillhouse.session import run_each
 from tillhouse.sources.feed import Feed
+from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -37,87 +40,110 @@ class LoadCounts:
     rejects: int
 
 
-def conform(lake: Lake, feed: Feed, run_dates: Collection[date] | None = None, **receipt: int) -> LoadCounts:
-    """Replace the silver snapshots and the rejects of one dataset for ``run_dates``, all in one pass.
-
-    By default every date with usable input is loaded, and the others leave only rejects. A date
-    without rows becomes an empty snapshot. The snapshots are sealed last, with ``receipt``.
-    """
-    of_these_dates = F.lit(True) if run_dates is None else F.col("ds").isin(list(run_dates))
-    dataset, run_dates = feed.dataset, feed.dates if run_dates is None else run_dates
-    silver, rejects = lake.silver(dataset), lake.rejects(dataset)
-
-    # Shuffling by the whole row spreads any key evenly, and copies of a row merge before the shuffle.
-    distinct = (
-        feed.entries.where(of_these_dates)
-        .groupBy("ds", *map(quoted, dataset.columns))
-        .agg(
-            F.expr("count_if(_is_row) AS _copies"),
-            F.expr("count_if(_is_row AND _is_faulty) AS _malformed"),
-            F.expr("count_if(_is_faulty) AS _faulty"),
-        )
-    )
-    if len(run_dates) > _FEW_DATES:
-        distinct = silver.gathered(distinct)
-
-    # Counted after the last shuffle, where a task that runs twice still counts once.
-    observation = Observation()
-    counted = distinct.observe(
-        observation,
-        F.expr("coalesce(sum(_copies), 0) AS typed_rows"),
-        F.expr("coalesce(sum(_malformed), 0) AS malformed_rows"),
-        F.expr("count_if(_copies > 0) AS silver_rows"),
-        F.expr("coalesce(sum(_faulty), 0) AS rejects"),
-    )
-    silver.replace(run_dates, counted.where("_copies > 0"), keep_empty=True)
-    counts = LoadCounts(**observation.get)
-    if feed.exported_rows not in (None, counts.typed_rows):
-        raise MissingInput(f"{feed.exported_rows} rows of {dataset.name} were exported, but {counts.typed_rows} read")
-
-    if counts.rejects:
-        rejects.replace(run_dates, rejects.gathered(feed.rejects().where(of_these_dates)))
-    else:
-        rejects.empty(run_dates)
-    silver.seal(run_dates, **receipt)
-    log.info("loaded silver %s for %d run dates: %s", dataset.name, len(run_dates), counts)
-    return counts
+def load_silver(lake: Lake, feeds: Sequence[Feed], run_dates: Collection[date]) -> dict[str, LoadCounts]:
+    """Load all datasets for ``run_dates``. If one lacks input for one of the dates, nothing is written."""
+    require_inputs(feeds, run_dates)
+    return conform_each(lake, feeds, run_dates)
 
 
-def ready_dates(feeds: Sequence[Feed]) -> frozenset[date]:
-    """The run dates for which every dataset has usable input."""
-    return frozenset.intersection(*(feed.dates for feed in feeds))
+def backfill_silver(lake: Lake, feeds: Sequence[Feed], run_dates: Collection[date]) -> set[date]:
+    """Load those of ``run_dates`` that have all their inputs, in one pass, and return them. The others are skipped."""
+    ready = set(run_dates).intersection(*(feed.dates for feed in feeds))
+    for skipped in sorted(set(run_dates) - ready):
+        log.warning("skipped %s: not all of its inputs are usable", skipped)
+    if ready:
+        conform_each(lake, feeds, ready)
+    return ready
 
 
 def require_inputs(feeds: Sequence[Feed], run_dates: Collection[date]) -> None:
+    """Raise ``MissingInput`` unless every dataset has usable input for each of ``run_dates``."""
     missing = [f"{feed.dataset.name} on {day}" for feed in feeds for day in sorted(set(run_dates) - feed.dates)]
     if missing:
         raise MissingInput(f"no usable input for {', '.join(missing)}")
 
 
-def load_silver(lake: Lake, feeds: Sequence[Feed], run_dates: Collection[date]) -> dict[str, LoadCounts]:
-    """Load all datasets side by side. If one lacks input for one of the dates, nothing is written."""
-    require_inputs(feeds, run_dates)
-    return dict(run_each(lake.spark, lambda feed: (feed.dataset.name, conform(lake, feed, run_dates)), feeds))
+def conform_each(
+    lake: Lake, feeds: Sequence[Feed], run_dates: Collection[date] | None = None, attempt: int = 0
+) -> dict[str, LoadCounts]:
+    """``conform`` the datasets side by side."""
+    return dict(run_each(lake.spark, lambda feed: (feed.dataset.name, conform(lake, feed, run_dates, attempt)), feeds))
 
 
-def store_snapshots(lake: Lake, dataset: Dataset, rows: DataFrame) -> list[date]:
-    """Store rows that are typed already, and bear their run date as ``ds``. Returns the dates in order."""
-    silver = lake.silver(dataset)
-    run_dates = silver.replace_dates_in(rows.distinct())
-    silver.seal(run_dates)
-    return sorted(run_dates)
+def conform(lake: Lake, feed: Feed, run_dates: Collection[date] | None = None, attempt: int = 0) -> LoadCounts:
+    """Replace the silver snapshots and the rejects of one dataset for ``run_dates``, all dates in one pass.
+
+    By default every date with usable input is loaded, and the others leave only rejects. A date
+    without rows becomes an empty snapshot. The snapshots are sealed last, in the name of ``attempt``.
+    """
+    if run_dates is None:
+        run_dates, is_wanted = feed.dates, F.lit(True)
+    else:
+        is_wanted = F.col("ds").isin(list(run_dates))
+    name, silver, rejects = feed.dataset.name, lake.silver(feed.dataset), lake.rejects(feed.dataset)
+
+    counts = _replace_by_distinct_rows(silver, run_dates, feed.entries.where(is_wanted))
+    if feed.exported_rows not in (None, counts.typed_rows):
+        raise MissingInput(f"{feed.exported_rows} rows of {name} were exported, but {counts.typed_rows} were read")
+    if counts.rejects:
+        rejects.replace(run_dates, rejects.gathered(feed.rejects().where(is_wanted)))
+    else:
+        rejects.empty(run_dates)
+    silver.seal(run_dates, attempt=attempt)
+    log.info("loaded silver %s for %d run dates: %s", name, len(run_dates), counts)
+    return counts
+
+
+def _replace_by_distinct_rows(silver: DatedTable, run_dates: Collection[date], entries: DataFrame) -> LoadCounts:
+    # Shuffling by the whole row spreads any key evenly, and copies of a row merge before the shuffle.
+    distinct = entries.groupBy("ds", *map(quoted, silver.schema.fieldNames())).agg(
+        F.expr("count_if(_is_row) AS _copies"),
+        F.expr("count_if(_is_row AND _is_faulty) AS _malformed"),
+        F.expr("count_if(_is_faulty) AS _faulty"),
+    )
+    counted, counts = observed(
+        silver.gathered(distinct) if len(run_dates) > _FEW_DATES else distinct,
+        typed_rows="coalesce(sum(_copies), 0)",
+        malformed_rows="coalesce(sum(_malformed), 0)",
+        silver_rows="count_if(_copies > 0)",
+        rejects="coalesce(sum(_faulty), 0)",
+    )
+    silver.replace(run_dates, counted.where("_copies > 0"), keep_empty=True)
+    return LoadCounts(**counts.get)
 
 
 def store_snapshot(lake: Lake, dataset: Dataset, rows: DataFrame, run_date: date) -> None:
     """Store rows that are typed already as the snapshot of one run date."""
     silver = lake.silver(dataset)
-    silver.replace_date(run_date, rows.select(*map(quoted, dataset.columns)).distinct())
+    silver.replace_date(run_date, rows.selectExpr(*map(quoted, dataset.columns)).distinct())
     silver.seal([run_date])
 
 
+def store_snapshots(lake: Lake, dataset: Dataset, rows: DataFrame) -> None:
+    """Store rows that are typed already, and bear their run date as ``ds``, in one pass."""
+    silver = lake.silver(dataset)
+    silver.seal(silver.replace_dates_in(rows.selectExpr(*map(quoted, dataset.columns), "ds").distinct()))
+
+
 def snapshot_on(lake: Lake, dataset: Dataset, day: date) -> DataFrame:
     """The dataset as it stood on ``day``: its last finished snapshot up to then, or no rows."""
     silver = lake.silver(dataset)
-    newest_first = sorted((run_date for run_date in silver.dates() if run_date <= day), reverse=True)
-    found = next((run_date for run_date in newest_first if silver.receipt(run_date) is not None), None)
+    old_enough = (run_date for run_date in reversed(silver.dates()) if run_date <= day)
+    found = next(filter(silver.is_sealed, old_enough), None)
     return silver.read([found] if found else [])
+
+
+def orders_by_day(lake: Lake) -> DatedTable:
+    """The distinct order rows in one folder per order day, whenever they arrived."""
+    return lake.table("orders_by_day", ORDERS.schema, "order_day")
+
+
+def store_order_days(lake: Lake, orders: DataFrame) -> set[date]:
+    """Replace the folders of ``orders_by_day`` that ``orders`` has rows for, and return their days."""
+    by_day = orders_by_day(lake)
+    return by_day.replace_dates_in(by_day.gathered(orders.distinct().withColumn(by_day.column, day_of("order_date"))))
+
+
+def store_order_day(lake: Lake, orders: DataFrame, day: date) -> None:
+    """Replace one folder of ``orders_by_day`` by that day's rows of ``orders``, even if there are none."""
+    orders_by_day(lake).replace_date(day, orders.where(day_of("order_date") == day).distinct())

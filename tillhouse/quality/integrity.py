@@ -1,4 +1,4 @@
-"""What the sources don't enforce: that rows are unique, keys identify them, and ids lead somewhere."""
+"""What the sources don't enforce: that rows are unique, keys identify them, ids lead somewhere, and copies agree."""
 
 from __future__ import annotations
 
@@ -10,24 +10,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.calendar import day_of
+from tillhouse.functions.sql_text import quoted
 from tillhouse.functions.totals import total
 from tillhouse.operators.frames import literal_rows, union_all
-from tillhouse.operators.rows import compare_rows
+from tillhouse.operators.rows import compare_rows, row_hash
 
 
 def repeated_lines(orders: DataFrame) -> DataFrame:
     """Each order row that occurs more than once, with its ``copies`` and the units that they overstate."""
-    return (
-        _with_copies(orders)
-        .where("copies > 1")
-        .withColumn("excess_units", (F.col("copies") - 1) * F.col("quantity"))
-    )
+    return _with_copies(orders).where("copies > 1").selectExpr("*", "(copies - 1) * quantity AS excess_units")
 
 
 def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key without nulls that has several distinct rows, and the columns in which they differ."""
     differing = [
-        f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        f"CASE WHEN min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)) THEN '{name}' END"
         for name in rows.columns
         if name not in key
     ]
@@ -35,8 +32,8 @@ def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         _with_copies(rows.dropna(subset=list(key)))
         .groupBy(*key)
         .agg(
-            F.count("*").alias("versions"),
-            F.sum("copies").alias("row_count"),
+            F.expr("count(*) AS versions"),
+            F.expr("sum(copies) AS row_count"),
             F.expr(f"concat_ws(',', {', '.join(differing)}) AS differing_columns"),
         )
         .where("versions > 1")
@@ -50,21 +47,19 @@ def orphans(tables: Mapping[str, DataFrame], links: Iterable[tuple[Dataset, str,
     Every child is freed of repeats once for all its links, and shrunk to counts per id before the join.
     """
     uses: dict[str, list[str]] = {}
-    parent_keys = {}
+    known = {}
     for child, column, parent in links:
-        use = f"struct('{child.name}.{column}' AS reference_name, '{parent.name}' AS parent, {column} AS missing_id)"
+        use = f"struct('{child.name}.{column}' AS reference_name, '{parent.name}' AS parent, {column} AS id)"
         uses.setdefault(child.name, []).append(use)
-        parent_keys[parent.name] = parent.columns[0]
-    used = union_all(tables[child].distinct().selectExpr(f"inline(array({', '.join(own)}))") for child, own in uses.items())
-    known = union_all(
-        tables[parent].selectExpr(f"'{parent}' AS parent", f"{key} AS missing_id") for parent, key in parent_keys.items()
-    )
+        known[parent.name] = tables[parent.name].selectExpr(f"'{parent.name}' AS parent", f"{parent.columns[0]} AS id")
+    used = (tables[child].distinct().selectExpr(f"inline(array({', '.join(own)}))") for child, own in uses.items())
     return (
-        used.dropna(subset="missing_id")
-        .groupBy("reference_name", "parent", "missing_id")
+        union_all(used)
+        .where("id IS NOT NULL")
+        .groupBy("reference_name", "parent", "id")
         .agg(F.count("*").alias("child_rows"))
-        .join(known.distinct(), ["parent", "missing_id"], "left_anti")
-        .select("reference_name", "missing_id", "child_rows")
+        .join(union_all(known.values()).distinct(), ["parent", "id"], "left_anti")
+        .selectExpr("reference_name", "id AS missing_id", "child_rows")
     )
 
 
@@ -115,5 +110,46 @@ def drift_by_day(landed_orders: DataFrame, source_orders: DataFrame, landed_on:
     )
 
 
+def stock_drift_by_day(pulled: DataFrame, current: DataFrame) -> DataFrame:
+    """Per day, the products out according to the reports ``pulled`` so far, the service's ``current`` ones, or both.
+
+    A product that only the service has was missed, and its day is worth pulling again. One that
+    only the pulls have was withdrawn since. Reports without a product or a date are ignored.
+    """
+    old, new = (rows.dropna().select("product_id", day_of("date").alias("out_day")) for rows in (pulled, current))
+    return (
+        compare_rows(old, new)
+        .groupBy("out_day")
+        .agg(
+            F.expr("count_if(in_old AND in_new) AS matched"),
+            F.expr("count_if(NOT in_old) AS missed"),
+            F.expr("count_if(NOT in_new) AS withdrawn"),
+        )
+    )
+
+
+def compare_copies(originals: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dataset: ``original_rows``, ``copied_rows``, and whether the copy ``is_equal`` in every value.
+
+    Each side is reduced to the sum of its rows' hashes, which doesn't depend on their order, so
+    nothing is shuffled but one sum per task. A difference goes unnoticed with a chance of 2^-64.
+    """
+    sides = []
+    for name, original in originals.items():
+        for is_copy, rows in ((False, original), (True, copies[name].to(original.schema))):
+            hashes = rows.select(row_hash(original.columns).cast("decimal(28, 0)").alias("hash"))
+            sides.append(hashes.selectExpr(f"'{name}' AS dataset", f"{is_copy} AS is_copy", "hash"))
+    every_dataset = literal_rows(sides[0].sparkSession, ([name] for name in originals), "dataset string")
+    return (
+        union_all([*sides, every_dataset])
+        .groupBy("dataset")
+        .agg(
+            F.expr("count_if(NOT is_copy) AS original_rows"),
+            F.expr("count_if(is_copy) AS copied_rows"),
+            F.expr("sum(hash) FILTER (WHERE is_copy) <=> sum(hash) FILTER (WHERE NOT is_copy) AS is_equal"),
+        )
+    )
+
+
 def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.expr("count(*) AS copies"))

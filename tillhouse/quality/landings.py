@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import LONG, OUT_OF_STOCK, TEXT, Dataset, schema_of
 from tillhouse.functions import json_text
-from tillhouse.functions.calendar import day_literal
+from tillhouse.functions.calendar import days_between
 from tillhouse.functions.totals import total
-from tillhouse.operators.frames import union_all
-from tillhouse.sources.csv_records import FILE, LandedRecords, is_data_record, with_header_verdict
+from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.sources.csv_records import FILE, IS_DATA_RECORD, LandedRecords, with_header_verdict
 from tillhouse.sources.stock_responses import with_verdict
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import Lake
@@ -26,8 +26,8 @@ def file_checks(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per file: the ``verdict`` on its ``header``, and its number of ``data_records``."""
     # With the header among the keys the records go through a hash aggregate, and only two rows per file are sorted.
     files = (
-        records.groupBy(*FILE, F.expr("if(record_no = 0, raw_text, NULL) AS header"))
-        .agg(F.count_if(is_data_record()).alias("data_records"))
+        records.groupBy(*FILE, F.expr("CASE WHEN record_no = 0 THEN raw_text END AS header"))
+        .agg(F.expr(f"count_if({IS_DATA_RECORD}) AS data_records"))
         .groupBy(*FILE)
         .agg(F.max("header").alias("header"), F.sum("data_records").alias("data_records"))
     )
@@ -47,27 +47,27 @@ def readiness(records: DataFrame, responses: DataFrame, datasets: Sequence[Datas
 
     A date is ready unless an input is ``missing`` or ``unusable``; an ``empty`` one is valid.
     """
-    files, span = materialize_measured(file_checks(records, datasets), first=F.min("ds"), last=F.max("ds"))
-    first, last = day_literal(span["first"]), day_literal(span["last"])
-    answers = with_verdict(responses.where(F.col("ds").between(first, last)))
+    files, span = materialize_measured(file_checks(records, datasets), first="min(ds)", last="max(ds)")
+    days = days_between(span["first"], span["last"]) if span["first"] else []
     names = [dataset.name for dataset in (*datasets, OUT_OF_STOCK)]
-    expected = records.sparkSession.range(0, 1, 1, 1).select(F.explode(F.sequence(first, last)).alias("ds"))
-    inputs = union_all(
-        [
-            files.where("verdict != 'unknown_dataset'").selectExpr(
-                "ds", "dataset", "verdict = 'ok' AS usable", "data_records AS data_rows"
-            ),
-            answers.selectExpr(
-                "ds", f"'{OUT_OF_STOCK.name}' AS dataset", "verdict = 'accepted' AS usable", "size(elements) AS data_rows"
-            ),
-            expected.withColumn("dataset", F.explode(F.lit(names))),
-        ]
+    calendar = literal_rows(records.sparkSession, ([day] for day in days), "ds date")
+
+    expected = calendar.withColumn("dataset", F.explode(F.lit(names)))
+    exports = files.where("verdict != 'unknown_dataset'").selectExpr(
+        "ds", "dataset", "verdict = 'ok' AS usable", "data_records AS data_rows"
+    )
+    answers = with_verdict(responses.where(F.col("ds").between(span["first"], span["last"]))).selectExpr(
+        "ds", f"'{OUT_OF_STOCK.name}' AS dataset", "verdict = 'accepted' AS usable", "size(elements) AS data_rows"
     )
     state = F.expr("""CASE
-        WHEN inputs = 0 THEN 'missing' WHEN usable_inputs = 0 THEN 'unusable' WHEN data_rows = 0 THEN 'empty' ELSE 'ready'
+        WHEN inputs = 0 THEN 'missing'
+        WHEN usable_inputs = 0 THEN 'unusable'
+        WHEN data_rows = 0 THEN 'empty'
+        ELSE 'ready'
     END""")
     return (
-        inputs.groupBy("ds", "dataset")
+        union_all([exports, answers, expected])
+        .groupBy("ds", "dataset")
         .agg(
             F.count("usable").alias("inputs"),
             F.count_if("usable").alias("usable_inputs"),
@@ -78,6 +78,7 @@ def readiness(records: DataFrame, responses: DataFrame, datasets: Sequence[Datas
 
 
 def audit_table(lake: Lake) -> DatedTable:
+    """One entry per dataset and run date."""
     counts = schema_of(dataset=TEXT, data_records=LONG, refused=LONG, repeats=LONG, silver_rows=LONG)
     return lake.table("row_count_audit", counts, "ds")
 
@@ -110,20 +111,18 @@ def audited_volumes(lake: Lake) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Each field name and JSON type that the objects of accepted responses have, how often and since when."""
-    fields = (
+    declared = (f"field_name = '{name}' AND json_type = '{kind}'" for name, kind in DECLARED_JSON_TYPES.items())
+    return (
         with_verdict(responses)
         .select("ds", F.explode("elements").alias("element"))
         .select("ds", json_text.members("element").alias("members"))
         .select("ds", F.inline(json_text.distinct_entries("members")))
-    )
-    declared = " OR ".join(f"field_name = '{name}' AND json_type = '{kind}'" for name, kind in DECLARED_JSON_TYPES.items())
-    return (
-        fields.groupBy(json_text.string_content("key").alias("field_name"), json_text.json_type("value").alias("json_type"))
+        .groupBy(json_text.string_content("key").alias("field_name"), json_text.json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("elements"),
             F.min("ds").alias("first_ds"),
             F.max("ds").alias("last_ds"),
             F.count_distinct("ds").alias("run_dates"),
         )
-        .withColumn("declared", F.expr(declared))
+        .withColumn("declared", F.expr(" OR ".join(declared)))
     )

@@ -1,4 +1,4 @@
-"""Measurements of whole tables, by dataset name. Each reads every table once, in one job for all."""
+"""Measurements of whole tables. Those that take tables by dataset name read each once, in one job for all."""
 
 from __future__ import annotations
 
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from tillhouse.datasets import TEXT, TIME
+from tillhouse.functions.sql_text import quoted
 from tillhouse.functions.totals import total
-from tillhouse.functions.values import quoted
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.sources.key_ranges import slice_number
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
 
+# A large scan has a million tasks. Their sketches are merged in this many groups before one task merges those.
+MERGE_GROUPS = 1000
+
 
 def table_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Figures that any loss or damage in a copy would change, one row per dataset, even an empty one.
+    """Figures that loss or damage in a copy would change, one row per dataset, even an empty one.
 
     They are ``row_count``, ``null_cells``, ``text_chars`` (code points in all string columns), and
     ``min_id`` and ``max_id`` of the first column if that is an integer.
@@ -67,12 +71,21 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def estimated_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: the exact number of non-null values and an estimate of the distinct ones. Only sketches are shuffled."""
-    # Hashed first, since the sketch takes few types and overlooks the empty string.
-    cells, columns = _cells(tables, lambda field: "nvl2({0}, xxhash64({0}), NULL) AS hash".format(quoted(field.name)))
-    estimates = cells.groupBy("column_no").agg(
-        F.count("hash").alias("filled_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_PRECISION)).alias("distinct_estimate"),
+    """Per column: the exact number of non-null values, and a sketch's estimate of the distinct ones."""
+
+    def cell(field: StructField) -> str:
+        # Hashed first, since the sketch takes few types and overlooks the empty string.
+        return f"CASE WHEN {quoted(field.name)} IS NOT NULL THEN xxhash64({quoted(field.name)}) END AS hash"
+
+    cells, columns = _cells(tables, cell)
+    estimates = (
+        cells.groupBy("column_no", _merge_group())
+        .agg(F.count("hash").alias("filled"), F.hll_sketch_agg("hash", SKETCH_PRECISION).alias("sketch"))
+        .groupBy("column_no")
+        .agg(
+            F.sum("filled").alias("filled_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )
     return columns.join(estimates, "column_no", "left").fillna(0).drop("column_no", "is_text")
 
@@ -83,10 +96,15 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     A Misra-Gries summary is off by at most 3.5 times the rows over the items tracked; here that
     is under a tenth of ``share``. So no such value is missed, and none below half of it is listed.
     """
-    tracked = math.ceil(40 / share)
-    tops = ", ".join(f"'{name}', approx_top_k({quoted(name)}, {math.ceil(2 / share)}, {tracked})" for name in columns)
+    tracked, listed = math.ceil(40 / share), math.ceil(2 / share)
+    summaries = (F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
+    tops = (f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {listed})" for name in columns)
     return (
-        rows.selectExpr("count(*) AS all_rows", f"map({tops}) AS tops")
+        rows.groupBy(_merge_group())
+        .agg(F.count("*").alias("group_rows"), *summaries)
+        # Grouped by a constant, no rows give no row. Spark's summaries can't be combined from nothing.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("group_rows").alias("all_rows"), F.expr(f"map({', '.join(tops)}) AS tops"))
         .selectExpr("all_rows", "explode(tops) AS (column_name, top)")
         .selectExpr("all_rows", "column_name", "inline(top) AS (key_value, row_estimate)")
         .where(F.col("key_value").isNotNull() & (F.col("row_estimate") >= 0.75 * share * F.col("all_rows")))
@@ -94,6 +112,23 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     )
 
 
+def slice_loads(rows: DataFrame, key: str, cuts_by_method: Mapping[str, Sequence[int]]) -> DataFrame:
+    """For each ``method`` of cutting the table into key ranges: the keys and rows of every range that has any."""
+    slices = (
+        F.struct(F.lit(method).alias("method"), slice_number(key, cuts).alias("slice_no"))
+        for method, cuts in cuts_by_method.items()
+    )
+    return (
+        rows.select(F.col(quoted(key)).alias("key"), F.inline(F.array(*slices)))
+        .groupBy("method", "slice_no")
+        .agg(F.min("key").alias("min_key"), F.max("key").alias("max_key"), F.count("*").alias("row_count"))
+    )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def _row_measures(tables: Mapping[str, DataFrame], *kept: str) -> DataFrame:
     frames = []
     for name, rows in tables.items():

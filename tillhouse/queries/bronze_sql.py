@@ -12,7 +12,8 @@ LANDED_DOCUMENTS = f"""
 PULL_OUTCOMES = f"""
     WITH {STOCK_ANSWERS},
     calendar AS (
-        SELECT unnest(generate_series(DATE '{FIRST_RUN_DATE}', max(ds), INTERVAL 1 DAY))::DATE AS ds FROM stock_responses
+        SELECT unnest(generate_series(DATE '{FIRST_RUN_DATE}', max(ds), INTERVAL 1 DAY))::DATE AS ds
+        FROM stock_responses
     )
     SELECT *, CASE
         WHEN responses = 0 THEN 'missing' WHEN landed = 0 THEN 'failed' WHEN elements = 0 THEN 'empty' ELSE 'landed'
@@ -25,7 +26,8 @@ PULL_OUTCOMES = f"""
 """
 
 EXPORT_MEASURES = union_all(
-    f"""SELECT '{dataset.name}' AS dataset, '{",".join(dataset.columns)}' AS header, count(*) AS row_count, {sizes(dataset)}
+    f"""SELECT '{dataset.name}' AS dataset, '{",".join(dataset.columns)}' AS header,
+        count(*) AS row_count, {sizes(dataset)}
     FROM {dataset.source_table}"""
     for dataset in SHOP_DATASETS
 )

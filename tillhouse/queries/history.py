@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLIENTS, ORDERS
 from tillhouse.operators.snapshots import key_changes
-from tillhouse.plans.incremental import StockHistory, extend_history, load_changes, rebuild_history, upsert_exports
+from tillhouse.plans import incremental
 from tillhouse.queries import inputs
-from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.stock_responses import response_feed
 
 
@@ -27,17 +26,18 @@ def product_history(spark: SparkSession, data_dir: str, table: str = "product_hi
     warehouse = inputs.fresh_environment(spark, data_dir).warehouse
     snapshots = inputs.product_snapshots(spark, data_dir)
     run_dates = inputs.run_dates_of(snapshots)
-    rebuild_history(warehouse, table, snapshots, "product_id", run_dates[:-1])
+    incremental.rebuild_history(warehouse, table, snapshots, "product_id", run_dates[:-1])
     for latest in run_dates[-1:]:
-        extend_history(warehouse, table, snapshots.where(F.col("ds") == latest).drop("ds"), "product_id", latest)
+        snapshot = snapshots.where(F.col("ds") == latest).drop("ds")
+        incremental.extend_history(warehouse, table, snapshot, "product_id", latest)
     return warehouse.read(table)
 
 
 def clients_upsert(spark: SparkSession, data_dir: str, table: str = "all_clients") -> DataFrame:
     """Merge the nightly client exports into one table by id, marking the clients that have disappeared."""
     environment = inputs.fresh_environment(spark, data_dir)
-    feed = LandedRecords(inputs.landed_csv(spark, data_dir), [CLIENTS]).feed(CLIENTS)
-    upsert_exports(environment.lake, environment.warehouse, table, feed)
+    feed = inputs.landed_feed(spark, data_dir, CLIENTS)
+    incremental.upsert_exports(environment.lake, environment.warehouse, table, feed)
     return environment.warehouse.read(table)
 
 
@@ -45,16 +45,15 @@ def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the warehouse the order rows that changed from one export to the next, and return those changes."""
     environment = inputs.fresh_environment(spark, data_dir)
     orders = environment.configured(ORDERS)
-    feed = LandedRecords(inputs.landed_csv(spark, data_dir), [orders]).feed(orders)
-    changes = load_changes(environment.lake, environment.warehouse, feed)
-    return changes.read().select("ds", "change_type", *orders.columns)
+    incremental.load_changes(environment.lake, environment.warehouse, inputs.landed_feed(spark, data_dir, orders))
+    return incremental.stored_changes(environment.lake, orders).read().select("ds", "change_type", *orders.columns)
 
 
 def out_of_stock_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting history of the stock answers: the older run dates, then the latest, and the latest again."""
-    history = StockHistory(inputs.fresh_environment(spark, data_dir).lake)
+    lake = inputs.fresh_environment(spark, data_dir).lake
     feed = response_feed(inputs.stock_responses(spark, data_dir))
     is_latest = F.col("ds") == max(feed.dates, default=None)
     for run in (~is_latest, is_latest, is_latest):
-        history.merge(feed.rows().where(run))
-    return history.read()
+        incremental.merge_stock_reports(lake, feed.rows().where(run))
+    return incremental.stock_history(lake).read()

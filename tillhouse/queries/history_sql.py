@@ -35,7 +35,8 @@ PRODUCT_VERSIONS = f"""
         )
         GROUP BY product_id, product_name, aisle_id, department_id, run
     )
-    SELECT product_id, product_name, aisle_id, department_id, valid_from, next_ds AS valid_to, next_ds IS NULL AS is_current
+    SELECT product_id, product_name, aisle_id, department_id,
+        valid_from, next_ds AS valid_to, next_ds IS NULL AS is_current
     FROM runs JOIN calendar USING (ds)
 """
 
@@ -54,7 +55,8 @@ ORDER_CHANGES = f"""
         FROM (SELECT DISTINCT ds FROM files WHERE dataset = 'orders' AND verdict = 'ok')
     ),
     night_before AS (
-        SELECT silver_orders.* REPLACE (next_ds AS ds) FROM silver_orders JOIN calendar USING (ds) WHERE next_ds IS NOT NULL
+        SELECT silver_orders.* REPLACE (next_ds AS ds)
+        FROM silver_orders JOIN calendar USING (ds) WHERE next_ds IS NOT NULL
     )
     SELECT ds, 'insert' AS change_type, * EXCLUDE (ds) FROM (FROM silver_orders EXCEPT FROM night_before)
     UNION ALL SELECT ds, 'delete', * EXCLUDE (ds) FROM (FROM night_before EXCEPT FROM silver_orders)

@@ -7,15 +7,17 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCT_SNAPSHOT_SCHEMA, RECORD_SCHEMA, RESPONSE_SCHEMA, SHOP_DATASETS, Dataset
 from tillhouse.environment import Environment
-from tillhouse.session import run_together
+from tillhouse.session import run_each, run_together
 from tillhouse.settings import Settings
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.stock_responses import response_feed
 from tillhouse.sources.tables import StoredTables
+from tillhouse.storage.scratch import shared_folder
 
 FIRST_RUN_DATE = date(2021, 11, 19)
 FIRST_FORECAST_DAY = date(2022, 2, 21)
@@ -24,8 +26,8 @@ FIRST_FORECAST_DAY = date(2022, 2, 21)
 def fresh_environment(spark: SparkSession, data_dir: str) -> Environment:
     """The session's settings with an empty lake, ``data_dir`` as the stored tables, and a run date in any case."""
     settings = Settings.from_session(spark)
-    run_date = settings.run_date or FIRST_RUN_DATE
-    return Environment(spark, replace(settings, lake_root=None, source_folder=data_dir, run_date=run_date))
+    lake_root, run_date = shared_folder(spark).unused_child("lake").path, settings.run_date or FIRST_RUN_DATE
+    return Environment(spark, replace(settings, lake_root=lake_root, source_folder=data_dir, run_date=run_date))
 
 
 def table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -53,12 +55,21 @@ def run_dates_of(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("ds").distinct().collect())
 
 
+def landed_feed(spark: SparkSession, data_dir: str, dataset: Dataset) -> Feed:
+    """All exports of one CSV dataset that earlier runs landed."""
+    return LandedRecords(landed_csv(spark, data_dir), [dataset]).feed(dataset)
+
+
 def landed_feeds(spark: SparkSession, data_dir: str, run_dates: list[date]) -> list[Feed]:
     """The nine datasets as earlier runs landed them on ``run_dates``."""
-    records, responses = (
-        rows.where(rows.ds.isin(run_dates)) for rows in (landed_csv(spark, data_dir), stock_responses(spark, data_dir))
-    )
-    exports, answers = run_together(
-        spark, lambda: LandedRecords(records, SHOP_DATASETS).feeds(), lambda: response_feed(responses)
-    )
+    is_wanted = F.col("ds").isin(run_dates)
+
+    def export_feeds() -> list[Feed]:
+        landed = LandedRecords(landed_csv(spark, data_dir).where(is_wanted), SHOP_DATASETS)
+        return run_each(spark, landed.feed, SHOP_DATASETS)
+
+    def answer_feed() -> Feed:
+        return response_feed(stock_responses(spark, data_dir).where(is_wanted))
+
+    exports, answers = run_together(spark, export_feeds, answer_feed)
     return [*exports, answers]

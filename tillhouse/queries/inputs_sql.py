@@ -16,7 +16,8 @@ def null_cells(dataset: Dataset) -> str:
 
 
 def text_chars(dataset: Dataset) -> str:
-    return " + ".join(["0", *(f"coalesce(length({field.name}), 0)" for field in dataset.schema if field.dataType == TEXT)])
+    lengths = (f"coalesce(length({field.name}), 0)" for field in dataset.schema if field.dataType == TEXT)
+    return " + ".join(["0", *lengths])
 
 
 def total(value: str) -> str:
@@ -77,10 +78,12 @@ DATASET_NAMES = f"(SELECT unnest({[dataset.name for dataset in ALL_DATASETS]}) A
 CSV_RECORDS = f"""
     declared (dataset, names) AS (VALUES {", ".join(f"('{each.name}', {each.columns})" for each in SHOP_DATASETS)}),
     records AS (
-        SELECT *, record_no > 0 AND replace(raw_text, ' ', '') != '' AS is_data, list_transform(
-            regexp_extract_all(raw_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-            lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE nullif(field, '') END
-        ) AS fields
+        SELECT *, record_no > 0 AND replace(raw_text, ' ', '') != '' AS is_data,
+            regexp_extract_all(raw_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS as_written,
+            list_transform(
+                as_written,
+                lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE nullif(field, '') END
+            ) AS fields
         FROM landed_csv
     ),
     files AS (
@@ -125,18 +128,27 @@ STOCK_ANSWERS = rf"""
         FROM (
             SELECT *, {_integer("(element -> '$.product_id')::VARCHAR", "BIGINT")} AS product_id,
                 {_time("(element ->> '$.date')")} AS date
-            FROM (SELECT response_id, ds, unnest(range(len(items)))::INTEGER AS element_no, unnest(items) AS element FROM answers)
+            FROM (
+                SELECT response_id, ds, unnest(range(len(items)))::INTEGER AS element_no, unnest(items) AS element
+                FROM answers
+            )
         )
     ),
     checked_out_of_stock AS (FROM elements WHERE reason IS DISTINCT FROM 'not_object'),
     silver_out_of_stock AS (SELECT DISTINCT ds, product_id, date FROM checked_out_of_stock)
 """
 
+_ALL_CHECKED = union_all(
+    f"SELECT '{dataset.name}' AS dataset, ds, reason FROM checked_{dataset.name}" for dataset in ALL_DATASETS
+)
+_ALL_SILVER = union_all(
+    f"SELECT '{dataset.name}', ds, {null_cells(dataset)}, {text_chars(dataset)} FROM silver_{dataset.name}"
+    for dataset in ALL_DATASETS
+)
+
 # Gives all of the above, and typed_rows and distinct_typed_rows across the nine datasets.
 TYPED_ROWS = f"""
     {CSV_RECORDS}, {STOCK_ANSWERS},
-    typed_rows AS ({union_all(f"SELECT '{each.name}' AS dataset, ds, reason FROM checked_{each.name}" for each in ALL_DATASETS)}),
-    distinct_typed_rows (dataset, ds, null_cells, text_chars) AS (
-        {union_all(f"SELECT '{each.name}', ds, {null_cells(each)}, {text_chars(each)} FROM silver_{each.name}" for each in ALL_DATASETS)}
-    )
+    typed_rows AS ({_ALL_CHECKED}),
+    distinct_typed_rows (dataset, ds, null_cells, text_chars) AS ({_ALL_SILVER})
 """

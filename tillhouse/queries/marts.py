@@ -17,7 +17,8 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order lines joined to all their dimensions, none lost and none multiplied."""
-    return _published(spark, data_dir, "order_facts", dimensions.wide_order_lines(tables(spark, data_dir, SHOP_DATASETS)))
+    lines = dimensions.wide_order_lines(tables(spark, data_dir, SHOP_DATASETS))
+    return _published(spark, data_dir, "order_facts", lines)
 
 
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ _BASKETS = """baskets AS (
 )"""
 
 _OUT_DAYS = """outs AS (
-    SELECT DISTINCT product_id, date::DATE AS out_day FROM out_of_stock WHERE product_id IS NOT NULL AND date IS NOT NULL
+    SELECT DISTINCT product_id, date::DATE AS out_day FROM out_of_stock
+    WHERE product_id IS NOT NULL AND date IS NOT NULL
 )"""
 
 NAMED_PRODUCTS = f"""
@@ -48,7 +49,8 @@ CLIENT_IDENTITIES = r"""
         SELECT id, id FROM aliases WHERE id NOT IN (SELECT id FROM ties WHERE other < id)
         UNION SELECT origin, other FROM reached JOIN links USING (id) WHERE other > origin
     )
-    SELECT id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size FROM reached GROUP BY id
+    SELECT id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
+    FROM reached GROUP BY id
 """
 
 STORE_DAYS = f"""
@@ -65,8 +67,8 @@ MONTHLY_ROLLUP = f"""
         SELECT *, date_trunc('month', order_day)::DATE AS month_start
         FROM lines LEFT JOIN {least_rows(PRODUCTS)} USING (product_id) WHERE order_date IS NOT NULL
     )
-    SELECT ['aisle', 'department', 'month', 'total'][1 + bit_count(grouping(month_start, department_id, aisle_id))] AS grain,
-        month_start, department_id, aisle_id,
+    SELECT ['aisle', 'department', 'month', 'total'][1 + bit_count(grouping(month_start, department_id, aisle_id))]
+        AS grain, month_start, department_id, aisle_id,
         count(*) AS line_count, count(DISTINCT order_id) AS order_count, {total("quantity")} AS units
     FROM placed GROUP BY ROLLUP (month_start, department_id, aisle_id) HAVING count(*) > 0
 """
@@ -88,7 +90,8 @@ BEST_SELLERS = f"""
     sold AS (
         SELECT location_area_id, product_id, {total("quantity")} AS units
         FROM lines
-        JOIN (SELECT store_id, min(location_area_id) AS location_area_id FROM shop_stores GROUP BY store_id) USING (store_id)
+        JOIN (SELECT store_id, min(location_area_id) AS location_area_id FROM shop_stores GROUP BY store_id)
+            USING (store_id)
         WHERE product_id IS NOT NULL AND quantity > 0 AND location_area_id IS NOT NULL
         GROUP BY location_area_id, product_id
     )
@@ -167,7 +170,8 @@ SHORTAGES = f"""
         FROM starts ASOF JOIN ends ON starts.product_id = ends.product_id AND starts.out_day <= ends.out_day
     )
     SELECT *, (last_day - first_day + 1)::INTEGER AS out_days,
-        (first_day - lag(last_day) OVER (PARTITION BY product_id ORDER BY first_day) - 1)::INTEGER AS days_since_previous,
+        (first_day - lag(last_day) OVER (PARTITION BY product_id ORDER BY first_day) - 1)::INTEGER
+            AS days_since_previous,
         last_day = max(last_day) OVER () AS is_open
     FROM spells
 """
@@ -189,9 +193,12 @@ WEEKLY_OUT_RATES = f"""
 
 LOST_SALES = f"""
     WITH {_LINES}, {_OUT_DAYS},
-    period AS (SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS out_day FROM lines),
+    period AS (
+        SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS out_day FROM lines
+    ),
     days AS (
-        SELECT product_id, count(*)::INTEGER AS out_days, ((SELECT count(*) FROM period) - count(*))::INTEGER AS stocked_days
+        SELECT product_id, count(*)::INTEGER AS out_days,
+            ((SELECT count(*) FROM period) - count(*))::INTEGER AS stocked_days
         FROM outs SEMI JOIN period USING (out_day) GROUP BY product_id
     ),
     sales AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import ALL_DATASETS, LINKS, ORDERS, OUT_OF_STOCK, SHOP_DATASETS
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.bronze import judge_responses, quarantine_responses
-from tillhouse.quality import integrity, landings, profiles
+from tillhouse.quality import integrity, landings, profiles, repairs
 from tillhouse.queries import inputs
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.stock_responses import parse_responses
@@ -25,6 +25,11 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.quarantine_records(lake, LandedRecords(inputs.landed_csv(spark, data_dir), SHOP_DATASETS))
 
 
+def csv_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the files that were refused only for reordered or extra columns, so that they can be loaded."""
+    return repairs.rebound_by_name(inputs.landed_csv(spark, data_dir), SHOP_DATASETS)
+
+
 def api_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real stock answers from errors and broken bodies, and quarantine the latter."""
     judged = judge_responses(inputs.stock_responses(spark, data_dir))
@@ -47,7 +52,8 @@ def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all nine inputs of each run date have arrived in usable form."""
-    return landings.readiness(inputs.landed_csv(spark, data_dir), inputs.stock_responses(spark, data_dir), SHOP_DATASETS)
+    records, responses = inputs.landed_csv(spark, data_dir), inputs.stock_responses(spark, data_dir)
+    return landings.readiness(records, responses, SHOP_DATASETS)
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,19 +85,25 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that reached the database after their day was exported, whose reports need redoing."""
-    feed = LandedRecords(inputs.landed_csv(spark, data_dir), [ORDERS]).feed(ORDERS)
+    feed = inputs.landed_feed(spark, data_dir, ORDERS)
     return integrity.late_arrivals(feed.rows(), feed.dates)
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest landed orders against the source, row by row and summed by day. No rows if none were landed."""
-    feed = LandedRecords(inputs.landed_csv(spark, data_dir), [ORDERS]).feed(ORDERS)
+    feed = inputs.landed_feed(spark, data_dir, ORDERS)
     latest = max(feed.dates, default=None)
     landed = feed.rows().where(F.col("ds") == latest).drop("ds")
     days = integrity.drift_by_day(landed, inputs.table(spark, data_dir, ORDERS), latest)
     return days.where(F.lit(latest is not None))
 
 
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the shortages that the nightly pulls missed, and those that the service has withdrawn since."""
+    pulled = parse_responses(inputs.stock_responses(spark, data_dir)).select(*OUT_OF_STOCK.columns)
+    return integrity.stock_drift_by_day(pulled, inputs.table(spark, data_dir, OUT_OF_STOCK))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, ranges and text widths of every column of the nine datasets."""
     return profiles.column_profiles(inputs.tables(spark, data_dir, ALL_DATASETS))

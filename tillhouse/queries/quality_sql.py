@@ -30,13 +30,33 @@ def _profile(dataset: Dataset, field: StructField) -> str:
 
 HEADER_VERDICTS = f"WITH {CSV_RECORDS} SELECT * FROM files"
 
+_CHECKED_RECORDS = union_all(
+    f"SELECT file_id, record_no, dataset, ds, reason, bad_column, raw_text FROM checked_{dataset.name}"
+    for dataset in SHOP_DATASETS
+)
+
 FAULTY_RECORDS = f"""
+    WITH {CSV_RECORDS}
+    SELECT * REPLACE (CASE WHEN reason = 'bad_value' THEN bad_column END AS bad_column)
+    FROM ({_CHECKED_RECORDS}) WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT file_id, record_no, dataset, ds, 'bad_header', NULL, raw_text FROM data_records WHERE verdict != 'ok'
+"""
+
+REBOUND_RECORDS = f"""
     WITH {CSV_RECORDS},
-    checked AS (
-        {union_all(f"SELECT file_id, record_no, dataset, ds, reason, bad_column, raw_text FROM checked_{each.name}" for each in SHOP_DATASETS)}
+    found AS (
+        SELECT dataset, ds, file_id, len(fields) AS width, lower(unnest(fields)) AS name,
+            generate_subscripts(fields, 1) AS found_at
+        FROM records JOIN files USING (dataset, ds, file_id) WHERE record_no = 0 AND verdict != 'ok'
+    ),
+    bindings AS (
+        SELECT dataset, ds, file_id, width, list(found_at ORDER BY list_position(names, name)) AS positions
+        FROM found JOIN declared USING (dataset) WHERE list_contains(names, name)
+        GROUP BY dataset, ds, file_id, width, names HAVING list(name ORDER BY name) = list_sort(names)
     )
-    SELECT * REPLACE (CASE WHEN reason = 'bad_value' THEN bad_column END AS bad_column) FROM checked WHERE reason IS NOT NULL
-    UNION ALL SELECT file_id, record_no, dataset, ds, 'bad_header', NULL, raw_text FROM data_records WHERE verdict != 'ok'
+    SELECT file_id, dataset, ds, record_no, array_to_string(list_select(as_written, positions), ',') AS raw_text
+    FROM records JOIN bindings USING (dataset, ds, file_id) WHERE len(fields) = width
 """
 
 RESPONSE_VERDICTS = f"WITH {STOCK_ANSWERS} SELECT response_id, ds, verdict, len(items) AS elements FROM answers"
@@ -145,4 +165,14 @@ DRIFT_BY_DAY = f"""
     )
 """
 
+STOCK_DRIFT_BY_DAY = f"""
+    WITH {STOCK_ANSWERS},
+    pulled AS (SELECT DISTINCT product_id, date::DATE AS out_day, true AS is_pulled FROM silver_out_of_stock),
+    standing AS (SELECT DISTINCT product_id, date::DATE AS out_day, true AS stands FROM out_of_stock)
+    SELECT out_day, count(*) FILTER (is_pulled AND stands) AS matched,
+        count(*) FILTER (is_pulled IS NULL) AS missed, count(*) FILTER (stands IS NULL) AS withdrawn
+    FROM pulled FULL JOIN standing USING (product_id, out_day)
+    WHERE product_id IS NOT NULL AND out_day IS NOT NULL GROUP BY out_day
+"""
+
 COLUMN_PROFILES = union_all(_profile(dataset, field) for dataset in ALL_DATASETS for field in dataset.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,28 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ALL_DATASETS, CLIENTS, LOOKUP_DATASETS, ORDERS, OUT_OF_STOCK, PRODUCTS, TEXT, Dataset
-from tillhouse.functions.calendar import day_of
 from tillhouse.functions.totals import total
 from tillhouse.operators.frames import literal_rows, union_all
-from tillhouse.plans.silver import conform, load_silver, ready_dates, snapshot_on, store_snapshots
-from tillhouse.quality.profiles import table_measures
+from tillhouse.plans import silver
+from tillhouse.quality.profiles import snapshot_measures
 from tillhouse.queries import inputs
-from tillhouse.session import run_each
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.stock_responses import response_feed
+from tillhouse.storage.lake import Lake
+
+log = logging.getLogger(__name__)
 
 
 def silver_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the run date's nine datasets and account for their rows. If one has no usable input, none is loaded."""
     environment = inputs.fresh_environment(spark, data_dir)
-    lake, run_dates = environment.lake, [environment.settings.run_date]
-    feeds = inputs.landed_feeds(spark, data_dir, run_dates)
-    loads = load_silver(lake, feeds, run_dates) if ready_dates(feeds) else {}
+    run_dates = [environment.settings.run_date]
+    try:
+        loads = silver.load_silver(environment.lake, inputs.landed_feeds(spark, data_dir, run_dates), run_dates)
+    except silver.MissingInput as missing:
+        log.warning("nothing was loaded: %s", missing)
+        loads = {}
     counts = [(name, load.typed_rows, load.malformed_rows) for name, load in loads.items()]
-    stored = table_measures({dataset.name: lake.silver(dataset).read(run_dates).drop("ds") for dataset in ALL_DATASETS})
-    return literal_rows(spark, counts, "dataset string, typed_rows long, malformed_rows long").join(
-        stored.selectExpr("dataset", "row_count AS silver_rows", "null_cells", "text_chars"), "dataset"
-    )
+    arrived = literal_rows(spark, counts, "dataset string, typed_rows long, malformed_rows long")
+    return arrived.join(_measure_silver(environment.lake).drop("ds"), "dataset", "left").fillna(0)
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +41,19 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.fresh_environment(spark, data_dir).lake
     run_dates = inputs.run_dates_of(inputs.landed_csv(spark, data_dir))
     feeds = inputs.landed_feeds(spark, data_dir, run_dates)
-    ready = ready_dates(feeds)
-    for dates in (ready, ready.intersection(run_dates[:1])):
-        if dates:
-            load_silver(lake, feeds, dates)
+    loaded = silver.backfill_silver(lake, feeds, run_dates)
+    silver.backfill_silver(lake, feeds, run_dates[:1])
 
-    outcomes = [(day, dataset.name, "loaded" if day in ready else "skipped") for day in run_dates for dataset in ALL_DATASETS]
-    stored = union_all(lake.silver(dataset).read().select("ds", F.lit(dataset.name).alias("dataset")) for dataset in ALL_DATASETS)
+    expected = [(day, dataset.name, day in loaded) for day in run_dates for dataset in ALL_DATASETS]
     return (
-        literal_rows(spark, outcomes, "ds date, dataset string, outcome string")
-        .join(stored.groupBy("ds", "dataset").count(), ["ds", "dataset"], "left")
-        .selectExpr("ds", "dataset", "outcome", "coalesce(count, if(outcome = 'loaded', 0, NULL)) AS silver_rows")
+        literal_rows(spark, expected, "ds date, dataset string, is_loaded boolean")
+        .join(_measure_silver(lake), ["ds", "dataset"], "left")
+        .selectExpr(
+            "ds",
+            "dataset",
+            "if(is_loaded, 'loaded', 'skipped') AS outcome",
+            "coalesce(silver_rows, CASE WHEN is_loaded THEN 0 END) AS silver_rows",
+        )
     )
 
 
@@ -81,40 +86,39 @@ def silver_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each run date's stock reports typed and without repeats, and return them with that date."""
     lake = inputs.fresh_environment(spark, data_dir).lake
-    conform(lake, response_feed(inputs.stock_responses(spark, data_dir)))
+    silver.conform(lake, response_feed(inputs.stock_responses(spark, data_dir)))
     return lake.silver(OUT_OF_STOCK).read().select("ds", *OUT_OF_STOCK.columns)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, day: date = date(2022, 1, 1)) -> DataFrame:
     """Store the product snapshots as silver, and read the one that was in force on ``day``."""
     lake = inputs.fresh_environment(spark, data_dir).lake
-    store_snapshots(lake, PRODUCTS, inputs.product_snapshots(spark, data_dir))
-    return snapshot_on(lake, PRODUCTS, day)
+    silver.store_snapshots(lake, PRODUCTS, inputs.product_snapshots(spark, data_dir))
+    return silver.snapshot_on(lake, PRODUCTS, day)
 
 
 def orders_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct orders in one folder per order day, replace the last day alone, and measure each folder."""
-    by_day = inputs.fresh_environment(spark, data_dir).lake.table("orders_by_day", ORDERS.schema, "order_day")
-    orders = inputs.table(spark, data_dir, ORDERS).withColumn("order_day", day_of("order_date"))
-    days = by_day.replace_dates_in(by_day.gathered(orders.distinct()))
+    lake, orders = inputs.fresh_environment(spark, data_dir).lake, inputs.table(spark, data_dir, ORDERS)
+    days = silver.store_order_days(lake, orders)
     if days:
-        by_day.replace_date(max(days), orders.where(F.col("order_day") == max(days)).distinct())
-    files = by_day.read().selectExpr("*", "_metadata.file_name")
-    return files.groupBy("order_day").agg(
+        silver.store_order_day(lake, orders, max(days))
+    stored = silver.orders_by_day(lake).read().withColumn("file", F.input_file_name())
+    return stored.groupBy("order_day").agg(
         F.count("*").alias("line_count"),
         total("quantity").alias("units"),
         F.min("order_id").alias("min_order_id"),
         F.max("order_id").alias("max_order_id"),
-        F.count_distinct("file_name").alias("file_count"),
+        F.count_distinct("file").alias("file_count"),
     )
 
 
 def _load_exports(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> list[DataFrame]:
     lake = inputs.fresh_environment(spark, data_dir).lake
     landed = LandedRecords(inputs.landed_csv(spark, data_dir), datasets)
+    silver.conform_each(lake, [landed.feed(dataset) for dataset in datasets])
+    return [lake.silver(dataset).read().select("ds", *dataset.columns) for dataset in datasets]
 
-    def load(dataset: Dataset) -> DataFrame:
-        conform(lake, landed.feed(dataset))
-        return lake.silver(dataset).read().select("ds", *dataset.columns)
 
-    return run_each(spark, load, datasets)
+def _measure_silver(lake: Lake) -> DataFrame:
+    return snapshot_measures({dataset.name: lake.silver(dataset).read() for dataset in ALL_DATASETS})

@@ -15,7 +15,8 @@ LOAD_COUNTS = f"""
         FROM {DATASET_NAMES} LEFT JOIN (FROM typed_rows WHERE ds = '{FIRST_RUN_DATE}') USING (dataset) GROUP BY dataset
     ),
     kept AS (
-        SELECT dataset, count(ds) AS silver_rows, {total("null_cells")} AS null_cells, {total("text_chars")} AS text_chars
+        SELECT dataset, count(ds) AS silver_rows,
+            {total("null_cells")} AS null_cells, {total("text_chars")} AS text_chars
         FROM {DATASET_NAMES} LEFT JOIN (FROM distinct_typed_rows WHERE ds = '{FIRST_RUN_DATE}') USING (dataset)
         GROUP BY dataset
     )
@@ -40,7 +41,8 @@ TYPED_STOCK_REPORTS = f"WITH {STOCK_ANSWERS} SELECT * FROM silver_out_of_stock"
 
 TYPED_LOOKUPS = f"""
     WITH {CSV_RECORDS}
-    SELECT 'stores' AS dataset, ds, store_id AS id, NULL::VARCHAR AS name, location_area_id, store_type_id FROM silver_stores
+    SELECT 'stores' AS dataset, ds, store_id AS id, NULL::VARCHAR AS name, location_area_id, store_type_id
+    FROM silver_stores
     UNION ALL SELECT 'aisles', *, NULL, NULL FROM silver_aisles
     UNION ALL SELECT 'departments', *, NULL, NULL FROM silver_departments
     UNION ALL SELECT 'location_areas', *, NULL, NULL FROM silver_location_areas

@@ -20,9 +20,10 @@ from tillhouse.streaming import sales, silver
 def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver as export files arrive, and measure each snapshot that has rows."""
     environment = fresh_environment(spark, data_dir)
-    lake, records = environment.lake, environment.stored_tables.stream("landed_csv", RECORD_SCHEMA)
-    silver.stream_exports(records, lake, SHOP_DATASETS).awaitTermination()
-    return snapshot_measures({dataset.name: lake.silver(dataset).read() for dataset in SHOP_DATASETS})
+    # A limit on the size of a batch could part a CSV file's records from its header.
+    records = environment.stored_tables.stream("landed_csv", RECORD_SCHEMA, bytes_per_batch=None)
+    silver.stream_exports(records, environment.lake, SHOP_DATASETS).awaitTermination()
+    return snapshot_measures({dataset.name: environment.lake.silver(dataset).read() for dataset in SHOP_DATASETS})
 
 
 def stream_api_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +38,9 @@ def stream_products_upsert(spark: SparkSession, data_dir: str, table: str = "new
     """Keep each product's newest known state from snapshot rows that arrive in any order."""
     environment = fresh_environment(spark, data_dir)
     snapshots = environment.stored_tables.stream("product_snapshots", PRODUCT_SNAPSHOT_SCHEMA)
-    silver.stream_newest_states(snapshots, "product_id", environment.lake, environment.warehouse, table).awaitTermination()
-    return environment.warehouse.read(table)
+    lake, warehouse = environment.lake, environment.warehouse
+    silver.stream_newest_states(snapshots, "product_id", lake, warehouse, table).awaitTermination()
+    return warehouse.read(table)
 
 
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,7 @@ def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stockout_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the order lines sold on a day when their product was reported out, whichever stream is ahead."""
     environment = fresh_environment(spark, data_dir)
-    orders, reports = (environment.stored_tables.stream(each.source_table, each.schema) for each in (ORDERS, OUT_OF_STOCK))
+    orders = environment.stored_tables.stream(ORDERS.source_table, ORDERS.schema)
+    reports = environment.stored_tables.stream(OUT_OF_STOCK.source_table, OUT_OF_STOCK.schema)
     sales.stream_stockout_alerts(orders, reports, environment.lake).awaitTermination()
     return sales.stockout_alerts(environment.lake).read()

@@ -5,7 +5,8 @@ from tillhouse.queries.inputs_sql import STOCK_ANSWERS, TYPED_ROWS, least_rows,
 
 SNAPSHOT_MEASURES = f"""
     WITH {TYPED_ROWS}
-    SELECT dataset, ds, count(*) AS silver_rows, {total("null_cells")} AS null_cells, {total("text_chars")} AS text_chars
+    SELECT dataset, ds, count(*) AS silver_rows,
+        {total("null_cells")} AS null_cells, {total("text_chars")} AS text_chars
     FROM distinct_typed_rows WHERE dataset != 'out_of_stock' GROUP BY dataset, ds
 """
 
@@ -23,5 +24,6 @@ HOURLY_SALES = f"""
 
 LINES_SOLD_WHILE_OUT = """
     SELECT DISTINCT *, order_date::DATE AS out_day FROM shop_orders line
-    WHERE quantity > 0 AND EXISTS (FROM out_of_stock WHERE product_id = line.product_id AND date::DATE = order_date::DATE)
+    WHERE quantity > 0
+        AND EXISTS (FROM out_of_stock WHERE product_id = line.product_id AND date::DATE = order_date::DATE)
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from tillhouse.datasets import ALL_DATASETS, ORDERS, PRODUCTS, Dataset
 from tillhouse.environment import Environment
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.daily import run_day
-from tillhouse.plans.gold import publish_run_date
+from tillhouse.plans.gold import publish_run_date, verify_run_date, warehouse_tables
 from tillhouse.plans.silver import MissingInput, store_snapshot
 from tillhouse.quality.profiles import table_measures
 from tillhouse.queries import inputs
@@ -34,22 +33,20 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     except MissingInput as missing:
         log.warning("the run stopped at bronze: %s", missing)
         return literal_rows(spark, [], f"{in_the_lake}, warehouse_rows long, null_cells long, text_chars long")
-    counts = literal_rows(spark, [(name, load.typed_rows, load.silver_rows) for name, load in loads.items()], in_the_lake)
-    published = measure_warehouse(environment, environment.datasets)
-    return counts.join(published.selectExpr("dataset", "row_count AS warehouse_rows", "null_cells", "text_chars"), "dataset")
+    counts = [(name, load.typed_rows, load.silver_rows) for name, load in loads.items()]
+    published = table_measures(warehouse_tables(environment, environment.datasets))
+    published = published.selectExpr("dataset", "row_count AS warehouse_rows", "null_cells", "text_chars")
+    return literal_rows(spark, counts, in_the_lake).join(published, "dataset")
 
 
 def orders_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the orders through all three layers, and return the warehouse table."""
-    return new_table_onboarding(spark, data_dir, ORDERS.source_table)
+    return _through_all_layers(inputs.fresh_environment(spark, data_dir), ORDERS.source_table)
 
 
 def new_table_onboarding(spark: SparkSession, data_dir: str, source_table: str = "events") -> DataFrame:
     """Carry a table through all three layers given nothing but its name, and return the warehouse table."""
-    environment = inputs.fresh_environment(spark, data_dir)
-    dataset = environment.dataset_for(source_table)
-    run_day(environment, environment.settings.run_date, [dataset])
-    return environment.warehouse.read(dataset.warehouse_table)
+    return _through_all_layers(inputs.fresh_environment(spark, data_dir), source_table)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,25 +55,35 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run_date = environment.settings.run_date
     datasets = _store_silver(environment, run_date)
     for _ in range(2):
-        publish_run_date(environment.lake, environment.warehouse, datasets, run_date)
-    return measure_warehouse(environment, datasets)
+        publish_run_date(environment, datasets, run_date)
+    return table_measures(warehouse_tables(environment, datasets))
 
 
 def warehouse_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the run date, then switch all nine tables to the next date in one step.
+    """Publish the night before the run date, then switch all nine tables to the run date in one step.
 
     One row per table: the run date that it held before the switch, and its date and rows after.
     """
     environment = inputs.fresh_environment(spark, data_dir)
-    warehouse, held = environment.warehouse, []
-    for night in range(2):
-        run_date = environment.settings.run_date + timedelta(night)
-        datasets = _store_silver(environment, run_date)
-        publish_run_date(environment.lake, warehouse, datasets, run_date)
-        held.append(warehouse.run_dates())
-    switched = [(each.name, each.warehouse_table, *(dates[each.warehouse_table] for dates in held)) for each in datasets]
-    tables = literal_rows(spark, switched, "dataset string, warehouse_table string, previous_ds date, ds date")
-    return tables.join(measure_warehouse(environment, datasets).select("dataset", "row_count"), "dataset")
+    run_date, held = environment.settings.run_date, []
+    for night in (run_date - timedelta(1), run_date):
+        datasets = _store_silver(environment, night)
+        publish_run_date(environment, datasets, night)
+        held.append(environment.warehouse.run_dates())
+    before, after = held
+    tables = {dataset.name: dataset.warehouse_table for dataset in datasets}
+    switched = [(name, table, before[table], after[table]) for name, table in tables.items()]
+    dates = literal_rows(spark, switched, "dataset string, warehouse_table string, previous_ds date, ds date")
+    return dates.join(table_measures(warehouse_tables(environment, datasets)).select("dataset", "row_count"), "dataset")
+
+
+def warehouse_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nine silver datasets, and check that each warehouse table holds exactly the same rows."""
+    environment = inputs.fresh_environment(spark, data_dir)
+    run_date = environment.settings.run_date
+    datasets = _store_silver(environment, run_date)
+    publish_run_date(environment, datasets, run_date)
+    return verify_run_date(environment, datasets, run_date)
 
 
 def warehouse_refresh_newest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +92,21 @@ def warehouse_refresh_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table and the run date that it ends up with, which is the newest.
     """
     environment = inputs.fresh_environment(spark, data_dir)
-    lake, warehouse, products = environment.lake, environment.warehouse, environment.configured(PRODUCTS)
-    snapshots = inputs.product_snapshots(spark, data_dir)
+    products, snapshots = environment.configured(PRODUCTS), inputs.product_snapshots(spark, data_dir)
     run_dates = inputs.run_dates_of(snapshots)
     if not run_dates:
         return snapshots
     for run_date in [*run_dates[1:], run_dates[-1], run_dates[0]]:
-        store_snapshot(lake, products, snapshots.where(F.col("ds") == run_date), run_date)
-        publish_run_date(lake, warehouse, [products], run_date)
-    table = products.warehouse_table
+        store_snapshot(environment.lake, products, snapshots.where(F.col("ds") == run_date), run_date)
+        publish_run_date(environment, [products], run_date)
+    warehouse, table = environment.warehouse, products.warehouse_table
     return warehouse.read(table).withColumn("ds", F.lit(warehouse.run_dates()[table]))
 
 
-def measure_warehouse(environment: Environment, datasets: Sequence[Dataset]) -> DataFrame:
-    tables = environment.warehouse.read_together([dataset.warehouse_table for dataset in datasets])
-    return table_measures({dataset.name: tables[dataset.warehouse_table] for dataset in datasets})
+def _through_all_layers(environment: Environment, source_table: str) -> DataFrame:
+    dataset = environment.dataset_for(source_table)
+    run_day(environment, environment.settings.run_date, [dataset])
+    return environment.warehouse.read(dataset.warehouse_table)
 
 
 def _store_silver(environment: Environment, run_date: date) -> list[Dataset]:

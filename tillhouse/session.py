@@ -27,8 +27,9 @@ SESSION_DEFAULTS = {
 
 
 def start_session(name: str, properties: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``SESSION_DEFAULTS`` wherever neither the cluster nor ``properties`` say otherwise."""
-    spark = SparkSession.builder.appName(name).config(map=dict(properties or {})).getOrCreate()
+    """A session without a web page, and with ``SESSION_DEFAULTS`` unless the cluster or ``properties`` differ."""
+    unattended = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    spark = SparkSession.builder.appName(name).config(map={**unattended, **(properties or {})}).getOrCreate()
     given = spark.conf.getAll
     for key, value in SESSION_DEFAULTS.items():
         if key not in given:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillhouse.datasets import OUT_OF_STOCK, SHOP_DATASETS
+from tillhouse.storage.warehouse import Mode
 
 PREFIX = "spark.tillhouse."
 
@@ -27,6 +28,7 @@ class Settings:
     source_jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
     service_file: str = OUT_OF_STOCK.name
     service_http: Mapping[str, str] = field(default_factory=dict, repr=False)
+    warehouse_mode: Mode = Mode.OVERWRITE
     warehouse_tables: Mapping[str, str] = field(default_factory=dict)
     warehouse_jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -57,6 +59,12 @@ def _names(text: str) -> tuple[str, ...]:
     return tuple(name.strip() for name in text.split(",") if name.strip())
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(f"expected a positive number, not {text!r}")
+    return int(text)
+
+
 def _flag(text: str) -> bool:
     if text.lower() not in ("true", "false"):
         raise ValueError(f"expected true or false, not {text!r}")
@@ -69,8 +77,9 @@ _SINGLES = {
     "tables": ("tables", _names),
     "requireDatabases": ("require_databases", _flag),
     "source.folder": ("source_folder", str),
-    "source.slices": ("source_slices", int),
+    "source.slices": ("source_slices", _positive),
     "service.file": ("service_file", str),
+    "warehouse.mode": ("warehouse_mode", Mode),
 }
 _GROUPS = {
     "source.split.": "split_columns",

@@ -1,4 +1,4 @@
-"""CSV exports held as files."""
+"""CSV files of which nothing is known: they may be huge, have wrong headers or hold faulty records."""
 
 from __future__ import annotations
 
@@ -6,86 +6,45 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tillhouse.datasets import TEXT, Dataset
-from tillhouse.functions.values import from_text
-from tillhouse.operators.frames import fenced
+from tillhouse.datasets import RECORD_SCHEMA, Dataset
+from tillhouse.operators.frames import no_rows
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.folders import Folder
-from tillhouse.storage.lake import Lake
 
-# Spark keeps this in a folder until it has put all the files of a write in place.
-_UNFINISHED_WRITE = "_temporary"
+_BYTE_RANGE = ["file_id", "range_start"]
 
 
-def read_export(lake: Lake, name: str, run_date: date, typed: bool = True) -> DataFrame:
-    """A sealed export with the columns that its source had that night, in their types or as text."""
-    receipt = lake.exports(name).receipt(run_date)
-    if receipt is None:
-        raise FileNotFoundError(f"there is no finished export of {name} for {run_date}")
-    schema = StructType.fromJson(receipt["schema"])
-    rows = lake.exports(name, schema.fieldNames()).read_date(run_date)
-    return rows.select(*(from_text(field.name, field.dataType).alias(field.name) for field in schema)) if typed else rows
+def file_feed(place: Folder, dataset: Dataset, run_date: date) -> Feed:
+    """A file, or a folder of files, as one run date's input to silver. Without a sound file no date is usable."""
+    return LandedRecords(read_records(place, dataset.name, run_date), [dataset]).feed(dataset)
 
 
-def export_feed(lake: Lake, dataset: Dataset, run_date: date) -> Feed:
-    """One night's bronze export as input to silver.
+def read_records(place: Folder, dataset: str, run_date: date) -> DataFrame:
+    """Cut CSV files into a table of records, reading even one huge file with many tasks.
 
-    An export that this library sealed is many short files under one header, which Spark's CSV
-    reader takes in a single pass. Any other may be one huge file, or hold files with wrong headers,
-    and is cut into records first. Either way, a missing export has no usable date.
-    """
-    exports = lake.exports(dataset.name, dataset.columns)
-    folder = exports.folder_of(run_date)
-
-    def by_record() -> Feed:
-        return LandedRecords(read_records(folder, dataset.name, run_date), [dataset]).feed(dataset)
-
-    receipt = exports.receipt(run_date)
-    if receipt is None:
-        return by_record()
-
-    reader = lake.spark.read.options(**exports.read_options, columnNameOfCorruptRecord="_misshapen")
-    texts = [f"_text_{position}" for position in range(len(dataset.columns))]
-    values = {f"_value{text}": from_text(text, field.dataType) for text, field in zip(texts, dataset.schema)}
-    records = (
-        reader.schema(StructType([*exports.schema, StructField("_misshapen", TEXT)]))
-        .csv(folder.path)
-        .toDF(*texts, "_misshapen")
-        .withColumns(values)
-    )
-    unparsable = (f"{value} IS NULL AND {text} IS NOT NULL" for value, text in zip(values, texts))
-    is_faulty = F.expr(" OR ".join(["_misshapen IS NOT NULL", *unparsable])).alias("_is_faulty")
-    columns = (F.col(value).alias(name) for value, name in zip(values, dataset.columns))
-    entries = records.select(F.lit(run_date).alias("ds"), F.lit(True).alias("_is_row"), fenced(*columns, is_faulty))
-    return Feed(dataset, frozenset([run_date]), entries, lambda: by_record().rejects(), receipt["rows"])
-
-
-def read_records(folder: Folder, dataset: str, run_date: date) -> DataFrame:
-    """Cut a folder's CSV files into a table of records, reading even one huge file with many tasks.
-
-    A line break ends a record only outside quotes, and a task that starts in the middle of a file
-    can't know which it is in. So each byte range counts its records both ways, and a running sum
-    over the ranges of a file tells which way holds and how many records came before.
+    Spark's own reader gives a file whose records may span lines to a single task, because a line
+    break ends a record only outside quotes, and a task that starts in the middle of a file can't
+    know which it is in. Here each byte range counts its records both ways, and a running sum over
+    the ranges of a file tells which way holds and how many records came before.
 
     ``file_id`` is the ``xxhash64`` of the file's name. A file that ends inside quotes fails the job.
     A folder that is missing or half written has no records.
     """
-    lines = _numbered_lines(folder)
-    placed = lines.join(_range_starts(lines), ["file_id", "range_start"]).selectExpr(
-        "file_id",
-        "range_start",
+    if not place.is_readable():
+        return no_rows(place.spark, RECORD_SCHEMA)
+    lines = _numbered_lines(place)
+    placed = lines.join(_range_starts(lines), _BYTE_RANGE).selectExpr(
+        *_BYTE_RANGE,
         "line_no",
         "line",
         "records_before + if(starts_quoted, line_no - even_starts, even_starts) - 1 AS record_no",
         "quotes_before % 2 = int(starts_quoted) AND quotes % 2 = 0 AS is_whole",
     )
     in_order = F.sort_array(F.collect_list(F.struct("range_start", "line_no", "line")))
-    rejoined = placed.where("NOT is_whole").groupBy("file_id", "record_no").agg(
-        F.array_join(in_order["line"], "\n").alias("line")
-    )
+    broken = placed.where("NOT is_whole").groupBy("file_id", "record_no")
+    rejoined = broken.agg(F.array_join(in_order["line"], "\n").alias("line"))
     records = placed.where("is_whole").select(*rejoined.columns).union(rejoined)
     without_line_end = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS raw_text")
     return records.select(
@@ -93,20 +52,19 @@ def read_records(folder: Folder, dataset: str, run_date: date) -> DataFrame:
     )
 
 
-def _numbered_lines(folder: Folder) -> DataFrame:
+def _numbered_lines(place: Folder) -> DataFrame:
     """Each line with its number in its byte range, and the quotes and possible record starts up to it."""
-    names = folder.names()
-    if names and _UNFINISHED_WRITE not in names:
-        lines = folder.spark.read.text(folder.path, lineSep="\n").selectExpr(
-            "xxhash64(_metadata.file_name) AS file_id", "_metadata.file_block_start AS range_start", "value AS line"
-        )
-    else:
-        lines = folder.spark.range(0).selectExpr("id AS file_id", "id AS range_start", "'' AS line")
-    so_far = Window.partitionBy("file_id", "range_start").orderBy("read_order").rowsBetween(Window.unboundedPreceding, 0)
+    lines = place.spark.read.text(place.path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_name) AS file_id",
+        "_metadata.file_block_start AS range_start",
+        "value AS line",
+        """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
+        # One task reads a range from its start to its end, so a repeated task finds the same order.
+        "monotonically_increasing_id() AS read_order",
+    )
+    so_far = Window.partitionBy(*_BYTE_RANGE).orderBy("read_order").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("quotes", F.expr("""octet_length(line) - octet_length(replace(line, '"', ''))"""))
-        .withColumn("quotes_before", F.sum("quotes").over(so_far) - F.col("quotes"))
+        lines.withColumn("quotes_before", F.sum("quotes").over(so_far) - F.col("quotes"))
         .withColumn("line_no", F.count("*").over(so_far))
         .withColumn("even_starts", F.count_if(F.col("quotes_before") % 2 == 0).over(so_far))
     )
@@ -118,12 +76,12 @@ def _range_starts(lines: DataFrame) -> DataFrame:
     earlier = whole_file.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
     unclosed = F.raise_error(F.format_string("the CSV file with file_id %d ends inside quotes", "file_id"))
     return (
-        lines.groupBy("file_id", "range_start")
+        lines.groupBy(*_BYTE_RANGE)
         .agg(F.sum("quotes").alias("quotes"), F.count("*").alias("lines"), F.max("even_starts").alias("even_starts"))
         .withColumn("starts_quoted", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
         .withColumn("records", F.expr("if(starts_quoted, lines - even_starts, even_starts)"))
         .withColumn("records_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
         .withColumn("is_closed", F.sum("quotes").over(whole_file) % 2 == 0)
         .where(F.when(F.col("is_closed"), True).otherwise(unclosed))
-        .select("file_id", "range_start", "starts_quoted", "records_before")
+        .select(*_BYTE_RANGE, "starts_quoted", "records_before")
     )

@@ -7,7 +7,8 @@ ignoring case. Records are parsed where they lie; the records of a file are neve
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql.types import DataType
 
 from tillhouse.datasets import TEXT, Dataset
 from tillhouse.functions import csv_text
+from tillhouse.functions.sql_text import quoted, string_literal
 from tillhouse.functions.values import from_text
 from tillhouse.operators.frames import fenced
 from tillhouse.sources.feed import Feed
@@ -23,33 +25,55 @@ from tillhouse.storage.scratch import materialize_measured
 
 FILE = ["dataset", "ds", "file_id"]
 
+# A data record is neither a header nor blank.
+IS_DATA_RECORD = "record_no > 0 AND ltrim(raw_text) != ''"
 
-def is_data_record() -> Column:
-    """Whether a record is neither a header nor blank."""
-    return (F.col("record_no") > 0) & ~csv_text.is_blank("raw_text")
+
+def with_column_names(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Add to rows with ``dataset`` and ``header`` the arrays ``found_names`` and ``declared_names``, in lower case."""
+    headers = {dataset.name: string_literal(",".join(map(_in_quotes, dataset.columns))) for dataset in datasets}
+    records = {"found_names": "header", "declared_names": _per_dataset(headers)}
+    alphabets = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+    folded = files.selectExpr("*", *(f"translate({text}, {alphabets}) AS {name}" for name, text in records.items()))
+    return folded.withColumns({name: csv_text.field_texts(name) for name in records})
 
 
 def with_header_verdict(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Add ``verdict`` to rows with ``dataset`` and ``header``; ``ok`` means that the file is sound."""
-    declared = _per_dataset(datasets, lambda dataset: F.lit(",".join(map(_in_quotes, dataset.columns))))
-    names = files.withColumns({"_found": _fold_case(F.col("header")), "_declared": _fold_case(declared)})
-    names = names.withColumns({side: csv_text.fields(side) for side in ("_found", "_declared")})
-    verdict = F.expr("""CASE
-        WHEN _declared IS NULL THEN 'unknown_dataset'
-        WHEN _found IS NULL THEN 'no_header'
-        WHEN _found = _declared THEN 'ok'
-        WHEN size(_found) != size(_declared) THEN 'column_count'
-        WHEN sort_array(_found) = sort_array(_declared) THEN 'reordered'
+    verdict = """CASE
+        WHEN declared_names IS NULL THEN 'unknown_dataset'
+        WHEN found_names IS NULL THEN 'no_header'
+        WHEN found_names = declared_names THEN 'ok'
+        WHEN size(found_names) != size(declared_names) THEN 'column_count'
+        WHEN sort_array(found_names) = sort_array(declared_names) THEN 'reordered'
         ELSE 'wrong_names'
-    END""")
-    return names.select(*files.columns, fenced(verdict.alias("verdict")))
+    END AS verdict"""
+    return with_column_names(files, datasets).selectExpr("*", verdict).select(*files.columns, fenced("verdict"))
+
+
+def headers_of(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """One row per file of ``datasets`` that has a ``header``."""
+    own = records.where(f"record_no = 0 AND {_is_one_of(dataset.name for dataset in datasets)}")
+    return own.selectExpr(*FILE, "raw_text AS header")
 
 
 def sound_files(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per sound file of ``datasets``."""
-    headers = records.where("record_no = 0").selectExpr(*FILE, "raw_text AS header")
-    headers = headers.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
-    return with_header_verdict(headers, datasets).where("verdict = 'ok'").select(*FILE)
+    return with_header_verdict(headers_of(records, datasets), datasets).where("verdict = 'ok'").select(*FILE)
+
+
+@dataclass(frozen=True)
+class _Slot:
+    """A typed column of parsed records. ``columns`` says what each dataset that uses it calls it."""
+
+    name: str
+    position: int
+    data_type: DataType
+    columns: Mapping[str, str]
+
+    @property
+    def text(self) -> str:
+        return f"_text_{self.position}"
 
 
 class RecordParser:
@@ -61,72 +85,72 @@ class RecordParser:
 
     def __init__(self, datasets: Sequence[Dataset]):
         self._datasets = datasets
-        self._users: dict[tuple[int, DataType], list[Dataset]] = {}
+        uses: dict[tuple[int, DataType], dict[str, str]] = {}
         for dataset in datasets:
             for position, field in enumerate(dataset.schema):
-                self._users.setdefault((position, field.dataType), []).append(dataset)
-        slots = sorted(self._users, key=lambda slot: slot[0])
-        self._names = {slot: f"_value_{number}" for number, slot in enumerate(slots)}
+                uses.setdefault((position, field.dataType), {})[dataset.name] = field.name
+        left_to_right = sorted(uses, key=lambda use: use[0])
+        self._slots = [_Slot(f"_value_{number}", *use, uses[use]) for number, use in enumerate(left_to_right)]
+        self.value_columns = [slot.name for slot in self._slots]
 
     def parse(self, records: DataFrame, sound: DataFrame) -> DataFrame:
-        """The data records with their values, ``_is_row``, and ``reason`` and ``bad_column`` if they are faulty.
+        """The data records with ``value_columns``, ``_is_row``, and ``reason`` and ``bad_column`` if they are faulty.
 
         Fields bind by position: missing and unparsable ones are null, extra ones are dropped.
-        Records outside the ``sound`` files have no values.
+        Records outside the ``sound`` files are no rows and have no values.
         """
-        return self._parse(self._data_records(records, sound))
+        return self._with_faults(self._with_values(_data_records(records, sound)), records.columns)
 
     def rejects(self, records: DataFrame, sound: DataFrame) -> DataFrame:
         """The faulty data records. Only those that fail a quick test are parsed."""
-        fits = _per_dataset(self._datasets, lambda dataset: csv_text.plainly_fits("raw_text", dataset.schema))
-        return rejected(self._parse(self._data_records(records, sound).where(~(F.col("_is_row") & fits))))
-
-    def columns_of(self, dataset: Dataset) -> list[Column]:
-        """The dataset's typed columns, out of what ``parse`` returns."""
-        return [F.col(self._names[i, field.dataType]).alias(field.name) for i, field in enumerate(dataset.schema)]
-
-    @staticmethod
-    def _data_records(records: DataFrame, sound: DataFrame) -> DataFrame:
-        marked = records.where(is_data_record()).join(sound.withColumn("_is_row", F.lit(True)), FILE, "left")
-        return marked.withColumn("_is_row", F.col("_is_row").isNotNull())
-
-    def _parse(self, records: DataFrame) -> DataFrame:
-        positions = {position for position, _ in self._names}
-        typed = (
-            records.withColumn("_fields", F.when(F.col("_is_row"), csv_text.fields("raw_text")))
-            .selectExpr("*", *(f"get(_fields, {position}) AS _text_{position}" for position in positions))
-            .withColumns({name: self._value(*slot) for slot, name in self._names.items()})
-            .withColumns({"_width": self._width(), "bad_column": self._bad_column()})
+        patterns = {dataset.name: csv_text.plain_record_pattern(dataset.schema) for dataset in self._datasets}
+        is_plain = _per_dataset({name: f"raw_text RLIKE {string_literal(text)}" for name, text in patterns.items()})
+        suspects = _data_records(records, sound).where(f"NOT (_is_row AND {is_plain})")
+        return rejected(self._with_faults(self._with_values(suspects), records.columns))
+
+    def columns_of(self, dataset: Dataset) -> list[str]:
+        """The expressions that select the dataset's typed columns from what ``parse`` returns."""
+        own = (slot for slot in self._slots if dataset.name in slot.columns)
+        return [f"{slot.name} AS {quoted(slot.columns[dataset.name])}" for slot in own]
+
+    def _with_values(self, records: DataFrame) -> DataFrame:
+        texts = {slot.text: slot.position for slot in self._slots}
+        return (
+            records.withColumn("_fields", F.when(F.col("_is_row"), csv_text.split_record("raw_text")))
+            .selectExpr("*", *(f"get(_fields, {position}) AS {text}" for text, position in texts.items()))
+            .withColumns({text: csv_text.field_text(text) for text in texts})
+            .withColumns({slot.name: self._value(slot) for slot in self._slots})
         )
-        reason = F.expr("""CASE
+
+    def _value(self, slot: _Slot) -> Column:
+        value = from_text(slot.text, slot.data_type)
+        return value if len(slot.columns) == len(self._datasets) else F.when(F.expr(_is_one_of(slot.columns)), value)
+
+    def _with_faults(self, typed: DataFrame, kept: Sequence[str]) -> DataFrame:
+        unparsable = ["CAST(NULL AS STRING)"]
+        for slot in self._slots:
+            if slot.data_type != TEXT:
+                column = _per_dataset({name: string_literal(column) for name, column in slot.columns.items()})
+                unparsable.append(f"CASE WHEN {slot.name} IS NULL AND {slot.text} IS NOT NULL THEN {column} END")
+        width = _per_dataset({dataset.name: str(len(dataset.columns)) for dataset in self._datasets})
+        reason = f"""CASE
             WHEN NOT _is_row THEN 'bad_header'
-            WHEN size(_fields) < _width THEN 'too_few_fields'
-            WHEN size(_fields) > _width THEN 'too_many_fields'
+            WHEN size(_fields) < {width} THEN 'too_few_fields'
+            WHEN size(_fields) > {width} THEN 'too_many_fields'
             WHEN bad_column IS NOT NULL THEN 'bad_value'
-        END AS reason""")
-        return typed.select(*records.columns, fenced(*self._names.values(), reason, "bad_column"))
-
-    def _value(self, position: int, data_type: DataType) -> Column:
-        value, users = from_text(f"_text_{position}", data_type), self._users[position, data_type]
-        return value if len(users) == len(self._datasets) else F.when(_belongs_to(users), value)
-
-    def _width(self) -> Column:
-        return _per_dataset(self._datasets, lambda dataset: F.lit(len(dataset.columns)))
-
-    def _bad_column(self) -> Column:
-        candidates = [F.lit(None).cast("string")]
-        for (position, data_type), name in self._names.items():
-            if data_type != TEXT:
-                column = _per_dataset(self._users[position, data_type], lambda user: F.lit(user.columns[position]))
-                candidates.append(F.when(F.expr(f"{name} IS NULL AND _text_{position} IS NOT NULL"), column))
-        return F.coalesce(*candidates)
+        END AS reason"""
+        return (
+            typed.selectExpr("*", f"coalesce({', '.join(unparsable)}) AS bad_column")
+            .selectExpr("*", reason)
+            .select(*kept, "_is_row", fenced(*self.value_columns, "reason", "bad_column"))
+        )
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The faulty ones of the records that ``RecordParser.parse`` returns."""
-    bad_column = F.expr("CASE WHEN reason = 'bad_value' THEN bad_column END AS bad_column")
+    bad_column = "CASE WHEN reason = 'bad_value' THEN bad_column END AS bad_column"
     faulty = parsed.where("reason IS NOT NULL")
-    return faulty.select("file_id", "record_no", "dataset", "ds", "reason", bad_column, "raw_text")
+    return faulty.selectExpr("file_id", "record_no", "dataset", "ds", "reason", bad_column, "raw_text")
 
 
 class LandedRecords:
@@ -137,10 +161,10 @@ class LandedRecords:
     """
 
     def __init__(self, records: DataFrame, datasets: Sequence[Dataset]):
-        self.datasets = datasets
         self._records = records
+        self._datasets = datasets
         self._sound, found = materialize_measured(
-            sound_files(records, datasets), exports=F.collect_set(F.struct("dataset", "ds"))
+            sound_files(records, datasets), exports="collect_set(struct(dataset, ds))"
         )
         self._exports = found["exports"]
 
@@ -149,38 +173,38 @@ class LandedRecords:
         return frozenset(day for name, day in self._exports if name == dataset.name)
 
     def feed(self, dataset: Dataset) -> Feed:
-        records, parser = self._records.where(_belongs_to([dataset])), RecordParser([dataset])
-        entries = parser.parse(records, self._sound).select(
-            "ds", *parser.columns_of(dataset), "_is_row", F.expr("reason IS NOT NULL AS _is_faulty")
+        """The dataset's records of all run dates, as input to silver."""
+        records, parser = self._records.where(_is_one_of([dataset.name])), RecordParser([dataset])
+        entries = parser.parse(records, self._sound).selectExpr(
+            "ds", *parser.columns_of(dataset), "_is_row", "reason IS NOT NULL AS _is_faulty"
         )
         return Feed(dataset, self.dates(dataset), entries, lambda: parser.rejects(records, self._sound))
 
-    def feeds(self) -> list[Feed]:
-        return [self.feed(dataset) for dataset in self.datasets]
-
     def rejects(self) -> DataFrame:
         """Every data record that doesn't fit, those of unknown datasets included."""
-        return RecordParser(self.datasets).rejects(self._records, self._sound)
+        return RecordParser(self._datasets).rejects(self._records, self._sound)
 
     def copies(self) -> DataFrame:
-        """``dataset``, ``ds``, ``_is_row`` and ``copies`` for each distinct typed row and each export's refused records."""
-        parsed = RecordParser(self.datasets).parse(self._records, self._sound)
-        values = [name for name in parsed.columns if name.startswith("_value_")]
-        return parsed.groupBy("dataset", "ds", "_is_row", *values).agg(F.count("*").alias("copies")).drop(*values)
+        """Per ``dataset`` and ``ds``, the ``copies`` of each distinct typed row (``_is_row``), and of no row."""
+        parser = RecordParser(self._datasets)
+        alike = parser.parse(self._records, self._sound).groupBy("dataset", "ds", "_is_row", *parser.value_columns)
+        return alike.agg(F.count("*").alias("copies")).drop(*parser.value_columns)
 
 
-def _belongs_to(datasets: Sequence[Dataset]) -> Column:
-    return F.expr(f"dataset IN ({', '.join(repr(dataset.name) for dataset in datasets)})")
+def _data_records(records: DataFrame, sound: DataFrame) -> DataFrame:
+    marked = records.where(IS_DATA_RECORD).join(sound.selectExpr("*", "true AS _is_sound"), FILE, "left")
+    return marked.selectExpr("*", "_is_sound IS NOT NULL AS _is_row")
 
 
-def _per_dataset(datasets: Sequence[Dataset], value: Callable[[Dataset], Column]) -> Column:
-    """The value for the row's dataset; null for other datasets."""
-    return F.coalesce(*(F.when(_belongs_to([dataset]), value(dataset)) for dataset in datasets))
+def _is_one_of(dataset_names: Iterable[str]) -> str:
+    return f"dataset IN ({', '.join(map(string_literal, dataset_names))})"
 
 
-def _in_quotes(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+def _per_dataset(expressions: Mapping[str, str]) -> str:
+    """The expression that is given for the row's dataset; null for other datasets."""
+    branches = (f"WHEN {string_literal(name)} THEN {expression}" for name, expression in expressions.items())
+    return f"CASE dataset {' '.join(branches)} END"
 
 
-def _fold_case(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def _in_quotes(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'

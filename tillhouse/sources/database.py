@@ -38,6 +38,15 @@ class Database:
     def quote(self, column: str) -> str:
         return self._dialect.quoteIdentifier(column)
 
+    def emptying(self, table: str) -> str:
+        """The statement that removes all of a table's rows.
+
+        With the option ``truncate`` it is much cheaper, but not every database can roll that back.
+        """
+        if self._options.get("truncate", "false").lower() == "true":
+            return self._dialect.getTruncateQuery(checked_table_name(table))
+        return f"DELETE FROM {checked_table_name(table)}"
+
     def has_table(self, table: str) -> bool:
         with self._connection() as connection:
             try:
@@ -50,7 +59,8 @@ class Database:
 
     def read(self, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """The table, over one connection per predicate."""
-        return self.spark.read.jdbc(self._url, checked_table_name(table), predicates=predicates, properties=self._options)
+        table = checked_table_name(table)
+        return self.spark.read.jdbc(self._url, table, predicates=predicates, properties=self._options)
 
     def query(self, select: str) -> DataFrame:
         """The result of a query that the database itself computes."""

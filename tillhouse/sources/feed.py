@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import Dataset
-from tillhouse.functions.values import quoted
+from tillhouse.functions.sql_text import quoted
 
 
 @dataclass(frozen=True)
@@ -36,4 +36,4 @@ class Feed:
 
     def rows(self) -> DataFrame:
         """``ds`` and the typed columns, repeats included."""
-        return self.entries.where("_is_row").select("ds", *map(quoted, self.dataset.columns))
+        return self.entries.where("_is_row").selectExpr("ds", *map(quoted, self.dataset.columns))

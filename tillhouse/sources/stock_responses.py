@@ -30,7 +30,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
         .when(json_text.is_one_value("body"), "not_array")
         .otherwise("broken_json")
     )
-    return parsed.select(*responses.columns, fenced(verdict.alias("verdict"), "elements"))
+    return parsed.withColumn("verdict", verdict).select(*responses.columns, fenced("verdict", "elements"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -44,12 +44,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # The body of an accepted response must not be copied to each of its elements.
     elements = (
         with_verdict(responses)
-        .withColumn("refused_body", F.expr("CASE WHEN verdict != 'accepted' THEN body END"))
+        .selectExpr("*", "CASE WHEN verdict != 'accepted' THEN body END AS refused_body")
         .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
     )
     typed = (
         elements.withColumn("members", json_text.named_members("element", OUT_OF_STOCK.columns))
-        .withColumns({"given_id": F.col("members.product_id"), "given_date": F.col("members.date")})
+        .selectExpr("*", "members.product_id AS given_id", "members.date AS given_date")
         .withColumn("date_text", json_text.string_content("given_date"))
         .withColumns({"product_id": from_text("given_id", LONG), "date": from_text("date_text", TIME)})
     )
@@ -65,14 +65,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     is_bad_element = F.expr("reason IS NOT NULL AND element_no IS NOT NULL")
     raw_text = F.when(is_bad_element, json_text.as_json("element")).otherwise(F.col("refused_body"))
-    findings = fenced("product_id", "date", "_is_row", "reason", raw_text.alias("raw_text"))
+    findings = fenced("product_id", "date", "_is_row", "reason", "raw_text")
+    judged = judged.withColumn("raw_text", raw_text)
     return judged.select("response_id", "ds", "status", "verdict", "element_no", findings)
 
 
 def response_feed(responses: DataFrame, dataset: Dataset = OUT_OF_STOCK) -> Feed:
-    """The responses as input to silver. JSON is dear to parse, so it is parsed once and stored."""
+    """The responses as input to silver. JSON is costly to parse, so it is parsed once and stored."""
     parsed, found = materialize_measured(
-        parse_responses(responses), dates=F.expr("collect_set(CASE WHEN verdict = 'accepted' THEN ds END)")
+        parse_responses(responses), dates="collect_set(CASE WHEN verdict = 'accepted' THEN ds END)"
     )
     entries = parsed.selectExpr("ds", *dataset.columns, "_is_row", "reason IS NOT NULL AS _is_faulty")
     return Feed(dataset, frozenset(found["dates"]), entries, lambda: parsed.where("reason IS NOT NULL"))

@@ -4,31 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.datasets import checked_table_name
-from tillhouse.functions.values import quoted
+from tillhouse.functions.sql_text import quoted
 from tillhouse.sources.database import Database
+from tillhouse.sources.key_ranges import equal_row_cuts, equal_width_cuts, range_predicates, slice_number
 
-
-def range_cuts(least: int | None, greatest: int | None, slices: int) -> list[int]:
-    """The keys at which the second and each later one of at most ``slices`` equally wide ranges begin."""
-    if slices < 1:
-        raise ValueError("a table is read in at least one slice")
-    if least is None:
-        return []
-    span = greatest - least + 1
-    return sorted({least + span * i // slices for i in range(slices)} - {least})
-
-
-def slice_number(key: str, cuts: Sequence[int]) -> Column:
-    """The range that a row's key falls in, from 0. Null keys are in the first."""
-    branches = " ".join(f"WHEN {quoted(key)} < {cut} THEN {number}" for number, cut in enumerate(cuts))
-    return F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN 0 {branches} ELSE {len(cuts)} END")
+BYTES_PER_BATCH = 256 * 2**30
 
 
 class TableSource(ABC):
@@ -39,8 +25,11 @@ class TableSource(ABC):
         """The table, split as the source sees fit."""
 
     @abstractmethod
-    def read_in_parallel(self, table: str, key: str, slices: int) -> DataFrame:
-        """The table, split by ranges of the integer column ``key`` if the source has no better way."""
+    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame) -> DataFrame:
+        """The table, split by ranges of the integer column ``key`` if the source has no better way.
+
+        ``earlier`` is an older copy of the table, or empty. It shows where the keys lie thickest.
+        """
 
     @abstractmethod
     def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
@@ -51,8 +40,8 @@ class TableSource(ABC):
         """Every row once, also those with a key outside the bounds that ``cuts`` came from."""
 
     def read_slices(self, table: str, key: str, slices: int) -> DataFrame:
-        """The table with ``slice_no``, the key range that each row belongs to."""
-        cuts = range_cuts(*self.key_bounds(table, key), slices)
+        """The table in equally wide ranges between its key bounds, with each row's range as ``slice_no``."""
+        cuts = equal_width_cuts(*self.key_bounds(table, key), slices)
         return self._read_ranges(table, key, cuts).withColumn("slice_no", slice_number(key, cuts))
 
 
@@ -70,13 +59,15 @@ class StoredTables(TableSource):
         reader = self._spark.read.schema(schema) if schema else self._spark.read
         return reader.parquet(f"{self._folder}/{checked_table_name(table)}.parquet")
 
-    def stream(self, table: str, schema: StructType, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
-        """The table's files as they appear."""
+    def stream(self, table: str, schema: StructType, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
+        """The table's files as they appear. Without ``bytes_per_batch``, files that appear together stay together."""
+        options = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+        # Spark would skip a file that is a week older than the newest. No input is too late here.
+        reader = self._spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
         # A file stream wants a folder or a pattern; the braces make a pattern that a single file matches too.
-        pattern = f"{self._folder}/{{{checked_table_name(table)}.parquet}}"
-        return self._spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        return reader.parquet(f"{self._folder}/{{{checked_table_name(table)}.parquet}}")
 
-    def read_in_parallel(self, table: str, key: str, slices: int) -> DataFrame:
+    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame) -> DataFrame:
         return self.read(table)
 
     def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
@@ -98,16 +89,13 @@ class DatabaseTables(TableSource):
     def read(self, table: str) -> DataFrame:
         return self._database.read(table)
 
-    def read_in_parallel(self, table: str, key: str, slices: int) -> DataFrame:
-        return self._read_ranges(table, key, range_cuts(*self.key_bounds(table, key), slices))
+    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame) -> DataFrame:
+        cuts = equal_row_cuts(earlier, key, slices) or equal_width_cuts(*self.key_bounds(table, key), slices)
+        return self._read_ranges(table, key, cuts)
 
     def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
         key, table = self._database.quote(key), checked_table_name(table)
         return tuple(self._database.query(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first())
 
     def _read_ranges(self, table: str, key: str, cuts: Sequence[int]) -> DataFrame:
-        if not cuts:
-            return self.read(table)
-        key = self._database.quote(key)
-        inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
-        return self._database.read(table, [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"])
+        return self._database.read(table, range_predicates(self._database.quote(key), cuts))

@@ -8,10 +8,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import quoted
+from tillhouse.functions.sql_text import quoted
 from tillhouse.session import run_each
 from tillhouse.sources.database import Database
 from tillhouse.storage.warehouse import Warehouse
@@ -32,28 +32,33 @@ class DatabaseWarehouse(Warehouse):
         self._database = database
 
     def run_dates(self) -> dict[str, date | None]:
-        if not self._database.has_table(RUN_DATES_TABLE):
+        if not self.has_table(RUN_DATES_TABLE):
             return {}
+        # One row per table.
         entries = self._database.read(RUN_DATES_TABLE).collect()
         return {table: run_date and date.fromisoformat(run_date) for table, run_date in entries}
 
+    def has_table(self, table: str) -> bool:
+        return self._database.has_table(table)
+
     def read(self, table: str) -> DataFrame:
         return self._database.read(table)
 
-    def _replace(self, tables: Mapping[str, DataFrame], run_date: date | None) -> None:
+    def _load(self, tables: Mapping[str, DataFrame], run_date: date | None, append: bool) -> None:
         with self._staged(list(tables.values())) as stages:
             self._create_missing(tables)
-            statements = []
+            statements = [] if append else [self._database.emptying(table) for table in tables]
             for (table, rows), stage in zip(tables.items(), stages):
-                statements += [f"DELETE FROM {table}", self._insert(table, stage, rows), *_record(table, run_date)]
+                statements += [self._insertion(table, stage, rows.columns), *_recording(table, run_date)]
             self._database.transact(statements)
 
     def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date) -> None:
         # Databases can't hash on a null-safe comparison, so each pattern of nulls gets its own statement.
         null_patterns = deletes.select(*(F.isnull(quoted(name)) for name in deletes.columns)).distinct().collect()
         with self._staged([deletes, inserts]) as (deleted, inserted):
-            removals = [self._delete(table, deleted, dict(zip(deletes.columns, nulls))) for nulls in null_patterns]
-            self._database.transact([*removals, self._insert(table, inserted, inserts), *_record(table, run_date)])
+            statements = [self._deletion(table, deleted, dict(zip(deletes.columns, nulls))) for nulls in null_patterns]
+            statements += [self._insertion(table, inserted, inserts.columns), *_recording(table, run_date)]
+            self._database.transact(statements)
 
     @contextmanager
     def _staged(self, frames: Sequence[DataFrame]) -> Iterator[list[str]]:
@@ -62,32 +67,34 @@ class DatabaseWarehouse(Warehouse):
         try:
             yield run_each(self._database.spark, lambda rows: self._stage(rows, made), frames)
         finally:
-            self._database.transact([f"DROP TABLE {stage}" for stage in made if self._database.has_table(stage)])
+            self._database.transact([f"DROP TABLE {stage}" for stage in made if self.has_table(stage)])
 
     def _stage(self, rows: DataFrame, made: list[str]) -> str:
         # A task whose executor is lost just after it committed runs again and inserts its rows twice.
+        # The JDBC writer reports no observed metrics, so the rows are counted apart; for Parquet that is cheap.
+        expected = rows.count()
         for _ in range(STAGING_TRIES):
-            stage, sent = f"tillhouse_stage_{uuid.uuid4().hex[:12]}", Observation()
+            stage = f"tillhouse_stage_{uuid.uuid4().hex[:12]}"
             made.append(stage)
-            self._database.append(stage, rows.observe(sent, F.count("*").alias("rows")))
+            self._database.append(stage, rows)
             (arrived,) = self._database.query(f"SELECT COUNT(*) AS arrived FROM {stage}").first()
-            if arrived == sent.get["rows"]:
+            if arrived == expected:
                 return stage
-            log.warning("%s holds %d rows instead of %d", stage, arrived, sent.get["rows"])
+            log.warning("%s holds %d rows instead of %d", stage, arrived, expected)
         raise RuntimeError(f"the row count of a staging table was wrong {STAGING_TRIES} times")
 
     def _create_missing(self, tables: Mapping[str, DataFrame]) -> None:
-        if not self._database.has_table(RUN_DATES_TABLE):
+        if not self.has_table(RUN_DATES_TABLE):
             self._database.transact([f"CREATE TABLE {RUN_DATES_TABLE} (table_name VARCHAR(255), run_date VARCHAR(10))"])
         for table, rows in tables.items():
-            if not self._database.has_table(table):
+            if not self.has_table(table):
                 self._database.append(table, rows.limit(0))
 
-    def _insert(self, table: str, stage: str, rows: DataFrame) -> str:
-        columns = ", ".join(map(self._database.quote, rows.columns))
-        return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {stage}"
+    def _insertion(self, table: str, stage: str, columns: Sequence[str]) -> str:
+        names = ", ".join(map(self._database.quote, columns))
+        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}"
 
-    def _delete(self, table: str, stage: str, is_null: Mapping[str, bool]) -> str:
+    def _deletion(self, table: str, stage: str, is_null: Mapping[str, bool]) -> str:
         conditions = []
         for name, null in is_null.items():
             ours, theirs = (f"{side}.{self._database.quote(name)}" for side in (table, stage))
@@ -95,7 +102,7 @@ class DatabaseWarehouse(Warehouse):
         return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {' AND '.join(conditions)})"
 
 
-def _record(table: str, run_date: date | None) -> list[str]:
+def _recording(table: str, run_date: date | None) -> list[str]:
     value = f"'{run_date.isoformat()}'" if run_date else "NULL"
     return [
         f"DELETE FROM {RUN_DATES_TABLE} WHERE table_name = '{table}'",

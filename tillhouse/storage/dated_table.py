@@ -6,12 +6,12 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tillhouse.functions.values import quoted
-from tillhouse.operators.rows import without_rows
+from tillhouse.functions.sql_text import quoted
+from tillhouse.operators.frames import no_rows, observed
+from tillhouse.operators.rows import shared_rows, without_rows
 from tillhouse.session import run_each
 from tillhouse.storage.folders import Folder
 
@@ -38,6 +38,7 @@ class DatedTable:
         return self.folder / f"{self.column}={day.isoformat() if day else _NO_DATE}"
 
     def dates(self) -> list[date | None]:
+        """The dates that have a folder, in order."""
         prefix = f"{self.column}="
         names = [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
         return [None if name == _NO_DATE else date.fromisoformat(name) for name in names]
@@ -51,7 +52,7 @@ class DatedTable:
         schema = StructType([*self.schema, StructField(self.column, DateType())])
         paths = [self.folder_of(day).path for day in self.dates() if dates is None or day in dates]
         if not paths:
-            return self._no_rows(schema)
+            return no_rows(self.folder.spark, schema)
         return self._reader(schema).option("basePath", self.folder.path).load(paths)
 
     def read_date(self, day: date | None) -> DataFrame:
@@ -68,9 +69,9 @@ class DatedTable:
 
     def replace_dates_in(self, rows: DataFrame) -> set[date]:
         """Replace the folders that ``rows`` belong in, leave the others, and return the dates written."""
-        seen = Observation()
-        writer = self._writer(rows.observe(seen, F.collect_set(self.column).alias("dates")), self.column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
+        rows, seen = observed(rows, dates=f"collect_set({self.column})")
+        writer = self._writer(rows, self.column).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.folder.path)
         return set(seen.get["dates"])
 
     def replace(self, dates: Collection[date], rows: DataFrame, *, keep_empty: bool = False) -> None:
@@ -84,9 +85,11 @@ class DatedTable:
             self.empty(set(dates) - self.replace_dates_in(rows), create=keep_empty)
 
     def empty(self, dates: Collection[date], *, create: bool = False) -> None:
-        """Replace the rows of ``dates`` by none."""
-        dates = dates if create or not dates else set(dates) & set(self.dates())
-        run_each(self.folder.spark, lambda day: self.replace_date(day, self._no_rows(self.schema)), dates)
+        """Replace the rows of ``dates`` by none. Only with ``create`` do missing folders come into being."""
+        if dates and not create:
+            dates = set(dates) & set(self.dates())
+        spark = self.folder.spark
+        run_each(spark, lambda day: self.replace_date(day, no_rows(spark, self.schema)), dates)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(self.gathered(rows), self.column).mode("append").save(self.folder.path)
@@ -94,10 +97,11 @@ class DatedTable:
     def append_new(self, rows: DataFrame, dates: Collection[date | None]) -> None:
         """Add each distinct row that the table lacks. Only ``dates``, those of the rows, are compared with.
 
-        Doing this again, even after it broke off halfway, never doubles a row.
+        Doing this again, even after it broke off halfway, never doubles a row. The stored rows are
+        first cut down to those that come again: for few ``rows`` they are then scanned but not shuffled.
         """
-        new = rows.select(*self._file_columns, self.column).distinct()
-        self.append(without_rows(new, self.read(dates)))
+        arrived = rows.selectExpr(*self._file_columns, self.column).distinct()
+        self.append(without_rows(arrived, shared_rows(self.read(dates), arrived)))
 
     def seal(self, dates: Collection[date], **facts: object) -> None:
         """Record that ``dates`` are completely written."""
@@ -107,6 +111,9 @@ class DatedTable:
         """The facts that the date was sealed with, or None if it is missing or unfinished."""
         return self.folder_of(day).read_note(_RECEIPT)
 
+    def is_sealed(self, day: date) -> bool:
+        return (self.folder_of(day) / _RECEIPT).exists()
+
     @property
     def _file_columns(self) -> list[str]:
         return [quoted(name) for name in self.schema.fieldNames()]
@@ -115,8 +122,5 @@ class DatedTable:
         return self.folder.spark.read.format(self.file_format).options(**self.read_options).schema(schema)
 
     def _writer(self, rows: DataFrame, *folder_columns: str) -> DataFrameWriter:
-        writer = rows.select(*self._file_columns, *folder_columns).write
+        writer = rows.selectExpr(*self._file_columns, *folder_columns).write
         return writer.format(self.file_format).options(**self.write_options).partitionBy(*folder_columns)
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.folder.spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Spark keeps this in a folder until it has put all the files of a write in place.
+_UNFINISHED_WRITE = "_temporary"
+
 
 class Folder:
     """A folder named by a path or URI. Data goes through Spark; only names and notes go through here."""
@@ -28,16 +34,25 @@ class Folder:
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
+        """The sorted names of the folder's entries; none if it doesn't exist, and its own if it is a file."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        # Fetched as one string, since a call into the JVM per entry adds up over years of run dates.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def is_readable(self) -> bool:
+        """Whether there is something here, and no Spark job is still writing it."""
+        names = self.names()
+        return bool(names) and _UNFINISHED_WRITE not in names
 
     def read_note(self, name: str) -> dict | None:
-        note = self / name
-        if not note.exists():
+        """The content of a note, or None if there is none."""
+        note = (self / name)._hadoop_path
+        if not self._file_system.exists(note):
             return None
-        stream = self._file_system.open(note._hadoop_path)
+        stream = self._file_system.open(note)
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -45,25 +60,45 @@ class Folder:
 
     def write_note(self, name: str, content: dict) -> None:
         """Add a note. Readers see all of it or nothing, and an existing note is never replaced."""
-        note, draft = self / name, self / f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path, False)
+        note, draft = (self / name)._hadoop_path, self.unused_child("_draft")._hadoop_path
+        stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if note.exists() or not self._file_system.rename(draft._hadoop_path, note._hadoop_path):
-            raise FileExistsError(f"another job has written {note.path}")
+        if self._file_system.exists(note) or not self._file_system.rename(draft, note):
+            raise FileExistsError(f"another job has written {name} in {self.path}")
+
+    def unused_child(self, prefix: str) -> Folder:
+        """A place in this folder that no other run knows of."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
 
-    def make_temporary_child(self, prefix: str) -> Folder:
+    def child_until_exit(self, prefix: str) -> Folder:
         """Make a new folder in this one that is removed again when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(child._hadoop_path)
+        child = self._make_child(prefix)
         self._file_system.deleteOnExit(child._hadoop_path)
         return child
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[Folder]:
+        """Make a new folder in this one, and remove that folder again when the block ends."""
+        child = self._make_child(prefix)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+
+    def _make_child(self, prefix: str) -> Folder:
+        child = self.unused_child(prefix)
+        self._file_system.mkdirs(child._hadoop_path)
+        return child
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -73,6 +108,8 @@ class Folder:
 class Journal:
     """A state kept as numbered notes, of which the last one counts. Adding a note changes it in one step."""
 
+    _updating = threading.Lock()
+
     def __init__(self, folder: Folder):
         self._folder = folder
 
@@ -80,8 +117,10 @@ class Journal:
         return self._state_at(self._last_number())
 
     def update(self, changes: dict) -> None:
-        number = self._last_number()
-        self._folder.write_note(f"{number + 1:010d}.json", {**self._state_at(number), **changes})
+        """Set the given entries and keep the others. The threads of one application take turns."""
+        with self._updating:
+            number = self._last_number()
+            self._folder.write_note(f"{number + 1:010d}.json", {**self._state_at(number), **changes})
 
     def _last_number(self) -> int:
         notes = [name for name in self._folder.names() if name[0].isdigit()]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql.types import StructType
@@ -27,8 +26,15 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": "1000000",
 }
-# Fields bind by position, so a header that differs from the schema must fail the read.
-CSV_READ = {**_CSV, "nullValue": "\0", "emptyValue": "", "multiLine": "true", "enforceSchema": "false"}
+# Fields bind by position, so a header that differs from the schema must fail the read, as must a damaged record.
+CSV_READ = {
+    **_CSV,
+    "nullValue": "\0",
+    "emptyValue": "",
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+}
 
 DOCUMENT_SCHEMA = schema_of(response_id=LONG, status=INT, body=TEXT)
 REFUSED_RESPONSE_SCHEMA = schema_of(response_id=LONG, status=INT, verdict=TEXT, body=TEXT)
@@ -44,10 +50,10 @@ class Lake:
         self.spark = root.spark
         self._service_file = service_file
 
-    def exports(self, name: str, columns: Sequence[str] = ()) -> DatedTable:
-        """Bronze: a source table as header CSV, all columns as text. Only reading and writing need ``columns``."""
-        schema = schema_of(**dict.fromkeys(columns, TEXT))
-        return DatedTable(self.root / "bronze" / "tables" / name, schema, "ds", "csv", CSV_WRITE, CSV_READ)
+    def exports(self, name: str, schema: StructType | None = None) -> DatedTable:
+        """Bronze: a source table as header CSV. Only reading and writing rows needs the ``schema``."""
+        folder = self.root / "bronze" / "tables" / name
+        return DatedTable(folder, schema or StructType(), "ds", "csv", CSV_WRITE, CSV_READ)
 
     def documents(self) -> DatedTable:
         """Bronze: the stock service's accepted bodies, unchanged, one per line of JSON instead of one per file."""
@@ -73,7 +79,7 @@ class Lake:
 
     def rejects(self, dataset: Dataset) -> DatedTable:
         """What didn't fit the dataset's schema on the way to silver, with the raw text and the reason."""
-        if dataset.name == OUT_OF_STOCK.name:
+        if dataset.is_from_service:
             return DatedTable(self.root / "rejects" / "elements", ELEMENT_REJECT_SCHEMA)
         return self.record_rejects(dataset.name)
 
@@ -82,10 +88,13 @@ class Lake:
         return DatedTable(self.root / "tables" / name, schema, column)
 
     def warehouse_folder(self) -> Folder:
+        """Where the warehouse lies if it is no database."""
         return self.root / "warehouse"
 
     def run_journal(self, run_date: date) -> Journal:
+        """The attempts made at a run date."""
         return Journal(self.root / "progress" / "runs" / run_date.isoformat())
 
     def stream_progress(self, name: str) -> Folder:
+        """A stream's checkpoint. It lies beside the stream's tables, so that the two are kept or lost together."""
         return self.root / "progress" / "streams" / name

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import observed
 from tillhouse.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,25 +30,28 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A place in the shared folder that no other run uses."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that lasts until the application ends.
 
     This cuts the lineage as ``checkpoint`` does. In addition, later reads are pruned by column and
     filter, and the planner learns the true size, so it broadcasts the table only if it is small.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark).make_temporary_child("step")
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, shared_folder(rows.sparkSession).child_until_exit("step"))
+
+
+def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of the SQL aggregates ``measures``, taken in the same pass."""
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the duration of the block, for applications that never end."""
+    with shared_folder(rows.sparkSession).temporary_child("batch") as folder:
+        yield _store(rows, folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, with aggregates of the rows taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+def _store(rows: DataFrame, empty_folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder.path)

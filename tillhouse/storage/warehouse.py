@@ -5,14 +5,23 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tillhouse.datasets import checked_table_name
-from tillhouse.operators.rows import without_rows
-from tillhouse.session import run_each
-from tillhouse.storage.folders import Folder, Journal
+
+
+class Mode(StrEnum):
+    """What publishing does to a table that exists: replace its rows, add to them, or fail."""
+
+    OVERWRITE = "overwrite"
+    APPEND = "append"
+    ERROR = "error"
+
+
+class TableExists(RuntimeError):
+    """A table was to be published for the first time, but is there already."""
 
 
 class Warehouse(ABC):
@@ -22,13 +31,17 @@ class Warehouse(ABC):
     def run_dates(self) -> dict[str, date | None]:
         """The tables published so far, with the run date that each holds."""
 
+    @abstractmethod
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists, whoever made it."""
+
     @abstractmethod
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
 
     @abstractmethod
-    def _replace(self, tables: Mapping[str, DataFrame], run_date: date | None) -> None:
-        """Load the tables out of readers' sight, then switch all of them and their run dates in one step."""
+    def _load(self, tables: Mapping[str, DataFrame], run_date: date | None, append: bool) -> None:
+        """Load the rows out of readers' sight, then switch all the tables and their run dates in one step."""
 
     @abstractmethod
     def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date) -> None:
@@ -38,15 +51,21 @@ class Warehouse(ABC):
         """The current rows of several tables."""
         return {table: self.read(table) for table in tables}
 
-    def publish(self, tables: Mapping[str, DataFrame], run_date: date | None = None) -> bool:
-        """Replace the rows of all ``tables`` at once, creating those that are missing.
+    def publish(
+        self, tables: Mapping[str, DataFrame], run_date: date | None = None, mode: Mode = Mode.OVERWRITE
+    ) -> bool:
+        """Load all ``tables`` at once, creating those that are missing.
 
-        If one of them holds a later run date, nothing changes and the result is false.
+        If one of them holds a later run date, nothing changes and the result is false. The same
+        goes for appending a run date a second time, which would double its rows.
         """
-        held = self.run_dates()
-        if run_date and any((held.get(table) or run_date) > run_date for table in tables):
+        names = [checked_table_name(table) for table in tables]
+        if mode == Mode.ERROR and (existing := [table for table in names if self.has_table(table)]):
+            raise TableExists(f"the warehouse already has {', '.join(existing)}")
+        newest = max(filter(None, map(self.run_dates().get, names)), default=None)
+        if run_date and newest and (newest >= run_date if mode == Mode.APPEND else newest > run_date):
             return False
-        self._replace({checked_table_name(table): rows for table, rows in tables.items()}, run_date)
+        self._load(tables, run_date, append=mode == Mode.APPEND)
         return True
 
     def apply_changes(self, table: str, changes: DataFrame, since: date | None, run_date: date) -> bool:
@@ -60,49 +79,8 @@ class Warehouse(ABC):
             return False
         if held != since:
             raise ValueError(f"{table} holds run date {held}, but these are the changes since {since}")
-        deletes, inserts = (changes.where(changes.change_type == kind).drop("change_type") for kind in ("delete", "insert"))
+        inserts = changes.where("change_type = 'insert'").drop("change_type")
         if since is None:
             return self.publish({table: inserts}, run_date)
-        self._change(table, deletes, inserts, run_date)
+        self._change(table, changes.where("change_type = 'delete'").drop("change_type"), inserts, run_date)
         return True
-
-
-class StoredWarehouse(Warehouse):
-    """Parquet tables, for where there is no database.
-
-    A table has two copies. A load overwrites the one that isn't in use, and a single journal note
-    then switches over. Whoever began to read before the switch can finish until the next load begins.
-    """
-
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self._journal = Journal(folder / "_journal")
-
-    def run_dates(self) -> dict[str, date | None]:
-        entries = self._journal.state().items()
-        return {table: entry["run_date"] and date.fromisoformat(entry["run_date"]) for table, entry in entries}
-
-    def read(self, table: str) -> DataFrame:
-        return self.read_together([table])[table]
-
-    def read_together(self, tables: Collection[str]) -> dict[str, DataFrame]:
-        """The tables as they were at one and the same moment."""
-        entries = self._journal.state()
-        return {table: self._read_copy(table, entries[table]) for table in tables}
-
-    def _read_copy(self, table: str, entry: dict) -> DataFrame:
-        reader = self._folder.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet((self._folder / table / entry["copy"]).path)
-
-    def _replace(self, tables: Mapping[str, DataFrame], run_date: date | None) -> None:
-        in_use = {table: entry["copy"] for table, entry in self._journal.state().items()}
-
-        def load(table: str) -> tuple[str, dict]:
-            rows, copy = tables[table], "green" if in_use.get(table) == "blue" else "blue"
-            rows.write.mode("overwrite").parquet((self._folder / table / copy).path)
-            return table, {"copy": copy, "run_date": run_date and run_date.isoformat(), "schema": rows.schema.jsonValue()}
-
-        self._journal.update(dict(run_each(self._folder.spark, load, tables)))
-
-    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date) -> None:
-        self._replace({table: without_rows(self.read(table), deletes).unionByName(inserts)}, run_date)

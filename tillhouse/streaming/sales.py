@@ -14,7 +14,9 @@ from tillhouse.session import run_together
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.summary import RunningSummary
-from tillhouse.streaming.batches import cached, for_each_batch
+from tillhouse.streaming.batches import for_each_batch
+
+_PRODUCT_DAY = ["product_id", "out_day"]
 
 
 def hourly_sales(lake: Lake) -> RunningSummary:
@@ -30,7 +32,7 @@ def hourly_sales(lake: Lake) -> RunningSummary:
 
 def stream_hourly_sales(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_sales`` current. A resent line doesn't count again, and a late one corrects its own hour."""
-    dated = orders.dropna(subset="order_date").withColumn("order_day", day_of("order_date"))
+    dated = orders.where("order_date IS NOT NULL").withColumn("order_day", day_of("order_date"))
     return for_each_batch(dated, lake.stream_progress("hourly_store_sales"), hourly_sales(lake).add, every)
 
 
@@ -39,34 +41,30 @@ def stockout_alerts(lake: Lake) -> DatedTable:
     return lake.table("stockout_alerts", ORDERS.schema, "out_day")
 
 
-def stream_stockout_alerts(orders: DataFrame, reports: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def stream_stockout_alerts(
+    orders: DataFrame, reports: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Append to ``stockout_alerts`` as soon as both a line and its report have come, whichever was first."""
     alerts = stockout_alerts(lake)
     sales_seen = lake.table("sales_awaiting_reports", ORDERS.schema, alerts.column)
     reports_seen = lake.table("reports_awaiting_sales", schema_of(product_id=LONG), alerts.column)
-    match = ["product_id", alerts.column]
 
-    def load(batch: DataFrame) -> None:
-        with cached(batch) as events:
-            days = alerts.dates_in(events)
-            new_sales = events.where("is_sale").drop("is_sale")
-            new_reports = events.where("NOT is_sale").select(*match)
-            all_reports = new_reports.unionByName(reports_seen.read(days))
-            raised = lookup(new_sales, all_reports.distinct(), match, "left_semi").unionByName(
-                lookup(sales_seen.read(days), new_reports.distinct(), match, "left_semi")
-            )
-            # A repeated batch stores its events twice, which raises no second alert.
-            run_together(
-                lake.spark,
-                lambda: alerts.append_new(raised, days),
-                lambda: sales_seen.append(new_sales),
-                lambda: reports_seen.append(new_reports),
-            )
+    def load(events: DataFrame) -> None:
+        days = alerts.dates_in(events)
+        new_sales = events.where("is_sale").drop("is_sale")
+        new_reports = events.where("NOT is_sale").select(*_PRODUCT_DAY)
+        all_reports = new_reports.unionByName(reports_seen.read(days))
+        by_new_sales = lookup(new_sales, all_reports.distinct(), _PRODUCT_DAY, "left_semi")
+        by_new_reports = lookup(sales_seen.read(days), new_reports.distinct(), _PRODUCT_DAY, "left_semi")
+        # A repeated batch stores its events twice, which raises no second alert.
+        run_together(
+            lake.spark,
+            lambda: alerts.append_new(by_new_sales.unionByName(by_new_reports), days),
+            lambda: sales_seen.append(new_sales),
+            lambda: reports_seen.append(new_reports),
+        )
 
-    events = union_all(
-        [
-            orders.where("quantity > 0").withColumns({alerts.column: day_of("order_date"), "is_sale": F.lit(True)}),
-            reports.select("product_id", day_of("date").alias(alerts.column), F.lit(False).alias("is_sale")),
-        ]
-    )
-    return for_each_batch(events.dropna(subset=match), lake.stream_progress("stockout_alerts"), load, every)
+    sales = orders.where("quantity > 0").withColumns({"out_day": day_of("order_date"), "is_sale": F.lit(True)})
+    shortages = reports.select("product_id", day_of("date").alias("out_day"), F.lit(False).alias("is_sale"))
+    both = union_all([sales, shortages]).dropna(subset=_PRODUCT_DAY)
+    return for_each_batch(both, lake.stream_progress("stockout_alerts"), load, every)

@@ -17,11 +17,14 @@ from tillhouse.sources.csv_records import RecordParser, rejected, sound_files
 from tillhouse.sources.stock_responses import parse_responses
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import temporary_table
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.batches import cached, for_each_batch
+from tillhouse.streaming.batches import for_each_batch
 
 
-def stream_exports(records: DataFrame, lake: Lake, datasets: Sequence[Dataset], every: str | None = None) -> StreamingQuery:
+def stream_exports(
+    records: DataFrame, lake: Lake, datasets: Sequence[Dataset], every: str | None = None
+) -> StreamingQuery:
     """Add each file's typed rows to the snapshot of its dataset and run date, and its faults to the rejects.
 
     Files may come in any order, but each must come whole, with its header. No snapshot is sealed,
@@ -31,25 +34,26 @@ def stream_exports(records: DataFrame, lake: Lake, datasets: Sequence[Dataset],
 
     def store(parsed: DataFrame) -> None:
         arrivals = parsed.groupBy("dataset").agg(
-            F.expr("collect_set(if(_is_row, ds, NULL))"), F.expr("collect_set(nvl2(reason, ds, NULL))")
+            F.expr("collect_set(CASE WHEN _is_row THEN ds END)"),
+            F.expr("collect_set(CASE WHEN reason IS NOT NULL THEN ds END)"),
         )
         appends = []
         for name, row_dates, reject_dates in arrivals.collect():
             own = parsed.where(F.col("dataset") == name)
             if row_dates:
-                rows = own.where("_is_row").select("ds", *parser.columns_of(known[name]))
+                rows = own.where("_is_row").selectExpr("ds", *parser.columns_of(known[name]))
                 appends.append(partial(lake.silver(known[name]).append_new, rows, row_dates))
             if reject_dates:
                 appends.append(partial(lake.record_rejects(name).append_new, rejected(own), reject_dates))
         run_together(lake.spark, *appends)
 
     def load(batch: DataFrame) -> None:
-        with cached(sound_files(batch, datasets)) as sound:
-            # Once Spark has seen how few they are, it spares the records a shuffle.
-            sound.count()
-            parsed = parser.parse(batch, sound).withColumn("raw_text", F.expr("nvl2(reason, raw_text, NULL)"))
-            with cached(parsed):
-                store(parsed)
+        text_of_rejects = F.expr("CASE WHEN reason IS NOT NULL THEN raw_text END")
+        with (
+            temporary_table(sound_files(batch, datasets)) as sound,
+            temporary_table(parser.parse(batch, sound).withColumn("raw_text", text_of_rejects)) as parsed,
+        ):
+            store(parsed)
 
     return for_each_batch(records, lake.stream_progress("exports"), load, every)
 
@@ -64,7 +68,7 @@ def stream_stock_reports(responses: DataFrame, lake: Lake, every: str | None = N
     reports, rejects = stock_reports(lake), lake.rejects(OUT_OF_STOCK)
 
     def load(batch: DataFrame) -> None:
-        with cached(parse_responses(batch)) as parsed:
+        with temporary_table(parse_responses(batch)) as parsed:
             rows = parsed.where("_is_row").withColumn(reports.column, week_of("date"))
             faults = parsed.where("reason IS NOT NULL")
             run_together(
@@ -85,7 +89,7 @@ def stream_newest_states(
     """
 
     def load(batch: DataFrame) -> None:
-        known = warehouse.read(table) if table in warehouse.run_dates() else None
+        known = warehouse.read(table) if warehouse.has_table(table) else None
         warehouse.publish({table: newest_states(known, batch, key)})
 
     return for_each_batch(snapshots, lake.stream_progress(table), load, every)
