@@ -31,14 +31,14 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_a_key_with_a_third_of_the_facts_is_joined_by_many_tasks(spark):
+def test_a_key_with_a_third_of_the_facts_is_joined_by_many_tasks_even_between_groupings_by_it(spark):
     facts = spark.range(0, 90_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     table = least_rows(spark.range(90_000).selectExpr("id DIV 2 AS key", "id AS value"), "key")
     with session_settings(spark, AS_IF_LARGE):
-        joined = lookup(facts, table, "key").groupBy(F.spark_partition_id())
-        tasks = joined.agg(F.count("*").alias("rows"), F.max("payload"), F.max("value")).collect()
-    assert sum(task.rows for task in tasks) == 90_000
-    assert max(task.rows for task in tasks) < 9_000
+        joined = lookup(facts, table, "key").groupBy("key", F.spark_partition_id())
+        shares = joined.agg(F.count("*").alias("rows"), F.max("payload"), F.max("value")).collect()
+    assert sum(share.rows for share in shares) == 90_000
+    assert max(share.rows for share in shares) < 9_000
 
 
 def test_a_date_with_most_of_the_rows_is_written_by_many_tasks(spark, lake):

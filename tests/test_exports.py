@@ -33,6 +33,20 @@ def test_any_text_survives_in_the_first_and_the_last_column(spark, lake):
     assert bag(read_export(lake, "notes", FRIDAY)) == bag(rows)
 
 
+def test_every_character_survives(spark, lake):
+    characters = "".join(chr(code) for code in range(1, 0x110000) if not 0xD800 <= code <= 0xDFFF)
+    rows = [(text, text) for text in (characters, *characters[:0x300], "\ufffe", "\uffff")]
+    write_export(lake, "notes", frame(spark, rows, "first string, last string"), FRIDAY)
+    assert bag(read_export(lake, "notes", FRIDAY)) == bag(rows)
+
+
+@pytest.mark.parametrize(("column", "values"), [("tag string", NAMES), ("tag long", [1, None])])
+def test_a_table_of_one_column_keeps_its_nulls_and_blanks(spark, lake, column, values):
+    rows = [(value,) for value in (None, *values, None)]
+    write_export(lake, "tags", frame(spark, rows, column).coalesce(1), FRIDAY)
+    assert bag(read_export(lake, "tags", FRIDAY)) == bag(rows)
+
+
 def test_every_kind_of_column_survives_under_any_name(spark, lake):
     values = {
         "a.dotted name": "true",

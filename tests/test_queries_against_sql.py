@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings
 from tillhouse.queries import (
     bronze,
     bronze_sql,
@@ -88,3 +88,20 @@ STATED_IN_SQL = [
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL])
 def test_query_matches_its_sql(spark, query, sql, data_dir):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        warehouse.daily_run,
+        silver.silver_out_of_stock,
+        history.product_history,
+        quality.row_count_audit,
+        streams.stream_api_to_silver,
+    ],
+)
+def test_a_second_call_on_the_same_lake_changes_nothing(spark, query, awkward_tables, tmp_path):
+    with session_settings(spark, {"spark.tillhouse.query.lake": str(tmp_path)}):
+        query(spark, awkward_tables)
+        assert any(tmp_path.iterdir())
+        assert_matches_sql(query(spark, awkward_tables), dict(STATED_IN_SQL)[query], awkward_tables)

@@ -100,6 +100,15 @@ def test_a_reader_of_stored_tables_finishes_with_the_date_it_began_with(spark, l
     assert held_ids(warehouse, "stores") == [2]
 
 
+def test_a_stored_table_may_gain_columns_but_not_lose_or_retype_them(spark, lake):
+    warehouse = StoredWarehouse(lake.warehouse_folder())
+    warehouse.publish({"stores": ids(spark, 1)}, FRIDAY)
+    warehouse.publish({"stores": frame(spark, [(2, "kiosk")], "id long, type string")}, SATURDAY, Mode.APPEND)
+    with pytest.raises(ValueError, match="lack id, type"):
+        warehouse.publish({"stores": frame(spark, [("3",)], "id string")}, SUNDAY)
+    assert bag(warehouse.read("stores")) == bag([(1, None), (2, "kiosk")])
+
+
 def test_changes_to_a_stored_table_rewrite_only_their_days(spark, lake):
     warehouse = StoredWarehouse(lake.warehouse_folder())
     warehouse.apply_changes("reports", changes(spark, [(1, MONDAY_NOON), (2, None)]), None, FRIDAY)

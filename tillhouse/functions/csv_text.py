@@ -60,6 +60,7 @@ def _split(record: str) -> str:
 
 def _unquote(field: str) -> str:
     return f"""CASE
-        WHEN {field} LIKE '"%"' THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        WHEN startswith({field}, '"') AND endswith({field}, '"')
+        THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
         WHEN {field} != '' THEN {field}
     END"""

@@ -10,3 +10,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum of ``value``, over the rows ``where`` a condition holds if one is given; 0 if there is nothing to sum."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def totals(*columns: str) -> list[Column]:
+    """The ``total`` of each column, under its own name."""
+    return [total(column).alias(column) for column in columns]

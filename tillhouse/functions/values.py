@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from tillhouse.functions.sql_text import quoted
 
-_INTEGER = r"[+-]?[0-9]++"
+_INTEGER = r"[+-]?[0-9]+"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)"

@@ -1,7 +1,8 @@
 """Sales reports. A *line* is a distinct order row; a negative quantity is a return.
 
 Repeats are removed by a shuffle on the whole row, and every later shuffle is preceded by a partial
-aggregate, so a huge client, product, store or order never lands on one task.
+aggregate, so a huge client, product, store or order never lands on one task. Distinct ids are
+counted before repeats are removed, while the rows of an order still lie together and merge early.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_of, days_between, month_of
-from tillhouse.functions.totals import total
+from tillhouse.functions.totals import total, totals
 from tillhouse.marts.dimensions import dimension
 from tillhouse.operators.frames import literal_rows, lookup, union_all
+from tillhouse.operators.id_sets import ids_in_word, packed_ids
 from tillhouse.operators.rows import least_rows
 
 
@@ -32,33 +34,43 @@ def daily_units(orders: DataFrame) -> DataFrame:
 
 def store_days(orders: DataFrame) -> DataFrame:
     """Lines, orders, clients, units sold and units returned per store and day; null is a group like any other."""
-    quantity = F.col("quantity")
-    groups = orders.distinct().groupBy("store_id", day_of("order_date").alias("order_day"))
-    return groups.agg(
+    keys, quantity = ["store_id", day_of("order_date").alias("order_day")], F.col("quantity")
+    lines = orders.distinct()
+    volumes = lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("client_id").alias("client_count"),
         total(quantity, where=quantity > 0).alias("units_sold"),
         (-total(quantity, where=quantity < 0)).alias("units_returned"),
     )
+    visits = orders.groupBy(*keys).agg(
+        F.count_distinct("order_id").alias("order_count"), F.count_distinct("client_id").alias("client_count")
+    )
+    figures = ["line_count", "order_count", "client_count", "units_sold", "units_returned"]
+    return union_all([volumes, visits]).groupBy("store_id", "order_day").agg(*totals(*figures))
 
 
 def monthly_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Dated lines by month, department and aisle, with subtotals. ``grain`` tells a subtotal from a null id."""
-    lines = orders.where("order_date IS NOT NULL").distinct().withColumn("month_start", month_of("order_date"))
-    grain = "CASE grouping_id() WHEN 0 THEN 'aisle' WHEN 1 THEN 'department' WHEN 3 THEN 'month' ELSE 'total' END"
     keys = ["month_start", "department_id", "aisle_id"]
+    dated = orders.where("order_date IS NOT NULL")
+    shelves = dimension(products).drop("product_name")
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        return lookup(rows, shelves, "product_id").withColumn("month_start", month_of("order_date"))
+
+    lines = with_keys(dated.distinct())
+    volumes = lines.groupBy(*keys).agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    grain = F.expr("""CASE
+        WHEN grouping(aisle_id) = 0 THEN 'aisle'
+        WHEN grouping(department_id) = 0 THEN 'department'
+        WHEN grouping(month_start) = 0 THEN 'month'
+        ELSE 'total'
+    END AS grain""")
     return (
-        lookup(lines, dimension(products).drop("product_name"), "product_id")
-        .rollup(*keys)
-        .agg(
-            F.expr(grain).alias("grain"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            total("quantity").alias("units"),
-        )
-        .where("line_count > 0")
-        .select("grain", *keys, "line_count", "order_count", "units")
+        union_all([volumes, packed_ids(with_keys(dated), "order_id", *keys)])
+        .groupingSets([["word", *keys[:depth]] for depth in range(len(keys) + 1)], "word", *keys)
+        .agg(grain, ids_in_word().alias("order_count"), *totals("line_count", "units"))
+        .groupBy("grain", *keys)
+        .agg(*totals("line_count", "order_count", "units"))
     )
 
 
@@ -140,7 +152,7 @@ def client_summaries(clients: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("client_id")
         .agg(
             F.bool_or("is_known").alias("is_known"),
-            *(total(name).alias(name) for name in ("order_count", "product_count", "units")),
+            *totals("order_count", "product_count", "units"),
             *(F.max(name).alias(name) for name in ("first_day", "last_day", "longest_gap", "usual_store_id")),
         )
         .where("is_known")

@@ -59,8 +59,10 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     """Join facts, of which one key may hold any share, to a table with one row per key.
 
     Spark broadcasts the table if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Beyond that, adaptive execution splits the partitions of hot keys, but only if both sides come
-    straight from a shuffle. A table that was just grouped by the key would skip its shuffle and so
-    leave a hot key to one task; the fence prevents that.
+    Beyond that, adaptive execution splits the partitions of hot keys. But it leaves them whole if
+    that saves a shuffle, as when the table was just grouped by the key or the result is about to
+    be. Passing the keys through an expression hides such savings from it.
     """
-    return facts.join(table.select(fenced(*table.columns)), on, how)
+    keys = [on] if isinstance(on, str) else on
+    same_keys = {key: F.expr(f"CASE WHEN {quoted(key)} IS NOT NULL THEN {quoted(key)} END") for key in keys}
+    return facts.join(table.withColumns(same_keys), keys, how).withColumns(same_keys)

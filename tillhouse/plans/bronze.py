@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import Dataset
 from tillhouse.environment import Environment
 from tillhouse.functions.calendar import days_between
-from tillhouse.functions.totals import total
+from tillhouse.functions.totals import totals
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.silver import snapshot_on
 from tillhouse.session import run_each, run_together
@@ -118,6 +118,6 @@ def landing_report(lake: Lake, responses: DataFrame, first: date, last: date) ->
     return (
         union_all([calendar, asked, landed])
         .groupBy("ds")
-        .agg(*(total(count).alias(count) for count in ("responses", "landed", "elements", "body_chars")))
+        .agg(*totals("responses", "landed", "elements", "body_chars"))
         .selectExpr("*", outcome)
     )

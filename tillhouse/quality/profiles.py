@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from tillhouse.datasets import TEXT, TIME
-from tillhouse.functions.sql_text import quoted
+from tillhouse.functions.sql_text import quoted, string_literal
 from tillhouse.functions.totals import total
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sources.key_ranges import slice_number
@@ -41,14 +41,7 @@ def snapshot_measures(snapshots: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, the exact number of distinct values, the range, and the longest text."""
-
-    def cell(field: StructField) -> str:
-        column, is_number = quoted(field.name), isinstance(field.dataType, IntegralType)
-        time = column if field.dataType == TIME else "CAST(NULL AS TIMESTAMP_NTZ)"
-        text = "NULL" if is_number or field.dataType == TIME else column
-        return f"{_as_number(field)} AS number, {time} AS time, string({text}) AS text"
-
-    cells, columns = _cells(tables, cell)
+    cells, columns = _cells(tables)
     is_null = F.expr("number IS NULL AND time IS NULL AND text IS NULL")
     profiles = (
         cells.groupBy("column_no", "number", "time", "text")
@@ -73,21 +66,26 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 def estimated_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: the exact number of non-null values, and a sketch's estimate of the distinct ones."""
 
-    def cell(field: StructField) -> str:
+    def summary(name: str) -> str:
         # Hashed first, since the sketch takes few types and overlooks the empty string.
-        return f"CASE WHEN {quoted(field.name)} IS NOT NULL THEN xxhash64({quoted(field.name)}) END AS hash"
+        value = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
+        return f"struct({string_literal(name)}, count({quoted(name)}), hll_sketch_agg({value}, {SKETCH_PRECISION}))"
 
-    cells, columns = _cells(tables, cell)
-    estimates = (
-        cells.groupBy("column_no", _merge_group())
-        .agg(F.count("hash").alias("filled"), F.hll_sketch_agg("hash", SKETCH_PRECISION).alias("sketch"))
-        .groupBy("column_no")
+    def summaries(dataset: str, rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(_merge_group()).agg(F.expr(f"array({', '.join(map(summary, rows.columns))}) AS columns"))
+        return groups.selectExpr(f"'{dataset}' AS dataset", "inline(columns) AS (column_name, filled, sketch)")
+
+    found = [summaries(dataset, rows) for dataset, rows in tables.items()]
+    names = [(dataset, name) for dataset, rows in tables.items() for name in rows.columns]
+    every_column = literal_rows(found[0].sparkSession, names, "dataset string, column_name string")
+    return (
+        union_all([*found, every_column])
+        .groupBy("dataset", "column_name")
         .agg(
-            F.sum("filled").alias("filled_count"),
+            total("filled").alias("filled_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
-    return columns.join(estimates, "column_no", "left").fillna(0).drop("column_no", "is_text")
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -147,13 +145,21 @@ def _as_number(field: StructField) -> str:
     return f"bigint({quoted(field.name) if isinstance(field.dataType, IntegralType) else 'NULL'})"
 
 
-def _cells(tables: Mapping[str, DataFrame], cell: Callable[[StructField], str]) -> tuple[DataFrame, DataFrame]:
-    """One row per cell of all tables, with ``column_no`` and what ``cell`` selects; and the columns by number."""
+def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Every cell as ``column_no`` and a ``number``, ``time`` or ``text``; and the columns by number."""
+
+    def cell(column_no: int, field: StructField) -> str:
+        column, is_number = quoted(field.name), isinstance(field.dataType, IntegralType)
+        time = column if field.dataType == TIME else "CAST(NULL AS TIMESTAMP_NTZ)"
+        text = "NULL" if is_number or field.dataType == TIME else column
+        values = f"{_as_number(field)} AS number, {time} AS time, string({text}) AS text"
+        return f"struct({column_no} AS column_no, {values})"
+
     columns, frames = [], []
     for name, rows in tables.items():
         numbered = list(enumerate(rows.schema, start=len(columns)))
         columns += [(number, name, field.name, field.dataType == TEXT) for number, field in numbered]
-        structs = ", ".join(f"struct({number} AS column_no, {cell(field)})" for number, field in numbered)
-        frames.append(rows.selectExpr(f"inline(array({structs}))"))
+        cells = ", ".join(cell(number, field) for number, field in numbered)
+        frames.append(rows.selectExpr(f"inline(array({cells}))"))
     described = "column_no int, dataset string, column_name string, is_text boolean"
     return union_all(frames), literal_rows(frames[0].sparkSession, columns, described)

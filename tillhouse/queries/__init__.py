@@ -1,6 +1,8 @@
 """Every job and report as a function of a session and a folder of Parquet tables.
 
-A query that stores something does so in a new lake of its own, in the cluster's shared folder, and
-returns what it reads back from there. Beside each module, ``<module>_sql`` states its results in
-DuckDB's SQL wherever SQL can state them.
+A query that stores something returns what it reads back. It never touches the lake of the nightly
+run: it starts a new one in the cluster's shared folder, or carries on in the one that
+``spark.tillhouse.query.lake`` names.
+
+Beside each module, ``<module>_sql`` states its results in DuckDB's SQL wherever SQL can state them.
 """

@@ -20,7 +20,7 @@ from tillhouse.sources.key_ranges import equal_row_cuts, equal_width_cuts
 
 def bronze_api_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the run date's answer from the stock service, and return the documents that bronze then holds."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     run_date = environment.settings.run_date
     pull_stock(environment, run_date, run_date)
     return environment.lake.documents().read([run_date]).select("response_id", "ds", "body")
@@ -28,7 +28,7 @@ def bronze_api_pull(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_api_backfill(spark: SparkSession, data_dir: str, last: date | None = None) -> DataFrame:
     """Pull each date from the run date through ``last``, by default the last one recorded, and report the gaps."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     first = environment.settings.run_date
     last = last or inputs.stock_responses(spark, data_dir).agg(F.max("ds")).first()[0] or first - timedelta(1)
     responses = environment.service.responses(first, last)
@@ -38,7 +38,7 @@ def bronze_api_backfill(spark: SparkSession, data_dir: str, last: date | None =
 
 def bronze_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every configured table to CSV, and measure the files to show that nothing was lost."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     run_date = environment.settings.run_date
     exported = export_tables(environment, environment.table_datasets, run_date)
     exports = {name: read_export(environment.lake, name, run_date) for name in exported}
@@ -50,7 +50,7 @@ def bronze_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_orders_as_text(spark: SparkSession, data_dir: str, source_table: str = ORDERS.source_table) -> DataFrame:
     """Export one table, logging how many rows were written, and return them as the text that they were stored as."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     dataset, run_date = environment.dataset_for(source_table), environment.settings.run_date
     export_tables(environment, [dataset], run_date)
     return read_export(environment.lake, dataset.name, run_date, typed=False)
@@ -58,7 +58,7 @@ def bronze_orders_as_text(spark: SparkSession, data_dir: str, source_table: str
 
 def bronze_clients_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clients, and return each record exactly as the files hold it, beside its id."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     run_date = environment.settings.run_date
     export_tables(environment, [environment.configured(CLIENTS)], run_date)
     folder = environment.lake.exports(CLIENTS.name).folder_of(run_date)
@@ -69,14 +69,14 @@ def bronze_clients_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the product snapshots to one CSV folder per run date and read them back, unchanged."""
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     write_exports(lake, PRODUCTS.name, inputs.product_snapshots(spark, data_dir))
     return read_exports(lake, PRODUCTS.name, PRODUCTS.schema)
 
 
 def source_parallel_scan(spark: SparkSession, data_dir: str, source_table: str = ORDERS.source_table) -> DataFrame:
     """Read a large table in the configured number of key ranges: every row once, with the number of its range."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     dataset = environment.dataset_for(source_table)
     key = dataset.split_column or dataset.columns[0]
     return environment.source.read_slices(source_table, key, environment.settings.source_slices)
@@ -84,7 +84,7 @@ def source_parallel_scan(spark: SparkSession, data_dir: str, source_table: str =
 
 def source_slice_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each connection would read of the orders, in key ranges of equal width and of equal rows."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     key, slices = environment.configured(ORDERS).split_column, environment.settings.source_slices
     orders = inputs.table(spark, data_dir, ORDERS)
     bounds = environment.stored_tables.key_bounds(ORDERS.source_table, key)

@@ -23,7 +23,7 @@ def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_history(spark: SparkSession, data_dir: str, table: str = "product_history") -> DataFrame:
     """Every version of each product and when it held: built from the older snapshots, then merged with the latest."""
-    warehouse = inputs.fresh_environment(spark, data_dir).warehouse
+    warehouse = inputs.environment_for(spark, data_dir).warehouse
     snapshots = inputs.product_snapshots(spark, data_dir)
     run_dates = inputs.run_dates_of(snapshots)
     incremental.rebuild_history(warehouse, table, snapshots, "product_id", run_dates[:-1])
@@ -35,23 +35,28 @@ def product_history(spark: SparkSession, data_dir: str, table: str = "product_hi
 
 def clients_upsert(spark: SparkSession, data_dir: str, table: str = "all_clients") -> DataFrame:
     """Merge the nightly client exports into one table by id, marking the clients that have disappeared."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     feed = inputs.landed_feed(spark, data_dir, CLIENTS)
     incremental.upsert_exports(environment.lake, environment.warehouse, table, feed)
     return environment.warehouse.read(table)
 
 
 def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the warehouse the order rows that changed from one export to the next, and return those changes."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    """Send the warehouse the order rows that changed from one export to the next, and return those changes.
+
+    The load is run twice, and finds nothing to do the second time.
+    """
+    environment = inputs.environment_for(spark, data_dir)
     orders = environment.configured(ORDERS)
-    incremental.load_changes(environment.lake, environment.warehouse, inputs.landed_feed(spark, data_dir, orders))
+    feed = inputs.landed_feed(spark, data_dir, orders)
+    for _ in range(2):
+        incremental.load_changes(environment.lake, environment.warehouse, feed)
     return incremental.stored_changes(environment.lake, orders).read().select("ds", "change_type", *orders.columns)
 
 
 def out_of_stock_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting history of the stock answers: the older run dates, then the latest, and the latest again."""
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     feed = response_feed(inputs.stock_responses(spark, data_dir))
     is_latest = F.col("ds") == max(feed.dates, default=None)
     for run in (~is_latest, is_latest, is_latest):

@@ -23,10 +23,11 @@ FIRST_RUN_DATE = date(2021, 11, 19)
 FIRST_FORECAST_DAY = date(2022, 2, 21)
 
 
-def fresh_environment(spark: SparkSession, data_dir: str) -> Environment:
-    """The session's settings with an empty lake, ``data_dir`` as the stored tables, and a run date in any case."""
+def environment_for(spark: SparkSession, data_dir: str) -> Environment:
+    """The session's settings with the query's own lake, ``data_dir`` as the stored tables, and a run date."""
     settings = Settings.from_session(spark)
-    lake_root, run_date = shared_folder(spark).unused_child("lake").path, settings.run_date or FIRST_RUN_DATE
+    lake_root = settings.query_lake or shared_folder(spark).unused_child("lake").path
+    run_date = settings.run_date or FIRST_RUN_DATE
     return Environment(spark, replace(settings, lake_root=lake_root, source_folder=data_dir, run_date=run_date))
 
 

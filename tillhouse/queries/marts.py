@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import AISLES, CLIENTS, DEPARTMENTS, ORDERS, OUT_OF_STOCK, PRODUCTS, SHOP_DATASETS, STORES
 from tillhouse.marts import baskets, dimensions, footfall, sales, stock
-from tillhouse.queries.inputs import fresh_environment, product_snapshots, run_dates_of, table, tables
+from tillhouse.queries.inputs import environment_for, product_snapshots, run_dates_of, table, tables
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a client sketch per store and day, and estimate weekly clients from the sketches alone."""
-    lake = fresh_environment(spark, data_dir).lake
+    lake = environment_for(spark, data_dir).lake
     footfall.store_client_sketches(lake, table(spark, data_dir, ORDERS))
     return footfall.weekly_clients(footfall.client_sketches(lake).read())
 
@@ -95,6 +95,6 @@ def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    warehouse = fresh_environment(spark, data_dir).warehouse
+    warehouse = environment_for(spark, data_dir).warehouse
     warehouse.publish({name: rows})
     return warehouse.read(name)

@@ -21,7 +21,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed record that doesn't fit its schema, with its raw text and the reason."""
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     return landings.quarantine_records(lake, LandedRecords(inputs.landed_csv(spark, data_dir), SHOP_DATASETS))
 
 
@@ -33,13 +33,13 @@ def csv_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real stock answers from errors and broken bodies, and quarantine the latter."""
     judged = judge_responses(inputs.stock_responses(spark, data_dir))
-    quarantine_responses(inputs.fresh_environment(spark, data_dir).lake, judged)
+    quarantine_responses(inputs.environment_for(spark, data_dir).lake, judged)
     return judged.select("response_id", "ds", "verdict", "elements")
 
 
 def api_element_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty elements of accepted answers one by one, leaving their neighbours alone."""
-    rejects = inputs.fresh_environment(spark, data_dir).lake.rejects(OUT_OF_STOCK)
+    rejects = inputs.environment_for(spark, data_dir).lake.rejects(OUT_OF_STOCK)
     faulty = parse_responses(inputs.stock_responses(spark, data_dir)).dropna(subset=["element_no", "reason"])
     rejects.replace_dates_in(rejects.gathered(faulty))
     return rejects.read().selectExpr("response_id", "element_no", "ds", "reason", "raw_text AS element")
@@ -58,7 +58,7 @@ def input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed record in an audit table, and show how volumes change between nights."""
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     landings.audit_row_counts(lake, inputs.landed_csv(spark, data_dir), SHOP_DATASETS)
     return landings.audited_volumes(lake)
 

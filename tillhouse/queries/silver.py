@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def silver_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the run date's nine datasets and account for their rows. If one has no usable input, none is loaded."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     run_dates = [environment.settings.run_date]
     try:
         loads = silver.load_silver(environment.lake, inputs.landed_feeds(spark, data_dir, run_dates), run_dates)
@@ -38,7 +38,7 @@ def silver_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed date that has all nine inputs, then the earliest again, and count what silver holds."""
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     run_dates = inputs.run_dates_of(inputs.landed_csv(spark, data_dir))
     feeds = inputs.landed_feeds(spark, data_dir, run_dates)
     loaded = silver.backfill_silver(lake, feeds, run_dates)
@@ -85,21 +85,21 @@ def silver_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each run date's stock reports typed and without repeats, and return them with that date."""
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     silver.conform(lake, response_feed(inputs.stock_responses(spark, data_dir)))
     return lake.silver(OUT_OF_STOCK).read().select("ds", *OUT_OF_STOCK.columns)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, day: date = date(2022, 1, 1)) -> DataFrame:
     """Store the product snapshots as silver, and read the one that was in force on ``day``."""
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     silver.store_snapshots(lake, PRODUCTS, inputs.product_snapshots(spark, data_dir))
     return silver.snapshot_on(lake, PRODUCTS, day)
 
 
 def orders_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct orders in one folder per order day, replace the last day alone, and measure each folder."""
-    lake, orders = inputs.fresh_environment(spark, data_dir).lake, inputs.table(spark, data_dir, ORDERS)
+    lake, orders = inputs.environment_for(spark, data_dir).lake, inputs.table(spark, data_dir, ORDERS)
     days = silver.store_order_days(lake, orders)
     if days:
         silver.store_order_day(lake, orders, max(days))
@@ -114,7 +114,7 @@ def orders_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_exports(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> list[DataFrame]:
-    lake = inputs.fresh_environment(spark, data_dir).lake
+    lake = inputs.environment_for(spark, data_dir).lake
     landed = LandedRecords(inputs.landed_csv(spark, data_dir), datasets)
     silver.conform_each(lake, [landed.feed(dataset) for dataset in datasets])
     return [lake.silver(dataset).read().select("ds", *dataset.columns) for dataset in datasets]

@@ -13,13 +13,13 @@ from tillhouse.datasets import (
     SHOP_DATASETS,
 )
 from tillhouse.quality.profiles import snapshot_measures
-from tillhouse.queries.inputs import fresh_environment
+from tillhouse.queries.inputs import environment_for
 from tillhouse.streaming import sales, silver
 
 
 def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver as export files arrive, and measure each snapshot that has rows."""
-    environment = fresh_environment(spark, data_dir)
+    environment = environment_for(spark, data_dir)
     # A limit on the size of a batch could part a CSV file's records from its header.
     records = environment.stored_tables.stream("landed_csv", RECORD_SCHEMA, bytes_per_batch=None)
     silver.stream_exports(records, environment.lake, SHOP_DATASETS).awaitTermination()
@@ -28,7 +28,7 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_api_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each new report of the stock service exactly once, and return them all."""
-    environment = fresh_environment(spark, data_dir)
+    environment = environment_for(spark, data_dir)
     responses = environment.stored_tables.stream("stock_responses", RESPONSE_SCHEMA)
     silver.stream_stock_reports(responses, environment.lake).awaitTermination()
     return silver.stock_reports(environment.lake).read().select(*OUT_OF_STOCK.columns)
@@ -36,7 +36,7 @@ def stream_api_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_products_upsert(spark: SparkSession, data_dir: str, table: str = "newest_products") -> DataFrame:
     """Keep each product's newest known state from snapshot rows that arrive in any order."""
-    environment = fresh_environment(spark, data_dir)
+    environment = environment_for(spark, data_dir)
     snapshots = environment.stored_tables.stream("product_snapshots", PRODUCT_SNAPSHOT_SCHEMA)
     lake, warehouse = environment.lake, environment.warehouse
     silver.stream_newest_states(snapshots, "product_id", lake, warehouse, table).awaitTermination()
@@ -45,7 +45,7 @@ def stream_products_upsert(spark: SparkSession, data_dir: str, table: str = "new
 
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly sales per store current from order lines, of which some are resent and some late."""
-    environment = fresh_environment(spark, data_dir)
+    environment = environment_for(spark, data_dir)
     orders = environment.stored_tables.stream(ORDERS.source_table, ORDERS.schema)
     sales.stream_hourly_sales(orders, environment.lake).awaitTermination()
     return sales.hourly_sales(environment.lake).read()
@@ -53,7 +53,7 @@ def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stockout_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the order lines sold on a day when their product was reported out, whichever stream is ahead."""
-    environment = fresh_environment(spark, data_dir)
+    environment = environment_for(spark, data_dir)
     orders = environment.stored_tables.stream(ORDERS.source_table, ORDERS.schema)
     reports = environment.stored_tables.stream(OUT_OF_STOCK.source_table, OUT_OF_STOCK.schema)
     sales.stream_stockout_alerts(orders, reports, environment.lake).awaitTermination()

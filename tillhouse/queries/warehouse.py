@@ -26,7 +26,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If the stock service has no usable answer, nothing passes bronze and there are no rows.
     """
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     in_the_lake = "dataset string, bronze_rows long, silver_rows long"
     try:
         loads = run_day(environment, environment.settings.run_date)
@@ -41,17 +41,17 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the orders through all three layers, and return the warehouse table."""
-    return _through_all_layers(inputs.fresh_environment(spark, data_dir), ORDERS.source_table)
+    return _through_all_layers(inputs.environment_for(spark, data_dir), ORDERS.source_table)
 
 
 def new_table_onboarding(spark: SparkSession, data_dir: str, source_table: str = "events") -> DataFrame:
     """Carry a table through all three layers given nothing but its name, and return the warehouse table."""
-    return _through_all_layers(inputs.fresh_environment(spark, data_dir), source_table)
+    return _through_all_layers(inputs.environment_for(spark, data_dir), source_table)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the nine silver datasets to the warehouse twice, the second time over the first, and measure it."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     run_date = environment.settings.run_date
     datasets = _store_silver(environment, run_date)
     for _ in range(2):
@@ -64,7 +64,7 @@ def warehouse_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per table: the run date that it held before the switch, and its date and rows after.
     """
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     run_date, held = environment.settings.run_date, []
     for night in (run_date - timedelta(1), run_date):
         datasets = _store_silver(environment, night)
@@ -79,7 +79,7 @@ def warehouse_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine silver datasets, and check that each warehouse table holds exactly the same rows."""
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     run_date = environment.settings.run_date
     datasets = _store_silver(environment, run_date)
     publish_run_date(environment, datasets, run_date)
@@ -91,7 +91,7 @@ def warehouse_refresh_newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the table and the run date that it ends up with, which is the newest.
     """
-    environment = inputs.fresh_environment(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir)
     products, snapshots = environment.configured(PRODUCTS), inputs.product_snapshots(spark, data_dir)
     run_dates = inputs.run_dates_of(snapshots)
     if not run_dates:

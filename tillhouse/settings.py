@@ -20,6 +20,7 @@ class Settings:
 
     run_date: date | None = None
     lake_root: str | None = None
+    query_lake: str | None = None
     tables: tuple[str, ...] = tuple(dataset.source_table for dataset in SHOP_DATASETS)
     require_databases: bool = False
     source_folder: str | None = None
@@ -74,6 +75,7 @@ def _flag(text: str) -> bool:
 _SINGLES = {
     "runDate": ("run_date", date.fromisoformat),
     "lake": ("lake_root", str),
+    "query.lake": ("query_lake", str),
     "tables": ("tables", _names),
     "requireDatabases": ("require_databases", _flag),
     "source.folder": ("source_folder", str),

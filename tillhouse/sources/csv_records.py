@@ -99,14 +99,14 @@ class RecordParser:
         Fields bind by position: missing and unparsable ones are null, extra ones are dropped.
         Records outside the ``sound`` files are no rows and have no values.
         """
-        return self._with_faults(self._with_values(_data_records(records, sound)), records.columns)
+        return self._with_faults(self._with_values(_data_records(records, sound)))
 
     def rejects(self, records: DataFrame, sound: DataFrame) -> DataFrame:
         """The faulty data records. Only those that fail a quick test are parsed."""
         patterns = {dataset.name: csv_text.plain_record_pattern(dataset.schema) for dataset in self._datasets}
         is_plain = _per_dataset({name: f"raw_text RLIKE {string_literal(text)}" for name, text in patterns.items()})
         suspects = _data_records(records, sound).where(f"NOT (_is_row AND {is_plain})")
-        return rejected(self._with_faults(self._with_values(suspects), records.columns))
+        return rejected(self._with_faults(self._with_values(suspects)))
 
     def columns_of(self, dataset: Dataset) -> list[str]:
         """The expressions that select the dataset's typed columns from what ``parse`` returns."""
@@ -115,18 +115,20 @@ class RecordParser:
 
     def _with_values(self, records: DataFrame) -> DataFrame:
         texts = {slot.text: slot.position for slot in self._slots}
+        fields = (f"get(_fields, {position}) AS {text}" for text, position in texts.items())
         return (
             records.withColumn("_fields", F.when(F.col("_is_row"), csv_text.split_record("raw_text")))
-            .selectExpr("*", *(f"get(_fields, {position}) AS {text}" for text, position in texts.items()))
+            .selectExpr("*", "array_size(_fields) AS _field_count", *fields)
             .withColumns({text: csv_text.field_text(text) for text in texts})
             .withColumns({slot.name: self._value(slot) for slot in self._slots})
+            .select(*records.columns, fenced("_field_count", *texts, *self.value_columns))
         )
 
     def _value(self, slot: _Slot) -> Column:
         value = from_text(slot.text, slot.data_type)
         return value if len(slot.columns) == len(self._datasets) else F.when(F.expr(_is_one_of(slot.columns)), value)
 
-    def _with_faults(self, typed: DataFrame, kept: Sequence[str]) -> DataFrame:
+    def _with_faults(self, typed: DataFrame) -> DataFrame:
         unparsable = ["CAST(NULL AS STRING)"]
         for slot in self._slots:
             if slot.data_type != TEXT:
@@ -135,14 +137,14 @@ class RecordParser:
         width = _per_dataset({dataset.name: str(len(dataset.columns)) for dataset in self._datasets})
         reason = f"""CASE
             WHEN NOT _is_row THEN 'bad_header'
-            WHEN size(_fields) < {width} THEN 'too_few_fields'
-            WHEN size(_fields) > {width} THEN 'too_many_fields'
+            WHEN _field_count < {width} THEN 'too_few_fields'
+            WHEN _field_count > {width} THEN 'too_many_fields'
             WHEN bad_column IS NOT NULL THEN 'bad_value'
         END AS reason"""
         return (
             typed.selectExpr("*", f"coalesce({', '.join(unparsable)}) AS bad_column")
             .selectExpr("*", reason)
-            .select(*kept, "_is_row", fenced(*self.value_columns, "reason", "bad_column"))
+            .drop("_field_count", *(slot.text for slot in self._slots))
         )
 
 
@@ -193,7 +195,7 @@ class LandedRecords:
 
 def _data_records(records: DataFrame, sound: DataFrame) -> DataFrame:
     marked = records.where(IS_DATA_RECORD).join(sound.selectExpr("*", "true AS _is_sound"), FILE, "left")
-    return marked.selectExpr("*", "_is_sound IS NOT NULL AS _is_row")
+    return marked.selectExpr(*records.columns, "_is_sound IS NOT NULL AS _is_row")
 
 
 def _is_one_of(dataset_names: Iterable[str]) -> str:

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 # Without a fetch size some databases send a whole result at once. Times have no zone.
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
-_DEFAULT_WRITE_CONNECTIONS = "16"
+_DEFAULT_CONNECTIONS = 16
 
 
 class Database:
@@ -25,6 +25,7 @@ class Database:
         self.spark = spark
         self._options = {**_DEFAULT_OPTIONS, **options}
         self._url = self._options.pop("url")
+        self.connections = int(self._options.pop("numPartitions", _DEFAULT_CONNECTIONS))
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
 
     def is_reachable(self) -> bool:
@@ -67,8 +68,8 @@ class Database:
         return self.spark.read.jdbc(self._url, f"({select}) answer", properties=self._options)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert ``rows`` over at most ``numPartitions`` connections, creating the table if it is missing."""
-        options = {"numPartitions": _DEFAULT_WRITE_CONNECTIONS, **self._options}
+        """Insert ``rows`` over at most ``connections`` at a time, creating the table if it is missing."""
+        options = {**self._options, "numPartitions": str(self.connections)}
         rows.write.jdbc(self._url, checked_table_name(table), "append", options)
 
     def transact(self, statements: Iterable[str]) -> None:

@@ -11,10 +11,16 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.functions.sql_text import quoted
 
 
+def leading_id(schema: StructType) -> str | None:
+    """The first column if it is an integer, which makes it the likely key."""
+    return schema[0].name if isinstance(schema[0].dataType, IntegralType) else None
+
+
 def equal_width_cuts(least: int | None, greatest: int | None, slices: int) -> list[int]:
     """Cuts for at most ``slices`` equally wide ranges between the bounds, which are None if there is no key."""
     if least is None:

@@ -25,10 +25,10 @@ class TableSource(ABC):
         """The table, split as the source sees fit."""
 
     @abstractmethod
-    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame) -> DataFrame:
+    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame | None = None) -> DataFrame:
         """The table, split by ranges of the integer column ``key`` if the source has no better way.
 
-        ``earlier`` is an older copy of the table, or empty. It shows where the keys lie thickest.
+        ``earlier``, an older copy of the table, shows where the keys lie thickest without burdening the source.
         """
 
     @abstractmethod
@@ -67,7 +67,7 @@ class StoredTables(TableSource):
         # A file stream wants a folder or a pattern; the braces make a pattern that a single file matches too.
         return reader.parquet(f"{self._folder}/{{{checked_table_name(table)}.parquet}}")
 
-    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame) -> DataFrame:
+    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame | None = None) -> DataFrame:
         return self.read(table)
 
     def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
@@ -89,9 +89,9 @@ class DatabaseTables(TableSource):
     def read(self, table: str) -> DataFrame:
         return self._database.read(table)
 
-    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame) -> DataFrame:
-        cuts = equal_row_cuts(earlier, key, slices) or equal_width_cuts(*self.key_bounds(table, key), slices)
-        return self._read_ranges(table, key, cuts)
+    def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame | None = None) -> DataFrame:
+        cuts = [] if earlier is None else equal_row_cuts(earlier, key, slices)
+        return self._read_ranges(table, key, cuts or equal_width_cuts(*self.key_bounds(table, key), slices))
 
     def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
         key, table = self._database.quote(key), checked_table_name(table)

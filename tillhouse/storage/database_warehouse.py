@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql_text import quoted
 from tillhouse.session import run_each
 from tillhouse.sources.database import Database
+from tillhouse.sources.key_ranges import leading_id
+from tillhouse.sources.tables import DatabaseTables
+from tillhouse.storage.scratch import temporary_table
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,7 +45,10 @@ class DatabaseWarehouse(Warehouse):
         return self._database.has_table(table)
 
     def read(self, table: str) -> DataFrame:
-        return self._database.read(table)
+        tables = DatabaseTables(self._database)
+        whole = tables.read(table)
+        key = leading_id(whole.schema)
+        return tables.read_in_parallel(table, key, self._database.connections) if key else whole
 
     def _load(self, tables: Mapping[str, DataFrame], run_date: date | None, append: bool) -> None:
         with self._staged(list(tables.values())) as stages:
@@ -64,14 +70,19 @@ class DatabaseWarehouse(Warehouse):
     def _staged(self, frames: Sequence[DataFrame]) -> Iterator[list[str]]:
         """A new table for each frame, holding exactly its rows, for the duration of the block."""
         made: list[str] = []
+
+        def compute_and_stage(rows: DataFrame) -> str:
+            # Otherwise the few tasks that hold a connection would also have to compute the rows.
+            with temporary_table(rows) as computed:
+                return self._stage(computed, made)
+
         try:
-            yield run_each(self._database.spark, lambda rows: self._stage(rows, made), frames)
+            yield run_each(self._database.spark, compute_and_stage, frames)
         finally:
             self._database.transact([f"DROP TABLE {stage}" for stage in made if self.has_table(stage)])
 
     def _stage(self, rows: DataFrame, made: list[str]) -> str:
         # A task whose executor is lost just after it committed runs again and inserts its rows twice.
-        # The JDBC writer reports no observed metrics, so the rows are counted apart; for Parquet that is cheap.
         expected = rows.count()
         for _ in range(STAGING_TRIES):
             stage = f"tillhouse_stage_{uuid.uuid4().hex[:12]}"

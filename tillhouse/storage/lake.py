@@ -53,7 +53,10 @@ class Lake:
     def exports(self, name: str, schema: StructType | None = None) -> DatedTable:
         """Bronze: a source table as header CSV. Only reading and writing rows needs the ``schema``."""
         folder = self.root / "bronze" / "tables" / name
-        return DatedTable(folder, schema or StructType(), "ds", "csv", CSV_WRITE, CSV_READ)
+        schema = schema or StructType()
+        # With a single column a null would be a blank line, which is no record.
+        options = {**CSV_WRITE, "nullValue": CSV_READ["nullValue"]} if len(schema) == 1 else CSV_WRITE
+        return DatedTable(folder, schema, "ds", "csv", options, CSV_READ)
 
     def documents(self) -> DatedTable:
         """Bronze: the stock service's accepted bodies, unchanged, one per line of JSON instead of one per file."""

@@ -27,6 +27,8 @@ class StoredWarehouse(Warehouse):
     A load overwrites the folders that aren't in use, and a single journal note then switches over.
     Whoever began to read before the switch can finish until the next load begins. A table that is
     replaced has one part; one that receives changes has a part per day, so that most stay untouched.
+
+    A table keeps its definition: a load may add columns, but neither drop one nor change its type.
     """
 
     def __init__(self, folder: Folder):
@@ -50,10 +52,12 @@ class StoredWarehouse(Warehouse):
         return {table: self._read_parts(table, entries[table], entries[table]["parts"]) for table in tables}
 
     def _load(self, tables: Mapping[str, DataFrame], run_date: date | None, append: bool) -> None:
-        in_use = {table: entry["parts"] for table, entry in self._journal.state().items()}
+        entries = self._journal.state()
+        for table in tables.keys() & entries.keys():
+            _require_columns(table, StructType.fromJson(entries[table]["schema"]), tables[table])
 
         def load(table: str) -> tuple[str, dict]:
-            parts = in_use.get(table, {})
+            parts = entries[table]["parts"] if table in entries else {}
             kept, part = (parts, f"added-{len(parts)}") if append else ({}, "whole")
             copy = "green" if parts.get(part) == "blue" else "blue"
             tables[table].write.mode("overwrite").parquet(self._path(table, part, copy))
@@ -87,6 +91,12 @@ class StoredWarehouse(Warehouse):
         return (self._folder / table / f"{_PART}={part}" / f"{_COPY}={copy}").path
 
 
+def _require_columns(table: str, definition: StructType, rows: DataFrame) -> None:
+    lost = [field.name for field in definition if (field.name, field.dataType.simpleString()) not in rows.dtypes]
+    if lost:
+        raise ValueError(f"the new rows of {table} lack {', '.join(lost)}, or have another type there")
+
+
 def _entry(schema: StructType, run_date: date | None, parts: Mapping[str, str]) -> dict:
     return {"run_date": run_date and run_date.isoformat(), "schema": schema.jsonValue(), "parts": parts}
 
