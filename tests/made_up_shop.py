@@ -127,7 +127,7 @@ def _landed_csv(pick: random.Random, rows: dict[str, list]) -> list[tuple]:
             records = [wrong, csv_record(source[0]), csv_record([*source[1], "extra"]), ""]
             files.append((dataset.name, pick.choice(NIGHTS), 0, records))
         files.append((dataset.name, date(2021, 11, 26), 1, [header, csv_record(source[0])]))
-    files.append(("gift cards/../50%", NIGHTS[0], 0, ["id", "1"]))
+    files += [(unknown, NIGHTS[0], 0, ["id", "1"]) for unknown in ("gift cards/../50%", "", "007")]
     records = [
         (file_id, dataset, night, number, text)
         for file_id, (dataset, night, first_number, texts) in enumerate(files)

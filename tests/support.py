@@ -68,7 +68,7 @@ def assert_matches_sql(rows, sql: str, data_dir: str) -> None:
     described = sql_rows(f"DESCRIBE {sql}", data_dir)
     assert rows.dtypes == [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     found, expected = bag(rows), bag(sql_rows(sql, data_dir))
-    assert found == expected, f"missing: {str(expected - found)[:600]}\nunexpected: {str(found - expected)[:600]}"
+    assert found == expected, f"on {data_dir}\nmissing: {expected - found!s:.600}\nextra: {found - expected!s:.600}"
 
 
 @contextmanager

@@ -19,6 +19,7 @@ from tillhouse.queries import (
     warehouse,
     warehouse_sql,
 )
+from tillhouse.session import run_each
 
 STATED_IN_SQL = [
     (bronze.bronze_api_pull, bronze_sql.LANDED_DOCUMENTS),
@@ -86,8 +87,9 @@ STATED_IN_SQL = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL])
-def test_query_matches_its_sql(spark, query, sql, data_dir):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, query, sql, sample_tables, awkward_tables, empty_tables):
+    folders = [sample_tables, awkward_tables, empty_tables]
+    run_each(spark, lambda data_dir: assert_matches_sql(query(spark, data_dir), sql, data_dir), folders)
 
 
 @pytest.mark.parametrize(

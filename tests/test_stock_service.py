@@ -4,13 +4,18 @@ import io
 import json
 import urllib.error
 import urllib.request
+from datetime import datetime
 from email.message import Message
+from functools import partial
 
 import pytest
 from pyspark.sql.datasource import InputPartition
 
 from tests.support import FRIDAY, SATURDAY, SUNDAY, bag
+from tillhouse.environment import Environment
 from tillhouse.plans.bronze import land_responses
+from tillhouse.plans.daily import run_day
+from tillhouse.settings import Settings
 from tillhouse.sources.stock_service import (
     LiveService,
     LoginError,
@@ -88,3 +93,10 @@ def test_a_range_of_dates_is_one_read_in_which_a_failed_date_stops_no_other(spar
     responses = LiveService(spark, OPTIONS, PretendSource).responses(FRIDAY, SUNDAY)
     assert bag(responses.select("ds", "status")) == bag([(FRIDAY, 200), (SATURDAY, None), (SUNDAY, 200)])
     assert land_responses(lake, responses) == {FRIDAY, SUNDAY}
+
+
+def test_the_nightly_run_asks_the_configured_service(spark, lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.environment.LiveService", partial(LiveService, source=PretendSource))
+    environment = Environment(spark, Settings(lake_root=lake.root.path, tables=(), service_http=OPTIONS))
+    run_day(environment, FRIDAY)
+    assert bag(environment.warehouse.read("outOfStock")) == bag([(7, datetime(2021, 11, 19))])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.made_up_shop import SCHEMAS, awkward_rows, write_table
 from tests.support import assert_matches_sql, bag, sql_rows
 from tillhouse.datasets import OUT_OF_STOCK, SHOP_DATASETS
+from tillhouse.quality.landings import quarantined_records
 from tillhouse.quality.profiles import snapshot_measures
 from tillhouse.queries import quality_sql, streams_sql
 from tillhouse.sources.tables import StoredTables
@@ -57,13 +58,11 @@ def run_in_instalments(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_exports(spark, lake, run_in_instalments, awkward_tables):
+def test_exports(lake, run_in_instalments, awkward_tables):
     run_in_instalments(lambda records: silver.stream_exports(records, lake, SHOP_DATASETS), "landed_csv")
     stored = snapshot_measures({dataset.name: lake.silver(dataset).read() for dataset in SHOP_DATASETS})
     assert_matches_sql(stored, streams_sql.SNAPSHOT_MEASURES, awkward_tables)
-    rejects = spark.read.parquet(lake.record_rejects_folder().path)
-    rejects = rejects.select("file_id", "record_no", "dataset", "ds", "reason", "bad_column", "raw_text")
-    assert_matches_sql(rejects, quality_sql.FAULTY_RECORDS, awkward_tables)
+    assert_matches_sql(quarantined_records(lake), quality_sql.FAULTY_RECORDS, awkward_tables)
 
 
 def test_stock_reports(lake, run_in_instalments, awkward_tables):

@@ -8,12 +8,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import lookup
 from tillhouse.operators.rows import least_rows
-from tillhouse.storage.scratch import materialize
 
 
 def dimension(table: DataFrame) -> DataFrame:
@@ -47,24 +44,3 @@ def wide_order_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table in dimensions:
         lines = lookup(lines, table, table.columns[0])
     return lines.select(*tables["orders"].columns, "aisle", "department", "store_type", "store_area", "client_area")
-
-
-def client_identities(clients: DataFrame) -> DataFrame:
-    """Each client id with the least id, and the number of ids, of the person that it belongs to.
-
-    Ids are linked if they share an area and a name, ignoring case and spacing, and links form
-    chains. Ids that share a name and area are each tied to the least of them, their *anchor*,
-    never to one another. Only ids with several anchors can chain, so only they make the graph.
-    """
-    name = F.lower(F.trim(F.regexp_replace("fullname", r"[ \t\r\n]+", " ")))
-    aliases = clients.dropna(subset="id").select("id", name.alias("name"), "location_area_id")
-    linkable = aliases.where("name != '' AND location_area_id IS NOT NULL")
-    least_ids = linkable.groupBy("name", "location_area_id").agg(F.min("id").alias("anchor"))
-    anchored = lookup(aliases, least_ids, ["name", "location_area_id"])
-    anchored = materialize(anchored.selectExpr("id", "coalesce(anchor, id) AS anchor").distinct())
-
-    first_anchors = anchored.groupBy("id").agg(F.min("anchor").alias("node"))
-    roots = component_roots(lookup(anchored, first_anchors, "id").select("anchor", "node"))
-    members = lookup(first_anchors, roots, "node").selectExpr("id", "coalesce(root, node) AS cluster_id")
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup(members, sizes, "cluster_id").select("id", "cluster_id", "cluster_size")

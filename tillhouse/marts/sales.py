@@ -120,46 +120,6 @@ def best_sellers(orders: DataFrame, stores: DataFrame, places: int = 10) -> Data
     )
 
 
-def client_summaries(clients: DataFrame, orders: DataFrame) -> DataFrame:
-    """Recency, frequency, volume and the usual store of every known client, also of those who never ordered."""
-    orders = orders.where("client_id IS NOT NULL")
-
-    def distinct_count(column: str, name: str) -> DataFrame:
-        return orders.groupBy("client_id").agg(F.count_distinct(column).alias(name))
-
-    # Only units and the usual store need the repeats removed. The other parts read two columns each.
-    by_store = orders.distinct().groupBy("client_id", "store_id")
-    volumes = (
-        by_store.agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-        .groupBy("client_id")
-        .agg(
-            F.sum("units").alias("units"),
-            F.expr("min(nvl2(store_id, struct(-lines, store_id), NULL)).store_id AS usual_store_id"),
-        )
-    )
-    # A client has at most one entry per day of the calendar.
-    order_days = orders.select("client_id", day_of("order_date").alias("day")).distinct().repartition("client_id")
-    rhythms = order_days.groupBy("client_id").agg(F.sort_array(F.collect_list("day")).alias("days")).selectExpr(
-        "client_id",
-        "array_min(days) AS first_day",
-        "array_max(days) AS last_day",
-        "array_max(transform(days, (day, i) -> datediff(day, get(days, i - 1)))) AS longest_gap",
-    )
-    known = clients.where("id IS NOT NULL").selectExpr("id AS client_id", "true AS is_known")
-    counts = [distinct_count("order_id", "order_count"), distinct_count("product_id", "product_count")]
-    return (
-        union_all([known, *counts, volumes, rhythms])
-        .groupBy("client_id")
-        .agg(
-            F.bool_or("is_known").alias("is_known"),
-            *totals("order_count", "product_count", "units"),
-            *(F.max(name).alias(name) for name in ("first_day", "last_day", "longest_gap", "usual_store_id")),
-        )
-        .where("is_known")
-        .drop("is_known")
-    )
-
-
 def moving_demand(orders: DataFrame) -> DataFrame:
     """``daily_units`` with the units of the 7 and 28 calendar days that end on the day, and of all days up to it."""
     by_day = Window.partitionBy("product_id").orderBy("day_no")

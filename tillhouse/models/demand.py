@@ -3,11 +3,14 @@
 Most products sell too rarely to show a weekly rhythm or a trend, but the chain as a whole shows
 both clearly. So a forecast is the chain's units for the day, times the product's share of them
 when it is in stock, less what shortages are expected to take.
+
+Days are counted as an ``offset`` from the first day of the forecast, so the past is negative.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from itertools import combinations
 from statistics import median
@@ -20,22 +23,20 @@ from tillhouse.marts.stock import product_days
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 HISTORY_DAYS = 84
+# A day this old counts half as much towards a product's share.
 HALF_LIFE_DAYS = 28
 BASELINE_DAYS = 28
+MIN_WEEKS_FOR_TREND = 4
+# However long a product was out, it is taken to have made this part of its sales, so that no share is blown up.
+MIN_SALES_KEPT = 0.1
 
 
-def forecast_chain(history: Sequence[float], days: int) -> list[float]:
-    """The ``days`` that follow whole weeks of daily totals. Medians keep holidays out of trend and rhythm."""
-    weeks = [history[start : start + 7] for start in range(0, len(history), 7)]
-    trading = {number: week for number, week in enumerate(weeks) if sum(week)}
-    if not trading:
-        return [0.0] * days
-    slopes = [(sum(trading[late]) - sum(trading[early])) / (late - early) for early, late in combinations(trading, 2)]
-    slope = median(slopes) if len(trading) >= 4 else 0.0
-    level = median(sum(week) - slope * number for number, week in trading.items())
-    rhythm = [median(week[weekday] / sum(week) for week in trading.values()) for weekday in range(7)]
-    rhythm = rhythm if any(rhythm) else [1.0] * 7
-    return [max(0.0, level + slope * (len(weeks) + day // 7)) * rhythm[day % 7] / sum(rhythm) for day in range(days)]
+@dataclass(frozen=True)
+class _ShortageEffect:
+    """The part of its sales that a product loses while it is out, and the chance that it stays out another day."""
+
+    loss: float
+    persistence: float
 
 
 def forecast_demand(orders: DataFrame, reports: DataFrame, first_day: date, days: int = 14) -> DataFrame:
@@ -45,44 +46,60 @@ def forecast_demand(orders: DataFrame, reports: DataFrame, first_day: date, days
     as far as ``orders`` knows them, and a baseline: the product's mean over the 28 days before.
     """
     daily = materialize(product_days(orders, reports).withColumn("offset", F.datediff("day", F.lit(first_day))))
-    offset = F.col("offset")
-    by_offset = dict(daily.where(offset.between(-HISTORY_DAYS, -1)).groupBy("offset").sum("units").collect())
-    chain = [float(by_offset.get(day, 0)) for day in range(-HISTORY_DAYS, 0)]
-
-    products, overall = materialize_measured(
-        _product_histories(daily, chain, days),
-        # What products sold while they were out, and what they would have sold at the pace of their other days.
-        sold_when_out="sum(if(out_share < 1, share_when_out, 0))",
-        due_when_out="sum(if(out_share < 1, (share - share_when_out) / (1 - out_share) * out_share, 0))",
-        # The out days whose next day is known, and those that another out day followed.
-        out_days="sum(size(array_remove(out_offsets, -1)))",
-        lasting_days="sum(size(array_intersect(out_offsets, transform(out_offsets, day -> day + 1))))",
-    )
-    loss = max(0.0, 1 - overall["sold_when_out"] / overall["due_when_out"]) if overall["due_when_out"] else 0.0
-    persistence = overall["lasting_days"] / overall["out_days"] if overall["out_days"] else 0.0
+    chain = _chain_history(daily)
+    products, effect = _with_shortage_effect(_product_histories(daily, chain, days))
 
     # The chance of being out moves from the last known state towards the product's usual one.
     usual, last_state = F.col("out_share"), F.array_contains("out_offsets", -1).cast("double")
-    out_chance = usual + (last_state - usual) * F.pow(F.lit(persistence), offset + 1)
-    share_in_stock = F.col("share") / F.greatest(1 - loss * usual, F.lit(0.1))
+    out_chance = usual + (last_state - usual) * F.pow(F.lit(effect.persistence), F.col("offset") + 1)
+    share_in_stock = F.col("share") / F.greatest(1 - effect.loss * usual, F.lit(MIN_SALES_KEPT))
     each_day = F.posexplode(_doubles(forecast_chain(chain, days))).alias("offset", "chain_units")
     return products.select("*", each_day).select(
         "product_id",
-        F.date_add(F.lit(first_day), offset).alias("forecast_day"),
+        F.date_add(F.lit(first_day), F.col("offset")).alias("forecast_day"),
         F.expr("coalesce(try_element_at(actuals, offset), 0L) AS actual_units"),
         "baseline_units",
-        (F.col("chain_units") * share_in_stock * (1 - loss * out_chance)).alias("forecast_units"),
+        (F.col("chain_units") * share_in_stock * (1 - effect.loss * out_chance)).alias("forecast_units"),
     )
 
 
+def forecast_chain(history: Sequence[float], days: int) -> list[float]:
+    """The ``days`` that follow whole weeks of daily totals: a Theil-Sen line through the weeks, split by weekday.
+
+    Medians keep holidays out of both the trend and the weekly rhythm.
+    """
+    weeks = [history[start : start + 7] for start in range(0, len(history), 7)]
+    trading = {number: week for number, week in enumerate(weeks) if sum(week)}
+    if not trading:
+        return [0.0] * days
+    slopes = [(sum(trading[late]) - sum(trading[early])) / (late - early) for early, late in combinations(trading, 2)]
+    slope = median(slopes) if len(trading) >= MIN_WEEKS_FOR_TREND else 0.0
+    level = median(sum(week) - slope * number for number, week in trading.items())
+    rhythm = [median(week[weekday] / sum(week) for week in trading.values()) for weekday in range(7)]
+    rhythm = rhythm if any(rhythm) else [1.0] * 7
+    return [max(0.0, level + slope * (len(weeks) + day // 7)) * rhythm[day % 7] / sum(rhythm) for day in range(days)]
+
+
+def _chain_history(daily: DataFrame) -> list[float]:
+    """The chain's units on each of the last ``HISTORY_DAYS``."""
+    recent = daily.where(F.col("offset").between(-HISTORY_DAYS, -1))
+    by_offset = dict(recent.groupBy("offset").sum("units").collect())
+    return [float(by_offset.get(offset, 0)) for offset in range(-HISTORY_DAYS, 0)]
+
+
 def _product_histories(daily: DataFrame, chain: Sequence[float], days: int) -> DataFrame:
-    """Per product, as parts of the chain's recent units: its own, its own while out, and all of its out days'."""
+    """One row per product sold in the past.
+
+    Three columns are parts of the chain's recent units, with older days counting less: the product's
+    own ``share``, its ``share_when_out``, and ``out_share``, all that the chain sold on its out days.
+    """
     offset, units, is_out = F.col("offset"), F.col("units"), F.col("is_out")
     recency = [0.5 ** (age / HALF_LIFE_DAYS) for age in range(HISTORY_DAYS, 0, -1)]
     whole = sum(weight * sold for weight, sold in zip(recency, chain)) or 1.0
     weight = F.get(_doubles(recency), offset + HISTORY_DAYS) / whole
     chain_units = F.get(_doubles(chain), offset + HISTORY_DAYS)
     actual = F.when(offset.between(0, days - 1), F.struct(offset, units))
+    # A product has at most one row per day, and lists shrink nothing, so the rows are shuffled as they are.
     return (
         daily.repartition("product_id")
         .groupBy("product_id")
@@ -99,5 +116,22 @@ def _product_histories(daily: DataFrame, chain: Sequence[float], days: int) -> D
     )
 
 
+def _with_shortage_effect(histories: DataFrame) -> tuple[DataFrame, _ShortageEffect]:
+    """Store the histories, and learn from all products together what a shortage does."""
+    stored, sums = materialize_measured(
+        histories,
+        # What products sold while they were out, and what they would have sold at the pace of their other days.
+        sold="sum(if(out_share < 1, share_when_out, 0))",
+        due="sum(if(out_share < 1, (share - share_when_out) / (1 - out_share) * out_share, 0))",
+        # The out days whose next day is known, and those that another out day followed.
+        out_days="sum(size(array_remove(out_offsets, -1)))",
+        lasting_days="sum(size(array_intersect(out_offsets, transform(out_offsets, day -> day + 1))))",
+    )
+    return stored, _ShortageEffect(
+        loss=max(0.0, 1 - sums["sold"] / sums["due"]) if sums["due"] else 0.0,
+        persistence=sums["lasting_days"] / sums["out_days"] if sums["out_days"] else 0.0,
+    )
+
+
 def _doubles(values: Sequence[float]) -> Column:
     return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")

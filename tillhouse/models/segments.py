@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,30 +16,37 @@ from tillhouse.storage.scratch import materialize
 
 # Nothing bounds the number of stray department ids. Those beyond the busiest share one dimension.
 OWN_DIMENSIONS = 64
+# The search ends once no centre moves by more than half a percent of a client's lines.
+TOLERANCE = 0.005
 
 
 def segment_clients(orders: DataFrame, products: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Each client's lines with a department, their top department, and a k-means segment of their shares of lines."""
     departments = dimension(products).select("product_id", "department_id").dropna()
-    counts = materialize(
-        lookup(sold_lines(orders, "client_id"), departments, "product_id", "inner")
-        .groupBy("client_id", "department_id")
-        .agg(F.count("*").alias("lines"))
-    )
-    volumes = counts.groupBy("department_id").agg(F.sum("lines").alias("lines"))
-    busiest = [row.department_id for row in volumes.orderBy(F.desc("lines"), "department_id").take(OWN_DIMENSIONS)]
-
-    own = [f"sum(if(department_id = {department}, lines, 0))" for department in busiest]
-    shares = ", ".join(f"({lines}) / sum(lines)" for lines in [*own, " - ".join(["sum(lines)", *own])])
-    profiles = materialize(
-        counts.groupBy("client_id").agg(
-            F.sum("lines").alias("line_count"),
-            F.expr("min(struct(-lines, department_id)).department_id AS top_department_id"),
-            F.expr(f"array({shares}) AS profile"),
-        )
-    )
+    lines = lookup(sold_lines(orders, "client_id"), departments, "product_id", "inner")
+    counts = materialize(lines.groupBy("client_id", "department_id").agg(F.count("*").alias("lines")))
+    busiest = _busiest_departments(counts)
+    profiles = _profiles(counts, busiest)
     if not busiest:
         return profiles.drop("profile").withColumn("segment", F.lit(0))
-    profiles = profiles.withColumn("profile", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, tol=0.005, featuresCol="profile", predictionCol="segment").fit(profiles)
-    return model.transform(profiles).drop("profile")
+
+    vectors = materialize(profiles).withColumn("profile", array_to_vector("profile"))
+    k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, featuresCol="profile", predictionCol="segment")
+    return k_means.fit(vectors).transform(vectors).drop("profile")
+
+
+def _busiest_departments(counts: DataFrame) -> list[int]:
+    volumes = counts.groupBy("department_id").agg(F.sum("lines").alias("lines"))
+    return [row.department_id for row in volumes.orderBy(F.desc("lines"), "department_id").take(OWN_DIMENSIONS)]
+
+
+def _profiles(counts: DataFrame, departments: Sequence[int]) -> DataFrame:
+    """Per client, the ``profile``: the share of their lines in each of ``departments``, and in all others."""
+    places = [f"department_id = {department}" for department in departments]
+    elsewhere = f"NOT ({' OR '.join(['false', *places])})"
+    shares = (f"sum(if({place}, lines, 0)) / sum(lines)" for place in (*places, elsewhere))
+    return counts.groupBy("client_id").agg(
+        F.sum("lines").alias("line_count"),
+        F.expr("min(struct(-lines, department_id)).department_id AS top_department_id"),
+        F.expr(f"array({', '.join(shares)}) AS profile"),
+    )

@@ -1,7 +1,12 @@
 """The chance that a product is out tomorrow, from how such situations went on in the past.
 
-A *situation* is how many days in a row the product has now been out, and how many shortages it has
-had lately. The first tells how likely a shortage is to last, the second how likely one is to begin.
+A *situation* is the ``streak`` of days that the product has now been out, and the number of
+``shortages`` that it has had lately. The first tells how likely a shortage is to last, the second
+how likely one is to begin.
+
+Windows would need a row for every product and day. Instead each product has one row with a
+*calendar*, a bit per day that is set if it was out. A day's ``age`` is its distance from the last
+day predicted, and is also the number of its bit, so shifting to the right goes back in time.
 """
 
 from __future__ import annotations
@@ -17,8 +22,10 @@ from tillhouse.functions.calendar import day_of
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.storage.scratch import materialize
 
+# How far back a situation looks. It is also the number of bits in each word of a calendar, so at most 62.
 MEMORY_DAYS = 56
 TRAINING_DAYS = 42
+# Longer streaks and more shortages are too rare to tell apart.
 MAX_STREAK = 8
 MAX_SHORTAGES = 6
 # A situation's own record counts as much as the coarser estimate once it has been seen this often.
@@ -33,30 +40,31 @@ def predict_shortages(products: DataFrame, reports: DataFrame, first_day: date,
     """
     last_day = first_day + timedelta(days - 1)
     calendars = materialize(_calendars(products, reports, last_day, days + TRAINING_DAYS + MEMORY_DAYS))
-    record = _situations(calendars, range(days, days + TRAINING_DAYS)).groupBy("streak", "shortages")
-    risks = _risks(record.agg(F.count("*").alias("seen"), F.count_if("is_out").alias("out")).collect())
-    # One row per situation.
-    table = F.broadcast(literal_rows(products.sparkSession, risks, "streak int, shortages int, risk double"))
+    training = _situations(calendars, ages=range(days, days + TRAINING_DAYS))
+    # The record and the risks have one row per situation.
+    record = training.groupBy("streak", "shortages").agg(F.count("*").alias("seen"), F.count_if("is_out").alias("out"))
+    risks = literal_rows(products.sparkSession, _risks(record.collect()), "streak int, shortages int, risk double")
     return (
-        _situations(calendars, range(days))
-        .join(table, ["streak", "shortages"])
+        _situations(calendars, ages=range(days))
+        .join(F.broadcast(risks), ["streak", "shortages"])
         .withColumn("target_day", F.date_sub(F.lit(last_day), "age"))
         .selectExpr("product_id", "target_day", "is_out", "streak > 0 AS was_out", "risk")
     )
 
 
 def _calendars(products: DataFrame, reports: DataFrame, last_day: date, days: int) -> DataFrame:
-    """Per product, a bit for each day that it was out, by its age on ``last_day``, in words of ``MEMORY_DAYS`` bits."""
+    """Each known product's calendar for the ``days`` up to ``last_day``, as an array of ``words``."""
     reported = reports.select("product_id", F.datediff(F.lit(last_day), day_of("date")).alias("age"))
     words = (
         f"bit_or(if(age DIV {MEMORY_DAYS} = {word}, 1L << (age % {MEMORY_DAYS}), 0))"
         for word in range(math.ceil(days / MEMORY_DAYS))
     )
+    known = products.selectExpr("product_id", "true AS is_known")
     return (
-        union_all([products.select("product_id"), reported.where(F.col("age").between(0, days - 1))])
+        union_all([known, reported.where(F.col("age").between(0, days - 1))])
         .where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(F.bool_or(F.isnull("age")).alias("is_known"), F.expr(f"array({', '.join(words)}) AS words"))
+        .agg(F.bool_or("is_known").alias("is_known"), F.expr(f"array({', '.join(words)}) AS words"))
         .where("is_known")
     )
 
@@ -64,17 +72,19 @@ def _calendars(products: DataFrame, reports: DataFrame, last_day: date, days: in
 def _situations(calendars: DataFrame, ages: range) -> DataFrame:
     """Each product on each day of the given ``ages``, with its situation on the evening before."""
     word, bit = f"age DIV {MEMORY_DAYS}", f"(age % {MEMORY_DAYS})"
+    up_to_day = f"(words[{word}] >> {bit}) | (words[{word} + 1] << ({MEMORY_DAYS} - {bit}))"
+    out_since_last_stocked = "past & ~(past + 1)"
+    out_after_a_stocked_day = "past & ~(past >> 1)"
     return (
         calendars.selectExpr("*", f"explode(sequence({ages[0]}, {ages[-1]})) AS age")
-        .selectExpr("*", f"(words[{word}] >> {bit}) | (words[{word} + 1] << ({MEMORY_DAYS} - {bit})) AS up_to_day")
+        .selectExpr("*", f"{up_to_day} AS up_to_day")
         .selectExpr("*", f"(up_to_day >> 1) & {2**MEMORY_DAYS - 1} AS past")
         .selectExpr(
             "product_id",
             "age",
             "(up_to_day & 1) = 1 AS is_out",
-            # The ones below the lowest zero; then the ones whose day before is a zero.
-            f"least(bit_count(past & ~(past + 1)), {MAX_STREAK}) AS streak",
-            f"least(bit_count(past & ~(past >> 1)), {MAX_SHORTAGES}) AS shortages",
+            f"least(bit_count({out_since_last_stocked}), {MAX_STREAK}) AS streak",
+            f"least(bit_count({out_after_a_stocked_day}), {MAX_SHORTAGES}) AS shortages",
         )
     )
 

@@ -19,7 +19,8 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     another frequent set. Only these are carried to the next size, and equal ones are merged.
 
     MLlib's FP-growth needs all baskets of a popular item in one task's memory. Here every step is
-    an aggregation or a join, which Spark can spread and spill.
+    an aggregation or a join, which Spark can spread and spill. A tail holds only frequent items,
+    and however large a basket is, there are at most ``members / min_baskets`` of those.
     """
     singles = members.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(singles.where(F.col("baskets") >= min_baskets))

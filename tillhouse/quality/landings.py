@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.datasets import LONG, OUT_OF_STOCK, TEXT, Dataset, schema_of
+from tillhouse.datasets import DAY, LONG, OUT_OF_STOCK, TEXT, Dataset, schema_of
 from tillhouse.functions import json_text
 from tillhouse.functions.calendar import days_between
 from tillhouse.functions.totals import total
@@ -15,7 +16,7 @@ from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sources.csv_records import FILE, IS_DATA_RECORD, LandedRecords, with_header_verdict
 from tillhouse.sources.stock_responses import with_verdict
 from tillhouse.storage.dated_table import DatedTable
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import RECORD_REJECT_SCHEMA, Lake
 from tillhouse.storage.scratch import materialize_measured
 
 # The fields of a stock element that silver reads, with the JSON type that each should have.
@@ -34,12 +35,18 @@ def file_checks(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     return with_header_verdict(files, datasets).select(*FILE, "verdict", "header", "data_records")
 
 
-def quarantine_records(lake: Lake, landed: LandedRecords) -> DataFrame:
-    """Write the faulty records of all exports in one pass, by dataset and run date, and return all that is stored."""
-    folder, rejects = lake.record_rejects_folder(), landed.rejects()
-    writer = rejects.hint("rebalance", "dataset", "ds").write.partitionBy("dataset", "ds")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
-    return lake.spark.read.schema(rejects.schema).parquet(folder.path).select(*rejects.columns)
+def quarantine_records(lake: Lake, landed: LandedRecords) -> None:
+    """Write the faulty records of all exports in one pass, by dataset and run date."""
+    writer = landed.rejects().hint("rebalance", "dataset", "ds").write.partitionBy("dataset", "ds")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake.record_rejects_folder().path)
+
+
+def quarantined_records(lake: Lake) -> DataFrame:
+    """The stored rejects of all CSV datasets and run dates."""
+    schema = StructType([*RECORD_REJECT_SCHEMA, *schema_of(dataset=TEXT, ds=DAY)])
+    # Spark reads the folder of an empty name back as null.
+    stored = lake.spark.read.schema(schema).parquet(lake.record_rejects_folder().path).fillna({"dataset": ""})
+    return stored.select("file_id", "record_no", "dataset", "ds", "reason", "bad_column", "raw_text")
 
 
 def readiness(records: DataFrame, responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import PRODUCT_SNAPSHOT_SCHEMA, RECORD_SCHEMA, RESPONSE_SCHEMA, SHOP_DATASETS, Dataset
 from tillhouse.environment import Environment
-from tillhouse.session import run_each, run_together
+from tillhouse.session import run_together
 from tillhouse.settings import Settings
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
@@ -32,22 +32,27 @@ def environment_for(spark: SparkSession, data_dir: str) -> Environment:
 
 
 def table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """A dataset's source table as it stands now."""
     return StoredTables(spark, data_dir).read(dataset.source_table, dataset.schema)
 
 
 def tables(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset]) -> dict[str, DataFrame]:
+    """The source tables by dataset name."""
     return {dataset.name: table(spark, data_dir, dataset) for dataset in datasets}
 
 
 def landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports of earlier nights, one row per record."""
     return StoredTables(spark, data_dir).read("landed_csv", RECORD_SCHEMA)
 
 
 def stock_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock service's raw answers, one row per request."""
     return StoredTables(spark, data_dir).read("stock_responses", RESPONSE_SCHEMA)
 
 
 def product_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed full copies of the products, each with its run date as ``ds``."""
     return StoredTables(spark, data_dir).read("product_snapshots", PRODUCT_SNAPSHOT_SCHEMA)
 
 
@@ -64,13 +69,9 @@ def landed_feed(spark: SparkSession, data_dir: str, dataset: Dataset) -> Feed:
 def landed_feeds(spark: SparkSession, data_dir: str, run_dates: list[date]) -> list[Feed]:
     """The nine datasets as earlier runs landed them on ``run_dates``."""
     is_wanted = F.col("ds").isin(run_dates)
-
-    def export_feeds() -> list[Feed]:
-        landed = LandedRecords(landed_csv(spark, data_dir).where(is_wanted), SHOP_DATASETS)
-        return run_each(spark, landed.feed, SHOP_DATASETS)
-
-    def answer_feed() -> Feed:
-        return response_feed(stock_responses(spark, data_dir).where(is_wanted))
-
-    exports, answers = run_together(spark, export_feeds, answer_feed)
+    exports, answers = run_together(
+        spark,
+        lambda: LandedRecords(landed_csv(spark, data_dir).where(is_wanted), SHOP_DATASETS).feeds(),
+        lambda: response_feed(stock_responses(spark, data_dir).where(is_wanted)),
+    )
     return [*exports, answers]

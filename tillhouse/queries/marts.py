@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import AISLES, CLIENTS, DEPARTMENTS, ORDERS, OUT_OF_STOCK, PRODUCTS, SHOP_DATASETS, STORES
-from tillhouse.marts import baskets, dimensions, footfall, sales, stock
+from tillhouse.marts import baskets, clients, dimensions, footfall, sales, stock
 from tillhouse.queries.inputs import environment_for, product_snapshots, run_dates_of, table, tables
 
 
@@ -23,7 +23,7 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the client ids that belong to one person."""
-    return dimensions.client_identities(table(spark, data_dir, CLIENTS))
+    return clients.client_identities(table(spark, data_dir, CLIENTS))
 
 
 def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def top_products_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's recency, frequency, volume and usual store."""
-    return sales.client_summaries(table(spark, data_dir, CLIENTS), table(spark, data_dir, ORDERS))
+    return clients.client_summaries(table(spark, data_dir, CLIENTS), table(spark, data_dir, ORDERS))
 
 
 def product_moving_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,15 @@ from tillhouse.sources.stock_responses import parse_responses
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every landed file by its header, since binding by position would silently misplace values."""
+    """Check the header of every landed file, since binding by position would silently misplace values."""
     return landings.file_checks(inputs.landed_csv(spark, data_dir), SHOP_DATASETS)
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed record that doesn't fit its schema, with its raw text and the reason."""
     lake = inputs.environment_for(spark, data_dir).lake
-    return landings.quarantine_records(lake, LandedRecords(inputs.landed_csv(spark, data_dir), SHOP_DATASETS))
+    landings.quarantine_records(lake, LandedRecords(inputs.landed_csv(spark, data_dir), SHOP_DATASETS))
+    return landings.quarantined_records(lake)
 
 
 def csv_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,8 +115,7 @@ def orders_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_exports(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> list[DataFrame]:
     lake = inputs.environment_for(spark, data_dir).lake
-    landed = LandedRecords(inputs.landed_csv(spark, data_dir), datasets)
-    silver.conform_each(lake, [landed.feed(dataset) for dataset in datasets])
+    silver.conform_each(lake, LandedRecords(inputs.landed_csv(spark, data_dir), datasets).feeds())
     return [lake.silver(dataset).read().select("ds", *dataset.columns) for dataset in datasets]
 
 

@@ -12,13 +12,14 @@ from tillhouse.operators.frames import no_rows
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import materialize
 
 _BYTE_RANGE = ["file_id", "range_start"]
 
 
 def file_feed(place: Folder, dataset: Dataset, run_date: date) -> Feed:
     """A file, or a folder of files, as one run date's input to silver. Without a sound file no date is usable."""
-    return LandedRecords(read_records(place, dataset.name, run_date), [dataset]).feed(dataset)
+    return LandedRecords(materialize(read_records(place, dataset.name, run_date)), [dataset]).feed(dataset)
 
 
 def read_records(place: Folder, dataset: str, run_date: date) -> DataFrame:

@@ -20,8 +20,9 @@ from tillhouse.functions import csv_text
 from tillhouse.functions.sql_text import quoted, string_literal
 from tillhouse.functions.values import from_text
 from tillhouse.operators.frames import fenced
+from tillhouse.session import run_each
 from tillhouse.sources.feed import Feed
-from tillhouse.storage.scratch import materialize_measured
+from tillhouse.storage.scratch import materialize, materialize_measured
 
 FILE = ["dataset", "ds", "file_id"]
 
@@ -176,22 +177,38 @@ class LandedRecords:
 
     def feed(self, dataset: Dataset) -> Feed:
         """The dataset's records of all run dates, as input to silver."""
-        records, parser = self._records.where(_is_one_of([dataset.name])), RecordParser([dataset])
-        entries = parser.parse(records, self._sound).selectExpr(
-            "ds", *parser.columns_of(dataset), "_is_row", "reason IS NOT NULL AS _is_faulty"
-        )
-        return Feed(dataset, self.dates(dataset), entries, lambda: parser.rejects(records, self._sound))
+        return self._feed(dataset, self._records)
+
+    def feeds(self) -> list[Feed]:
+        """The feed of each dataset. The small ones are picked out in one scan, instead of each searching the table."""
+        small = [dataset.name for dataset in self._datasets if not dataset.split_column]
+        picked = materialize(self._records.where(_is_one_of(small))) if small else None
+
+        def feed(dataset: Dataset) -> Feed:
+            return self._feed(dataset, picked if dataset.name in small else self._records)
+
+        return run_each(self._records.sparkSession, feed, self._datasets)
 
     def rejects(self) -> DataFrame:
         """Every data record that doesn't fit, those of unknown datasets included."""
         return RecordParser(self._datasets).rejects(self._records, self._sound)
 
     def copies(self) -> DataFrame:
-        """Per ``dataset`` and ``ds``, the ``copies`` of each distinct typed row (``_is_row``), and of no row."""
+        """Per ``dataset`` and ``ds``, the number of ``copies`` of each distinct typed row.
+
+        The records of unsound files are counted together, with ``_is_row`` false.
+        """
         parser = RecordParser(self._datasets)
         alike = parser.parse(self._records, self._sound).groupBy("dataset", "ds", "_is_row", *parser.value_columns)
         return alike.agg(F.count("*").alias("copies")).drop(*parser.value_columns)
 
+    def _feed(self, dataset: Dataset, records: DataFrame) -> Feed:
+        own, parser = records.where(_is_one_of([dataset.name])), RecordParser([dataset])
+        entries = parser.parse(own, self._sound).selectExpr(
+            "ds", *parser.columns_of(dataset), "_is_row", "reason IS NOT NULL AS _is_faulty"
+        )
+        return Feed(dataset, self.dates(dataset), entries, lambda: parser.rejects(own, self._sound))
+
 
 def _data_records(records: DataFrame, sound: DataFrame) -> DataFrame:
     marked = records.where(IS_DATA_RECORD).join(sound.selectExpr("*", "true AS _is_sound"), FILE, "left")

@@ -15,7 +15,8 @@ from tillhouse.operators.rows import shared_rows, without_rows
 from tillhouse.session import run_each
 from tillhouse.storage.folders import Folder
 
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# What Spark calls the folder of a null or empty value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _RECEIPT = "_receipt.json"
 
 
@@ -35,13 +36,13 @@ class DatedTable:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def folder_of(self, day: date | None) -> Folder:
-        return self.folder / f"{self.column}={day.isoformat() if day else _NO_DATE}"
+        return self.folder / f"{self.column}={day.isoformat() if day else NO_VALUE}"
 
     def dates(self) -> list[date | None]:
         """The dates that have a folder, in order."""
         prefix = f"{self.column}="
         names = [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
-        return [None if name == _NO_DATE else date.fromisoformat(name) for name in names]
+        return [None if name == NO_VALUE else date.fromisoformat(name) for name in names]
 
     def dates_in(self, rows: DataFrame) -> list[date | None]:
         """The folders that ``rows`` belong in. The calendar bounds their number."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.datasets import INT, LONG, OUT_OF_STOCK, TEXT, Dataset, schema_of
 from tillhouse.functions.json_text import STRICT_JSON
-from tillhouse.storage.dated_table import DatedTable
+from tillhouse.storage.dated_table import NO_VALUE, DatedTable
 from tillhouse.storage.folders import Folder, Journal
 
 _CSV = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
@@ -78,7 +78,7 @@ class Lake:
     def record_rejects(self, name: str) -> DatedTable:
         """The rejects of one CSV dataset. Its name may come from the data, and is escaped."""
         escaped = re.sub(r"[^\w.\x80-\U0010ffff-]", lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
-        return DatedTable(self.record_rejects_folder() / f"dataset={escaped}", RECORD_REJECT_SCHEMA)
+        return DatedTable(self.record_rejects_folder() / f"dataset={escaped or NO_VALUE}", RECORD_REJECT_SCHEMA)
 
     def rejects(self, dataset: Dataset) -> DatedTable:
         """What didn't fit the dataset's schema on the way to silver, with the raw text and the reason."""

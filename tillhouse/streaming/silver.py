@@ -27,8 +27,8 @@ def stream_exports(
 ) -> StreamingQuery:
     """Add each file's typed rows to the snapshot of its dataset and run date, and its faults to the rejects.
 
-    Files may come in any order, but each must come whole, with its header. No snapshot is sealed,
-    since the stream can't know whether another file is on its way.
+    Files may come in any order, but each must come whole, with its header. The stream can't know
+    whether another file is on its way, so whoever does must ``seal`` a snapshot before it is published.
     """
     parser, known = RecordParser(datasets), {dataset.name: dataset for dataset in datasets}
 
