@@ -4,15 +4,23 @@ import random
 from datetime import date, datetime
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from tests.made_up_shop import NAMES, csv_record
 from tests.support import FRIDAY, SATURDAY, bag, data_files, frame
-from tillhouse.datasets import AISLES, CLIENTS, ORDERS
+from tillhouse.datasets import AISLES, CLIENTS, LONG, ORDERS, TEXT, TIME, Dataset, schema_of
 from tillhouse.plans.silver import LoadCounts, MissingInput, conform
 from tillhouse.sources.exports import as_text, export_feed, read_export, write_export
+from tillhouse.storage.folders import Folder
+from tillhouse.storage.lake import Lake
 
 ALPHABET = [*'ab ,""\\#\t\n\r', "\r\n", "\\N", "NULL", "é", "🍋", "\x01", "\ufeff", "\u2028"]
 
+NOTES = Dataset("notes", schema_of(id=LONG, note=TEXT, written=TIME), "notes", "notes")
+ANY_TEXT = st.text(st.characters(codec="utf-8", min_codepoint=1))
+ANY_NOTE = st.tuples(st.none() | st.integers(-(2**63), 2**63 - 1), st.none() | ANY_TEXT, st.none() | st.datetimes())
+
 
 def awkward_clients() -> list[tuple]:
     pick = random.Random(3)
@@ -70,6 +78,16 @@ def test_every_kind_of_column_survives_under_any_name(spark, lake):
     assert stored.collect() == rows.collect()
 
 
+@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
+@given(notes=st.lists(ANY_NOTE, min_size=40))
+def test_any_rows_sent_twice_reach_silver_once(spark, tmp_path_factory, notes):
+    lake = Lake(Folder(spark, tmp_path_factory.mktemp("lake")))
+    write_export(lake, NOTES.name, frame(spark, notes + notes[::-1], NOTES.schema), FRIDAY)
+    conform(lake, export_feed(lake, NOTES, FRIDAY))
+    stored = lake.silver(NOTES).read_date(FRIDAY).toArrow().to_pylist()
+    assert bag(row.values() for row in stored) == bag(set(notes))
+
+
 def test_a_rerun_replaces_its_own_date_even_by_a_bare_header(spark, lake):
     aisles = frame(spark, [(1, "tea"), (2, "jam")], AISLES.schema)
     for day in (FRIDAY, SATURDAY):

@@ -1,5 +1,7 @@
 """Reading a database table in key ranges."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.key_ranges import equal_width_cuts
 from tillhouse.sources.tables import DatabaseTables
 
-COLUMNS = "`order id` long, quantity int"
+
+def rows_with_keys(spark, keys, key_type="long"):
+    return frame(spark, [(key, 1) for key in keys], f"`the key` {key_type}, quantity int")
 
 
-def table_with_keys(spark, jdbc_options, keys) -> DatabaseTables:
+def table_with_keys(spark, jdbc_options, keys, key_type="long") -> DatabaseTables:
     database = Database(spark, jdbc_options)
-    database.append("sales", frame(spark, [(key, 1) for key in keys], COLUMNS))
+    database.append("sales", rows_with_keys(spark, keys, key_type))
     return DatabaseTables(database)
 
 
@@ -37,21 +41,32 @@ def test_equal_width_cuts(bounds, slices, cuts):
     assert equal_width_cuts(*bounds, slices) == cuts
 
 
-@pytest.mark.parametrize("keys", [[], [None, None], [None, 3, 3, *range(-20, 20)], [-(2**63), None, 0, 2**63 - 1]])
-def test_each_row_is_read_once_by_the_connection_of_its_slice(spark, jdbc_options, keys):
-    slices = table_with_keys(spark, jdbc_options, keys).read_slices("sales", "order id", 4)
+@pytest.mark.parametrize(
+    ("key_type", "keys", "slices_used"),
+    [
+        ("long", [], 0),
+        ("long", [None, None], 1),
+        ("long", [None, 3, 3, *range(-20, 20)], 4),
+        ("long", [-(2**63), None, 0, 2**63 - 1], 3),
+        ("date", [None, *(date(2021, 11, day) for day in range(1, 10))], 4),
+        ("timestamp_ntz", [None, *(datetime(2021, 11, day, hour) for day in range(1, 10) for hour in (0, 23))], 4),
+    ],
+)
+def test_each_row_is_read_once_by_the_connection_of_its_slice(spark, jdbc_options, key_type, keys, slices_used):
+    slices = table_with_keys(spark, jdbc_options, keys, key_type).read_slices("sales", "the key", 4)
     found = slices.withColumn("task", F.spark_partition_id()).collect()
     assert bag(row[:2] for row in found) == bag((key, 1) for key in keys)
     assert all(row.task == row.slice_no for row in found)
+    assert len({row.slice_no for row in found}) == slices_used
 
 
 def test_an_earlier_copy_evens_out_the_slices_without_losing_newer_rows(spark, jdbc_options):
     keys = [None, -5, *range(400), 2**40]
     source = table_with_keys(spark, jdbc_options, keys)
-    earlier = frame(spark, [(key, 1) for key in range(390)], COLUMNS)
-    assert max(rows_per_task(source.read_in_parallel("sales", "order id", 4, earlier.limit(0)))) == 402
+    earlier = rows_with_keys(spark, range(390))
+    assert max(rows_per_task(source.read_in_parallel("sales", "the key", 4, earlier.limit(0)))) == 402
 
-    balanced = source.read_in_parallel("sales", "order id", 4, earlier)
+    balanced = source.read_in_parallel("sales", "the key", 4, earlier)
     assert max(rows_per_task(balanced)) < 115
     assert bag(balanced) == bag((key, 1) for key in keys)
 

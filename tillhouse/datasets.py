@@ -44,8 +44,8 @@ class Dataset:
     """One table on its way from a source to the warehouse.
 
     ``key`` is what ought to identify a row. No source enforces it, so loads never rely on it.
-    ``split_column`` is an integer column by whose ranges a database table is read in parallel;
-    a small table needs none.
+    ``split_column`` is the integer, date or time by whose ranges a database table is read in
+    parallel; a small table needs none.
     """
 
     name: str

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_literal, day_of, week_of
@@ -50,14 +50,9 @@ def shortages(reports: DataFrame) -> DataFrame:
 def weekly_out_rates(reports: DataFrame, products: DataFrame) -> DataFrame:
     """For each department, null included, and each week of the reports' span: the share of product days out."""
     departments = dimension(products).select("product_id", "department_id")
-    week = week_of("date")
-    weeks = reports.agg(F.sequence(F.min(week), F.max(week), F.expr("INTERVAL 7 DAYS"))).scalar()
-    ranges = (
-        departments.groupBy("department_id")
-        .agg(F.count("*").alias("product_count"))
-        .withColumn("weeks", weeks)
-        .select("department_id", F.explode("weeks").alias("week_start"), "product_count")
-    )
+    weeks = F.sequence(*_span(reports, week_of("date")), F.expr("INTERVAL 7 DAYS"))
+    sizes = departments.groupBy("department_id").agg(F.count("*").alias("product_count"))
+    ranges = sizes.withColumn("week_start", F.explode(weeks))
     days = out_days(reports).withColumn("week_start", week_of("day"))
     product_weeks = days.groupBy("product_id", "week_start").agg(F.count("*").alias("days"))
     return (
@@ -74,8 +69,7 @@ def weekly_out_rates(reports: DataFrame, products: DataFrame) -> DataFrame:
 
 def lost_sales(orders: DataFrame, reports: DataFrame) -> DataFrame:
     """Per product that was out while orders were taken: the units that it sold less than on as many stocked days."""
-    order_day = day_of("order_date")
-    first, last = map(day_literal, orders.agg(F.min(order_day), F.max(order_day)).first())
+    first, last = _span(orders, day_of("order_date"))
     is_out = F.col("is_out")
     shortfall = "greatest(0, double(units_stocked) * out_days - double(units_out) * stocked_days)"
     return (
@@ -90,3 +84,8 @@ def lost_sales(orders: DataFrame, reports: DataFrame) -> DataFrame:
         .where("out_days > 0")
         .withColumn("lost_units", F.expr(f"try_divide({shortfall}, stocked_days)"))
     )
+
+
+def _span(rows: DataFrame, day: Column) -> list[Column]:
+    """The first and the last ``day`` of the rows as literals; nulls if there is none."""
+    return [day_literal(end) for end in rows.agg(F.min(day), F.max(day)).first()]

@@ -61,8 +61,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     Spark broadcasts the table if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
     Beyond that, adaptive execution splits the partitions of hot keys. But it leaves them whole if
     that saves a shuffle, as when the table was just grouped by the key or the result is about to
-    be. Passing the keys through an expression hides such savings from it.
+    be. Passing each key through an expression that changes nothing hides such savings from it.
     """
     keys = [on] if isinstance(on, str) else on
-    same_keys = {key: F.expr(f"CASE WHEN {quoted(key)} IS NOT NULL THEN {quoted(key)} END") for key in keys}
+    same_keys = {key: F.greatest(quoted(key), quoted(key)) for key in keys}
     return facts.join(table.withColumns(same_keys), keys, how).withColumns(same_keys)

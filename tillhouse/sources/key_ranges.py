@@ -1,12 +1,13 @@
-"""Dividing a table into ranges of an integer key. *Cuts* are the keys at which the second and later ranges begin.
+"""Dividing a table into ranges of a key, which is an integer, a date or a time.
 
-The first and the last range are open-ended and the first takes the null keys, so whatever the cuts
-are, every row lies in exactly one range.
+*Cuts* are the keys at which the second and later ranges begin. The first and the last range are
+open-ended and the first takes the null keys, so whatever the cuts are, every row lies in exactly one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,35 +16,53 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.functions.sql_text import quoted
 
+Key = int | date | datetime
+
 
 def leading_id(schema: StructType) -> str | None:
     """The first column if it is an integer, which makes it the likely key."""
     return schema[0].name if isinstance(schema[0].dataType, IntegralType) else None
 
 
-def equal_width_cuts(least: int | None, greatest: int | None, slices: int) -> list[int]:
-    """Cuts for at most ``slices`` equally wide ranges between the bounds, which are None if there is no key."""
+def equal_width_cuts(least: Key | None, greatest: Key | None, slices: int) -> list[Key]:
+    """Cuts for at most ``slices`` equally wide ranges between the bounds, which are None if there is no key.
+
+    Times are cut at midnight.
+    """
     if least is None:
         return []
+    if isinstance(least, date):
+        return [least.fromordinal(day) for day in equal_width_cuts(least.toordinal(), greatest.toordinal(), slices)]
     span = greatest - least + 1
     return sorted({least + span * number // slices for number in range(slices)} - {least})
 
 
 def equal_row_cuts(rows: DataFrame, key: str, slices: int) -> list[int]:
-    """Cuts for at most ``slices`` ranges with about as many of ``rows`` each, however the keys are scattered."""
-    ends = rows.approxQuantile(quoted(key), [number / slices for number in range(1, slices)], 0.02 / slices)
+    """Cuts for at most ``slices`` ranges with about as many of ``rows`` each; none unless the key is an integer."""
+    keys = rows.select(quoted(key))
+    if not leading_id(keys.schema):
+        return []
+    ends = keys.approxQuantile(quoted(key), [number / slices for number in range(1, slices)], 0.02 / slices)
     return sorted({int(end) + 1 for end in ends})
 
 
-def range_predicates(key: str, cuts: Sequence[int]) -> list[str]:
-    """One SQL condition per range. ``key`` is quoted for whatever will evaluate them."""
+def range_predicates(key: str, cuts: Sequence[Key]) -> list[str]:
+    """One condition per range, for a database behind JDBC. ``key`` is quoted for that database."""
     if not cuts:
         return ["1 = 1"]
-    inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
-    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+    values = [_jdbc_literal(cut) for cut in cuts]
+    inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(values)]
+    return [f"{key} < {values[0]} OR {key} IS NULL", *inner, f"{key} >= {values[-1]}"]
 
 
-def slice_number(key: str, cuts: Sequence[int]) -> Column:
+def slice_number(key: str, cuts: Sequence[Key]) -> Column:
     """The range that a row lies in, from 0."""
-    branches = " ".join(f"WHEN {quoted(key)} < {cut} THEN {number}" for number, cut in enumerate(cuts))
+    values = (f"'{cut}'" if isinstance(cut, date) else cut for cut in cuts)
+    branches = " ".join(f"WHEN {quoted(key)} < {value} THEN {number}" for number, value in enumerate(values))
     return F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN 0 {branches} ELSE {len(cuts)} END")
+
+
+def _jdbc_literal(value: Key) -> str:
+    if isinstance(value, datetime):
+        return f"{{ts '{value}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)

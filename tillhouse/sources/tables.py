@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillhouse.datasets import checked_table_name
 from tillhouse.functions.sql_text import quoted
 from tillhouse.sources.database import Database
-from tillhouse.sources.key_ranges import equal_row_cuts, equal_width_cuts, range_predicates, slice_number
+from tillhouse.sources.key_ranges import Key, equal_row_cuts, equal_width_cuts, range_predicates, slice_number
 
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -26,17 +26,17 @@ class TableSource(ABC):
 
     @abstractmethod
     def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame | None = None) -> DataFrame:
-        """The table, split by ranges of the integer column ``key`` if the source has no better way.
+        """The table, split by ranges of the column ``key`` if the source has no better way.
 
         ``earlier``, an older copy of the table, shows where the keys lie thickest without burdening the source.
         """
 
     @abstractmethod
-    def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
+    def key_bounds(self, table: str, key: str) -> tuple[Key | None, Key | None]:
         """The least and greatest key; nulls if there is none."""
 
     @abstractmethod
-    def _read_ranges(self, table: str, key: str, cuts: Sequence[int]) -> DataFrame:
+    def _read_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> DataFrame:
         """Every row once, also those with a key outside the bounds that ``cuts`` came from."""
 
     def read_slices(self, table: str, key: str, slices: int) -> DataFrame:
@@ -70,10 +70,10 @@ class StoredTables(TableSource):
     def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame | None = None) -> DataFrame:
         return self.read(table)
 
-    def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
+    def key_bounds(self, table: str, key: str) -> tuple[Key | None, Key | None]:
         return tuple(self.read(table).agg(F.min(quoted(key)), F.max(quoted(key))).first())
 
-    def _read_ranges(self, table: str, key: str, cuts: Sequence[int]) -> DataFrame:
+    def _read_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> DataFrame:
         return self.read(table)
 
 
@@ -93,9 +93,9 @@ class DatabaseTables(TableSource):
         cuts = [] if earlier is None else equal_row_cuts(earlier, key, slices)
         return self._read_ranges(table, key, cuts or equal_width_cuts(*self.key_bounds(table, key), slices))
 
-    def key_bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
+    def key_bounds(self, table: str, key: str) -> tuple[Key | None, Key | None]:
         key, table = self._database.quote(key), checked_table_name(table)
         return tuple(self._database.query(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first())
 
-    def _read_ranges(self, table: str, key: str, cuts: Sequence[int]) -> DataFrame:
+    def _read_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> DataFrame:
         return self._database.read(table, range_predicates(self._database.quote(key), cuts))
