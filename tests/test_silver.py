@@ -1,6 +1,6 @@
 """Reruns and backfills of silver. The faulty records are made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -68,6 +68,14 @@ def test_one_order_day_is_replaced_and_the_others_are_untouched(spark, lake):
     assert others < data_files(by_day.folder)
 
 
+@pytest.mark.parametrize("day", [date.min, date.max])
+def test_a_placeholder_date_is_a_day_like_any_other(spark, lake, day):
+    orders = frame(spark, [(1, 1, 1, 1, 1, datetime(day.year, day.month, day.day, 12))], ORDERS.schema)
+    assert silver.store_order_days(lake, orders) == {day}
+    silver.store_order_day(lake, orders, day)
+    assert bag(silver.orders_by_day(lake).read().select("order_id", "order_day")) == bag([(1, day)])
+
+
 def test_a_file_that_is_rebound_by_name_loads_like_any_other(spark, lake):
     texts = ["AISLE,shelf,aisle_id", '"tea, ""green""",top,1', ",low,", "short,2"]
     records = frame(spark, [(1, "aisles", FRIDAY, number, text) for number, text in enumerate(texts)], RECORD_SCHEMA)

@@ -91,6 +91,26 @@ def test_changes_match_whole_rows_with_nulls_and_apply_once(spark, warehouse):
         warehouse.apply_changes("reports", saturday, FRIDAY, SUNDAY)
 
 
+def test_an_upsert_replaces_rows_by_key_and_keeps_the_run_date(spark, warehouse):
+    far = -(2**63)
+    warehouse.publish({"clients": frame(spark, [(1, "Ann", 1), (far, "Bo", 1)], CLIENTS.schema)}, FRIDAY)
+    for rows in ([(1, None, 2), (2, "Cy", 2)], [(2, "Di", 3)], []):
+        warehouse.upsert("clients", frame(spark, rows, CLIENTS.schema), "id")
+    assert bag(warehouse.read("clients")) == bag([(1, None, 2), (2, "Di", 3), (far, "Bo", 1)])
+    assert warehouse.run_dates() == {"clients": FRIDAY}
+
+
+@pytest.mark.parametrize(("column", "near", "far"), [("id long", 1, 2**40), ("id string", "a", "b")])
+def test_an_upsert_into_a_stored_table_leaves_distant_keys_untouched(spark, lake, column, near, far):
+    warehouse = StoredWarehouse(lake.warehouse_folder())
+    warehouse.publish({"stores": frame(spark, [(near,)], column)})
+    warehouse.upsert("stores", frame(spark, [(far,)], column), "id")
+    before = set(warehouse.read("stores").inputFiles())
+    warehouse.upsert("stores", frame(spark, [(near,)], column), "id")
+    assert bag(spark.read.parquet(*before & set(warehouse.read("stores").inputFiles()))) == bag([(far,)])
+    assert bag(warehouse.read("stores")) == bag([(near,), (far,)])
+
+
 def test_a_reader_of_stored_tables_finishes_with_the_date_it_began_with(spark, lake):
     warehouse = StoredWarehouse(lake.warehouse_folder())
     warehouse.publish({"stores": ids(spark, 1)}, FRIDAY)

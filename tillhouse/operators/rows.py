@@ -27,12 +27,12 @@ def least_rows(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``others`` in the columns of ``rows``."""
+    """The rows that equal no row of ``others`` in the columns that ``others`` has."""
     return _join_equal_rows(rows, others, "left_anti")
 
 
 def shared_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``others`` in the columns of ``rows``."""
+    """The rows that equal a row of ``others`` in the columns that ``others`` has."""
     return _join_equal_rows(rows, others, "left_semi")
 
 
@@ -49,5 +49,5 @@ def row_hash(columns: Sequence[str]) -> Column:
 
 
 def _join_equal_rows(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    equal = " AND ".join(f"ours.{quoted(name)} <=> others.{quoted(name)}" for name in rows.columns)
+    equal = " AND ".join(f"ours.{quoted(name)} <=> others.{quoted(name)}" for name in others.columns)
     return rows.alias("ours").join(others.alias("others"), F.expr(equal), how)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDERS, Dataset
-from tillhouse.functions.calendar import day_of
+from tillhouse.functions.calendar import day_literal, day_of
 from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import observed
 from tillhouse.session import run_each
@@ -146,4 +146,4 @@ def store_order_days(lake: Lake, orders: DataFrame) -> set[date]:
 
 def store_order_day(lake: Lake, orders: DataFrame, day: date) -> None:
     """Replace one folder of ``orders_by_day`` by that day's rows of ``orders``, even if there are none."""
-    orders_by_day(lake).replace_date(day, orders.where(day_of("order_date") == day).distinct())
+    orders_by_day(lake).replace_date(day, orders.where(day_of("order_date") == day_literal(day)).distinct())

@@ -58,7 +58,7 @@ class DatabaseWarehouse(Warehouse):
                 statements += [self._insertion(table, stage, rows.columns), *_recording(table, run_date)]
             self._database.transact(statements)
 
-    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date) -> None:
+    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date | None) -> None:
         # Databases can't hash on a null-safe comparison, so each pattern of nulls gets its own statement.
         null_patterns = deletes.select(*(F.isnull(quoted(name)) for name in deletes.columns)).distinct().collect()
         with self._staged([deletes, inserts]) as (deleted, inserted):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
 from datetime import date
 
@@ -14,11 +15,15 @@ from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import no_rows, observed
 from tillhouse.operators.rows import without_rows
 from tillhouse.session import run_each
+from tillhouse.sources.key_ranges import leading_id
 from tillhouse.storage.folders import Folder, Journal
 from tillhouse.storage.warehouse import Warehouse
 
 _PART, _COPY = "table_part", "part_copy"
-_DAY_PREFIX = "day-"
+
+# Neighbouring ids tend to arrive together, so runs of them share a part.
+_IDS_PER_RUN = 1_000_000
+_ID_PARTS = 1000
 
 
 class StoredWarehouse(Warehouse):
@@ -26,7 +31,7 @@ class StoredWarehouse(Warehouse):
 
     A load overwrites the folders that aren't in use, and a single journal note then switches over.
     Whoever began to read before the switch can finish until the next load begins. A table that is
-    replaced has one part; one that receives changes has a part per day, so that most stay untouched.
+    replaced has one part; one that receives changes is divided, so that most of it stays untouched.
 
     A table keeps its definition: a load may add columns, but neither drop one nor change its type.
     """
@@ -65,22 +70,28 @@ class StoredWarehouse(Warehouse):
 
         self._journal.update(dict(run_each(self._spark, load, tables)))
 
-    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date) -> None:
-        entry, day_part = self._journal.state()[table], _day_part(inserts.schema)
+    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date | None) -> None:
+        entry = self._journal.state()[table]
+        prefix, part_of_row = _division(deletes.schema)
         parts, kept = entry["parts"], {}
-        if all(part.startswith(_DAY_PREFIX) for part in parts):
-            # The calendar bounds their number.
-            changed = {part for (part,) in deletes.union(inserts).select(day_part).distinct().collect()}
+        if all(part.startswith(prefix) for part in parts):
+            touched = deletes.select(part_of_row).union(inserts.select(part_of_row)).distinct()
+            changed = {part for (part,) in touched.collect()}
             kept = {part: copy for part, copy in parts.items() if part not in changed}
 
         before = self._read_parts(table, entry, parts.keys() - kept.keys())
-        is_blue = F.col(_PART).isin([part for part, copy in parts.items() if copy == "blue"])
-        after = without_rows(before, deletes).unionByName(inserts).withColumn(_PART, day_part)
-        after = after.withColumn(_COPY, F.when(is_blue, "green").otherwise("blue"))
-        after, written = observed(after, parts=f"collect_set(struct({_PART}, {_COPY}))")
-        writer = after.write.partitionBy(_PART, _COPY).option("partitionOverwriteMode", "dynamic")
+        after = without_rows(before, deletes).unionByName(inserts).withColumn(_PART, part_of_row)
+        written = self._write_spare_copies(table, after, parts)
+        self._journal.update({table: _entry(before.schema, run_date, kept | written)})
+
+    def _write_spare_copies(self, table: str, rows: DataFrame, in_use: Mapping[str, str]) -> dict[str, str]:
+        """Write each part that ``rows`` has to its folder that isn't in use, and return those by part."""
+        is_blue = F.col(_PART).isin([part for part, copy in in_use.items() if copy == "blue"])
+        placed = rows.withColumn(_COPY, F.when(is_blue, "green").otherwise("blue")).hint("rebalance", _PART)
+        placed, written = observed(placed, parts=f"collect_set(struct({_PART}, {_COPY}))")
+        writer = placed.write.partitionBy(_PART, _COPY).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet((self._folder / table).path)
-        self._journal.update({table: _entry(before.schema, run_date, {**kept, **dict(written.get["parts"])})})
+        return dict(written.get["parts"])
 
     def _read_parts(self, table: str, entry: dict, parts: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
@@ -101,7 +112,17 @@ def _entry(schema: StructType, run_date: date | None, parts: Mapping[str, str])
     return {"run_date": run_date and run_date.isoformat(), "schema": schema.jsonValue(), "parts": parts}
 
 
-def _day_part(schema: StructType) -> Column:
-    """The part for the day of the table's first date or time column. Rows without one share a part."""
-    time = next((quoted(field.name) for field in schema if field.dataType in (DAY, TIME)), "NULL")
-    return F.expr(f"concat('{_DAY_PREFIX}', coalesce(string(date({time})), 'none'))")
+def _division(matched: StructType) -> tuple[str, Column]:
+    """How to divide a table whose rows are found by the ``matched`` columns: the parts' prefix, and a row's part.
+
+    That is by the day of the first date or time, or else by runs of ids. Either way the parts are few.
+    """
+    time = next((field.name for field in matched if field.dataType in (DAY, TIME)), None)
+    if time:
+        column, place = time, f"date({quoted(time)})"
+    else:
+        column = matched[0].name
+        run = f"{quoted(column)} DIV {_IDS_PER_RUN}" if leading_id(matched) else f"hash({quoted(column)})"
+        place = f"pmod({run}, {_ID_PARTS})"
+    prefix = re.sub(r"\W", "_", column) + "-"
+    return prefix, F.expr(f"concat('{prefix}', coalesce(string({place}), 'none'))")

@@ -44,8 +44,8 @@ class Warehouse(ABC):
         """Load the rows out of readers' sight, then switch all the tables and their run dates in one step."""
 
     @abstractmethod
-    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date) -> None:
-        """Delete and insert whole rows and record the run date, in one step."""
+    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date | None) -> None:
+        """Delete the rows that equal one of ``deletes`` in its columns, insert, and record the run date, at once."""
 
     def read_together(self, tables: Collection[str]) -> dict[str, DataFrame]:
         """The current rows of several tables."""
@@ -68,6 +68,10 @@ class Warehouse(ABC):
         self._load(tables, run_date, append=mode == Mode.APPEND)
         return True
 
+    def upsert(self, table: str, rows: DataFrame, key: str) -> None:
+        """Put ``rows`` into an existing table, each in place of any row with the same ``key``."""
+        self._change(table, rows.select(key), rows, self.run_dates().get(table))
+
     def apply_changes(self, table: str, changes: DataFrame, since: date | None, run_date: date) -> bool:
         """Bring a table from run date ``since``, None for an empty one, to ``run_date``.
 

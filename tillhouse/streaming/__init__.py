@@ -1,7 +1,7 @@
 """Loads that run as their input arrives.
 
 None of them may drop a row for being late, so no watermark could ever clear a state store. Their
-memory is therefore the stored tables themselves, kept by date: a micro-batch reads and writes only
-the dates that it has rows for, and executors hold nothing between batches. Every batch can be run
-twice to the same effect, which with the stream's saved progress makes each row count exactly once.
+memory is therefore the stored tables themselves: a micro-batch changes only the dates or keys that
+it has rows for, and executors hold nothing between batches. Every batch can be run twice to the
+same effect, which with the stream's saved progress makes each row count exactly once.
 """

@@ -85,11 +85,15 @@ def stream_newest_states(
 ) -> StreamingQuery:
     """Keep each key's newest known row in a warehouse table, in whatever order snapshot rows arrive.
 
-    A full snapshot touches nearly every key, so each batch replaces the table as a whole.
+    A batch works out and sends only the rows of its own keys.
     """
 
     def load(batch: DataFrame) -> None:
-        known = warehouse.read(table) if warehouse.has_table(table) else None
-        warehouse.publish({table: newest_states(known, batch, key)})
+        if not warehouse.has_table(table):
+            warehouse.publish({table: newest_states(None, batch, key)})
+            return
+        known = warehouse.read(table).join(batch.select(key).distinct(), key, "left_semi")
+        with temporary_table(newest_states(known, batch, key)) as states:
+            warehouse.upsert(table, states, key)
 
     return for_each_batch(snapshots, lake.stream_progress(table), load, every)
