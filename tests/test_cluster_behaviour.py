@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import FRIDAY, assert_matches_sql, data_files, session_settings
+from tests.support import FRIDAY, assert_matches_sql, bag, data_files, frame, session_settings
 from tillhouse.datasets import LONG, ORDERS, STORES, schema_of
 from tillhouse.operators.frames import lookup
 from tillhouse.operators.rows import least_rows
@@ -84,6 +84,15 @@ def test_tasks_that_fail_midway_and_run_again_double_neither_rows_nor_counts(spa
     assert conform(lake, export_feed(lake, STORES, FRIDAY)) == LoadCounts(60_000, 0, 30_000, 0)
 
 
+def test_what_a_killed_append_left_behind_is_not_swept_into_the_next(spark, lake):
+    table = lake.table("seen", schema_of(id=LONG), "ds")
+    rows = frame(spark, [(1, FRIDAY)], "id long, ds date")
+    # A task had committed here when the whole application died.
+    rows.drop("ds").write.parquet(f"{table.folder.path}/_temporary/0/task_1_0001_m_000000/ds={FRIDAY}")
+    table.append_new(rows, [FRIDAY])
+    assert bag(table.read()) == bag(rows)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING))
     assert all(str(shared) in file for file in materialize(spark.range(3)).inputFiles())

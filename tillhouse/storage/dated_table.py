@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -93,7 +94,10 @@ class DatedTable:
         run_each(spark, lambda day: self.replace_date(day, no_rows(spark, self.schema)), dates)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self.gathered(rows), self.column).mode("append").save(self.folder.path)
+        """Add ``rows`` to the folders of their dates."""
+        # Appends otherwise share a staging folder, and the next would commit what a killed one left there.
+        own_staging = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(self.gathered(rows), self.column).options(**own_staging).mode("append").save(self.folder.path)
 
     def append_new(self, rows: DataFrame, dates: Collection[date | None]) -> None:
         """Add each distinct row that the table lacks. Only ``dates``, those of the rows, are compared with.
