@@ -40,23 +40,27 @@ class Environment:
 
     @cached_property
     def stored_tables(self) -> StoredTables:
+        """The Parquet tables that stand in for the sources."""
         if not self.settings.source_folder:
             raise ValueError(f"a source is neither configured and reachable, nor is {PREFIX}source.folder set")
         return StoredTables(self.spark, self.settings.source_folder)
 
     @cached_property
     def source(self) -> TableSource:
+        """The shop's tables."""
         database = self._reachable("source", self.settings.source_jdbc)
         return DatabaseTables(database) if database else self.stored_tables
 
     @cached_property
     def service(self) -> StockService:
+        """The stock service, or its recorded answers."""
         if self.settings.service_http:
             return LiveService(self.spark, self.settings.service_http)
         return RecordedService(self.stored_tables.read("stock_responses", RESPONSE_SCHEMA))
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        """The warehouse database, or stored tables in the lake."""
         database = self._reachable("warehouse", self.settings.warehouse_jdbc)
         return DatabaseWarehouse(database) if database else StoredWarehouse(self.lake.warehouse_folder())
 
@@ -64,7 +68,8 @@ class Environment:
     def table_datasets(self) -> list[Dataset]:
         """A dataset for each configured source table."""
         datasets = [self.dataset_for(table) for table in self.settings.tables]
-        if len({dataset.name for dataset in (*datasets, OUT_OF_STOCK)}) <= len(datasets):
+        names = [dataset.name for dataset in (*datasets, OUT_OF_STOCK)]
+        if len(set(names)) < len(names):
             raise ValueError(f"two of the tables {self.settings.tables} and the stock service feed the same dataset")
         return datasets
 

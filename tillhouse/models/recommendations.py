@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.marts.sales import sold_lines
@@ -26,28 +26,39 @@ def recommend(orders: DataFrame, before: date, places: int = 10) -> DataFrame:
     A product that the client never bought can only place if it is among the most popular. So scoring
     these and the client's own gives the same result as scoring every product for every client.
     """
-    earlier = orders.where(f"order_date < TIMESTAMP_NTZ'{before.isoformat()}'")
-    purchases = sold_lines(earlier, "client_id", "product_id").groupBy("client_id", "product_id")
-    bought, found = materialize_measured(purchases.agg(F.count("*").alias("purchases")), pairs="count(*)")
-    popularity = materialize(
-        bought.groupBy("product_id").agg((IMAGINED_PURCHASES * F.count("*") / found["pairs"]).alias("score"))
-    )
+    earlier = sold_lines(orders.where(f"order_date < TIMESTAMP_NTZ'{before.isoformat()}'"), "client_id", "product_id")
+    purchases = earlier.groupBy("client_id", "product_id").agg(F.count("*").alias("purchases"))
+    purchases, found = materialize_measured(purchases, pairs="count(*)")
+    imagined = IMAGINED_PURCHASES * F.count("*") / found["pairs"]
+    popularity = materialize(purchases.groupBy("product_id").agg(imagined.alias("score")))
 
-    best_first = [F.desc("score"), F.asc("product_id")]
-    ranked = F.collect_list(F.expr("struct(-score AS rank, product_id)"))
-    most_popular = popularity.orderBy(*best_first).limit(places).agg(ranked).scalar()
-    favourites = (
-        lookup(bought, popularity, "product_id")
-        .withColumn("score", F.col("purchases") - DISCOUNT + F.col("score"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("client_id").orderBy(*best_first)))
-        .where(F.col("place") <= places)
-        .groupBy("client_id")
-        .agg(ranked.alias("own"))
-    )
+    most_popular = popularity.orderBy(*_best_first()).limit(places).agg(_candidates()).scalar()
     others = "filter(popular, candidate -> NOT array_contains(own.product_id, candidate.product_id))"
     return (
-        favourites.withColumn("popular", most_popular)
+        _own_favourites(purchases, popularity, places)
+        .withColumn("popular", most_popular)
         .selectExpr("client_id", f"sort_array(concat(own, {others})) AS candidates")
         .selectExpr("client_id", f"posexplode(slice(candidates, 1, {places})) AS (position, choice)")
-        .selectExpr("client_id", "position + 1 AS place", "choice.product_id", "-choice.rank AS score")
+        .selectExpr("client_id", "position + 1 AS place", "choice.product_id", "-choice.negated_score AS score")
+    )
+
+
+def _own_favourites(purchases: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """Each client's best ``own`` products. Spark keeps only each task's first places before it shuffles them."""
+    return (
+        lookup(purchases, popularity, "product_id")
+        .withColumn("score", F.col("purchases") - DISCOUNT + F.col("score"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("client_id").orderBy(*_best_first())))
+        .where(F.col("place") <= places)
+        .groupBy("client_id")
+        .agg(_candidates().alias("own"))
     )
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("product_id")]
+
+
+def _candidates() -> Column:
+    """The aggregate for a list of products that sorts like ``_best_first``."""
+    return F.collect_list(F.expr("struct(-score AS negated_score, product_id)"))

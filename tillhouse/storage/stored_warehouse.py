@@ -74,6 +74,7 @@ class StoredWarehouse(Warehouse):
         entry = self._journal.state()[table]
         prefix, part_of_row = _division(deletes.schema)
         parts, kept = entry["parts"], {}
+        # A table that isn't divided this way yet is rewritten in full, once.
         if all(part.startswith(prefix) for part in parts):
             touched = deletes.select(part_of_row).union(inserts.select(part_of_row)).distinct()
             changed = {part for (part,) in touched.collect()}
