@@ -81,13 +81,12 @@ def land_responses(lake: Lake, responses: DataFrame) -> set[date]:
     """
     documents = lake.documents()
     judged = judge_responses(responses)
-    landed, with_refusals = run_together(
+    landed, _ = run_together(
         lake.spark,
         lambda: documents.replace_dates_in(documents.gathered(judged.where("verdict = 'accepted'"))),
         lambda: quarantine_responses(lake, judged),
     )
-    lake.refused_responses().empty(landed - with_refusals)
-    log.info("landed stock answers for %d run dates; %d had only failures", len(landed), len(with_refusals - landed))
+    log.info("landed stock answers for %d run dates", len(landed))
     return landed
 
 
@@ -96,10 +95,10 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return materialize(with_verdict(responses).withColumn("elements", F.array_size("elements").cast("long")))
 
 
-def quarantine_responses(lake: Lake, judged: DataFrame) -> set[date]:
-    """Set the refused responses aside with status and raw body, and return their dates."""
+def quarantine_responses(lake: Lake, judged: DataFrame) -> None:
+    """Set the refused responses aside with status and raw body, in place of earlier ones of the same run dates."""
     refused = lake.refused_responses()
-    return refused.replace_dates_in(refused.gathered(judged.where("verdict != 'accepted'")))
+    refused.replace(refused.dates_in(judged), refused.gathered(judged.where("verdict != 'accepted'")))
 
 
 def landing_report(lake: Lake, responses: DataFrame, first: date, last: date) -> DataFrame:

@@ -12,9 +12,9 @@ from tillhouse.datasets import DAY, LONG, OUT_OF_STOCK, TEXT, Dataset, schema_of
 from tillhouse.functions import json_text
 from tillhouse.functions.calendar import days_between
 from tillhouse.functions.totals import total
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.frames import literal_rows, observed, union_all
 from tillhouse.sources.csv_records import FILE, IS_DATA_RECORD, LandedRecords, with_header_verdict
-from tillhouse.sources.stock_responses import with_verdict
+from tillhouse.sources.stock_responses import parse_responses, with_verdict
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import RECORD_REJECT_SCHEMA, Lake
 from tillhouse.storage.scratch import materialize_measured
@@ -36,9 +36,14 @@ def file_checks(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 
 
 def quarantine_records(lake: Lake, landed: LandedRecords) -> None:
-    """Write the faulty records of all exports in one pass, by dataset and run date."""
-    writer = landed.rejects().hint("rebalance", "dataset", "ds").write.partitionBy("dataset", "ds")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake.record_rejects_folder().path)
+    """Replace the rejects of all the landed exports in one pass, by dataset and run date."""
+    gathered = landed.rejects().hint("rebalance", "dataset", "ds")
+    rejects, written = observed(gathered, exports="collect_set(struct(dataset, ds))")
+    writer = rejects.write.partitionBy("dataset", "ds").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(lake.record_rejects_folder().path)
+    for dataset in landed.datasets:
+        with_faults = {day for name, day in written.get["exports"] if name == dataset.name}
+        lake.rejects(dataset).empty(landed.dates(dataset) - with_faults)
 
 
 def quarantined_records(lake: Lake) -> DataFrame:
@@ -49,6 +54,13 @@ def quarantined_records(lake: Lake) -> DataFrame:
     return stored.select("file_id", "record_no", "dataset", "ds", "reason", "bad_column", "raw_text")
 
 
+def quarantine_elements(lake: Lake, responses: DataFrame) -> None:
+    """Replace the rejects of the responses' run dates by the faulty elements of those that are accepted."""
+    rejects = lake.rejects(OUT_OF_STOCK)
+    faulty = parse_responses(responses).dropna(subset=["element_no", "reason"])
+    rejects.replace(rejects.dates_in(responses), rejects.gathered(faulty))
+
+
 def readiness(records: DataFrame, responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The state of each dataset's input on each date from the first export through the last.
 

@@ -40,10 +40,10 @@ def api_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_element_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty elements of accepted answers one by one, leaving their neighbours alone."""
-    rejects = inputs.environment_for(spark, data_dir).lake.rejects(OUT_OF_STOCK)
-    faulty = parse_responses(inputs.stock_responses(spark, data_dir)).dropna(subset=["element_no", "reason"])
-    rejects.replace_dates_in(rejects.gathered(faulty))
-    return rejects.read().selectExpr("response_id", "element_no", "ds", "reason", "raw_text AS element")
+    lake = inputs.environment_for(spark, data_dir).lake
+    landings.quarantine_elements(lake, inputs.stock_responses(spark, data_dir))
+    rejects = lake.rejects(OUT_OF_STOCK).read()
+    return rejects.selectExpr("response_id", "element_no", "ds", "reason", "raw_text AS element")
 
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,7 +165,7 @@ class LandedRecords:
 
     def __init__(self, records: DataFrame, datasets: Sequence[Dataset]):
         self._records = records
-        self._datasets = datasets
+        self.datasets = datasets
         self._sound, found = materialize_measured(
             sound_files(records, datasets), exports="collect_set(struct(dataset, ds))"
         )
@@ -181,24 +181,24 @@ class LandedRecords:
 
     def feeds(self) -> list[Feed]:
         """The feed of each dataset. The small ones are picked out in one scan, instead of each searching the table."""
-        small = [dataset.name for dataset in self._datasets if not dataset.split_column]
+        small = [dataset.name for dataset in self.datasets if not dataset.split_column]
         picked = materialize(self._records.where(_is_one_of(small))) if small else None
 
         def feed(dataset: Dataset) -> Feed:
             return self._feed(dataset, picked if dataset.name in small else self._records)
 
-        return run_each(self._records.sparkSession, feed, self._datasets)
+        return run_each(self._records.sparkSession, feed, self.datasets)
 
     def rejects(self) -> DataFrame:
         """Every data record that doesn't fit, those of unknown datasets included."""
-        return RecordParser(self._datasets).rejects(self._records, self._sound)
+        return RecordParser(self.datasets).rejects(self._records, self._sound)
 
     def copies(self) -> DataFrame:
         """Per ``dataset`` and ``ds``, the number of ``copies`` of each distinct typed row.
 
         The records of unsound files are counted together, with ``_is_row`` false.
         """
-        parser = RecordParser(self._datasets)
+        parser = RecordParser(self.datasets)
         alike = parser.parse(self._records, self._sound).groupBy("dataset", "ds", "_is_row", *parser.value_columns)
         return alike.agg(F.count("*").alias("copies")).drop(*parser.value_columns)
 
