@@ -73,25 +73,26 @@ class Folder:
         """A place in this folder that no other run knows of."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
+    def new_child(self, prefix: str) -> OwnFolder:
+        """Make a new folder in this one. Only a folder that was made this way can be removed."""
+        child = OwnFolder(self.spark, self.unused_child(prefix).path)
+        self._file_system.mkdirs(child._hadoop_path)
+        return child
+
     def child_until_exit(self, prefix: str) -> Folder:
         """Make a new folder in this one that is removed again when the application ends."""
-        child = self._make_child(prefix)
+        child = self.new_child(prefix)
         self._file_system.deleteOnExit(child._hadoop_path)
         return child
 
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Folder]:
         """Make a new folder in this one, and remove that folder again when the block ends."""
-        child = self._make_child(prefix)
+        child = self.new_child(prefix)
         try:
             yield child
         finally:
-            self._file_system.delete(child._hadoop_path, True)
-
-    def _make_child(self, prefix: str) -> Folder:
-        child = self.unused_child(prefix)
-        self._file_system.mkdirs(child._hadoop_path)
-        return child
+            child.remove()
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
@@ -105,6 +106,13 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class OwnFolder(Folder):
+    """A folder that this run has made itself, with ``Folder.new_child``."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
 class Journal:
     """A state kept as numbered notes, of which the last one counts. Adding a note changes it in one step."""
 
