@@ -1,28 +1,28 @@
 """Learning how far to trust rules that vote, from nothing but how they agree (Dawid and Skene, 1979).
 
-Each document is good or bad. Given that, rules vote independently, each with one accuracy on good documents and
-another on bad ones. To abstain says nothing. The input is a count for each pattern of votes, so its size depends on
-the number of rules and not on the corpus.
+A document is good or has one of several faults. Given which, rules vote independently, and to abstain says nothing.
+One class for all bad documents wouldn't do: faults have little in common, so it would settle on one of them and
+count the others as good. The input is a count for each pattern of votes, so its size depends on the number of rules
+and not on the corpus.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# What is assumed of a corpus and a rule before any votes are in. A rule passes nearly all good documents, but sees
-# only its own kind of fault. Without this, a corpus that is all good would still be split in two.
-_PRIOR_GOOD_SHARE = 0.8
-_PRIOR_ON_GOOD = 0.95
-_PRIOR_ON_BAD = 0.5
+# What is assumed before any votes are in: the share of good documents, and how often a rule objects to a document
+# with a fault that it looks for and to any other. Without this, a corpus that is all good would still be divided.
+_PRIOR_GOOD_SHARE = 0.85
+_PRIOR_HIT_RATE = 0.6
+_PRIOR_FALSE_ALARM_RATE = 0.05
 # The assumption weighs as much as this many documents and this share of all, so it holds at any size.
 _PRIOR_DOCUMENTS = 20
-_PRIOR_SHARE = 0.1
+_PRIOR_SHARE = 0.05
 
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-9
@@ -30,44 +30,49 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule the share of its votes that are right on good and on bad ones."""
+    """The ``shares`` of the classes, and for each class and rule the part of its votes that are ``objections``.
 
-    good_share: float
-    accuracy_on_good: Sequence[float]
-    accuracy_on_bad: Sequence[float]
+    The first class is the good documents, and the others are the ``faults``.
+    """
+
+    faults: Sequence[str]
+    shares: np.ndarray
+    objections: np.ndarray
 
     @property
-    def prior_log_odds(self) -> float:
-        return math.log(self.good_share / (1 - self.good_share))
+    def accuracies(self) -> np.ndarray:
+        """For each class and rule, the part of its votes that are right."""
+        return np.vstack([1 - self.objections[0], self.objections[1:]])
 
-    def weight(self, rule: int, vote: int) -> float:
-        """What a vote adds to the log odds that the document is good."""
-        on_good, on_bad = self.accuracy_on_good[rule], self.accuracy_on_bad[rule]
-        return {GOOD: math.log(on_good / (1 - on_bad)), ABSTAIN: 0.0, BAD: math.log((1 - on_good) / on_bad)}[vote]
+    @property
+    def vote_chances(self) -> np.ndarray:
+        """For each class and rule, the factors by which the votes bad, none and good weigh the class."""
+        return np.stack([self.objections, np.ones_like(self.objections), 1 - self.objections], axis=-1)
 
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """For each class and each row of votes, the probability that the row is of that class."""
+        joint = self.shares[:, None] * self.vote_chances[:, np.arange(votes.shape[1]), votes - BAD].prod(axis=-1)
+        return joint / joint.sum(axis=0)
 
-def fit_label_model(pattern_counts: Mapping[tuple[int, ...], int], rules: int) -> LabelModel:
-    """The most probable model, by expectation-maximisation. No votes give the prior assumption."""
-    patterns = sorted(pattern_counts)
-    votes = np.array(patterns, int).reshape(len(patterns), rules)
-    counts = np.array([pattern_counts[pattern] for pattern in patterns], float)
-    says_good, says_bad = (votes == GOOD).astype(float), (votes == BAD).astype(float)
-    prior = _PRIOR_DOCUMENTS + _PRIOR_SHARE * counts.sum()
 
-    def accuracy(documents: np.ndarray, is_right: np.ndarray, assumed: float) -> list[float]:
-        return ((documents @ is_right + prior * assumed) / (documents @ (says_good + says_bad) + prior)).tolist()
+def fit_label_model(pattern_counts: Mapping[tuple[int, ...], int], looked_for: Sequence[Collection[str]]) -> LabelModel:
+    """The most probable model, by expectation-maximisation. No votes give the prior assumption.
+
+    ``looked_for`` names the faults that each rule is meant to notice.
+    """
+    patterns, faults = sorted(pattern_counts), sorted(set().union(*looked_for))
+    votes = np.array(patterns, int).reshape(len(patterns), len(looked_for))
+    counts = np.array([pattern_counts[pattern] for pattern in patterns], float)
 
-    model, quality = LabelModel(_PRIOR_GOOD_SHARE, [_PRIOR_ON_GOOD] * rules, [_PRIOR_ON_BAD] * rules), -1
+    notices = np.array([[name in own for own in looked_for] for name in (None, *faults)])
+    shares = np.array([_PRIOR_GOOD_SHARE, *((1 - _PRIOR_GOOD_SHARE) / len(faults) for _ in faults)])
+    model = prior = LabelModel(faults, shares, np.where(notices, _PRIOR_HIT_RATE, _PRIOR_FALSE_ALARM_RATE))
+    weight = _PRIOR_DOCUMENTS + _PRIOR_SHARE * counts.sum()
     for _ in range(_MAX_ITERATIONS):
-        for_good, for_bad = ([model.weight(rule, vote) for rule in range(rules)] for vote in (GOOD, BAD))
-        log_odds = model.prior_log_odds + says_good @ for_good + says_bad @ for_bad
-        before, quality = quality, 1 / (1 + np.exp(-log_odds))
-        if np.abs(quality - before).max(initial=0) < _TOLERANCE:
+        documents = model.posterior(votes) * counts
+        shares = (documents.sum(axis=1) + weight * prior.shares) / (counts.sum() + weight)
+        voted, objected = documents @ (votes != ABSTAIN), documents @ (votes == BAD)
+        before, model = model, LabelModel(faults, shares, (objected + weight * prior.objections) / (voted + weight))
+        if np.abs(model.objections - before.objections).max() < _TOLERANCE:
             break
-        good = counts * quality
-        model = LabelModel(
-            float((good.sum() + prior * _PRIOR_GOOD_SHARE) / (counts.sum() + prior)),
-            accuracy(good, says_good, _PRIOR_ON_GOOD),
-            accuracy(counts - good, says_bad, _PRIOR_ON_BAD),
-        )
     return model

@@ -5,6 +5,7 @@ A document need not pass every rule. All work on the texts is done by built-in f
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,9 +28,11 @@ class Rule:
     """Votes good if ``measure`` is within ``usual``, and bad if it is outside ``tolerable``. Otherwise it abstains.
 
     The measure is SQL on the columns of ``text_signals``. Both ranges include their ends, and null abstains.
+    ``faults`` names the kinds of bad document that the rule is meant to notice.
     """
 
     name: str
+    faults: tuple[str, ...]
     measure: str
     usual: tuple[float, float]
     tolerable: tuple[float, float]
@@ -39,16 +42,19 @@ class Rule:
         return F.when(value.between(*self.usual), GOOD).when(~value.between(*self.tolerable), BAD).otherwise(ABSTAIN)
 
 
+CLUTTER, SHOUTING, REPETITION = ("clutter",), ("shouting",), ("repetition",)
+
 PROSE_RULES = (
-    Rule("symbols", "try_divide(n_symbols, n_words)", usual=(0, 0.02), tolerable=(0, 0.1)),
-    Rule("capitals", "try_divide(n_capitals, word_chars)", usual=(0, 0.1), tolerable=(0, 0.3)),
-    Rule("non_letters", "try_divide(n_non_letters, word_chars)", usual=(0, 0.08), tolerable=(0, 0.2)),
-    Rule("letter_words", "try_divide(n_letter_words, n_words)", usual=(0.95, 1), tolerable=(0.8, 1)),
-    Rule("word_length", "try_divide(word_chars, n_words)", usual=(4, 7), tolerable=(2.5, 12)),
-    Rule("sentence_length", "n_words / greatest(n_sentences, 1)", usual=(5, 30), tolerable=(2, 80)),
-    Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", usual=(0.85, 1), tolerable=(0.7, 1)),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines - 1)", usual=(0, 0.1), tolerable=(0, 0.5)),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", usual=(0, 0.05), tolerable=(0, 0.25)),
+    Rule("symbols", CLUTTER, "try_divide(n_symbols, n_words)", (0, 0.02), (0, 0.1)),
+    Rule("letter_words", CLUTTER, "try_divide(n_letter_words, n_words)", (0.95, 1), (0.8, 1)),
+    Rule("word_length", CLUTTER, "try_divide(word_chars, n_words)", (4, 7), (2.5, 12)),
+    Rule("non_letters", CLUTTER + SHOUTING, "try_divide(n_non_letters, word_chars)", (0, 0.08), (0, 0.2)),
+    Rule("capitals", SHOUTING, "try_divide(n_capitals, word_chars)", (0, 0.1), (0, 0.3)),
+    Rule("sentence_length", SHOUTING + REPETITION, "n_words / greatest(n_sentences, 1)", (5, 30), (2, 80)),
+    Rule("vocabulary", REPETITION, "try_divide(ln(n_distinct_words), ln(n_words))", (0.85, 1), (0.7, 1)),
+    Rule("echoes", REPETITION, "try_divide(n_echo_words, n_words)", (0, 0.05), (0, 0.2)),
+    Rule("repeated_lines", REPETITION, "try_divide(n_dup_lines, n_lines - 1)", (0, 0.1), (0, 0.5)),
+    Rule("repeated_words", REPETITION, "try_divide(n_repeat_words, n_words)", (0, 0.05), (0, 0.25)),
 )
 
 
@@ -78,7 +84,7 @@ def fit_rules(votes: DataFrame, rules: Sequence[Rule] = PROSE_RULES) -> LabelMod
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be from 1 to {MAX_RULES} rules")
     patterns = votes.groupBy("votes").count().collect()
-    return fit_label_model({tuple(pattern): count for pattern, count in patterns}, len(rules))
+    return fit_label_model({tuple(pattern): count for pattern, count in patterns}, [rule.faults for rule in rules])
 
 
 def _verdicts(documents: DataFrame, rules: Sequence[Rule], min_quality: float) -> DataFrame:
@@ -90,7 +96,10 @@ def _verdicts(documents: DataFrame, rules: Sequence[Rule], min_quality: float) -
 
 
 def _quality(model: LabelModel, rules: Sequence[Rule]) -> Column:
-    log_odds = F.lit(model.prior_log_odds)
-    for no, rule in enumerate(rules):
-        log_odds += F.lit([model.weight(no, vote) for vote in (BAD, ABSTAIN, GOOD)])[F.col("votes")[rule.name] - BAD]
-    return 1 / (1 + F.exp(-log_odds))
+    """The model's posterior for the good class."""
+    places = [F.col("votes")[rule.name] - BAD for rule in rules]
+    joint = [
+        math.prod((F.lit(chances)[place] for chances, place in zip(by_rule, places, strict=True)), start=share)
+        for share, by_rule in zip(model.shares.tolist(), model.vote_chances.tolist(), strict=True)
+    ]
+    return joint[0] / sum(joint)

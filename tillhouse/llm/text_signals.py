@@ -22,7 +22,8 @@ _SENTENCE_END = r"[.!?。！？؟।](?![.!?\w])"
 def text_signals(text: Column) -> Column:
     """A struct of counts for a text that isn't null. The time is linear in its length, but for one sort.
 
-    - ``n_words``, ``n_distinct_words``, and ``n_letter_words``, which hold a letter;
+    - ``n_words``, ``n_distinct_words``, ``n_letter_words`` that hold a letter, and ``n_echo_words``, which equal
+      the one before;
     - ``word_chars``: the code points in words, among them ``n_symbols``, ``n_capitals`` and ``n_non_letters``;
     - ``n_sentences``: the marks that end one;
     - ``n_lines`` that have a word, and ``n_dup_lines``, which equal an earlier one;
@@ -39,6 +40,7 @@ def text_signals(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_letter_words": F.size(F.filter(words, lambda word: word.rlike(_LETTER))),
+            "n_echo_words": F.size(F.filter(words, lambda word, no: word == F.get(words, no - 1))),
             "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
             "n_non_letters": F.regexp_count(text, F.lit(_NON_LETTER)),
             "n_sentences": F.regexp_count(text, F.lit(_SENTENCE_END)),
