@@ -69,11 +69,16 @@ def outside_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[byt
     return [text[start:end] for start, end in zip([0, *ends.tolist()], [*starts.tolist(), len(text)], strict=True)]
 
 
-def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values of each range, and the offsets between them."""
+def sorted_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     values = values.copy()
     for start, end in pairwise(offsets.tolist()):
         values[start:end].sort()
+    return values
+
+
+def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of each range, and the offsets between them."""
+    values = sorted_within(values, offsets)
     is_new = np.append(run_starts([values]), True)
     is_new[offsets] = True
     places = np.flatnonzero(is_new[:-1])

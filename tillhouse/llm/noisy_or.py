@@ -5,7 +5,8 @@ positive if any of its sentences is, or by a ``leak`` that stands for all that t
 
     P(document) = 1 - (1 - leak) * product of (1 - P(sentence))
 
-A sentence without cues has probability 0, so length alone never makes a document suspect.
+A sentence without cues has probability 0, so length alone never makes a document suspect. A longer document holds
+more doubtful cues by chance, so its sentences start from lower odds, down to a floor.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import flat_bytes, run_starts
+from tillhouse.llm.arrays import flat_bytes, offsets_of, owners, run_offsets, run_starts, sorted_within
 from tillhouse.llm.hashing import eight_bytes_at, find_words, is_space, mixed, span_hashes
 
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7)
 
-# The log odds of a sentence before its cues are added.
-_BIAS = -9.0
-# Weights are drawn to 0 by so much of their size and of their square.
-_L1, _L2 = 0.1, 0.01
-_STEPS, _STEP_SIZE = 400, 0.2
+# Before its cues are added, a sentence's log odds are this less the logarithm of the text's words, up to so many.
+_BIAS, _LONG_TEXT_WORDS = 2.0, 2000
+# Weights start here, and are drawn to 0 by so much of their square, which shares them out among cues that agree.
+_FIRST_WEIGHT, _PENALTY = 3.0, 0.025
+_STEPS, _STEP_SIZE = 200, 0.3
 _FILTER_BITS = 22
 
 
@@ -57,9 +58,17 @@ class Sentences:
         return np.stack([whole, *stems], axis=1).view(np.int64)
 
     @property
-    def feature_offsets(self) -> np.ndarray:
-        """The offsets between the features of one text and the next, if they are read row by row."""
-        return self._words.offsets * self.features.shape[1]
+    def word_counts(self) -> np.ndarray:
+        return np.diff(self._words.offsets)
+
+    def feature_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers of the texts, each one's distinct features, and how often it has them."""
+        is_own = self.features != self.features[:, :1]
+        is_own[:, 0] = True
+        features, offsets = self.features[is_own], offsets_of(is_own.sum(axis=1))[self._words.offsets]
+        features, texts = sorted_within(features, offsets), owners(offsets)
+        runs = run_offsets([texts, features])
+        return texts[runs[:-1]], features[runs[:-1]], np.diff(runs)
 
     def hits(self, cues: np.ndarray) -> Hits:
         """Where the sorted ``cues`` occur."""
@@ -87,25 +96,26 @@ class NoisyOr:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The probability of each text; and the text, number and probability of each sentence with cues."""
-        hits = Sentences(texts).hits(self.cues)
-        bags = _Bags(hits, len(texts))
+        sentences = Sentences(texts)
+        hits = sentences.hits(self.cues)
+        bags = _Bags(hits, sentences.word_counts)
         hazards = bags.sentence_hazards(self.weights)
         of_texts = -np.expm1(np.log1p(-self.leak) - bags.text_sums(hazards))
         return of_texts, bags.texts, hits.sentence[bags.is_first], -np.expm1(-hazards)
 
 
-def fit_noisy_or(cues: np.ndarray, hits: Hits, labels: np.ndarray) -> NoisyOr:
+def fit_noisy_or(cues: np.ndarray, hits: Hits, word_counts: np.ndarray, labels: np.ndarray) -> NoisyOr:
     """The weights, none below 0, and the leak that make the labels of the texts most probable. Fitted by Adam."""
-    bags = _Bags(hits, len(labels))
+    bags = _Bags(hits, word_counts)
     # The last parameter is the log odds of the leak, for which one positive and nine negative documents are assumed.
-    parameters = np.append(np.full(len(cues), 1.0), -np.log(9))
+    parameters = np.append(np.full(len(cues), _FIRST_WEIGHT), -np.log(9))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         weights, leak_hazard = parameters[:-1], np.logaddexp(0, parameters[-1])
         hazards, leak = bags.sentence_hazards(weights), -np.expm1(-leak_hazard)
         total = bags.text_sums(hazards) + leak_hazard
         by_text = np.where(labels, np.exp(-total) / np.expm1(-total), 1.0)
-        by_weight = bags.cue_sums(by_text[bags.texts] * -np.expm1(-hazards), len(cues)) + _L1 + _L2 * weights
+        by_weight = bags.cue_sums(by_text[bags.texts] * -np.expm1(-hazards), len(cues)) + 2 * _PENALTY * weights
         gradient = np.append(by_weight, (by_text.sum() + 10) * leak - 1)
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
@@ -128,13 +138,14 @@ def sentence_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class _Bags:
     """Sums between cues, the sentences that have cues, and texts. A hazard is ``-log(1 - probability)``."""
 
-    def __init__(self, hits: Hits, text_count: int):
+    def __init__(self, hits: Hits, word_counts: np.ndarray):
         self.is_first = run_starts([hits.text, hits.sentence])
         self.texts = hits.text[self.is_first]
-        self._cues, self._sentences, self._text_count = hits.cue, np.cumsum(self.is_first) - 1, text_count
+        self._cues, self._sentences, self._text_count = hits.cue, np.cumsum(self.is_first) - 1, len(word_counts)
+        self._biases = _BIAS - np.log1p(np.minimum(word_counts[self.texts], _LONG_TEXT_WORDS))
 
     def sentence_hazards(self, weights: np.ndarray) -> np.ndarray:
-        return np.logaddexp(0, _BIAS + np.bincount(self._sentences, weights[self._cues]))
+        return np.logaddexp(0, self._biases + np.bincount(self._sentences, weights[self._cues]))
 
     def text_sums(self, of_sentences: np.ndarray) -> np.ndarray:
         return np.bincount(self.texts, of_sentences, self._text_count)

@@ -12,13 +12,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import distinct_within, flat_bytes, flat_lists, list_array, owners
+from tillhouse.functions.totals import totals
+from tillhouse.llm.arrays import flat_bytes, flat_lists, list_array, owners
 from tillhouse.llm.documents import whole_text, with_fields
 from tillhouse.llm.noisy_or import Hits, NoisyOr, Sentences, fit_noisy_or, sentence_bounds
 from tillhouse.llm.runtime import batch_function, map_batches, working_tables
 
 _RESULT = "score double, predicted int, offending array<struct<start: bigint, sentence: string, score: double>>"
 
+# In choosing cues, a document counts a feature up to so many times, and so many toxic documents must have it.
+_COUNTED_USES, _MIN_TOXIC_DOCUMENTS = 4, 3
+
 
 def train_toxicity(
     documents: DataFrame,
@@ -43,11 +47,11 @@ def train_toxicity(
     with working_tables(documents.sparkSession) as store:
         sample = store(labelled.groupBy("doc_id", "is_toxic").agg(F.max(_valid_text()).alias("text")))
         cues = _strongest_cues(sample, max_cues, max_hits)
-        returns = "doc_id bigint, is_toxic boolean, sentences array<int>, cues array<int>"
+        returns = "doc_id bigint, is_toxic boolean, words bigint, sentences array<int>, cues array<int>"
         bags = map_batches(sample, partial(_hit_lists, cues=cues), returns).toArrow().sort_by("doc_id")
     sentences, offsets = flat_lists(bags["sentences"].combine_chunks())
     hits = Hits(owners(offsets), sentences.to_numpy(), bags["cues"].combine_chunks().flatten().to_numpy())
-    return fit_noisy_or(cues, hits, bags["is_toxic"].to_numpy())
+    return fit_noisy_or(cues, hits, bags["words"].to_numpy(), bags["is_toxic"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: NoisyOr, threshold: float = 0.3) -> DataFrame:
@@ -75,38 +79,40 @@ def _strongest_cues(sample: DataFrame, max_cues: int, max_hits: int) -> np.ndarr
     everything, toxic = sample.agg(F.count("*"), F.count_if("is_toxic")).first()
     if not 0 < toxic < everything:
         return np.zeros(0, np.int64)
-    partial_counts = map_batches(sample, _feature_counts, "feature bigint, toxic bigint, clean bigint, hits bigint")
-    counts = partial_counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "hits")))
-    having, rate = F.col("toxic") + F.col("clean"), toxic / everything
-    evidence = _log_ratio(F.col("toxic"), having, rate) + _log_ratio(toxic - F.col("toxic"), everything - having, rate)
+    sums = ["toxic_documents", "toxic_uses", "uses", "hits"]
+    partial_counts = map_batches(sample, _feature_counts, ", ".join(f"{name} bigint" for name in ("feature", *sums)))
+    counts = partial_counts.groupBy("feature").agg(*totals(*sums))
+    evidence = _log_ratio(F.col("toxic_uses"), F.col("uses"), toxic / everything)
+    mostly_toxic = counts.where(f"2 * toxic_uses > uses AND toxic_documents >= {_MIN_TOXIC_DOCUMENTS}")
+    is_above_average = F.col("toxic_uses") * everything > F.col("uses") * toxic
     # The more documents, the more features there are to agree with the labels by chance.
-    telling = counts.where((F.col("toxic") > having * rate) & (evidence >= 1.25 * math.log(everything)))
+    telling = mostly_toxic.where(is_above_average & (evidence >= 1.5 * math.log(everything)))
     strongest = telling.orderBy(evidence.desc(), "feature").limit(max_cues).select("feature", "hits").collect()
     features, hits = np.array(strongest, np.int64).reshape(-1, 2).T
     return np.sort(features[np.cumsum(hits) <= max_hits])
 
 
-def _log_ratio(toxic: Column, documents: Column, rate: float) -> Column:
-    """How much better a rate of their own explains the toxic ones among some documents than ``rate`` does."""
-    parts = ((toxic, rate), (documents - toxic, 1 - rate))
-    return sum(F.when(count > 0, count * F.ln(count / (documents * share))).otherwise(0) for count, share in parts)
+def _log_ratio(toxic: Column, uses: Column, rate: float) -> Column:
+    """How much better a rate of their own explains the toxic ones among some uses than ``rate`` does."""
+    parts = ((toxic, rate), (uses - toxic, 1 - rate))
+    return sum(F.when(count > 0, count * F.ln(count / (uses * share))).otherwise(0) for count, share in parts)
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator:
     for batch in batches:
-        sentences = Sentences(batch["text"])
-        features, hits = np.unique(sentences.features, return_counts=True)
-        present, offsets = distinct_within(sentences.features.ravel(), sentences.feature_offsets)
-        is_toxic = np.repeat(batch["is_toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        toxic = np.bincount(np.searchsorted(features, present[is_toxic]), minlength=len(features))
-        yield features, toxic, np.unique(present, return_counts=True)[1] - toxic, hits
+        texts, features, hits = Sentences(batch["text"]).feature_counts()
+        is_toxic, uses = batch["is_toxic"].to_numpy(zero_copy_only=False)[texts], np.minimum(hits, _COUNTED_USES)
+        features, numbers = np.unique(features, return_inverse=True)
+        yield features, *(np.bincount(numbers, values) for values in (is_toxic, is_toxic * uses, uses, hits))
 
 
 def _hit_lists(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator:
     for batch in batches:
-        hits = Sentences(batch["text"]).hits(cues)
+        sentences = Sentences(batch["text"])
+        hits = sentences.hits(cues)
         offsets = np.searchsorted(hits.text, np.arange(len(batch) + 1))
-        yield batch["doc_id"], batch["is_toxic"], list_array(hits.sentence, offsets), list_array(hits.cue, offsets)
+        lists = list_array(hits.sentence, offsets), list_array(hits.cue, offsets)
+        yield batch["doc_id"], batch["is_toxic"], sentences.word_counts, *lists
 
 
 def _scores(texts: pa.Array, model: Broadcast, threshold: float) -> tuple:
