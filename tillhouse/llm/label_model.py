@@ -22,7 +22,7 @@ _PRIOR_HIT_RATE = 0.6
 _PRIOR_FALSE_ALARM_RATE = 0.05
 # The assumption weighs as much as this many documents and this share of all, so it holds at any size.
 _PRIOR_DOCUMENTS = 20
-_PRIOR_SHARE = 0.05
+_PRIOR_SHARE = 0.03
 
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-9

@@ -25,9 +25,11 @@ from tillhouse.llm.hashing import eight_bytes_at, find_words, is_space, mixed, s
 STEM_BYTES = (4, 5, 6, 7)
 
 # Before its cues are added, a sentence's log odds are this less the logarithm of the text's words, up to so many.
-_BIAS, _LONG_TEXT_WORDS = 2.0, 2000
+_BIAS, _LONG_TEXT_WORDS = 3.0, 2000
 # Weights start here, and are drawn to 0 by so much of their square, which shares them out among cues that agree.
-_FIRST_WEIGHT, _PENALTY = 3.0, 0.025
+_FIRST_WEIGHT, _PENALTY = 3.0, 0.1
+# A cue that ends up below this is dropped, since even a weak one makes its sentences count.
+_LEAST_WEIGHT = 0.3
 _STEPS, _STEP_SIZE = 200, 0.3
 _FILTER_BITS = 22
 
@@ -122,7 +124,7 @@ def fit_noisy_or(cues: np.ndarray, hits: Hits, word_counts: np.ndarray, labels:
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         parameters -= _STEP_SIZE * min(1, 3 * (1 - step / _STEPS)) * direction
         parameters[:-1] = parameters[:-1].clip(min=0)
-    is_used = parameters[:-1] > 0
+    is_used = parameters[:-1] >= _LEAST_WEIGHT
     return NoisyOr(cues[is_used], parameters[:-1][is_used], float(1 / (1 + np.exp(-parameters[-1]))))
 
 
