@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.arrays import binary_array, flat_bytes, run_offsets, run_starts
-from tillhouse.llm.documents import KEY
+from tillhouse.llm.arrays import binary_array, flat_bytes, list_array, run_offsets, run_starts
+from tillhouse.llm.documents import KEY, KEY_COLUMNS
+from tillhouse.llm.hashing import mixed
+from tillhouse.llm.runtime import map_batches
 
 PAGE_COLUMNS = "shard int, page binary"
 
@@ -26,6 +28,7 @@ ALONE, FIRST, LATER, DOUBLE = range(4)
 
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 _PORTION_BYTES = 48 * 2**20
+_NOTE = np.dtype([*((name, "<i8") for name in KEY), ("value", "<i4")])
 
 
 def shard_count(spark: SparkSession, text_bytes: int) -> int:
@@ -46,11 +49,22 @@ def paged(records: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, pa.Array]
     return shard[offsets[:-1]], binary_array(records.take(places & 0xFFFFFFFF), offsets)
 
 
-def by_document(records: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The keys of the documents that have records, the records by document, and the offsets between documents."""
+def notes_to_documents(records: np.ndarray, values: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
+    """Pages that take one of ``values`` back to the document of each record."""
+    notes = np.zeros(len(records), _NOTE)
+    notes[KEY], notes["value"] = records[KEY], values
+    return paged(notes, _document_shards(notes, shards))
+
+
+def notes_by_document(pages: DataFrame, shards: int) -> DataFrame:
+    """``KEY`` and all ``values`` of each document that ``notes_to_documents`` has sent any to."""
+    return map_batches(by_shard(pages, shards), _gathered_notes, f"{KEY_COLUMNS}, values array<int>")
+
+
+def by_document(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records by document, and the offsets between documents."""
     records = records.take(np.lexsort([records[name] for name in KEY]))
-    offsets = run_offsets([records[name] for name in KEY])
-    return [records[name][offsets[:-1]] for name in KEY], records, offsets
+    return records, run_offsets([records[name] for name in KEY])
 
 
 @dataclass(frozen=True)
@@ -118,11 +132,21 @@ def spread_pages(records: np.ndarray, home: np.ndarray, shards: int) -> tuple[np
     """Pages of classified records, in which only the first of each key goes to its ``home``."""
     shard = home.astype(np.int64)
     later = np.flatnonzero(records["state"] == LATER)
-    shard[later] = (records["doc_no"][later] + records["text_hash"][later]) % shards
+    shard[later] = _document_shards(records.take(later), shards)
     counts = records["state"] != DOUBLE
     return paged(records, shard) if counts.all() else paged(records.compress(counts), shard[counts])
 
 
+def _document_shards(records: np.ndarray, shards: int) -> np.ndarray:
+    return (mixed((records["doc_no"] + records["text_hash"]).view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+
+
+def _gathered_notes(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    if pages := [flat_bytes(batch["page"])[0] for batch in batches]:
+        notes, offsets = by_document(np.concatenate(pages).view(_NOTE))
+        yield *(notes[name][offsets[:-1]] for name in KEY), list_array(notes["value"].copy(), offsets)
+
+
 def _portions(pages: Iterable[pa.Array]) -> Iterator[list[np.ndarray]]:
     portion, size = [], 0
     for data, _ in map(flat_bytes, pages):

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import distinct_within, flat_bytes, list_array, offsets_of, owners
 from tillhouse.llm.documents import KEY, KEY_COLUMNS, document_key, keyed_texts, text_bytes, total_bytes
 from tillhouse.llm.hashing import RollingHash, find_words, is_space, mixed, span_hashes
-from tillhouse.llm.occurrences import ALONE, PAGE_COLUMNS, Occurrences, by_document, by_shard, shard_count
+from tillhouse.llm.occurrences import (
+    ALONE,
+    PAGE_COLUMNS,
+    Occurrences,
+    by_document,
+    by_shard,
+    notes_by_document,
+    notes_to_documents,
+    shard_count,
+)
 from tillhouse.llm.runtime import Store, map_batches
 from tillhouse.operators.frames import lookup
 
@@ -36,8 +45,9 @@ def shingle_sets(documents: DataFrame, words: int, percent: int, store: Store) -
     """
     shards = shard_count(documents.sparkSession, total_bytes(documents))
     pages = map_batches(keyed_texts(documents), partial(_shingle_pages, words=words, shards=shards), PAGE_COLUMNS)
-    partial_counts = map_batches(by_shard(pages, shards), _shared_counts, f"{KEY_COLUMNS}, shared bigint")
-    shared = store(partial_counts.groupBy(KEY).agg(F.sum("shared").alias("shared")))
+    notes = map_batches(by_shard(pages, shards), partial(_shared_counts, shards=shards), PAGE_COLUMNS)
+    total = "aggregate(values, 0L, (sum, count) -> sum + count) AS shared"
+    shared = store(notes_by_document(notes, shards).selectExpr(*KEY, total))
 
     texts = documents.select(*document_key(), F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     returns = f"{KEY_COLUMNS}, doc_id bigint, size bigint, shingles array<bigint>, digest binary"
@@ -62,10 +72,10 @@ def _shingle_pages(batches: Iterator[pa.RecordBatch], words: int, shards: int) -
         yield _SHINGLES.dealt(shingles, (hashes >> 32).astype(np.uint32) % shards, shards)
 
 
-def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _shared_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator:
     for shingles in _SHINGLES.counted(batch["page"] for batch in batches):
-        keys, _, offsets = by_document(shingles.compress(shingles["state"] != ALONE))
-        yield *keys, np.diff(offsets)
+        shared, offsets = by_document(shingles.compress(shingles["state"] != ALONE))
+        yield notes_to_documents(shared.take(offsets[:-1]), np.diff(offsets), shards)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator:

@@ -8,12 +8,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat_bytes, flat_lists, list_array, merged_spans, outside_spans, owners
-from tillhouse.llm.documents import KEY, KEY_COLUMNS, keyed_texts, text_bytes, total_bytes, with_findings
+from tillhouse.llm.arrays import flat_bytes, flat_lists, merged_spans, outside_spans, owners
+from tillhouse.llm.documents import keyed_texts, text_bytes, total_bytes, with_findings
 from tillhouse.llm.hashing import RollingHash, find_words, is_space, mixed, span_hashes
-from tillhouse.llm.occurrences import LATER, PAGE_COLUMNS, Occurrences, by_document, by_shard, shard_count
+from tillhouse.llm.occurrences import (
+    LATER,
+    PAGE_COLUMNS,
+    Occurrences,
+    by_shard,
+    notes_by_document,
+    notes_to_documents,
+    shard_count,
+)
 from tillhouse.llm.runtime import batch_function, map_batches, stored, working_tables
 from tillhouse.operators.frames import union_all
 
@@ -53,10 +60,10 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20, passes: int
         for part in range(passes):
             task = partial(_window_pages, window=window, shards=shards, passes=passes, part=part)
             pages = by_shard(map_batches(texts, task, PAGE_COLUMNS), shards)
-            found.append(store(map_batches(pages, _later_windows, f"{KEY_COLUMNS}, starts array<int>")))
-        repeats = stored(union_all(found).groupBy(KEY).agg(F.flatten(F.collect_list("starts")).alias("starts")))
+            found.append(store(map_batches(pages, partial(_later_windows, shards=shards), PAGE_COLUMNS)))
+        repeats = stored(notes_by_document(union_all(found), shards))
     cut = batch_function(spark, partial(_cut_windows, window=window), _RESULT)
-    return with_findings(documents, repeats, cut(text_bytes(), "starts"))
+    return with_findings(documents, repeats, cut(text_bytes(), "values"))
 
 
 def _window_pages(batches: Iterator[pa.RecordBatch], window: int, shards: int, passes: int, part: int) -> Iterator:
@@ -76,10 +83,10 @@ def _window_pages(batches: Iterator[pa.RecordBatch], window: int, shards: int, p
         yield _WINDOWS.dealt(windows, home, shards)
 
 
-def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _later_windows(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator:
     for windows in _WINDOWS.counted(batch["page"] for batch in batches):
-        keys, later, offsets = by_document(windows.compress(windows["state"] == LATER))
-        yield *keys, list_array(pa.array(later["start"]), offsets)
+        later = windows.compress(windows["state"] == LATER)
+        yield notes_to_documents(later, later["start"], shards)
 
 
 def _cut_windows(texts: pa.Array, starts: pa.Array, window: int) -> tuple:
