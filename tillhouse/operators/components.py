@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import lookup
-from tillhouse.storage.scratch import materialize_measured
+from tillhouse.storage.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,18 +18,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges, weight = _stored(edges.where("high != low"))
-    while weight["edges"]:
-        edges, lighter = _stored(_small_star(_large_star(edges)))
-        # A step only ever lowers ends or merges edges, so the same weight means the same edges.
-        if lighter == weight:
-            break
-        weight = lighter
+    edges = materialize(edges.where("high != low").distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "root")
 
 
-def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
-    return materialize_measured(edges.distinct(), edges="count(*)", ends="sum(CAST(high AS DECIMAL(20, 0)) + low)")
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that hangs from a lower one has any other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, hangs)")
+    return not ends.groupBy("node").agg(F.expr("bool_or(hangs) AND count(*) > 1 AS is_inner")).where("is_inner").count()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
