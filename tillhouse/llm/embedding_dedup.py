@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import quoted
-from tillhouse.llm.arrays import flat_lists, run_offsets
+from tillhouse.llm.arrays import flat_lists, owners, run_offsets
+from tillhouse.llm.links import least_reachable, linked_roots
 from tillhouse.llm.runtime import Store, map_batches, stored, working_tables
 from tillhouse.llm.tiles import cells, tiled
-from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import lookup, union_all
 
 _RESULTS = ("n_links", "component_id", "kept")
@@ -51,7 +51,7 @@ def near_duplicate_vectors(
     min_cosine: float = 0.93,
     recall: float = 0.999,
     seed: int = 0,
-    tile_size: int = 256,
+    tile_size: int = 128,
     tables_per_pass: int = 4,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``, ``label``) of one label whose cosine is at least ``min_cosine``.
@@ -111,7 +111,7 @@ def _links(points: DataFrame, planes: Hyperplanes, tables: range, min_cosine: fl
 
 
 def _summary(points: DataFrame, found: DataFrame, store: Store) -> DataFrame:
-    roots = component_roots(found.select("member", "reached")).withColumnRenamed("node", "member")
+    roots = linked_roots(found.select("member", "reached")).withColumnRenamed("node", "member")
     linked = found.groupBy("member").agg(F.sum("rows").alias("rows"))
     points = points.join(linked, "member", "left").join(roots, "member", "left")
     points = points.selectExpr(
@@ -154,6 +154,7 @@ def _verified(batches: Iterator[pa.RecordBatch], planes: Hyperplanes, min_cosine
 
 def _verified_cells(some_cells: pa.RecordBatch, planes: Hyperplanes, min_cosine: float) -> tuple:
     members, offsets = flat_lists(some_cells["members"])
+    members = members.take(np.lexsort([members.field("member").to_numpy(), owners(offsets)]))
     member, copies, table, tile = (members.field(name).to_numpy() for name in ("member", "copies", "table", "tile"))
     vectors = _unit_vectors(members.field("embedding"))
     rows, reached = np.zeros(len(member), np.int64), member.copy()
@@ -165,17 +166,6 @@ def _verified_cells(some_cells: pa.RecordBatch, planes: Hyperplanes, min_cosine:
             # A pair counts only in the first table that brings it together.
             for bucket in planes.buckets(vectors[own], range(table[first])).T:
                 links &= bucket[:, None] != bucket
-            links |= links.T
-            rows[own], reached[own] = links @ copies[own], _least_reachable(links, member[own])
+            rows[own] = (links | links.T) @ copies[own]
+            reached[own] = member[own][least_reachable(end - first, *np.nonzero(links))]
     return member[rows > 0], rows[rows > 0], reached[rows > 0]
-
-
-def _least_reachable(links: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """For each member, the least one that the symmetric matrix ``links`` connects it with."""
-    order = np.argsort(members)
-    least = np.argsort(order)
-    while True:
-        lower = np.where(links, least, least[:, None]).min(axis=1)
-        if np.array_equal(lower, least):
-            return members[order[least]]
-        least = lower[order[lower]]

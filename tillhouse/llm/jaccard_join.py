@@ -11,7 +11,8 @@ copies costs a few comparisons for each copy. To that end the search has two swe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -22,15 +23,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists, owners, run_offsets
 from tillhouse.llm.documents import KEY, rows_among, with_findings
+from tillhouse.llm.links import linked_roots
 from tillhouse.llm.runtime import Store, map_batches, stored, working_tables
 from tillhouse.llm.shingles import shingle_sets
 from tillhouse.llm.signature_tree import Leaves, SignatureTree, signatures
 from tillhouse.llm.tiles import cells, tiled
-from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import lookup
 
 _LEAST_HASHES = 3
-_FIRST_PARTNERS = 16
+_QUICK_TILE_SIZE = 48
+_FIRST_TRIES = 32
 _LEAVES_PER_TREE = 1024
 
 # In a block, a member may be outside the largest group, and may be able to be the smaller set of a similar pair.
@@ -114,12 +116,13 @@ class _Search:
 
     def groups(self) -> DataFrame:
         groups = self._profiles.selectExpr("member", "member AS group")
-        groups = self._linked(groups, self._proposals(self._least_hash_cells(), partners=1))
-        # Two large groups that are similar need one link, not all. Only if pairs were put off are the rest tried.
-        proposals = self._proposals(self._prefix_cells(groups), partners=_FIRST_PARTNERS)
+        groups = self._linked(groups, self._proposals(self._least_hash_cells(), _by_later_set, 1))
+        # Two large groups that are similar need one link, not all. The rest are tried only if none has held.
+        proposals = self._proposals(self._prefix_cells(groups), _by_groups, _FIRST_TRIES)
         groups = self._linked(groups, proposals)
-        if not proposals.where("has_more").isEmpty():
-            groups = self._linked(groups, self._proposals(self._prefix_cells(groups), partners=None))
+        put_off = _with_both_ends(proposals.where("has_more"), groups)
+        if not put_off.where("one_set.group != other_set.group").isEmpty():
+            groups = self._linked(groups, self._proposals(self._prefix_cells(groups), _by_groups, math.inf))
         return groups
 
     def _least_hash_cells(self) -> DataFrame:
@@ -130,7 +133,7 @@ class _Search:
             "member AS group",
             "marked AS reach",
         )
-        return tiled(members, self._tile_size, complete=False)
+        return tiled(members, _QUICK_TILE_SIZE, complete=False)
 
     def _prefix_cells(self, groups: DataFrame) -> DataFrame:
         """A pair is looked for in the block of its rarest common shingle, and can share only those from there on."""
@@ -148,36 +151,51 @@ class _Search:
         members = members.select("block", "member", kind.alias("kind"), "group", reach.alias("reach"))
         return tiled(self._store(members), self._tile_size, _MEETINGS)
 
-    def _proposals(self, members: DataFrame, partners: int | None) -> DataFrame:
-        """The pairs that the trees can't rule out: in each cell the best ``partners`` of a set, or all."""
+    def _proposals(self, members: DataFrame, rivals: Callable, limit: float) -> DataFrame:
+        """The pairs that the trees can't rule out. Of those that are ``rivals`` in a tree, the best ``limit``."""
         signed = lookup(members, self._profiles.drop("shared"), "member", "inner")
-        propose = partial(_proposed_pairs, percent=self._percent, partners=partners)
+        propose = partial(_proposed_pairs, percent=self._percent, rivals=rivals, limit=limit)
         pairs = map_batches(cells(signed), propose, "one bigint, other bigint, has_more boolean")
         return self._store(pairs.groupBy("one", "other").agg(F.max("has_more").alias("has_more")))
 
     def _linked(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
         sets = self._profiles.select("member", "size", "shared").join(groups, "member")
-        for end in ("one", "other"):
-            own = sets.select(F.col("member").alias(end), F.struct("size", "shared", "group").alias(f"{end}_set"))
-            pairs = lookup(pairs, own, end, "inner")
         overlap = F.size(F.array_intersect("one_set.shared", "other_set.shared")).cast("bigint")
         is_link = (100 + self._percent) * overlap >= self._percent * (F.col("one_set.size") + F.col("other_set.size"))
-        links = pairs.where(is_link).selectExpr("one_set.group AS one", "other_set.group AS other")
-        return self._store(_regrouped(groups, component_roots(links)))
+        links = _with_both_ends(pairs, sets).where(is_link)
+        links = links.selectExpr("one_set.group AS one", "other_set.group AS other")
+        return self._store(_regrouped(groups, linked_roots(links)))
 
 
-def _proposed_pairs(batches: Iterator[pa.RecordBatch], percent: int, partners: int | None) -> Iterator:
+def _with_both_ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the rows of ``sets`` for ``one`` and ``other``, as ``one_set`` and ``other_set``."""
+    for end in ("one", "other"):
+        pairs = lookup(pairs, sets.select(F.col("member").alias(end), F.struct("*").alias(f"{end}_set")), end, "inner")
+    return pairs
+
+
+def _by_later_set(leaves: Leaves, earlier: np.ndarray, later: np.ndarray) -> list[np.ndarray]:
+    return [later]
+
+
+def _by_groups(leaves: Leaves, earlier: np.ndarray, later: np.ndarray) -> list[np.ndarray]:
+    return [leaves.group[earlier], leaves.group[later]]
+
+
+def _proposed_pairs(batches: Iterator[pa.RecordBatch], percent: int, rivals: Callable, limit: float) -> Iterator:
     for batch in batches:
         # Most cells are tiny, so one tree takes in several.
         before = flat_lists(batch["members"])[1][:-1]
         for first, end in pairwise(run_offsets([before // _LEAVES_PER_TREE])):
             members, leaves = _leaves(batch[first:end])
             earlier, later, similarity = SignatureTree(leaves).candidates(percent)
-            best_first = np.lexsort([-similarity, later])
-            earlier, later = earlier[best_first], later[best_first]
-            is_due = np.arange(len(later)) - np.searchsorted(later, later) < (partners or len(members))
-            one, other = members[earlier[is_due]], members[later[is_due]]
-            yield np.minimum(one, other), np.maximum(one, other), np.full(len(one), not is_due.all())
+            contests = rivals(leaves, earlier, later)
+            best_first = np.lexsort([-similarity, *contests])
+            offsets = run_offsets([key[best_first] for key in contests])
+            contest = owners(offsets)
+            is_due = np.arange(len(contest)) - offsets[contest] < limit
+            one, other = members[earlier[best_first[is_due]]], members[later[best_first[is_due]]]
+            yield np.minimum(one, other), np.maximum(one, other), np.diff(offsets)[contest[is_due]] > limit
 
 
 def _leaves(some_cells: pa.RecordBatch) -> tuple[np.ndarray, Leaves]:
