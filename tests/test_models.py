@@ -1,12 +1,15 @@
 """Predictions: their plain facts are exact, they never see the future, and they beat simple rules on held-out days."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, sql_rows
+from tests.support import assert_matches_sql, bag, frame, sql_rows
 from tillhouse.datasets import ORDERS, OUT_OF_STOCK, PRODUCTS
 from tillhouse.models.demand import forecast_chain, forecast_demand
 from tillhouse.models.recommendations import recommend
+from tillhouse.models.segments import segment_clients
 from tillhouse.models.shortage_risk import predict_shortages
 from tillhouse.queries import inputs, models
 from tillhouse.queries.inputs import FIRST_FORECAST_DAY
@@ -165,3 +168,24 @@ def test_no_prediction_changes_when_the_future_is_taken_away(spark, sample_table
 
     past = orders.where(f"date(order_date) < {CUT}"), reports.where(f"date(date) < {CUT}")
     assert predictions(*past) == predictions(orders, reports)
+
+
+def test_clients_who_differ_only_in_the_least_busy_of_many_departments_are_told_apart(spark):
+    products = frame(spark, [(number, "", 1, number) for number in range(206)], PRODUCTS.schema)
+    bought = "explode(array_append(sequence(0L, 199L), 200 + id % 6))"
+    orders = spark.range(1200).selectExpr("id", bought, "id", "1L", "1", "NULL").toDF(*ORDERS.columns)
+    groups = segment_clients(orders, products).selectExpr("client_id % 6", "segment").distinct().collect()
+    assert sorted(group.segment for group in groups) == list(range(6))
+
+
+def test_sales_and_shortages_of_two_years_ago_still_count(spark):
+    old_days = [datetime(2020, month, 1) for month in range(1, 7)]
+    sales = [(1, 1, 1, 1, 500, old_days[0]), (2, 2, 1, 1, 5, datetime(2022, 2, 20))]
+    outs = [*((1, day) for day in old_days), *((9, day.replace(day=no)) for day in old_days for no in range(2, 20))]
+    orders, reports = frame(spark, sales, ORDERS.schema), frame(spark, outs, OUT_OF_STOCK.schema)
+    products = frame(spark, [(number, "", 1, 1) for number in (1, 2)], PRODUCTS.schema)
+
+    forecast = forecast_demand(orders, reports, FIRST_FORECAST_DAY)
+    assert not forecast.where("product_id = 1 AND forecast_units > 0").isEmpty()
+    often_out, never_out = sorted(predict_shortages(products, reports, FIRST_FORECAST_DAY, days=1).collect())
+    assert often_out.risk > never_out.risk

@@ -15,14 +15,14 @@ from datetime import date
 from itertools import combinations
 from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import total
 from tillhouse.marts.stock import product_days
+from tillhouse.operators.frames import literal_rows
 from tillhouse.storage.scratch import materialize, materialize_measured
 
-HISTORY_DAYS = 84
 # A day this old counts half as much towards a product's share.
 HALF_LIFE_DAYS = 28
 BASELINE_DAYS = 28
@@ -42,7 +42,7 @@ class _ShortageEffect:
 def forecast_demand(orders: DataFrame, reports: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """A forecast for each of ``days`` from ``first_day`` on, for every product sold before then.
 
-    Nothing from ``first_day`` on influences it. For judging it, each row also has the actual units,
+    All earlier days influence it, and no other. For judging it, each row also has the actual units,
     as far as ``orders`` knows them, and a baseline: the product's mean over the 28 days before.
     """
     daily = materialize(product_days(orders, reports).withColumn("offset", F.datediff("day", F.lit(first_day))))
@@ -81,34 +81,31 @@ def forecast_chain(history: Sequence[float], days: int) -> list[float]:
 
 
 def _chain_history(daily: DataFrame) -> list[float]:
-    """The chain's units on each of the last ``HISTORY_DAYS``."""
-    recent = daily.where(F.col("offset").between(-HISTORY_DAYS, -1))
-    by_offset = dict(recent.groupBy("offset").sum("units").collect())
-    return [float(by_offset.get(offset, 0)) for offset in range(-HISTORY_DAYS, 0)]
+    """The chain's units on every past day, in whole weeks from its first sale on. The calendar bounds their number."""
+    by_offset = dict(daily.where("offset < 0 AND units > 0").groupBy("offset").sum("units").collect())
+    return [float(by_offset.get(offset, 0)) for offset in range(min(by_offset, default=0) // 7 * 7, 0)]
 
 
 def _product_histories(daily: DataFrame, chain: Sequence[float], days: int) -> DataFrame:
     """One row per product sold in the past.
 
-    Three columns are parts of the chain's recent units, with older days counting less: the product's
+    Three columns are parts of the chain's past units, with older days counting less: the product's
     own ``share``, its ``share_when_out``, and ``out_share``, all that the chain sold on its out days.
     """
     offset, units, is_out = F.col("offset"), F.col("units"), F.col("is_out")
-    recency = [0.5 ** (age / HALF_LIFE_DAYS) for age in range(HISTORY_DAYS, 0, -1)]
-    whole = sum(weight * sold for weight, sold in zip(recency, chain)) or 1.0
-    weight = F.get(_doubles(recency), offset + HISTORY_DAYS) / whole
-    chain_units = F.get(_doubles(chain), offset + HISTORY_DAYS)
+    weight, chain_units = F.col("weight"), F.col("chain_units")
     actual = F.when(offset.between(0, days - 1), F.struct(offset, units))
     # A product has at most one row per day, and lists shrink nothing, so the rows are shuffled as they are.
     return (
-        daily.repartition("product_id")
+        daily.join(F.broadcast(_trading_days(daily.sparkSession, chain)), "offset", "left")
+        .repartition("product_id")
         .groupBy("product_id")
         .agg(
             F.bool_or((offset < 0) & (units > 0)).alias("was_sold"),
             total(weight * units).alias("share"),
             total(weight * units, where=is_out).alias("share_when_out"),
             F.least(total(weight * chain_units, where=is_out), F.lit(1.0)).alias("out_share"),
-            F.collect_list(F.when(is_out & offset.between(-HISTORY_DAYS, -1), offset)).alias("out_offsets"),
+            F.collect_list(F.when(is_out & (offset < 0), offset)).alias("out_offsets"),
             (total(units, where=offset.between(-BASELINE_DAYS, -1)) / BASELINE_DAYS).alias("baseline_units"),
             F.map_from_entries(F.collect_list(actual)).alias("actuals"),
         )
@@ -116,6 +113,16 @@ def _product_histories(daily: DataFrame, chain: Sequence[float], days: int) -> D
     )
 
 
+def _trading_days(spark: SparkSession, chain: Sequence[float]) -> DataFrame:
+    """A row per day with sales: its ``chain_units``, and a ``weight`` for each, such that all units weigh 1."""
+    sold = {offset: units for offset, units in enumerate(chain, -len(chain)) if units}
+    latest = max(sold, default=0)
+    recency = {offset: 0.5 ** ((latest - offset) / HALF_LIFE_DAYS) for offset in sold}
+    whole = sum(recency[offset] * units for offset, units in sold.items())
+    days = ((offset, units, recency[offset] / whole) for offset, units in sold.items())
+    return literal_rows(spark, days, "offset int, chain_units double, weight double")
+
+
 def _with_shortage_effect(histories: DataFrame) -> tuple[DataFrame, _ShortageEffect]:
     """Store the histories, and learn from all products together what a shortage does."""
     stored, sums = materialize_measured(

@@ -2,51 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.dimensions import dimension
 from tillhouse.marts.sales import sold_lines
 from tillhouse.operators.frames import lookup
+from tillhouse.operators.numbering import numbered
 from tillhouse.storage.scratch import materialize
 
-# Nothing bounds the number of stray department ids. Those beyond the busiest share one dimension.
-OWN_DIMENSIONS = 64
 # The search ends once no centre moves by more than half a percent of a client's lines.
 TOLERANCE = 0.005
 
 
 def segment_clients(orders: DataFrame, products: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
-    """Each client's lines with a department, their top department, and a k-means segment of their shares of lines."""
+    """Each client's lines with a department, their top department, and a k-means segment of their shares of lines.
+
+    Every department is a dimension of its own. The vectors are sparse, so stray department ids cost little.
+    """
     departments = dimension(products).select("product_id", "department_id").dropna()
     lines = lookup(sold_lines(orders, "client_id"), departments, "product_id", "inner")
     counts = materialize(lines.groupBy("client_id", "department_id").agg(F.count("*").alias("lines")))
-    busiest = _busiest_departments(counts)
-    profiles = _profiles(counts, busiest)
-    if not busiest:
+    axes = numbered(counts.select("department_id").distinct(), ["department_id"], "axis")
+    dimensions = axes.count()
+    profiles = _profiles(lookup(counts, axes, "department_id"), dimensions)
+    if not dimensions:
         return profiles.drop("profile").withColumn("segment", F.lit(0))
 
-    vectors = materialize(profiles).withColumn("profile", array_to_vector("profile"))
+    vectors = materialize(profiles, profile=VectorUDT())
     k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, featuresCol="profile", predictionCol="segment")
     return k_means.fit(vectors).transform(vectors).drop("profile")
 
 
-def _busiest_departments(counts: DataFrame) -> list[int]:
-    volumes = counts.groupBy("department_id").agg(F.sum("lines").alias("lines"))
-    return [row.department_id for row in volumes.orderBy(F.desc("lines"), "department_id").take(OWN_DIMENSIONS)]
-
-
-def _profiles(counts: DataFrame, departments: Sequence[int]) -> DataFrame:
-    """Per client, the ``profile``: the share of their lines in each of ``departments``, and in all others."""
-    places = [f"department_id = {department}" for department in departments]
-    elsewhere = f"NOT ({' OR '.join(['false', *places])})"
-    shares = (f"sum(if({place}, lines, 0)) / sum(lines)" for place in (*places, elsewhere))
-    return counts.groupBy("client_id").agg(
+def _profiles(counts: DataFrame, dimensions: int) -> DataFrame:
+    """Per client, the ``profile``: the share of their lines on each ``axis``, as a sparse vector is stored."""
+    sparse = F.expr(f"struct(0, {dimensions}, parts.axis, transform(parts, part -> part.lines / line_count))")
+    # A client has at most one row per department, and lists shrink nothing, so the rows are shuffled as they are.
+    by_client = counts.repartition("client_id").groupBy("client_id")
+    clients = by_client.agg(
         F.sum("lines").alias("line_count"),
         F.expr("min(struct(-lines, department_id)).department_id AS top_department_id"),
-        F.expr(f"array({', '.join(shares)}) AS profile"),
+        F.expr("sort_array(collect_list(struct(axis, lines))) AS parts"),
     )
+    return clients.withColumn("profile", sparse.cast(VectorUDT.sqlType().toNullable())).drop("parts")

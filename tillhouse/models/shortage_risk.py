@@ -1,105 +1,89 @@
-"""The chance that a product is out tomorrow, from how such situations went on in the past.
+"""The chance that a product is out tomorrow, from all the shortages that came before.
 
-A *situation* is the ``streak`` of days that the product has now been out, and the number of
-``shortages`` that it has had lately. The first tells how likely a shortage is to last, the second
-how likely one is to begin.
+A product that is out stays so as often as shortages of that length have lasted another day. One that is in stock
+runs out at its own rate so far, drawn towards that of all products. Both follow from each product's list of
+shortages, so no row per product and past day is needed.
 
-Windows would need a row for every product and day. Instead each product has one row with a
-*calendar*, a bit per day that is set if it was out. A day's ``age`` is its distance from the last
-day predicted, and is also the number of its bit, so shifting to the right goes back in time.
+Days are counted as an offset from the first day predicted, so the past is negative.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections import Counter
+from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_of
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.functions.totals import total
+from tillhouse.marts.stock import shortages
 from tillhouse.storage.scratch import materialize
 
-# How far back a situation looks. It is also the number of bits in each word of a calendar, so at most 62.
-MEMORY_DAYS = 56
-TRAINING_DAYS = 42
-# Longer streaks and more shortages are too rare to tell apart.
-MAX_STREAK = 8
-MAX_SHORTAGES = 6
-# A situation's own record counts as much as the coarser estimate once it has been seen this often.
+# The record of one length of shortage counts as much as that of all lengths once it has been seen this often.
 PRIOR_WEIGHT = 50
 
 
 def predict_shortages(products: DataFrame, reports: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """The ``risk`` that each product is out on each of ``days`` from ``first_day`` on, as seen the day before.
 
-    The model learns only from before ``first_day``. ``is_out`` and ``was_out`` say what was reported
-    for the day and for the day before.
+    The model learns from all days before ``first_day``, and only from those. ``is_out`` and
+    ``was_out`` say what was reported for the day and for the day before.
     """
-    last_day = first_day + timedelta(days - 1)
-    calendars = materialize(_calendars(products, reports, last_day, days + TRAINING_DAYS + MEMORY_DAYS))
-    training = _situations(calendars, ages=range(days, days + TRAINING_DAYS))
-    # The record and the risks have one row per situation.
-    record = training.groupBy("streak", "shortages").agg(F.count("*").alias("seen"), F.count_if("is_out").alias("out"))
-    risks = literal_rows(products.sparkSession, _risks(record.collect()), "streak int, shortages int, risk double")
-    return (
-        _situations(calendars, ages=range(days))
-        .join(F.broadcast(risks), ["streak", "shortages"])
-        .withColumn("target_day", F.date_sub(F.lit(last_day), "age"))
-        .selectExpr("product_id", "target_day", "is_out", "streak > 0 AS was_out", "risk")
-    )
-
-
-def _calendars(products: DataFrame, reports: DataFrame, last_day: date, days: int) -> DataFrame:
-    """Each known product's calendar for the ``days`` up to ``last_day``, as an array of ``words``."""
-    reported = reports.select("product_id", F.datediff(F.lit(last_day), day_of("date")).alias("age"))
-    words = (
-        f"bit_or(if(age DIV {MEMORY_DAYS} = {word}, 1L << (age % {MEMORY_DAYS}), 0))"
-        for word in range(math.ceil(days / MEMORY_DAYS))
-    )
-    known = products.selectExpr("product_id", "true AS is_known")
-    return (
-        union_all([known, reported.where(F.col("age").between(0, days - 1))])
-        .where("product_id IS NOT NULL")
-        .groupBy("product_id")
-        .agg(F.bool_or("is_known").alias("is_known"), F.expr(f"array({', '.join(words)}) AS words"))
-        .where("is_known")
-    )
-
-
-def _situations(calendars: DataFrame, ages: range) -> DataFrame:
-    """Each product on each day of the given ``ages``, with its situation on the evening before."""
-    word, bit = f"age DIV {MEMORY_DAYS}", f"(age % {MEMORY_DAYS})"
-    up_to_day = f"(words[{word}] >> {bit}) | (words[{word} + 1] << ({MEMORY_DAYS} - {bit}))"
-    out_since_last_stocked = "past & ~(past + 1)"
-    out_after_a_stocked_day = "past & ~(past >> 1)"
-    return (
-        calendars.selectExpr("*", f"explode(sequence({ages[0]}, {ages[-1]})) AS age")
-        .selectExpr("*", f"{up_to_day} AS up_to_day")
-        .selectExpr("*", f"(up_to_day >> 1) & {2**MEMORY_DAYS - 1} AS past")
-        .selectExpr(
+    histories = materialize(_histories(products, reports, first_day))
+    past_days = reports.select(day_of("date")).where(F.col("date") < first_day).distinct().count()
+
+    def as_seen_before(offset: Column) -> DataFrame:
+        earlier = "filter(spells, spell -> spell.first < offset)"
+        lengths = f"transform({earlier}, spell -> least(spell.last + 1, offset) - spell.first)"
+        stocked_days = f"{past_days} + offset - aggregate(lengths, 0, (sum, days) -> sum + days)"
+        return histories.withColumn("offset", offset).selectExpr(
             "product_id",
-            "age",
-            "(up_to_day & 1) = 1 AS is_out",
-            f"least(bit_count({out_since_last_stocked}), {MAX_STREAK}) AS streak",
-            f"least(bit_count({out_after_a_stocked_day}), {MAX_SHORTAGES}) AS shortages",
+            "offset",
+            "exists(spells, spell -> spell.first <= offset AND offset <= spell.last) AS is_out",
+            "exists(spells, spell -> spell.first < offset AND offset <= spell.last + 1) AS was_out",
+            f"{lengths} AS lengths",
+            f"greatest({stocked_days}, size(lengths)) AS chances",
         )
-    )
 
-
-def _risks(record: Sequence[Row]) -> list[tuple[int, int, float]]:
-    """Every situation's rate, drawn towards that of its streak, and that towards the rate after any day out or in."""
-    risks = []
-    for streak in range(MAX_STREAK + 1):
-        same_state = [row for row in record if bool(row.streak) == bool(streak)]
-        same_streak = [row for row in same_state if row.streak == streak]
-        prior = _rate(same_streak, _rate(same_state, float(streak > 0), weight=1))
-        for shortages in range(MAX_SHORTAGES + 1):
-            risks.append((streak, shortages, _rate([row for row in same_streak if row.shortages == shortages], prior)))
-    return risks
-
-
-def _rate(rows: Sequence[Row], prior: float, weight: float = PRIOR_WEIGHT) -> float:
-    return (sum(row.out for row in rows) + weight * prior) / (sum(row.seen for row in rows) + weight)
+    past, ahead = as_seen_before(F.lit(0)), as_seen_before(F.expr(f"explode(sequence(0, {days - 1}))"))
+    risk = F.when(F.col("was_out"), _chance_of_lasting(past)).otherwise(_chance_of_beginning(past))
+    target_day = F.date_add(F.lit(first_day), "offset")
+    return ahead.select("product_id", target_day.alias("target_day"), "is_out", "was_out", risk.alias("risk"))
+
+
+def _histories(products: DataFrame, reports: DataFrame, first_day: date) -> DataFrame:
+    """Each known product's ``spells`` in order. The calendar bounds their number."""
+    spell = F.struct(*(F.datediff(f"{end}_day", F.lit(first_day)).alias(end) for end in ("first", "last")))
+    spells = shortages(reports).groupBy("product_id").agg(F.sort_array(F.collect_list(spell)).alias("spells"))
+    known = products.select("product_id").dropna().distinct()
+    return known.join(spells, "product_id", "left").withColumn("spells", F.coalesce("spells", F.array()))
+
+
+def _chance_of_lasting(past: DataFrame) -> Column:
+    """By the length of the current shortage: the part of those that came so far and went on."""
+    spells = past.select("lengths", "was_out", F.posexplode("lengths").alias("no", "length"))
+    # At most two rows per day of the calendar.
+    record = spells.groupBy("length", F.expr("was_out AND no = size(lengths) - 1")).count().collect()
+    lasted, ended = Counter(), Counter()
+    for length, is_open, count in record:
+        lasted.update(dict.fromkeys(range(1, length), count))
+        ended[length] += 0 if is_open else count
+    usual = (lasted.total() + 1) / (lasted.total() + ended.total() + 1)
+    by_length = [
+        (lasted[length] + PRIOR_WEIGHT * usual) / (lasted[length] + ended[length] + PRIOR_WEIGHT)
+        for length in range(max(ended, default=0) + 1)
+    ]
+    return F.coalesce(F.get(F.lit(by_length), F.try_element_at("lengths", F.lit(-1))), F.lit(usual))
+
+
+def _chance_of_beginning(past: DataFrame) -> Column:
+    """A product's shortages per chance to run out, drawn towards the mean the more, the less products differ."""
+    begun, chances = F.size("lengths").cast("double"), F.col("chances").cast("double")
+    sums = past.agg(*map(total, (begun, chances, begun * (begun - 1), chances * (chances - 1)))).first()
+    mean, mean_square = (part / whole if whole else 0.0 for part, whole in (sums[:2], sums[2:]))
+    variance = mean_square - mean**2
+    if variance <= 0:
+        return F.lit(mean)
+    weight = max(mean * (1 - mean) / variance - 1, 1.0)
+    return (begun + weight * mean) / (chances + weight)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.operators.frames import observed
 from tillhouse.storage.folders import Folder
@@ -30,13 +31,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, /, **read_as: DataType) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that lasts until the application ends.
 
     This cuts the lineage as ``checkpoint`` does. In addition, later reads are pruned by column and
     filter, and the planner learns the true size, so it broadcasts the table only if it is small.
+    ``read_as`` gives columns another type that is stored in the same way.
     """
-    return _store(rows, shared_folder(rows.sparkSession).child_until_exit("step"))
+    return _store(rows, shared_folder(rows.sparkSession).child_until_exit("step"), **read_as)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
@@ -52,6 +54,7 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, folder)
 
 
-def _store(rows: DataFrame, empty_folder: Folder) -> DataFrame:
+def _store(rows: DataFrame, empty_folder: Folder, /, **read_as: DataType) -> DataFrame:
     rows.write.mode("append").parquet(empty_folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder.path)
+    schema = StructType([StructField(field.name, read_as.get(field.name, field.dataType)) for field in rows.schema])
+    return rows.sparkSession.read.schema(schema).parquet(empty_folder.path)
