@@ -5,11 +5,13 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, session_settings
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.numbering import numbered
+from tillhouse.operators.pairs import frequent_pairs, pairs_by_basket
 
 
 def members_of(spark, baskets):
@@ -52,11 +54,32 @@ def test_a_basket_with_five_billion_pairs_is_never_paired_up(spark):
     assert frequent_pairs(members, 3).select("item_a", "item_b", "together").collect() == [(1, 2, 3)]
 
 
-def test_itemsets_of_every_size(spark):
+@pytest.mark.parametrize("block_size", [512, 3])
+def test_itemsets_of_every_size(spark, block_size):
     pick = random.Random(2)
     baskets = [pick.sample(range(-3, 12), pick.randint(1, 7)) for _ in range(80)]
     baskets += [[9, 10, 20, 21, 22, 23, 100 + extra] for extra in range(4)]
-    found = frequent_sets(members_of(spark, baskets), 4).collect()
+    found = frequent_sets(members_of(spark, baskets), 4, block_size).collect()
     expected = subset_counts(baskets, range(1, 8), 4)
     assert max(map(len, expected)) == 6
     assert sorted((tuple(row["items"]), row.baskets) for row in found) == sorted(expected.items())
+
+
+def test_a_basket_of_fifty_thousand_frequent_items_is_never_paired_up(spark):
+    huge = spark.range(50_000).selectExpr("-1L AS basket", "id AS item")
+    alone = spark.range(10, 100_010).selectExpr("id AS basket", "id % 50000 AS item")
+    found = frequent_sets(huge.union(alone).union(members_of(spark, [[1, 2, 3]] * 2)), 3)
+    assert dict(found.groupBy(F.size("items")).count().collect()) == {1: 50_000, 2: 3, 3: 1}
+
+
+def test_the_pairs_of_one_basket_are_made_by_many_tasks(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = pairs_by_basket(members_of(spark, [range(400)]), 40).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in shares) == 400 * 399 // 2
+    assert max(count for _, count in shares) < 400 * 399 // 6
+
+
+def test_rows_are_numbered_in_order_across_tasks(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = numbered(spark.range(300, 0, -3), ["id"], "number", first=1).collect()
+    assert sorted(found) == [(3 * number, number) for number in range(1, 101)]

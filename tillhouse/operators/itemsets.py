@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import fenced, lookup, union_all
+from tillhouse.operators.pairs import BLOCK_SIZE, pair_counts, pairs_by_basket
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 
-def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``items``, ascending, and ``baskets`` for every set that at least ``min_baskets`` baskets hold.
 
     ``members`` holds distinct rows of ``basket`` and ``item``. An *occurrence* is a frequent
@@ -19,20 +20,25 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     another frequent set. Only these are carried to the next size, and equal ones are merged.
 
     MLlib's FP-growth needs all baskets of a popular item in one task's memory. Here every step is
-    an aggregation or a join, which Spark can spread and spill. A tail holds only frequent items,
-    and however large a basket is, there are at most ``members / min_baskets`` of those.
+    an aggregation or a join, which Spark can spread and spill. No basket is ever collected: pairs are
+    counted tile by tile, and the first tails hold only what is frequent together with their prefix.
     """
     singles = members.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(singles.where(F.col("baskets") >= min_baskets))
     levels = [singles.select(F.array("item").alias("items"), "baskets")]
+    common = materialize(lookup(members, singles.select("item"), "item", "left_semi"))
+    pairs = materialize(pair_counts(common, min_baskets, block_size))
+    levels.append(pairs.selectExpr("array(item_a, item_b) AS items", "together AS baskets"))
+
+    paired = lookup(common, pairs.selectExpr("explode(array(item_a, item_b)) AS item").distinct(), "item", "left_semi")
     occurrences = (
-        lookup(members, singles.select("item"), "item", "left_semi")
-        .repartition("basket")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1L AS baskets")
+        lookup(pairs_by_basket(paired, block_size), pairs, ["item_a", "item_b"], "left_semi")
+        .repartition("basket", "item_a")
+        .groupBy("basket", "item_a")
+        .agg(F.sort_array(F.collect_list("item_b")).alias("tail"))
+        .selectExpr("array(item_a) AS prefix", "tail", "1L AS baskets")
     )
-    for size in count(2):
+    for size in count(3):
         grown = _grow(materialize(_sum_baskets(occurrences.where("size(tail) > 1"), "prefix", "tail")))
         candidates = _sum_baskets(grown.withColumn("item", F.explode("tail")), "prefix", "item")
         frequent, found = materialize_measured(candidates.where(F.col("baskets") >= min_baskets), sets="count(*)")

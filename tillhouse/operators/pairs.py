@@ -5,29 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import lookup, observed
+from tillhouse.operators.frames import lookup
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize
 
+# A basket with more items is cut into blocks of about so many, and no task pairs up more than two blocks at once.
+BLOCK_SIZE = 512
 
-def frequent_pairs(members: DataFrame, min_together: int, block_size: int = 512) -> DataFrame:
+
+def frequent_pairs(members: DataFrame, min_together: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` found in at least ``min_together`` baskets.
 
     ``members`` holds distinct rows of ``basket`` and ``item``, and is read several times. A pair
     comes with the baskets that hold both (``together``) and each (``baskets_a``, ``baskets_b``),
     the ``confidence`` of b given a, and the ``lift`` over what chance would give.
     """
-    sizes, seen = observed(_sizes(members), baskets="count(*)", large=f"count_if(size > {block_size})")
-    large, per_item = run_together(
+    per_item = materialize(members.groupBy("item").count().where(F.col("count") >= min_together))
+    common = lookup(members, per_item.select("item"), "item", "left_semi")
+    pairs, all_baskets = run_together(
         members.sparkSession,
-        lambda: materialize(sizes.where(F.col("size") > block_size)),
-        lambda: materialize(members.groupBy("item").count()),
+        lambda: pair_counts(materialize(common), min_together, block_size),
+        members.select("basket").distinct().count,
     )
-    if seen.get["large"]:
-        pairs = _count_pairs_sparingly(members, large, min_together, block_size)
-    else:
-        pairs = _count_pairs(members.withColumn("blocks", F.lit(1)))
-    pairs = pairs.where(F.col("together") >= min_together)
     for side in "ab":
         pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
     return pairs.selectExpr(
@@ -37,40 +36,48 @@ def frequent_pairs(members: DataFrame, min_together: int, block_size: int = 512)
         "baskets_a",
         "baskets_b",
         "together / baskets_a AS confidence",
-        f"double(together) * {seen.get['baskets']} / (double(baskets_a) * baskets_b) AS lift",
+        f"double(together) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
-def _count_pairs_sparingly(members: DataFrame, large: DataFrame, min_together: int, block_size: int) -> DataFrame:
-    """Exact counts of all pairs that can reach ``min_together``, without pairing up the largest baskets.
+def pair_counts(members: DataFrame, min_together: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``item_a``, ``item_b`` and ``together`` of all pairs with ``min_together``, without pairing up huge baskets.
 
     That would be quadratic work, nearly all of it on pairs that occur nowhere else. Instead each
-    item sets aside its ``min_together - 1`` largest of the ``large`` baskets. A frequent pair still
-    meets in the smallest basket that it shares, which neither item can have set aside. Only the
-    pairs that do meet are then looked up in the baskets set aside.
+    item sets aside its ``min_together - 1`` largest baskets of more than a block. A frequent pair
+    still meets in the smallest basket that it shares, which neither item can have set aside. Only
+    the pairs that do meet are then looked up in the baskets set aside.
     """
+    large = materialize(_sizes(members).where(F.col("size") > block_size))
     in_large = materialize(lookup(members, large, "basket", "inner"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     set_aside = materialize(in_large.withColumn("place", place).where(F.col("place") < min_together))
 
     left_in_large = in_large.join(set_aside, ["basket", "item"], "left_anti").drop("size")
-    blocks = _sizes(left_in_large).select("basket", F.ceil(F.col("size") / block_size).cast("int").alias("blocks"))
-    in_small = lookup(members, large, "basket", "left_anti").withColumn("blocks", F.lit(1))
-    met = _count_pairs(in_small.unionByName(lookup(left_in_large, blocks, "basket")))
-    return _add_set_aside(met, set_aside, in_large, min_together)
+    left = lookup(members, large, "basket", "left_anti").unionByName(left_in_large)
+    met = _tile_pairs(left, _sizes(left_in_large), block_size).groupBy("item_a", "item_b")
+    counts = _add_set_aside(met.agg(F.count("*").alias("together")), set_aside, in_large, min_together)
+    return counts.where(F.col("together") >= min_together)
+
+
+def pairs_by_basket(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``basket`` and each of its pairs ``item_a`` < ``item_b``. A large basket is shared out among tasks."""
+    return _tile_pairs(members, materialize(_sizes(members).where(F.col("size") > block_size)), block_size)
 
 
 def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
-    """Count pairs tile by tile. A basket is hashed into ``blocks``, and a tile is one block or two.
+def _tile_pairs(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
+    """Pair up tile by tile. The ``large`` baskets are hashed into blocks, and a tile is one block or two.
 
     Collecting shrinks nothing, so the rows are shuffled as they are and not as partial lists.
     """
     tiles = (
-        members.withColumn("block", F.pmod(F.hash("item"), F.col("blocks")))
+        lookup(members, large, "basket")
+        .withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block_size).cast("int"), F.lit(1)))
+        .withColumn("block", F.pmod(F.hash("item"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .repartition("basket", "low", "high")
@@ -82,9 +89,8 @@ def _count_pairs(members: DataFrame) -> DataFrame:
     )
     return (
         tiles.select("*", F.posexplode("low_items").alias("position", "one"))
-        .selectExpr("one", "explode(if(low = high, slice(low_items, 1, position), high_items)) AS other")
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-        .agg(F.count("*").alias("together"))
+        .selectExpr("basket", "one", "explode(if(low = high, slice(low_items, 1, position), high_items)) AS other")
+        .selectExpr("basket", "least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
 
 
