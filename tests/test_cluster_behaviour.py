@@ -72,6 +72,12 @@ def test_dataset_and_date_filters_reach_the_scan_and_records_are_parsed_once(spa
     assert "Python" not in plan
 
 
+def test_the_client_summaries_scan_the_orders_once(spark, sample_tables, capsys):
+    plan = plan_of(marts.client_activity(spark, sample_tables), capsys)
+    assert plan.count("shop_orders.parquet") == 1
+    assert plan.count("hashpartitioning") <= 4
+
+
 def test_tasks_that_fail_midway_and_run_again_double_neither_rows_nor_counts(spark, lake):
     def fail_at_the_end_of_the_first_try(batches):
         yield from batches

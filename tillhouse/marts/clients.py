@@ -15,50 +15,42 @@ from tillhouse.storage.scratch import materialize
 def client_summaries(clients: DataFrame, orders: DataFrame) -> DataFrame:
     """Recency, frequency, volume and the usual store of every known client, also of those who never ordered.
 
-    Each part is cut down to one row per client on its own, so the lines of the walk-in client,
-    who stands for all anonymous buyers, never meet in one task.
+    The orders are read once. Their lines are counted by client and each of order, product, store and day, and those
+    counts are summed up in two more steps. So the lines of the walk-in client, who stands for all anonymous buyers,
+    never meet in one task.
     """
-    orders = orders.where("client_id IS NOT NULL")
-    parts = [
-        clients.where("id IS NOT NULL").selectExpr("id AS client_id", "true AS is_known"),
-        orders.groupBy("client_id").agg(F.count_distinct("order_id").alias("order_count")),
-        orders.groupBy("client_id").agg(F.count_distinct("product_id").alias("product_count")),
-        _units_and_usual_store(orders),
-        _order_days(orders),
-    ]
+    lines = orders.where("client_id IS NOT NULL").distinct().withColumn("day", day_of("order_date"))
+    aspects = ["order_id", "product_id", "store_id", "day"]
+    by_aspect = lines.groupingSets([["client_id", aspect] for aspect in aspects], "client_id", *aspects)
+    by_store_or_day = (
+        by_aspect.agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+        .groupBy("client_id", "store_id", "day")
+        .agg(F.count("order_id").alias("orders"), F.count("product_id").alias("products"), *totals("lines", "units"))
+    )
+    known = clients.where("id IS NOT NULL").selectExpr("id AS client_id", "true AS is_known")
+    busiest = "(min(struct(-lines, store_id)) FILTER (WHERE store_id IS NOT NULL)).store_id"
     return (
-        union_all(parts)
+        union_all([known, by_store_or_day])
         .groupBy("client_id")
         .agg(
             F.bool_or("is_known").alias("is_known"),
-            *totals("order_count", "product_count", "units"),
-            *(F.max(name).alias(name) for name in ("first_day", "last_day", "longest_gap", "usual_store_id")),
+            *totals("orders", "products", "units"),
+            # A client has at most one row per day of the calendar.
+            F.sort_array(F.collect_list("day")).alias("days"),
+            F.expr(busiest).alias("usual_store_id"),
         )
         .where("is_known")
-        .drop("is_known")
-    )
-
-
-def _units_and_usual_store(orders: DataFrame) -> DataFrame:
-    busiest = "(min(struct(-lines, store_id)) FILTER (WHERE store_id IS NOT NULL)).store_id"
-    return (
-        orders.distinct()
-        .groupBy("client_id", "store_id")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-        .groupBy("client_id")
-        .agg(F.sum("units").alias("units"), F.expr(busiest).alias("usual_store_id"))
-    )
-
-
-def _order_days(orders: DataFrame) -> DataFrame:
-    # A client has at most one row per day of the calendar.
-    days = orders.select("client_id", day_of("order_date").alias("day")).distinct().repartition("client_id")
-    calendars = days.groupBy("client_id").agg(F.sort_array(F.collect_list("day")).alias("days"))
-    return calendars.selectExpr(
-        "client_id",
-        "array_min(days) AS first_day",
-        "array_max(days) AS last_day",
-        "array_max(transform(days, (day, i) -> datediff(day, get(days, i - 1)))) AS longest_gap",
+        .selectExpr(
+            "client_id",
+            "orders AS order_count",
+            "products AS product_count",
+            # Each line was counted under every aspect.
+            f"units DIV {len(aspects)} AS units",
+            "array_min(days) AS first_day",
+            "array_max(days) AS last_day",
+            "array_max(transform(days, (day, i) -> datediff(day, get(days, i - 1)))) AS longest_gap",
+            "usual_store_id",
+        )
     )
 
 
