@@ -5,11 +5,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, sql_rows
-from tillhouse.queries.bronze import source_slice_balance
+from tests.made_up_shop import write_tables
+from tests.support import assert_matches_sql, bag, frame, sql_rows
+from tillhouse.queries.bronze import source_parallel_scan, source_slice_balance
 from tillhouse.sources.database import Database
 from tillhouse.sources.key_ranges import equal_width_cuts
 from tillhouse.sources.tables import DatabaseTables
+from tillhouse.storage.database_warehouse import DatabaseWarehouse
 
 
 def rows_with_keys(spark, keys, key_type="long"):
@@ -60,17 +62,39 @@ def test_each_row_is_read_once_by_the_connection_of_its_slice(spark, jdbc_option
     assert len({row.slice_no for row in found}) == slices_used
 
 
-def test_an_earlier_copy_evens_out_the_slices_without_losing_newer_rows(spark, jdbc_options):
+@pytest.mark.parametrize("earlier_keys", [[], range(390)])
+def test_a_far_id_leaves_the_slices_even_on_the_first_night_and_later(spark, jdbc_options, earlier_keys):
     keys = [None, -5, *range(400), 2**40]
     source = table_with_keys(spark, jdbc_options, keys)
-    earlier = rows_with_keys(spark, range(390))
-    assert max(rows_per_task(source.read_in_parallel("sales", "the key", 4, earlier.limit(0)))) == 402
-
-    balanced = source.read_in_parallel("sales", "the key", 4, earlier)
+    balanced = source.read_in_parallel("sales", "the key", 4, rows_with_keys(spark, earlier_keys))
     assert max(rows_per_task(balanced)) < 115
     assert bag(balanced) == bag((key, 1) for key in keys)
 
 
+def test_a_warehouse_table_with_far_ids_is_read_evenly(spark, jdbc_options):
+    keys = [*range(1580), *(2**power for power in range(40, 60))]
+    warehouse = DatabaseWarehouse(Database(spark, jdbc_options))
+    warehouse.publish({"sales": rows_with_keys(spark, keys)})
+    assert max(rows_per_task(warehouse.read("sales"))) <= 2 * len(keys) / 16
+
+
+@pytest.mark.parametrize(("ids", "most"), [([*range(1599), 2**40], 200), ([*range(15), *[99] * 1585], 1585)])
+def test_the_scan_of_stored_orders_is_as_even_as_its_ids_allow(spark, tmp_path, ids, most):
+    folder = write_tables(tmp_path, {"shop_orders": [(order_id, 1, 1, 1, 1, None) for order_id in ids]})
+    assert max(count for _, count in source_parallel_scan(spark, folder).groupBy("slice_no").count().collect()) <= most
+
+
+def test_the_scan_has_every_row_once_in_ascending_slices(spark, data_dir):
+    misplaced = """
+        SELECT * FROM (SELECT DISTINCT order_id, slice_no FROM scanned)
+        QUALIFY slice_no NOT BETWEEN 0 AND 15 OR order_id IS NULL AND slice_no > 0
+            OR slice_no < lag(slice_no) OVER (ORDER BY order_id NULLS FIRST, slice_no DESC)
+    """
+    scanned = source_parallel_scan(spark, data_dir)
+    assert_matches_sql(scanned.drop("slice_no"), "SELECT * FROM shop_orders", data_dir)
+    assert sql_rows(misplaced, data_dir, scanned=scanned) == []
+
+
 def test_a_table_name_cannot_smuggle_in_sql(spark, jdbc_options):
     with pytest.raises(ValueError, match="not a plain table name"):
         Database(spark, jdbc_options).read("sales; DROP TABLE sales")

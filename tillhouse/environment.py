@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tillhouse.datasets import OUT_OF_STOCK, RESPONSE_SCHEMA, SHOP_DATASETS, Dataset, dataset_name, schema_of
 from tillhouse.settings import PREFIX, Settings
 from tillhouse.sources.database import Database
-from tillhouse.sources.key_ranges import leading_id
+from tillhouse.sources.key_ranges import likely_split_column
 from tillhouse.sources.stock_service import LiveService, RecordedService, StockService
 from tillhouse.sources.tables import DatabaseTables, StoredTables, TableSource
 from tillhouse.storage.database_warehouse import DatabaseWarehouse
@@ -85,13 +85,15 @@ class Environment:
             if declared.name == name:
                 return self.configured(replace(declared, source_table=source_table))
         reported = schema_of(**{field.name: field.dataType for field in self.source.read(source_table).schema})
-        return self.configured(Dataset(name, reported, source_table, name, split_column=leading_id(reported)))
+        return self.configured(Dataset(name, reported, source_table, name, split_column=likely_split_column(reported)))
 
     def configured(self, dataset: Dataset) -> Dataset:
         """The dataset with the warehouse table and split column that the settings give it."""
+        table = self.settings.warehouse_tables.get(dataset.name, dataset.warehouse_table)
+        suffix = self.settings.warehouse_suffix
         return replace(
             dataset,
-            warehouse_table=self.settings.warehouse_tables.get(dataset.name, dataset.warehouse_table),
+            warehouse_table=table.removesuffix(suffix) + suffix,
             split_column=self.settings.split_columns.get(dataset.name, dataset.split_column),
         )
 

@@ -31,6 +31,7 @@ class Settings:
     service_http: Mapping[str, str] = field(default_factory=dict, repr=False)
     warehouse_mode: Mode = Mode.OVERWRITE
     warehouse_tables: Mapping[str, str] = field(default_factory=dict)
+    warehouse_suffix: str = ""
     warehouse_jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -82,6 +83,7 @@ _SINGLES = {
     "source.slices": ("source_slices", _positive),
     "service.file": ("service_file", str),
     "warehouse.mode": ("warehouse_mode", Mode),
+    "warehouse.suffix": ("warehouse_suffix", str),
 }
 _GROUPS = {
     "source.split.": "split_columns",

@@ -6,24 +6,73 @@ open-ended and the first takes the null keys, so whatever the cuts are, every ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
 
 from tillhouse.functions.sql_text import quoted
 
 Key = int | date | datetime
 
+# Ranges are counted more finely until none holds over this part of a slice.
+_GRAIN = 0.25
+
+
+class KeyRange(NamedTuple):
+    """The ``least`` and ``greatest`` key between two cuts, the rows there that have one, and all ``rows``."""
+
+    least: Key | None
+    greatest: Key | None
+    keys: int
+    rows: int
+
 
 def leading_id(schema: StructType) -> str | None:
     """The first column if it is an integer, which makes it the likely key."""
     return schema[0].name if isinstance(schema[0].dataType, IntegralType) else None
 
 
+def likely_split_column(schema: StructType) -> str | None:
+    """The first column that a table can be divided by."""
+    kinds = (IntegralType, DateType, TimestampNTZType)
+    return next((field.name for field in schema if isinstance(field.dataType, kinds)), None)
+
+
+def counted_cuts(count: Callable[[Sequence[Key]], Sequence[KeyRange]], slices: int) -> list[Key]:
+    """Cuts for at most ``slices`` ranges with about as many rows each, wherever the keys lie.
+
+    ``count`` tells what lies between given cuts, in one aggregate that the source can compute by itself. A full
+    range is cut again between its own least and greatest key, so a far outlier costs one more count.
+    """
+    cuts: list[Key] = []
+    while True:
+        counted = count(cuts)
+        ranges, all_rows = sorted(found for found in counted if found.keys), sum(found.rows for found in counted)
+        grain = _GRAIN * all_rows / slices
+        full = [found for found in ranges if found.keys > grain]
+        finer = {cut for found in full for cut in equal_width_cuts(*found[:2], math.ceil(2 * found.keys / grain))}
+        if not finer:
+            return _evenly_joined(ranges, all_rows, slices)
+        cuts = sorted(finer | {found.least for found in ranges[1:]})
+
+
+def _evenly_joined(ranges: Sequence[KeyRange], all_rows: int, slices: int) -> list[Key]:
+    cuts, rows_left = [], all_rows
+    in_slice = all_rows - sum(found.keys for found in ranges[1:])
+    for found in ranges[1:]:
+        if in_slice + found.keys / 2 > rows_left / (slices - len(cuts)):
+            cuts.append(found.least)
+            rows_left, in_slice = rows_left - in_slice, 0
+        in_slice += found.keys
+    return cuts
+
+
 def equal_width_cuts(least: Key | None, greatest: Key | None, slices: int) -> list[Key]:
     """Cuts for at most ``slices`` equally wide ranges between the bounds, which are None if there is no key.
 
@@ -57,9 +106,21 @@ def range_predicates(key: str, cuts: Sequence[Key]) -> list[str]:
 
 def slice_number(key: str, cuts: Sequence[Key]) -> Column:
     """The range that a row lies in, from 0."""
-    values = (f"'{cut}'" if isinstance(cut, date) else cut for cut in cuts)
-    branches = " ".join(f"WHEN {quoted(key)} < {value} THEN {number}" for number, value in enumerate(values))
-    return F.expr(f"CASE WHEN {quoted(key)} IS NULL THEN 0 {branches} ELSE {len(cuts)} END")
+    return F.expr(_search(quoted(key), [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]))
+
+
+def jdbc_slice_number(key: str, cuts: Sequence[Key]) -> str:
+    """``slice_number`` for a database behind JDBC. ``key`` is quoted for that database."""
+    return _search(key, [_jdbc_literal(cut) for cut in cuts])
+
+
+def _search(key: str, cuts: Sequence[str], first: int = 0) -> str:
+    """A binary search, in which a null key goes to the first range."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    below, above = _search(key, cuts[:middle], first), _search(key, cuts[middle + 1 :], first + middle + 1)
+    return f"CASE WHEN {key} >= {cuts[middle]} THEN {above} ELSE {below} END"
 
 
 def _jdbc_literal(value: Key) -> str:

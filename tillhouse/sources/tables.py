@@ -12,7 +12,15 @@ from pyspark.sql.types import StructType
 from tillhouse.datasets import checked_table_name
 from tillhouse.functions.sql_text import quoted
 from tillhouse.sources.database import Database
-from tillhouse.sources.key_ranges import Key, equal_row_cuts, equal_width_cuts, range_predicates, slice_number
+from tillhouse.sources.key_ranges import (
+    Key,
+    KeyRange,
+    counted_cuts,
+    equal_row_cuts,
+    jdbc_slice_number,
+    range_predicates,
+    slice_number,
+)
 
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -32,16 +40,20 @@ class TableSource(ABC):
         """
 
     @abstractmethod
-    def key_bounds(self, table: str, key: str) -> tuple[Key | None, Key | None]:
-        """The least and greatest key; nulls if there is none."""
+    def count_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> list[KeyRange]:
+        """What lies in each range that has rows. No row leaves the source for this."""
 
     @abstractmethod
     def _read_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> DataFrame:
         """Every row once, also those with a key outside the bounds that ``cuts`` came from."""
 
+    def even_cuts(self, table: str, key: str, slices: int) -> list[Key]:
+        """Cuts for at most ``slices`` ranges with about as many rows each."""
+        return counted_cuts(lambda cuts: self.count_ranges(table, key, cuts), slices)
+
     def read_slices(self, table: str, key: str, slices: int) -> DataFrame:
-        """The table in equally wide ranges between its key bounds, with each row's range as ``slice_no``."""
-        cuts = equal_width_cuts(*self.key_bounds(table, key), slices)
+        """The table in the ranges of ``even_cuts``, with each row's range as ``slice_no``."""
+        cuts = self.even_cuts(table, key, slices)
         return self._read_ranges(table, key, cuts).withColumn("slice_no", slice_number(key, cuts))
 
 
@@ -59,19 +71,20 @@ class StoredTables(TableSource):
         reader = self._spark.read.schema(schema) if schema else self._spark.read
         return reader.parquet(f"{self._folder}/{checked_table_name(table)}.parquet")
 
-    def stream(self, table: str, schema: StructType, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
-        """The table's files as they appear. Without ``bytes_per_batch``, files that appear together stay together."""
-        options = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    def stream(self, table: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """The table's files as they appear, in batches of bounded size."""
         # Spark would skip a file that is a week older than the newest. No input is too late here.
-        reader = self._spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+        reader = self._spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
         # A file stream wants a folder or a pattern; the braces make a pattern that a single file matches too.
         return reader.parquet(f"{self._folder}/{{{checked_table_name(table)}.parquet}}")
 
     def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame | None = None) -> DataFrame:
         return self.read(table)
 
-    def key_bounds(self, table: str, key: str) -> tuple[Key | None, Key | None]:
-        return tuple(self.read(table).agg(F.min(quoted(key)), F.max(quoted(key))).first())
+    def count_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> list[KeyRange]:
+        figures = [aggregate(quoted(key)) for aggregate in (F.min, F.max, F.count)]
+        counted = self.read(table).groupBy(slice_number(key, cuts).alias("slice_no")).agg(*figures, F.count("*"))
+        return [KeyRange(*row[1:]) for row in counted.collect()]
 
     def _read_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> DataFrame:
         return self.read(table)
@@ -91,11 +104,15 @@ class DatabaseTables(TableSource):
 
     def read_in_parallel(self, table: str, key: str, slices: int, earlier: DataFrame | None = None) -> DataFrame:
         cuts = [] if earlier is None else equal_row_cuts(earlier, key, slices)
-        return self._read_ranges(table, key, cuts or equal_width_cuts(*self.key_bounds(table, key), slices))
+        return self._read_ranges(table, key, cuts or self.even_cuts(table, key, slices))
 
-    def key_bounds(self, table: str, key: str) -> tuple[Key | None, Key | None]:
+    def count_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> list[KeyRange]:
         key, table = self._database.quote(key), checked_table_name(table)
-        return tuple(self._database.query(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first())
+        counted = self._database.query(f"""
+            SELECT MIN(split_key) AS low, MAX(split_key) AS high, COUNT(split_key) AS keyed, COUNT(*) AS counted
+            FROM (SELECT {key} AS split_key, {jdbc_slice_number(key, cuts)} AS slice_no FROM {table}) placed
+            GROUP BY slice_no""")
+        return [KeyRange(*row) for row in counted.collect()]
 
     def _read_ranges(self, table: str, key: str, cuts: Sequence[Key]) -> DataFrame:
         return self._database.read(table, range_predicates(self._database.quote(key), cuts))
