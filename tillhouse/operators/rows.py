@@ -36,6 +36,15 @@ def shared_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     return _join_equal_rows(rows, others, "left_semi")
 
 
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that ``known`` lacks, with its columns.
+
+    The known rows are first cut down to those that come again: for few ``rows`` they are scanned but not shuffled.
+    """
+    arrived = rows.selectExpr(*map(quoted, known.columns)).distinct()
+    return without_rows(arrived, shared_rows(known, arrived))
+
+
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either side with ``in_old`` and ``in_new``, in a single shuffle."""
     sides = old.selectExpr("*", "false AS _is_new").unionByName(new.selectExpr("*", "true AS _is_new"))

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import no_rows, observed
-from tillhouse.operators.rows import shared_rows, without_rows
+from tillhouse.operators.rows import new_rows
 from tillhouse.session import run_each
 from tillhouse.storage.folders import Folder
 
 # What Spark calls the folder of a null or empty value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_RECEIPT = "_receipt.json"
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class DatedTable:
     """Folders ``<column>=<date>`` whose files hold the columns of ``schema``.
 
     Rows without a date have a folder of their own. A date is *sealed* once a receipt lies in its
-    folder. Replacing the date takes the receipt with it, so a sealed date is always a finished one.
+    folder. Replacing the date takes the receipt with it, and ``reopen`` withdraws it before rows are
+    added, so a sealed date is always a finished one.
     """
 
     folder: Folder
@@ -41,9 +43,13 @@ class DatedTable:
 
     def dates(self) -> list[date | None]:
         """The dates that have a folder, in order."""
-        prefix = f"{self.column}="
-        names = [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
-        return [None if name == NO_VALUE else date.fromisoformat(name) for name in names]
+        return [_date_of(name) for name in self.folder.names() if name.startswith(f"{self.column}=")]
+
+    def file_counts(self, dates: Collection[date | None]) -> dict[date | None, int]:
+        """The number of data files of those of ``dates`` that have any."""
+        names = ",".join(self.folder_of(day).name for day in dates)
+        paths = self.folder.matches(f"{{{names}}}/part-*") if dates else []
+        return Counter(_date_of(path.split("/")[-2]) for path in paths)
 
     def dates_in(self, rows: DataFrame) -> list[date | None]:
         """The folders that ``rows`` belong in. The calendar bounds their number."""
@@ -93,31 +99,38 @@ class DatedTable:
         spark = self.folder.spark
         run_each(spark, lambda day: self.replace_date(day, no_rows(spark, self.schema)), dates)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the folders of their dates."""
+    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add ``rows`` to the folders of their dates. A filter on the ``order`` of the files skips most of each."""
+        rows = self.gathered(rows).sortWithinPartitions(self.column, *order)
         # Appends otherwise share a staging folder, and the next would commit what a killed one left there.
         own_staging = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(self.gathered(rows), self.column).options(**own_staging).mode("append").save(self.folder.path)
+        self._writer(rows, self.column).options(**own_staging).mode("append").save(self.folder.path)
 
     def append_new(self, rows: DataFrame, dates: Collection[date | None]) -> None:
         """Add each distinct row that the table lacks. Only ``dates``, those of the rows, are compared with.
 
-        Doing this again, even after it broke off halfway, never doubles a row. The stored rows are
-        first cut down to those that come again: for few ``rows`` they are then scanned but not shuffled.
+        Doing this again, even after it broke off halfway, never doubles a row.
         """
-        arrived = rows.selectExpr(*self._file_columns, self.column).distinct()
-        self.append(without_rows(arrived, shared_rows(self.read(dates), arrived)))
+        self.append(new_rows(rows, self.read(dates)))
 
     def seal(self, dates: Collection[date], **facts: object) -> None:
         """Record that ``dates`` are completely written."""
-        run_each(self.folder.spark, lambda day: self.folder_of(day).write_note(_RECEIPT, facts), dates)
+        folders = map(self.folder_of, dates)
+        run_each(self.folder.spark, lambda folder: folder.write_note(_receipt(folder), facts), folders)
+
+    def reopen(self, dates: Collection[date]) -> None:
+        """Withdraw the receipts of those of ``dates`` that are sealed."""
+        for folder in map(self.folder_of, filter(self.is_sealed, set(dates).intersection(self.dates()))):
+            folder.write_note(f"_withdrawn{_receipt(folder)}", {})
 
-    def receipt(self, day: date) -> dict | None:
+    def receipt(self, day: date | None) -> dict | None:
         """The facts that the date was sealed with, or None if it is missing or unfinished."""
-        return self.folder_of(day).read_note(_RECEIPT)
+        folder = self.folder_of(day)
+        return folder.read_note(_receipt(folder))
 
-    def is_sealed(self, day: date) -> bool:
-        return (self.folder_of(day) / _RECEIPT).exists()
+    def is_sealed(self, day: date | None) -> bool:
+        folder = self.folder_of(day)
+        return (folder / _receipt(folder)).exists()
 
     @property
     def _file_columns(self) -> list[str]:
@@ -129,3 +142,14 @@ class DatedTable:
     def _writer(self, rows: DataFrame, *folder_columns: str) -> DataFrameWriter:
         writer = rows.selectExpr(*self._file_columns, *folder_columns).write
         return writer.format(self.file_format).options(**self.write_options).partitionBy(*folder_columns)
+
+
+def _date_of(folder_name: str) -> date | None:
+    value = folder_name.partition("=")[2]
+    return None if value == NO_VALUE else date.fromisoformat(value)
+
+
+def _receipt(folder: Folder) -> str:
+    """The name of the receipt that counts: the first that hasn't been withdrawn. Notes are never removed."""
+    names = (f"_receipt-{number}.json" if number else "_receipt.json" for number in count())
+    return next(name for name in names if not (folder / f"_withdrawn{name}").exists())

@@ -35,6 +35,10 @@ class Folder:
         """The path in full, with its scheme, so that it means the same on every machine and to other libraries."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -42,10 +46,16 @@ class Folder:
         """The sorted names of the folder's entries; none if it doesn't exist, and its own if it is a file."""
         if not self.exists():
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
-        # Fetched as one string, since a call into the JVM per entry adds up over years of run dates.
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return sorted(path.rpartition("/")[2] for path in self._paths(self._file_system.listStatus(self._hadoop_path)))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that a glob pattern stands for."""
+        found = self._file_system.globStatus(self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{pattern}"))
+        return [] if found is None else self._paths(found)
+
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def is_readable(self) -> bool:
         """Whether there is something here, and no Spark job is still writing it."""
@@ -84,7 +94,7 @@ class Folder:
         self._file_system.mkdirs(child._hadoop_path)
         return child
 
-    def child_until_exit(self, prefix: str) -> Folder:
+    def child_until_exit(self, prefix: str) -> OwnFolder:
         """Make a new folder in this one that is removed again when the application ends."""
         child = self.new_child(prefix)
         self._file_system.deleteOnExit(child._hadoop_path)
@@ -99,6 +109,11 @@ class Folder:
         finally:
             child.remove()
 
+    def _paths(self, statuses) -> list[str]:
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Fetched as one string, since a call into the JVM per entry adds up over years of run dates.
+        return [path for path in self._java("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0") if path]
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -114,8 +129,11 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this run has made itself, with ``Folder.new_child``."""
 
-    def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+    def remove(self, part: Folder | None = None) -> None:
+        """Remove the folder, or just a ``part`` that lies in it."""
+        if part and (not part.path.startswith(f"{self.path}/") or ".." in part.path.removeprefix(self.path).split("/")):
+            raise ValueError(f"{part.path} doesn't lie in {self.path}")
+        self._file_system.delete((part or self)._hadoop_path, True)
 
 
 class Journal:

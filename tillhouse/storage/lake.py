@@ -36,6 +36,7 @@ CSV_READ = {
     "mode": "FAILFAST",
 }
 
+LANDED_RECORD_SCHEMA = schema_of(file_id=LONG, record_no=LONG, raw_text=TEXT)
 DOCUMENT_SCHEMA = schema_of(response_id=LONG, status=INT, body=TEXT)
 REFUSED_RESPONSE_SCHEMA = schema_of(response_id=LONG, status=INT, verdict=TEXT, body=TEXT)
 RECORD_REJECT_SCHEMA = schema_of(file_id=LONG, record_no=LONG, reason=TEXT, bad_column=TEXT, raw_text=TEXT)
@@ -58,6 +59,10 @@ class Lake:
         options = {**CSV_WRITE, "nullValue": CSV_READ["nullValue"]} if len(schema) == 1 else CSV_WRITE
         return DatedTable(folder, schema, "ds", "csv", options, CSV_READ)
 
+    def landed_records(self, name: str) -> DatedTable:
+        """Bronze: the CSV files of one dataset that another tool has landed, record by record."""
+        return DatedTable(self.root / "bronze" / "records" / name, LANDED_RECORD_SCHEMA)
+
     def documents(self) -> DatedTable:
         """Bronze: the stock service's accepted bodies, unchanged, one per line of JSON instead of one per file."""
         folder = self.root / "bronze" / "api" / f"{self._service_file}.json"
@@ -68,7 +73,7 @@ class Lake:
         return DatedTable(self.root / "silver" / dataset.name, dataset.schema)
 
     def refused_responses(self) -> DatedTable:
-        """The answers that were kept out of bronze."""
+        """The answers that were refused, whichever job met them."""
         return DatedTable(self.root / "rejects" / "responses", REFUSED_RESPONSE_SCHEMA)
 
     def record_rejects_folder(self) -> Folder:
@@ -98,6 +103,10 @@ class Lake:
         """The attempts made at a run date."""
         return Journal(self.root / "progress" / "runs" / run_date.isoformat())
 
+    def arrivals_journal(self) -> Journal:
+        """The run dates for which a stream has brought each dataset usable input."""
+        return Journal(self.root / "progress" / "arrivals")
+
     def stream_progress(self, name: str) -> Folder:
         """A stream's checkpoint. It lies beside the stream's tables, so that the two are kept or lost together."""
         return self.root / "progress" / "streams" / name
