@@ -5,9 +5,10 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up_shop import BAD_ANSWERS, ODD_ELEMENTS
-from tests.support import FRIDAY, SATURDAY, SUNDAY, bag, frame
+from tests.support import FRIDAY, SATURDAY, SUNDAY, bag, frame, session_settings
 from tillhouse.plans.bronze import land_responses
 from tillhouse.sources.stock_responses import parse_responses, with_verdict
 
@@ -64,6 +65,15 @@ def test_a_repeated_name_does_not_condemn_the_answer(spark):
     assert bag(rows) == bag([(1, datetime(2021, 11, 19), None)])
 
 
+def test_the_elements_of_one_huge_answer_are_typed_by_many_tasks(spark):
+    body = json.dumps([{"product_id": number, "date": "2021-11-19"} for number in range(60_000)])
+    parsed = parse_responses(responses_of(spark, [body]))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = parsed.groupBy(F.spark_partition_id()).agg(F.count("date")).collect()
+    assert sum(count for _, count in shares) == 60_000
+    assert max(count for _, count in shares) < 20_000
+
+
 def test_a_pull_replaces_only_the_dates_that_it_has_an_answer_for(spark, lake):
     first = [(1, FRIDAY, 200, "[1]"), (2, SATURDAY, 200, "[2]"), (3, SUNDAY, 503, "busy")]
     assert land_responses(lake, frame(spark, first, COLUMNS)) == {FRIDAY, SATURDAY}

@@ -40,12 +40,6 @@ def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observati
     return frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """A scan that is costly to process, on all cores. One with more splits than there are cores is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
-
-
 def fenced(*columns: str) -> Column:
     """Select ``columns`` such that the optimizer doesn't look into how they were made.
 

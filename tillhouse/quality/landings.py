@@ -14,7 +14,7 @@ from tillhouse.functions.calendar import days_between
 from tillhouse.functions.totals import total
 from tillhouse.operators.frames import literal_rows, observed, union_all
 from tillhouse.sources.csv_records import FILE, IS_DATA_RECORD, LandedRecords, with_header_verdict
-from tillhouse.sources.stock_responses import parse_responses, with_verdict
+from tillhouse.sources.stock_responses import faulty_elements, parse_responses, with_verdict
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import RECORD_REJECT_SCHEMA, Lake
 from tillhouse.storage.scratch import materialize_measured
@@ -57,7 +57,7 @@ def quarantined_records(lake: Lake) -> DataFrame:
 def quarantine_elements(lake: Lake, responses: DataFrame) -> None:
     """Replace the rejects of the responses' run dates by the faulty elements of those that are accepted."""
     rejects = lake.rejects(OUT_OF_STOCK)
-    faulty = parse_responses(responses).dropna(subset=["element_no", "reason"])
+    faulty = faulty_elements(parse_responses(responses))
     rejects.replace(rejects.dates_in(responses), rejects.gathered(faulty))
 
 

@@ -26,6 +26,8 @@ class Feed:
     input, so it is called only if there are any.
 
     ``exported_rows`` is how many rows there must be, where the writer of the input has said so.
+
+    ``refused`` are the responses that were refused as a whole, if there are any.
     """
 
     dataset: Dataset
@@ -33,6 +35,7 @@ class Feed:
     entries: DataFrame
     rejects: Callable[[], DataFrame]
     exported_rows: int | None = None
+    refused: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """``ds`` and the typed columns, repeats included."""

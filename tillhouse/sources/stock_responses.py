@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import LONG, OUT_OF_STOCK, TIME, Dataset
 from tillhouse.functions import json_text
 from tillhouse.functions.values import from_text
-from tillhouse.operators.frames import fenced, spread
+from tillhouse.operators.frames import fenced
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.scratch import materialize_measured
 
+# The elements of one answer are dealt to tasks in runs of so many.
+ELEMENTS_PER_RUN = 1000
+
 
 def with_verdict(responses: DataFrame) -> DataFrame:
     """Add ``verdict`` and, for accepted responses, the tagged ``elements`` of the body.
@@ -21,7 +24,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     ``empty_body``, ``broken_json`` and ``not_array``.
     """
     succeeded = F.col("status").between(200, 299)
-    parsed = spread(responses).withColumn("elements", F.when(succeeded, json_text.array_elements("body")))
+    parsed = responses.withColumn("elements", F.when(succeeded, json_text.array_elements("body")))
     verdict = (
         F.when(F.col("elements").isNotNull(), "accepted")
         .when(F.col("status").isNull(), "no_answer")
@@ -40,12 +43,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``date``, a string that spells a time. Absent and null fields are null. Any other value is null
     too and gives the element a ``reason``, as does not being an object. A refused response has its
     verdict as the reason and no ``element_no``. Whatever has a reason has its ``raw_text``.
+
+    One task cuts a body into its elements. Typing them, which is most of the work, is shared among all.
     """
     # The body of an accepted response must not be copied to each of its elements.
     elements = (
         with_verdict(responses)
         .selectExpr("*", "CASE WHEN verdict != 'accepted' THEN body END AS refused_body")
         .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
+        .repartition("response_id", F.expr(f"element_no DIV {ELEMENTS_PER_RUN}"))
     )
     typed = (
         elements.withColumn("members", json_text.named_members("element", OUT_OF_STOCK.columns))
@@ -70,10 +76,28 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return judged.select("response_id", "ds", "status", "verdict", "element_no", findings)
 
 
+def faulty_elements(parsed: DataFrame) -> DataFrame:
+    """Of what ``parse_responses`` returns, the elements that have a reason."""
+    return parsed.dropna(subset=["element_no", "reason"])
+
+
+def refused_responses(parsed: DataFrame) -> DataFrame:
+    """Of what ``parse_responses`` returns, the responses that weren't accepted, with their ``body``."""
+    return parsed.where("verdict != 'accepted'").withColumnRenamed("raw_text", "body")
+
+
 def response_feed(responses: DataFrame, dataset: Dataset = OUT_OF_STOCK) -> Feed:
     """The responses as input to silver. JSON is costly to parse, so it is parsed once and stored."""
     parsed, found = materialize_measured(
-        parse_responses(responses), dates="collect_set(CASE WHEN verdict = 'accepted' THEN ds END)"
+        parse_responses(responses),
+        dates="collect_set(CASE WHEN verdict = 'accepted' THEN ds END)",
+        refused="count_if(verdict != 'accepted')",
+    )
+    is_faulty = "reason IS NOT NULL AND element_no IS NOT NULL AS _is_faulty"
+    return Feed(
+        dataset,
+        frozenset(found["dates"]),
+        entries=parsed.selectExpr("ds", *dataset.columns, "_is_row", is_faulty),
+        rejects=lambda: faulty_elements(parsed),
+        refused=refused_responses(parsed) if found["refused"] else None,
     )
-    entries = parsed.selectExpr("ds", *dataset.columns, "_is_row", "reason IS NOT NULL AS _is_faulty")
-    return Feed(dataset, frozenset(found["dates"]), entries, lambda: parsed.where("reason IS NOT NULL"))
