@@ -7,6 +7,7 @@ import pytest
 from tests.made_up_shop import NAMES, csv_record
 from tests.support import FRIDAY, SATURDAY, bag, session_settings
 from tillhouse.datasets import CLIENTS, OUT_OF_STOCK
+from tillhouse.plans.silver import load_deliveries
 from tillhouse.sources.csv_files import file_feed, read_records
 from tillhouse.sources.deliveries import delivered_feeds
 from tillhouse.storage.folders import Folder
@@ -34,7 +35,8 @@ CLIENT_RECORDS = [
 def test_one_file_is_cut_into_the_same_records_by_many_tasks(spark, tmp_path, line_end):
     records = [HEADER, *(csv_record([number, name and name[:400], number]) for number, name in enumerate(NAMES * 2))]
     (tmp_path / "clients.csv").write_bytes(line_end.join(records).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "61"}):
+    tiny = {"spark.sql.files.maxPartitionBytes": "61", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with session_settings(spark, tiny):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
         found = read_records(Folder(spark, tmp_path), "clients", FRIDAY)
         assert bag(found.select("record_no", "raw_text")) == bag(enumerate(records))
@@ -49,6 +51,27 @@ def test_records_are_typed_by_position_and_faults_keep_their_text(spark, tmp_pat
     assert bag(feed.rejects().select("raw_text", "reason")) == bag([*faults, ("Ann,1,2", "bad_header")])
 
 
+def test_files_of_one_name_each_get_their_own_header_check(spark, tmp_path):
+    for shard, content in {"a": f"{HEADER}\n1,Ann,2\n", "b": f"{HEADER}\n3,Bo,4\n", "c": "who,what\n5,6\n"}.items():
+        (tmp_path / f"shard={shard}").mkdir()
+        (tmp_path / f"shard={shard}" / "data.csv").write_text(content)
+    feed = file_feed(Folder(spark, tmp_path), CLIENTS, FRIDAY)
+    assert bag(feed.rows().drop("ds")) == bag([(1, "Ann", 2), (3, "Bo", 4)])
+    assert bag(feed.rejects().select("raw_text", "reason")) == bag([("5,6", "bad_header")])
+
+
+def test_an_inbox_is_loaded_by_its_paths_and_a_reordered_file_by_its_names(spark, lake, tmp_path):
+    (tmp_path / "clients").mkdir()
+    for friday in (f"{HEADER}\n1,Ann,2\n", f"{HEADER}\n"):
+        files = {"2021-11-19.csv": friday, "2021-11-20": "fullname,location_area_id,id\nBo,4,3\n7,8\n", "notes": "x"}
+        for name, content in files.items():
+            (tmp_path / "clients" / name).write_text(content)
+        loaded = load_deliveries(lake, Folder(spark, tmp_path), [CLIENTS, OUT_OF_STOCK])
+    assert loaded == {"clients": {FRIDAY, SATURDAY}, "out_of_stock": set()}
+    assert bag(lake.silver(CLIENTS).read()) == bag([(3, "Bo", 4, SATURDAY)])
+    assert bag(lake.rejects(CLIENTS).read().select("raw_text", "reason")) == bag([("7,8", "bad_header")])
+
+
 def test_a_file_that_is_cut_off_inside_quotes_fails_the_job(spark, tmp_path):
     (tmp_path / "clients.csv").write_text(f'{HEADER}\n1,"never\nclosed')
     with pytest.raises(Exception, match="ends inside quotes"):

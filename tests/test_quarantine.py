@@ -3,8 +3,10 @@
 from tests.support import FRIDAY, SATURDAY, bag, frame
 from tillhouse.datasets import AISLES, OUT_OF_STOCK, RECORD_SCHEMA
 from tillhouse.plans.bronze import judge_responses, quarantine_responses
+from tillhouse.plans.silver import conform
 from tillhouse.quality.landings import quarantine_elements, quarantine_records, quarantined_records
 from tillhouse.sources.csv_records import LandedRecords
+from tillhouse.sources.stock_responses import response_feed
 
 
 def test_a_mended_export_loses_its_rejects_and_other_dates_keep_theirs(spark, lake):
@@ -22,3 +24,12 @@ def test_mended_answers_lose_their_rejects_and_other_dates_keep_theirs(spark, la
         quarantine_elements(lake, responses)
     assert bag(lake.refused_responses().read().select("ds", "body")) == bag([(SATURDAY, "<html>")])
     assert bag(lake.rejects(OUT_OF_STOCK).read().select("ds", "raw_text")) == bag([(SATURDAY, "5")])
+
+
+def test_a_response_that_silver_refused_survives_a_check_of_the_elements(spark, lake):
+    rows = [(1, FRIDAY, 200, "[5]"), (2, FRIDAY, 503, "busy")]
+    responses = frame(spark, rows, "response_id long, ds date, status int, body string")
+    for _ in range(2):
+        conform(lake, response_feed(responses))
+    quarantine_elements(lake, responses)
+    assert bag(lake.refused_responses().read()) == bag([(2, 503, "http_error", "busy", FRIDAY)])

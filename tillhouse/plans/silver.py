@@ -14,17 +14,16 @@ from tillhouse.datasets import ORDERS, Dataset
 from tillhouse.functions.calendar import day_literal, day_of
 from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import observed
-from tillhouse.session import run_each
+from tillhouse.session import run_each, run_together
+from tillhouse.sources.deliveries import feeds_found_in
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.dated_table import DatedTable
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.rewrites import add_new_rows
 
 log = logging.getLogger(__name__)
 
-# After repeats are removed every task holds rows of every date. Up to this many dates its files
-# are still of a useful size; beyond it, the rows are worth another shuffle.
-_FEW_DATES = 8
-
 
 class MissingInput(RuntimeError):
     """A run date can't be loaded because a dataset has no usable input for it."""
@@ -56,6 +55,16 @@ def backfill_silver(lake: Lake, feeds: Sequence[Feed], run_dates: Collection[dat
     return ready
 
 
+def load_deliveries(lake: Lake, inbox: Folder, datasets: Sequence[Dataset]) -> dict[str, frozenset[date]]:
+    """Load every file that lies in ``inbox`` as ``<dataset>/<run date>``, and return the dates loaded by dataset.
+
+    A missing or unusable file stops no other.
+    """
+    feeds = feeds_found_in(inbox, datasets)
+    conform_each(lake, feeds)
+    return {feed.dataset.name: feed.dates for feed in feeds}
+
+
 def require_inputs(feeds: Sequence[Feed], run_dates: Collection[date]) -> None:
     """Raise ``MissingInput`` unless every dataset has usable input for each of ``run_dates``."""
     missing = [f"{feed.dataset.name} on {day}" for feed in feeds for day in sorted(set(run_dates) - feed.dates)]
@@ -82,7 +91,11 @@ def conform(lake: Lake, feed: Feed, run_dates: Collection[date] | None = None, a
         is_wanted = F.col("ds").isin(list(run_dates))
     name, silver, rejects = feed.dataset.name, lake.silver(feed.dataset), lake.rejects(feed.dataset)
 
-    counts = _replace_by_distinct_rows(silver, run_dates, feed.entries.where(is_wanted))
+    counts, _ = run_together(
+        lake.spark,
+        lambda: _replace_by_distinct_rows(silver, run_dates, feed.entries.where(is_wanted)),
+        lambda: feed.refused is None or add_new_rows(lake.refused_responses(), feed.refused.where(is_wanted)),
+    )
     if feed.exported_rows not in (None, counts.typed_rows):
         raise MissingInput(f"{feed.exported_rows} rows of {name} were exported, but {counts.typed_rows} were read")
     if counts.rejects:
@@ -102,7 +115,7 @@ def _replace_by_distinct_rows(silver: DatedTable, run_dates: Collection[date], e
         F.expr("count_if(_is_faulty) AS _faulty"),
     )
     counted, counts = observed(
-        silver.gathered(distinct) if len(run_dates) > _FEW_DATES else distinct,
+        distinct,
         typed_rows="coalesce(sum(_copies), 0)",
         malformed_rows="coalesce(sum(_malformed), 0)",
         silver_rows="count_if(_copies > 0)",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions import csv_text
@@ -20,6 +21,21 @@ def rebound_by_name(records: DataFrame, datasets: Sequence[Dataset]) -> DataFram
     too, so the result is a table of sound files that loads like any other. A record that has more
     or fewer fields than its header can't be trusted to follow it, and stays among the rejects.
     """
+    rebound = _with_rebound_text(records, datasets, "inner")
+    return rebound.where("rebound IS NOT NULL").withColumn("raw_text", F.col("rebound")).select(records.columns)
+
+
+def with_files_rebound(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """All records, with those that ``rebound_by_name`` rewrites replaced.
+
+    The rewritten records of a file get a ``file_id`` of their own, so those left behind are still without a header.
+    """
+    file_id = F.expr("if(rebound IS NULL, file_id, xxhash64(file_id))")
+    replaced = {"file_id": file_id, "raw_text": F.coalesce("rebound", "raw_text")}
+    return _with_rebound_text(records, datasets, "left").withColumns(replaced).select(records.columns)
+
+
+def _with_rebound_text(records: DataFrame, datasets: Sequence[Dataset], how: str) -> DataFrame:
     named_once = "forall(declared_names, name -> size(filter(found_names, found -> found = name)) = 1)"
     files = materialize(
         with_column_names(headers_of(records, datasets), datasets)
@@ -31,11 +47,10 @@ def rebound_by_name(records: DataFrame, datasets: Sequence[Dataset]) -> DataFram
             "transform(declared_names, name -> int(array_position(found_names, name)) - 1) AS positions",
         )
     )
-    rewritten = "array_join(transform(positions, position -> get(fields, position)), ',') AS raw_text"
+    rewritten = "array_join(transform(positions, position -> get(fields, position)), ',')"
     return (
-        records.join(files, FILE)
-        .withColumn("fields", csv_text.split_record("raw_text"))
-        .select(*FILE, "record_no", "width", "positions", fenced("fields"))
-        .where("size(fields) = width")
-        .selectExpr("file_id", "dataset", "ds", "record_no", rewritten)
+        records.join(files, FILE, how)
+        .withColumn("fields", F.when(F.isnotnull("width"), csv_text.split_record("raw_text")))
+        .withColumn("rebound", F.expr(f"CASE WHEN size(fields) = width THEN {rewritten} END"))
+        .select(*records.columns, fenced("rebound"))
     )

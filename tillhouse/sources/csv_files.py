@@ -2,73 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import RECORD_SCHEMA, Dataset
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import lookup, no_rows
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import materialize
 
+# The column that tells which file a line is from.
+FILE_PATH = "_metadata.file_path"
+
 _BYTE_RANGE = ["file_id", "range_start"]
 
 
 def file_feed(place: Folder, dataset: Dataset, run_date: date) -> Feed:
     """A file, or a folder of files, as one run date's input to silver. Without a sound file no date is usable."""
-    return LandedRecords(materialize(read_records(place, dataset.name, run_date)), [dataset]).feed(dataset)
+    return LandedRecords(read_records(place, dataset.name, run_date), [dataset]).feed(dataset)
 
 
 def read_records(place: Folder, dataset: str, run_date: date) -> DataFrame:
+    """``cut_into_records`` for a file or a folder of files. One that is missing or half written has no records."""
+    return cut_into_records(place.spark, [place.path] if place.is_readable() else [], F.lit(dataset), F.lit(run_date))
+
+
+def cut_into_records(spark: SparkSession, paths: Sequence[str], dataset: Column, run_date: Column) -> DataFrame:
     """Cut CSV files into a table of records, reading even one huge file with many tasks.
 
     Spark's own reader gives a file whose records may span lines to a single task, because a line
     break ends a record only outside quotes, and a task that starts in the middle of a file can't
     know which it is in. Here each byte range counts its records both ways, and a running sum over
-    the ranges of a file tells which way holds and how many records came before.
+    the ranges of a file tells which way holds and how many records came before. The files are read
+    once, and only those sums and the records that span lines are shuffled.
 
-    ``file_id`` is the ``xxhash64`` of the file's name. A file that ends inside quotes fails the job.
-    A folder that is missing or half written has no records.
+    ``dataset`` and ``run_date`` may be derived from ``FILE_PATH``, of which ``file_id`` is the ``xxhash64``.
+    Records end as the file's first line does, in LF or CRLF. A file that ends inside quotes fails the job.
     """
-    if not place.is_readable():
-        return no_rows(place.spark, RECORD_SCHEMA)
-    lines = _numbered_lines(place)
-    placed = lines.join(_range_starts(lines), _BYTE_RANGE).selectExpr(
-        *_BYTE_RANGE,
-        "line_no",
-        "line",
+    if not paths:
+        return no_rows(spark, RECORD_SCHEMA)
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.xxhash64(FILE_PATH).alias("file_id"),
+        dataset.alias("dataset"),
+        run_date.alias("ds"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.col("value").alias("line"),
+        F.expr("""(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS flips"""),
+    )
+    lines = materialize(_numbered(lines))
+    placed = lookup(lines, materialize(_range_starts(lines)), _BYTE_RANGE, "inner").selectExpr(
+        "*",
         "records_before + if(starts_quoted, line_no - even_starts, even_starts) - 1 AS record_no",
-        "quotes_before % 2 = int(starts_quoted) AND quotes % 2 = 0 AS is_whole",
+        "flips_before % 2 = int(starts_quoted) AND flips = 0 AS is_whole",
     )
     in_order = F.sort_array(F.collect_list(F.struct("range_start", "line_no", "line")))
-    broken = placed.where("NOT is_whole").groupBy("file_id", "record_no")
+    broken = placed.where("NOT is_whole").groupBy("file_id", "dataset", "ds", "record_no", "has_crlf")
     rejoined = broken.agg(F.array_join(in_order["line"], "\n").alias("line"))
     records = placed.where("is_whole").select(*rejoined.columns).union(rejoined)
-    without_line_end = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS raw_text")
-    return records.select(
-        "file_id", F.lit(dataset).alias("dataset"), F.lit(run_date).alias("ds"), "record_no", without_line_end
-    )
+    without_line_end = r"if(has_crlf AND endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return records.withColumn("raw_text", F.expr(without_line_end)).select(RECORD_SCHEMA.fieldNames())
 
 
-def _numbered_lines(place: Folder) -> DataFrame:
-    """Each line with its number in its byte range, and the quotes and possible record starts up to it."""
-    lines = place.spark.read.text(place.path, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_name) AS file_id",
-        "_metadata.file_block_start AS range_start",
-        "value AS line",
-        """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
-        # One task reads a range from its start to its end, so a repeated task finds the same order.
-        "monotonically_increasing_id() AS read_order",
-    )
-    so_far = Window.partitionBy(*_BYTE_RANGE).orderBy("read_order").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.withColumn("quotes_before", F.sum("quotes").over(so_far) - F.col("quotes"))
-        .withColumn("line_no", F.count("*").over(so_far))
-        .withColumn("even_starts", F.count_if(F.col("quotes_before") % 2 == 0).over(so_far))
-    )
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Each line with its number in its byte range, and the quote flips and possible record starts up to it.
+
+    One task reads a range from its start to its end, so the running sums need no window, which would shuffle and sort.
+    """
+
+    @F.arrow_udf("line_no long, flips_before long, even_starts long")
+    def running_sums(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        byte_range = None
+        for batch in batches:
+            files, starts, flips = (column.to_numpy() for column in batch)
+            sums = np.zeros((3, len(flips)), np.int64)
+            changes = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
+            for first, end in zip([0, *changes], [*changes, len(flips)]):
+                if byte_range != (files[first], starts[first]):
+                    byte_range, lines_seen, flips_seen, starts_seen = (files[first], starts[first]), 0, 0, 0
+                flipped = flips_seen + np.cumsum(flips[first:end])
+                sums[0, first:end] = lines_seen + np.arange(1, end - first + 1)
+                sums[1, first:end] = flipped - flips[first:end]
+                sums[2, first:end] = starts_seen + np.cumsum(sums[1, first:end] % 2 == 0)
+                lines_seen, flips_seen, starts_seen = sums[0, end - 1], flipped[-1], sums[2, end - 1]
+            yield pa.StructArray.from_arrays(list(sums), ["line_no", "flips_before", "even_starts"])
+
+    return lines.withColumn("sums", running_sums(*_BYTE_RANGE, "flips")).select(*lines.columns, "sums.*")
 
 
 def _range_starts(lines: DataFrame) -> DataFrame:
@@ -78,11 +102,17 @@ def _range_starts(lines: DataFrame) -> DataFrame:
     unclosed = F.raise_error(F.format_string("the CSV file with file_id %d ends inside quotes", "file_id"))
     return (
         lines.groupBy(*_BYTE_RANGE)
-        .agg(F.sum("quotes").alias("quotes"), F.count("*").alias("lines"), F.max("even_starts").alias("even_starts"))
-        .withColumn("starts_quoted", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+        .agg(
+            F.sum("flips").alias("flips"),
+            F.count("*").alias("lines"),
+            F.max("even_starts").alias("even_starts"),
+            F.expr(r"bool_or(range_start = 0 AND line_no = 1 AND endswith(line, '\r')) AS has_crlf"),
+        )
+        .withColumn("starts_quoted", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2 == 1)
         .withColumn("records", F.expr("if(starts_quoted, lines - even_starts, even_starts)"))
         .withColumn("records_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
-        .withColumn("is_closed", F.sum("quotes").over(whole_file) % 2 == 0)
+        .withColumn("has_crlf", F.bool_or("has_crlf").over(whole_file))
+        .withColumn("is_closed", F.sum("flips").over(whole_file) % 2 == 0)
         .where(F.when(F.col("is_closed"), True).otherwise(unclosed))
-        .select(*_BYTE_RANGE, "starts_quoted", "records_before")
+        .select(*_BYTE_RANGE, "starts_quoted", "records_before", "has_crlf")
     )

@@ -1,20 +1,29 @@
-"""Raw files that another tool has landed: the database's own CSV exports, and JSON documents of the stock service."""
+"""Raw files that another tool has landed: the database's own CSV exports, and JSON documents of the stock service.
+
+A CSV file whose header has the declared columns in another order, or among others, is bound by their names.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import RESPONSE_SCHEMA, Dataset
 from tillhouse.operators.frames import no_rows
-from tillhouse.session import run_each
-from tillhouse.sources.csv_files import file_feed
+from tillhouse.quality.repairs import with_files_rebound
+from tillhouse.session import run_each, run_together
+from tillhouse.sources.csv_files import FILE_PATH, cut_into_records, read_records
+from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.stock_responses import response_feed
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import materialize
+
+_DATED_FILE = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:\.csv|\.json)?$"
 
 
 def delivered_feeds(
@@ -26,20 +35,42 @@ def delivered_feeds(
     standing for the dataset's name and the run date.
     """
 
-    def place(pattern: str, dataset: Dataset) -> Folder:
-        return Folder(spark, pattern.format(dataset=dataset.name, ds=run_date.isoformat()))
-
     def feed(dataset: Dataset) -> Feed:
+        pattern = documents if dataset.is_from_service else exports
+        place = Folder(spark, pattern.format(dataset=dataset.name, ds=run_date.isoformat()))
         if dataset.is_from_service:
-            return response_feed(read_documents(place(documents, dataset), run_date), dataset)
-        return file_feed(place(exports, dataset), dataset, run_date)
+            return _document_feed(spark, [place.path] if place.is_readable() else [], dataset, F.lit(run_date))
+        return _checked(read_records(place, dataset.name, run_date), [dataset]).feed(dataset)
 
     return run_each(spark, feed, datasets)
 
 
-def read_documents(place: Folder, run_date: date) -> DataFrame:
-    """Each file, on however many lines, as a successful response whose id is the ``xxhash64`` of its name."""
-    if not place.is_readable():
-        return no_rows(place.spark, RESPONSE_SCHEMA).drop("fetched_at")
-    files = place.spark.read.text(place.path, wholetext=True).withColumn("ds", F.lit(run_date))
-    return files.selectExpr("xxhash64(_metadata.file_name) AS response_id", "ds", "200 AS status", "value AS body")
+def feeds_found_in(inbox: Folder, datasets: Sequence[Dataset]) -> list[Feed]:
+    """All files ``<dataset>/<run date>`` in ``inbox``, with or without ``.csv`` or ``.json``, as input to silver."""
+    spark, tables = inbox.spark, [dataset for dataset in datasets if not dataset.is_from_service]
+    name, run_date = F.regexp_extract(FILE_PATH, _DATED_FILE, 1), F.to_date(F.regexp_extract(FILE_PATH, _DATED_FILE, 2))
+
+    def files_of(*wanted: Dataset) -> list[str]:
+        paths = ((inbox / each.name / entry).path for each in wanted for entry in (inbox / each.name).names())
+        return [path for path in paths if re.search(_DATED_FILE, path)]
+
+    def exports() -> list[Feed]:
+        return _checked(cut_into_records(spark, files_of(*tables), name, run_date), tables).feeds() if tables else []
+
+    def documents() -> list[Feed]:
+        return [_document_feed(spark, files_of(each), each, run_date) for each in datasets if each.is_from_service]
+
+    return [feed for feeds in run_together(spark, exports, documents) for feed in feeds]
+
+
+def _checked(records: DataFrame, datasets: Sequence[Dataset]) -> LandedRecords:
+    return LandedRecords(materialize(with_files_rebound(records, datasets)), datasets)
+
+
+def _document_feed(spark: SparkSession, paths: list[str], dataset: Dataset, run_date: Column) -> Feed:
+    """Each file, on however many lines, is a successful response whose id is the ``xxhash64`` of its path."""
+    if not paths:
+        return response_feed(no_rows(spark, RESPONSE_SCHEMA), dataset)
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    columns = F.xxhash64(FILE_PATH), run_date, F.lit(200), "value"
+    return response_feed(files.select(*columns).toDF("response_id", "ds", "status", "body"), dataset)
