@@ -11,10 +11,11 @@ from tests.support import FRIDAY, SATURDAY, bag, data_files, frame
 from tillhouse.datasets import AISLES, CLIENTS, OUT_OF_STOCK, STORES
 from tillhouse.environment import Environment
 from tillhouse.plans import silver
-from tillhouse.plans.daily import run_day
+from tillhouse.plans.daily import layer_counts, run_day
 from tillhouse.plans.gold import publish_run_date, verify_run_date
 from tillhouse.settings import Settings
 from tillhouse.sources.database import Database
+from tillhouse.storage.warehouse import Superseded
 
 
 @pytest.fixture
@@ -70,12 +71,22 @@ def test_a_crash_in_silver_publishes_nothing_and_the_restart_does_only_the_rest(
     assert data_files(environment.lake.silver(STORES).folder) == finished
     assert bag(environment.warehouse.read("aisles")) == bag([(1, "tea")])
     assert environment.warehouse.run_dates() == dict.fromkeys(["aisles", "stores", "outOfStock"], FRIDAY)
+    counts = [("aisles", 2, 1, 1, 0, 3), ("stores", 1, 1, 1, 0, 0), ("out_of_stock", 1, 1, 1, 1, 0)]
+    assert bag(layer_counts(environment, environment.datasets, FRIDAY)) == bag(counts)
+
+
+def test_the_answer_of_an_earlier_run_does_not_stand_in_for_a_failed_pull(open_shop):
+    run_day(open_shop(), FRIDAY, [OUT_OF_STOCK])
+    with pytest.raises(silver.MissingInput, match="out_of_stock"):
+        run_day(open_shop(status=503), FRIDAY, [OUT_OF_STOCK])
 
 
 def test_a_rerun_starts_over_and_a_late_date_leaves_the_warehouse_alone(open_shop):
-    for aisle, day in [("tea", SATURDAY), ("jam", SATURDAY), ("late", FRIDAY)]:
-        environment = open_shop(aisle)
-        run_day(environment, day, [AISLES])
+    for aisle, day in [("tea", SATURDAY), ("jam", SATURDAY)]:
+        run_day(open_shop(aisle), day, [AISLES])
+    for aisle in ("early", "late"):
+        with pytest.raises(Superseded):
+            run_day(environment := open_shop(aisle), FRIDAY, [AISLES])
     assert bag(environment.lake.silver(AISLES).read()) == bag([(1, "late", FRIDAY), (1, "jam", SATURDAY)])
     assert bag(environment.warehouse.read("aisles")) == bag([(1, "jam")])
     assert bag(verify_run_date(environment, [AISLES], FRIDAY)) == bag([("aisles", 1, 1, False)])

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up_shop import SNAPSHOT_DATES
-from tests.support import FRIDAY, SATURDAY, SUNDAY, assert_matches_sql, bag, landed
+from tests.support import FRIDAY, SATURDAY, SUNDAY, assert_matches_sql, bag, frame, landed
 from tillhouse.datasets import AISLES, CLIENTS, ORDERS
 from tillhouse.plans import incremental
 from tillhouse.queries import history_sql, inputs
 from tillhouse.sources.stock_responses import response_feed
+from tillhouse.storage.lake import Lake
 from tillhouse.storage.stored_warehouse import StoredWarehouse
+from tillhouse.storage.warehouse import Superseded
 
 
 @pytest.fixture
@@ -36,6 +38,33 @@ def test_changes_are_not_guessed_without_the_export_that_the_table_holds(spark,
         incremental.load_changes(lake, warehouse, landed(spark, AISLES, {SATURDAY: ["2,jam"]}))
 
 
+def test_a_table_that_another_load_filled_is_built_anew_unless_it_is_newer(spark, lake, warehouse):
+    feed = landed(spark, AISLES, {FRIDAY: ["1,tea"], SATURDAY: ["1,tea", "2,jam"]})
+    foreign = {"aisles": frame(spark, [(2, "jam"), (3, "soap")], AISLES.schema)}
+    for day in (FRIDAY, SATURDAY):
+        warehouse.publish(foreign, day)
+        incremental.load_changes(lake, warehouse, feed)
+        assert bag(warehouse.read("aisles")) == bag([(1, "tea"), (2, "jam")])
+    warehouse.publish(foreign, SUNDAY)
+    with pytest.raises(Superseded):
+        incremental.load_changes(lake, warehouse, feed)
+
+
+def test_a_new_lake_gets_all_changes_although_the_table_needs_none(spark, lake, warehouse):
+    feed, new_lake = landed(spark, AISLES, {FRIDAY: ["1,tea"], SATURDAY: ["2,jam"]}), Lake(lake.root / "new")
+    incremental.load_changes(lake, warehouse, feed)
+    files = warehouse.read("aisles").inputFiles()
+    incremental.load_changes(new_lake, warehouse, feed)
+    assert incremental.stored_changes(new_lake, AISLES).read().count() == 3
+    assert warehouse.read("aisles").inputFiles() == files
+
+
+def test_a_corrected_export_overwrites_the_one_of_the_same_date(spark, lake, warehouse):
+    for name in ("Ann", "Zoe"):
+        incremental.upsert_exports(lake, warehouse, "clients", landed(spark, CLIENTS, {FRIDAY: [f"1,{name},5"]}))
+    assert bag(warehouse.read("clients")) == bag([(1, "Zoe", 5, FRIDAY, FRIDAY, False)])
+
+
 def test_a_client_who_returns_is_no_longer_deleted(spark, lake, warehouse):
     def merge(exports):
         incremental.upsert_exports(lake, warehouse, "clients", landed(spark, CLIENTS, exports))

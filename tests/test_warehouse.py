@@ -1,6 +1,7 @@
 """What both kinds of warehouse promise: all at once or not at all, and never back in time."""
 
 from datetime import datetime
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tillhouse.datasets import CLIENTS, OUT_OF_STOCK
 from tillhouse.quality.integrity import compare_copies
 from tillhouse.sources.database import Database
 from tillhouse.storage.database_warehouse import DatabaseWarehouse
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.stored_warehouse import StoredWarehouse
 from tillhouse.storage.warehouse import Mode, TableExists
 
@@ -120,6 +122,30 @@ def test_a_reader_of_stored_tables_finishes_with_the_date_it_began_with(spark, l
     assert held_ids(warehouse, "stores") == [2]
 
 
+def test_a_switch_between_the_reads_of_two_tables_never_shows_a_mix(spark, warehouse, monkeypatch):
+    warehouse.publish({"stores": ids(spark, 1), "aisles": ids(spark, 1)}, FRIDAY)
+    stores_are_read, is_switched, read = Event(), Event(), warehouse.read
+
+    def switch():
+        if not is_switched.is_set():
+            is_switched.set()
+            warehouse.publish({"stores": ids(spark, 2), "aisles": ids(spark, 2)}, FRIDAY)
+
+    def read_with_a_switch_in_between(table):
+        if table == "aisles":
+            assert stores_are_read.wait(120)
+            switch()
+        rows = materialize(read(table))
+        stores_are_read.set()
+        return rows
+
+    monkeypatch.setattr(warehouse, "read", read_with_a_switch_in_between)
+    tables = warehouse.read_together(["stores", "aisles"])
+    stores = bag(tables["stores"])
+    switch()
+    assert bag(tables["aisles"]) == stores
+
+
 def test_a_stored_table_may_gain_columns_but_not_lose_or_retype_them(spark, lake):
     warehouse = StoredWarehouse(lake.warehouse_folder())
     warehouse.publish({"stores": ids(spark, 1)}, FRIDAY)

@@ -83,18 +83,19 @@ def merge_versions(history: DataFrame, snapshot: DataFrame, key: str, run_date:
     return history.where("valid_to IS NOT NULL").unionByName(merged)
 
 
-def newest_states(known: DataFrame | None, arrived: DataFrame, key: str) -> DataFrame:
+def newest_states(known: DataFrame | None, arrived: DataFrame, key: str, corrects: bool = False) -> DataFrame:
     """One row per key: the least of its rows with the greatest ``ds``, and ``first_ds``, the least seen.
 
     ``known`` is an earlier result. Rows may arrive in any order and any number of times.
+    If what arrives ``corrects`` what is known, it wins over a known row of the same date.
     """
     values = [name for name in arrived.columns if name not in (key, "ds")]
-    candidates = arrived.dropna(subset=key).withColumn("first_ds", F.col("ds"))
+    candidates = arrived.dropna(subset=key).selectExpr("*", "ds AS first_ds", f"if({corrects}, 0, NULL) AS _rank")
     return (
         union_all([candidates] if known is None else [candidates, known])
         .withColumn("_age", -F.unix_date("ds"))
         .groupBy(key)
-        .agg(F.min(nulls_last(["_age", *values, "ds"])).alias("_newest"), F.min("first_ds").alias("first_ds"))
+        .agg(F.min(nulls_last(["_age", "_rank", *values, "ds"])).alias("_newest"), F.min("first_ds").alias("first_ds"))
         .select(key, *(f"_newest.{quoted(name)}" for name in (*values, "ds")), "first_ds")
     )
 

@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import Dataset
+from tillhouse.datasets import OUT_OF_STOCK, Dataset
 from tillhouse.environment import Environment
+from tillhouse.functions import json_text
 from tillhouse.functions.calendar import days_between
 from tillhouse.functions.totals import totals
 from tillhouse.operators.frames import literal_rows, union_all
-from tillhouse.plans.silver import snapshot_on
+from tillhouse.plans.silver import MissingInput, snapshot_on
 from tillhouse.session import run_each, run_together
 from tillhouse.sources.exports import export_feed, write_export
 from tillhouse.sources.feed import Feed
@@ -26,13 +27,21 @@ log = logging.getLogger(__name__)
 
 
 def land_bronze(environment: Environment, datasets: Sequence[Dataset], run_date: date, attempt: int = 0) -> None:
-    """Export the datasets' tables and pull the stock service, side by side."""
+    """Export the datasets' tables and pull the stock service, side by side.
+
+    Raises ``MissingInput`` if the service gives no usable answer, whatever an earlier pull has landed.
+    """
+
+    def pull() -> None:
+        if not pull_stock(environment, run_date, run_date):
+            raise MissingInput(f"no usable input for {OUT_OF_STOCK.name} on {run_date}")
+
     tables = [dataset for dataset in datasets if not dataset.is_from_service]
     jobs = []
     if tables:
         jobs.append(lambda: export_tables(environment, tables, run_date, attempt))
     if len(tables) < len(datasets):
-        jobs.append(lambda: pull_stock(environment, run_date, run_date))
+        jobs.append(pull)
     run_together(environment.spark, *jobs)
 
 
@@ -47,6 +56,26 @@ def bronze_feeds(lake: Lake, datasets: Sequence[Dataset], run_date: date) -> lis
     return run_each(lake.spark, feed, datasets)
 
 
+def bronze_row_counts(lake: Lake, datasets: Sequence[Dataset], run_date: date) -> DataFrame:
+    """Rows whose ``bronze_rows`` add up to what each ``dataset`` has: exported rows, or objects in landed answers."""
+    tables = [dataset.name for dataset in datasets if not dataset.is_from_service]
+    receipts = [(name, lake.exports(name).receipt(run_date)["rows"]) for name in tables]
+    answers = with_verdict(lake.documents().read([run_date] if len(tables) < len(datasets) else []))
+    objects = answers.select(F.explode("elements").alias("element")).where(json_text.json_type("element") == "object")
+    counted = objects.select(F.lit(OUT_OF_STOCK.name), F.lit(1))
+    return literal_rows(lake.spark, receipts, "dataset string, bronze_rows long").union(counted)
+
+
+def land_records(lake: Lake, records: DataFrame, datasets: Sequence[Dataset]) -> None:
+    """Keep the records of the datasets' files as they came, in place of earlier ones of the same run dates."""
+
+    def land(dataset: Dataset) -> None:
+        landed = lake.landed_records(dataset.name)
+        landed.replace_dates_in(landed.gathered(records.where(F.col("dataset") == dataset.name)))
+
+    run_each(lake.spark, land, datasets)
+
+
 def export_tables(
     environment: Environment, datasets: Sequence[Dataset], run_date: date, attempt: int = 0
 ) -> dict[str, int]:
@@ -101,13 +130,12 @@ def quarantine_responses(lake: Lake, judged: DataFrame) -> None:
     refused.replace(refused.dates_in(judged), refused.gathered(judged.where("verdict != 'accepted'")))
 
 
-def landing_report(lake: Lake, responses: DataFrame, first: date, last: date) -> DataFrame:
-    """For each date of the range: how many responses came, what its bronze folder holds, and the outcome."""
-    days = days_between(first, last)
-    calendar = literal_rows(lake.spark, ([day] for day in days), "ds date")
+def landing_report(responses: DataFrame, documents: DataFrame, first: date, last: date) -> DataFrame:
+    """For each date of the range: how many responses came, which ``documents`` they left, and the outcome."""
+    calendar = literal_rows(responses.sparkSession, ([day] for day in days_between(first, last)), "ds date")
     asked = responses.selectExpr("ds", "1 AS responses")
     sizes = ["json_array_length(body) AS elements", "length(body) AS body_chars"]
-    landed = lake.documents().read(days).selectExpr("ds", "1 AS landed", *sizes)
+    landed = documents.selectExpr("ds", "1 AS landed", *sizes)
     outcome = """CASE
         WHEN responses = 0 THEN 'missing'
         WHEN landed = 0 THEN 'failed'

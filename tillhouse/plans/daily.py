@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.datasets import Dataset
 from tillhouse.environment import Environment
-from tillhouse.plans.bronze import bronze_feeds, land_bronze
-from tillhouse.plans.gold import publish_run_date
+from tillhouse.functions.totals import totals
+from tillhouse.operators.frames import union_all
+from tillhouse.plans.bronze import bronze_feeds, bronze_row_counts, land_bronze
+from tillhouse.plans.gold import publish_run_date, silver_snapshots, warehouse_tables
 from tillhouse.plans.silver import LoadCounts, MissingInput, conform_each, require_inputs
+from tillhouse.quality.profiles import table_measures
 from tillhouse.sources.exports import export_feed
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.dated_table import DatedTable
+from tillhouse.storage.warehouse import Superseded
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +34,8 @@ def run_day(
     Each layer starts when the one before is complete. If an input is missing, ``MissingInput`` is
     raised and nothing passes bronze. After any failure, calling this again does only what is left,
     unless it is told to start ``afresh``. Returns the counts of the datasets that this call loaded.
+
+    If the warehouse is past the date, as in a backfill, the lake is loaded and ``Superseded`` is raised.
     """
     datasets = datasets or environment.datasets
     attempt = Attempt(environment, run_date, afresh)
@@ -52,6 +62,18 @@ def run_landed_day(
     return counts
 
 
+def layer_counts(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> DataFrame:
+    """Each dataset's rows in each layer, whichever attempt put them there, and measures of its warehouse table."""
+    snapshots = silver_snapshots(environment.lake, datasets, run_date)
+    layers = [
+        bronze_row_counts(environment.lake, datasets, run_date),
+        *(rows.select(F.lit(name).alias("dataset"), F.lit(1).alias("silver_rows")) for name, rows in snapshots.items()),
+        table_measures(warehouse_tables(environment, datasets)).withColumnRenamed("row_count", "warehouse_rows"),
+    ]
+    figures = totals("bronze_rows", "silver_rows", "warehouse_rows", "null_cells", "text_chars")
+    return union_all(layers).groupBy("dataset").agg(*figures)
+
+
 class Attempt:
     """One try at a run date, which knows from the lake alone what earlier tries have finished.
 
@@ -94,7 +116,12 @@ class Attempt:
         unfinished = [dataset.name for dataset in datasets if not self.has_loaded(dataset)]
         if unfinished:
             raise MissingInput(f"this run of {self._run_date} hasn't finished {', '.join(unfinished)}")
-        publish_run_date(self._environment, datasets, self._run_date)
+        try:
+            publish_run_date(self._environment, datasets, self._run_date)
+        except Superseded:
+            # No further attempt could do more.
+            self._journal.update({"finished": True})
+            raise
         self._journal.update({"finished": True})
 
     def _has_sealed(self, table: DatedTable) -> bool:

@@ -10,26 +10,48 @@ from pyspark.sql import DataFrame
 
 from tillhouse.datasets import Dataset
 from tillhouse.environment import Environment
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.silver import MissingInput
 from tillhouse.quality.integrity import compare_copies
+from tillhouse.quality.profiles import table_measures
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.warehouse import Superseded
 
 log = logging.getLogger(__name__)
 
 
-def publish_run_date(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> bool:
+def publish_run_date(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> None:
     """Switch the datasets' warehouse tables to the silver snapshots of ``run_date``, all at once.
 
     Every snapshot must be finished. If the warehouse is already past that date, as it is during a
-    backfill, it stays as it is and the result is false.
+    backfill, it stays as it is and ``Superseded`` is raised.
     """
     snapshots = silver_snapshots(environment.lake, datasets, run_date)
     tables = {dataset.warehouse_table: snapshots[dataset.name] for dataset in datasets}
     if len(tables) < len(snapshots):
         raise ValueError("two datasets are set to fill the same warehouse table")
-    published = environment.warehouse.publish(tables, run_date, environment.settings.warehouse_mode)
-    log.info("published %s" if published else "did not publish %s: the warehouse is past that date", run_date)
-    return published
+    if not environment.warehouse.publish(tables, run_date, environment.settings.warehouse_mode):
+        raise Superseded(f"{run_date} wasn't published: the warehouse has come that far in one of {', '.join(tables)}")
+    log.info("published %s", run_date)
+
+
+def switch_run_date(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> DataFrame:
+    """``publish_run_date`` over tables that exist, with each one's run date and rows before and after.
+
+    The rows before are counted after the switch, by a reader who began before it.
+    """
+    warehouse, old_tables = environment.warehouse, warehouse_tables(environment, datasets)
+    old_dates = warehouse.run_dates()
+    publish_run_date(environment, datasets, run_date)
+    new_dates, tables = warehouse.run_dates(), {dataset.name: dataset.warehouse_table for dataset in datasets}
+
+    switched = [(name, table, old_dates[table], new_dates[table]) for name, table in tables.items()]
+    return (
+        literal_rows(environment.spark, switched, "dataset string, warehouse_table string, previous_ds date, ds date")
+        .join(table_measures(old_tables).selectExpr("dataset", "row_count AS previous_rows"), "dataset")
+        .join(table_measures(warehouse_tables(environment, datasets)), "dataset")
+        .select("dataset", "warehouse_table", "previous_ds", "previous_rows", "ds", "row_count")
+    )
 
 
 def verify_run_date(environment: Environment, datasets: Sequence[Dataset], run_date: date) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.datasets import DAY, LONG, TEXT, Dataset, schema_of
+from tillhouse.datasets import DAY, INT, LONG, TEXT, Dataset, schema_of
 from tillhouse.functions.calendar import day_of, week_of
+from tillhouse.operators.rows import row_hash
 from tillhouse.operators.snapshots import merge_versions, newest_states, row_changes, versions
 from tillhouse.session import run_together
 from tillhouse.sources.feed import Feed
@@ -17,7 +19,7 @@ from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.summary import RunningSummary
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Load, Superseded, Warehouse
 
 
 def stored_changes(lake: Lake, dataset: Dataset) -> DatedTable:
@@ -26,23 +28,57 @@ def stored_changes(lake: Lake, dataset: Dataset) -> DatedTable:
 
 
 def load_changes(lake: Lake, warehouse: Warehouse, feed: Feed) -> None:
-    """Send the warehouse only the rows by which each full export differs from the one before.
-
-    They are kept in ``stored_changes``. Dates up to the one that the table holds aren't compared again.
-    """
-    table, changes = feed.dataset.warehouse_table, stored_changes(lake, feed.dataset)
-    held = warehouse.run_dates().get(table)
-    pending = sorted(day for day in feed.dates if held is None or day > held)
+    """Send the warehouse only the rows by which each full export differs from the one before."""
+    store_changes(lake, feed)
+    apply_stored_changes(lake, warehouse, feed.dataset)
+
+
+def store_changes(lake: Lake, feed: Feed) -> None:
+    """Complete ``stored_changes``, whatever the warehouse holds. A date is compared again if it has a new neighbour."""
+    changes = stored_changes(lake, feed.dataset)
+    receipts = _receipts(changes)
+    run_dates = sorted({*feed.dates, *receipts})
+    before = dict(zip(run_dates, [None, *run_dates]))
+    pending = [day for day in run_dates if day not in receipts or receipts[day]["since"] != str(before[day])]
     if not pending:
         return
-    if held and held not in feed.dates:
-        raise ValueError(f"{table} holds run date {held}, whose export is needed to tell what has changed since")
+    compared = sorted({*pending, *map(before.get, pending)} - {None})
+    if lacking := set(compared) - feed.dates:
+        raise ValueError(f"run date {min(lacking)} was loaded, whose export is needed to tell what has changed")
 
-    compared = [held, *pending] if held else pending
     found = row_changes(feed.rows().where(F.col("ds").isin(compared)), compared)
     changes.replace(pending, found.where(F.col("ds").isin(pending)), keep_empty=True)
-    for since, run_date in zip([held, *pending], pending):
-        warehouse.apply_changes(table, changes.read_date(run_date), since, run_date)
+    signed_hash = row_hash(feed.dataset.columns).cast("decimal(20, 0)") * F.expr("if(change_type = 'insert', 1, -1)")
+    digests = dict(changes.read(pending).groupBy("ds").agg(F.sum(signed_hash)).collect())
+    for day in pending:
+        changes.seal([day], since=str(before[day]), digest=int(digests.get(day, 0)))
+
+
+def apply_stored_changes(lake: Lake, warehouse: Warehouse, dataset: Dataset) -> None:
+    """Bring the dataset's table to the last date of ``stored_changes``, in date order.
+
+    Each step stamps the table with the sum of its rows' hashes. A table without the right stamp was filled by another
+    load or from other exports, so changes don't apply to it, and it is built anew from the first date on. If it is
+    past the last date, ``Superseded`` is raised instead.
+    """
+    table, changes = dataset.warehouse_table, stored_changes(lake, dataset)
+    receipts = _receipts(changes)
+    digests = accumulate(receipt["digest"] for receipt in receipts.values())
+    states = [Load(day, f"rows-{digest}") for day, digest in zip(receipts, digests)]
+    if not states:
+        return
+    held = warehouse.loads().get(table)
+    if held not in states:
+        held = states[0]
+        first_rows = changes.read_date(held.run_date).drop("change_type")
+        warehouse.replace({table: first_rows}, held.run_date, goal=states[-1].run_date, stamp=held.stamp)
+    for old, new in pairwise(states[states.index(held) :]):
+        if not warehouse.apply_changes(table, changes.read_date(new.run_date), old.run_date, new.run_date, new.stamp):
+            raise Superseded(f"another job has loaded {table} meanwhile")
+
+
+def _receipts(table: DatedTable) -> dict[date, dict]:
+    return {day: receipt for day in table.dates() if (receipt := table.receipt(day))}
 
 
 def rows_without_key(lake: Lake, dataset: Dataset) -> DatedTable:
@@ -51,40 +87,41 @@ def rows_without_key(lake: Lake, dataset: Dataset) -> DatedTable:
 
 
 def upsert_exports(lake: Lake, warehouse: Warehouse, table: str, feed: Feed) -> None:
-    """Merge full exports, in date order, into a table with one row per key ever seen.
+    """Merge full exports, all in one pass, into a table with one row per key ever seen.
 
     A row has the values of its latest export, ``first_ds`` and ``last_ds``, and ``is_deleted`` if
-    the newest export lacks it. Exports older than the table are left out.
+    the newest export lacks it. Exports older than the table are left out. An export of the
+    table's own date is a correction, and overwrites the values that it brought before.
     """
     (key,) = feed.dataset.key
     held = warehouse.run_dates().get(table)
     pending = sorted(day for day in feed.dates if held is None or day >= held)
     rows = materialize(feed.rows().where(F.col("ds").isin(pending)))
 
-    def merge_in_order() -> None:
-        # Without any export, one merge of nothing still creates the table.
-        for run_date in pending or [held]:
-            _upsert(warehouse, table, rows.where(F.col("ds") == run_date), key, run_date)
+    def merge() -> None:
+        known = None
+        if warehouse.has_table(table):
+            known = warehouse.read(table).withColumnRenamed("last_ds", "ds").drop("is_deleted")
+        newest, merged = max(pending, default=held), newest_states(known, rows, key, corrects=True)
+        flagged = merged.withColumns({"last_ds": F.col("ds"), "is_deleted": F.col("ds") < newest})
+        warehouse.replace({table: flagged.drop("ds")}, newest)
 
     def set_aside() -> None:
         keyless = rows_without_key(lake, feed.dataset)
         keyless.replace(pending, keyless.gathered(rows.where(F.isnull(key))))
 
-    run_together(lake.spark, merge_in_order, set_aside)
-
+    run_together(lake.spark, merge, set_aside)
 
-def _upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: str, run_date: date | None) -> None:
-    known = None
-    if warehouse.has_table(table):
-        known = warehouse.read(table).withColumnRenamed("last_ds", "ds").drop("is_deleted")
-    merged = newest_states(known, rows, key).withColumns({"last_ds": F.col("ds"), "is_deleted": F.col("ds") < run_date})
-    warehouse.publish({table: merged.drop("ds")}, run_date)
 
+def rebuild_history(
+    warehouse: Warehouse, table: str, snapshots: DataFrame, key: str, run_dates: list[date], goal: date | None = None
+) -> None:
+    """Store every version of each key that the snapshots of ``run_dates`` show, in one pass.
 
-def rebuild_history(warehouse: Warehouse, table: str, snapshots: DataFrame, key: str, run_dates: list[date]) -> None:
-    """Store every version of each key that the snapshots of ``run_dates`` show, in one pass."""
+    Raises ``Superseded`` if the history is past those dates, and past the ``goal`` that it will be extended to.
+    """
     history = versions(snapshots.where(F.col("ds").isin(run_dates)), key, run_dates)
-    warehouse.publish({table: _with_current_flag(history)}, max(run_dates, default=None))
+    warehouse.replace({table: _with_current_flag(history)}, max(run_dates, default=None), goal)
 
 
 def extend_history(warehouse: Warehouse, table: str, snapshot: DataFrame, key: str, run_date: date) -> bool:
@@ -99,11 +136,12 @@ def _with_current_flag(history: DataFrame) -> DataFrame:
 
 def stock_history(lake: Lake) -> RunningSummary:
     """Every product and day ever reported out, with the first, last and number of run dates that said so."""
-    reports = schema_of(product_id=LONG, out_day=DAY, ds=DAY)
-    history = schema_of(product_id=LONG, out_day=DAY, first_ds=DAY, last_ds=DAY, run_dates=LONG)
+    reports = schema_of(product_id=LONG, out_day=DAY, ds=DAY, day_no=INT)
+    history = schema_of(product_id=LONG, out_day=DAY, first_ds=DAY, last_ds=DAY, run_dates=LONG, day_no=INT)
     return RunningSummary(
         facts=lake.table("stock_reports_by_run", reports, "week_start"),
         summary=lake.table("stock_history", history, "week_start"),
+        period="day_no",
         keys=["product_id", "out_day"],
         measures=[F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("*").alias("run_dates")],
     )
@@ -115,4 +153,5 @@ def merge_stock_reports(lake: Lake, reports: DataFrame) -> None:
     Run dates may be merged in any order and any number of times. Only the weeks reported on are touched.
     """
     complete = reports.dropna(subset=["product_id", "date"])
-    stock_history(lake).add(complete.withColumns({"out_day": day_of("date"), "week_start": week_of("date")}))
+    days = {"out_day": day_of("date"), "day_no": F.unix_date(day_of("date")), "week_start": week_of("date")}
+    stock_history(lake).add(complete.withColumns(days))

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 # Without a fetch size some databases send a whole result at once. Times have no zone.
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 _DEFAULT_CONNECTIONS = 16
+# The databases in which TRUNCATE is part of the transaction.
+_ROLL_BACK_TRUNCATE = ("jdbc:postgresql:", "jdbc:sqlserver:", "jdbc:derby:")
 
 
 class Database:
@@ -42,9 +44,9 @@ class Database:
     def emptying(self, table: str) -> str:
         """The statement that removes all of a table's rows.
 
-        With the option ``truncate`` it is much cheaper, but not every database can roll that back.
+        TRUNCATE is much cheaper, and is used where it can be rolled back, unless the option ``truncate`` differs.
         """
-        if self._options.get("truncate", "false").lower() == "true":
+        if self._options.get("truncate", str(self._url.startswith(_ROLL_BACK_TRUNCATE))).lower() == "true":
             return self._dialect.getTruncateQuery(checked_table_name(table))
         return f"DELETE FROM {checked_table_name(table)}"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -16,13 +16,14 @@ from tillhouse.session import run_each
 from tillhouse.sources.database import Database
 from tillhouse.sources.key_ranges import leading_id
 from tillhouse.sources.tables import DatabaseTables
-from tillhouse.storage.scratch import temporary_table
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.scratch import materialize, temporary_table
+from tillhouse.storage.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
-RUN_DATES_TABLE = "tillhouse_run_dates"
+LOADS_TABLE = "tillhouse_loads"
 STAGING_TRIES = 3
+READING_TRIES = 3
 
 
 class DatabaseWarehouse(Warehouse):
@@ -34,12 +35,12 @@ class DatabaseWarehouse(Warehouse):
     def __init__(self, database: Database):
         self._database = database
 
-    def run_dates(self) -> dict[str, date | None]:
-        if not self.has_table(RUN_DATES_TABLE):
+    def loads(self) -> dict[str, Load]:
+        if not self.has_table(LOADS_TABLE):
             return {}
         # One row per table.
-        entries = self._database.read(RUN_DATES_TABLE).collect()
-        return {table: run_date and date.fromisoformat(run_date) for table, run_date in entries}
+        entries = self._database.read(LOADS_TABLE).collect()
+        return {table: Load(run_date and date.fromisoformat(run_date), stamp) for table, run_date, stamp in entries}
 
     def has_table(self, table: str) -> bool:
         return self._database.has_table(table)
@@ -50,20 +51,30 @@ class DatabaseWarehouse(Warehouse):
         key = leading_id(whole.schema)
         return tables.read_in_parallel(table, key, self._database.connections) if key else whole
 
-    def _load(self, tables: Mapping[str, DataFrame], run_date: date | None, append: bool) -> None:
+    def read_together(self, tables: Collection[str]) -> dict[str, DataFrame]:
+        """Connections share no transaction, so the tables are copied, and copied again if a load came in between."""
+        for _ in range(READING_TRIES):
+            before = self.loads()
+            copies = run_each(self._database.spark, lambda table: materialize(self.read(table)), tables)
+            after = self.loads()
+            if all(before.get(table) == after.get(table) for table in tables):
+                return dict(zip(tables, copies))
+        raise RuntimeError(f"the tables were loaded while they were read, {READING_TRIES} times")
+
+    def _load(self, tables: Mapping[str, DataFrame], load: Load, append: bool) -> None:
         with self._staged(list(tables.values())) as stages:
             self._create_missing(tables)
             statements = [] if append else [self._database.emptying(table) for table in tables]
             for (table, rows), stage in zip(tables.items(), stages):
-                statements += [self._insertion(table, stage, rows.columns), *_recording(table, run_date)]
+                statements += [self._insertion(table, stage, rows.columns), *_recording(table, load)]
             self._database.transact(statements)
 
-    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date | None) -> None:
+    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, load: Load) -> None:
         # Databases can't hash on a null-safe comparison, so each pattern of nulls gets its own statement.
         null_patterns = deletes.select(*(F.isnull(quoted(name)) for name in deletes.columns)).distinct().collect()
         with self._staged([deletes, inserts]) as (deleted, inserted):
             statements = [self._deletion(table, deleted, dict(zip(deletes.columns, nulls))) for nulls in null_patterns]
-            statements += [self._insertion(table, inserted, inserts.columns), *_recording(table, run_date)]
+            statements += [self._insertion(table, inserted, inserts.columns), *_recording(table, load)]
             self._database.transact(statements)
 
     @contextmanager
@@ -72,6 +83,8 @@ class DatabaseWarehouse(Warehouse):
         made: list[str] = []
 
         def compute_and_stage(rows: DataFrame) -> str:
+            if _is_file_scan(rows):
+                return self._stage(rows, made)
             # Otherwise the few tasks that hold a connection would also have to compute the rows.
             with temporary_table(rows) as computed:
                 return self._stage(computed, made)
@@ -95,8 +108,9 @@ class DatabaseWarehouse(Warehouse):
         raise RuntimeError(f"the row count of a staging table was wrong {STAGING_TRIES} times")
 
     def _create_missing(self, tables: Mapping[str, DataFrame]) -> None:
-        if not self.has_table(RUN_DATES_TABLE):
-            self._database.transact([f"CREATE TABLE {RUN_DATES_TABLE} (table_name VARCHAR(255), run_date VARCHAR(10))"])
+        if not self.has_table(LOADS_TABLE):
+            columns = "table_name VARCHAR(255), run_date VARCHAR(10), stamp VARCHAR(64)"
+            self._database.transact([f"CREATE TABLE {LOADS_TABLE} ({columns})"])
         for table, rows in tables.items():
             if not self.has_table(table):
                 self._database.append(table, rows.limit(0))
@@ -113,9 +127,13 @@ class DatabaseWarehouse(Warehouse):
         return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {' AND '.join(conditions)})"
 
 
-def _recording(table: str, run_date: date | None) -> list[str]:
-    value = f"'{run_date.isoformat()}'" if run_date else "NULL"
+def _is_file_scan(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().children().isEmpty() and bool(rows.inputFiles())
+
+
+def _recording(table: str, load: Load) -> list[str]:
+    run_date, stamp = f"'{load.run_date.isoformat()}'" if load.run_date else "NULL", load.stamp.replace("'", "''")
     return [
-        f"DELETE FROM {RUN_DATES_TABLE} WHERE table_name = '{table}'",
-        f"INSERT INTO {RUN_DATES_TABLE} VALUES ('{table}', {value})",
+        f"DELETE FROM {LOADS_TABLE} WHERE table_name = '{table}'",
+        f"INSERT INTO {LOADS_TABLE} VALUES ('{table}', {run_date}, '{stamp}')",
     ]

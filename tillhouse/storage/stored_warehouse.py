@@ -17,7 +17,7 @@ from tillhouse.operators.rows import without_rows
 from tillhouse.session import run_each
 from tillhouse.sources.key_ranges import leading_id
 from tillhouse.storage.folders import Folder, Journal
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Load, Warehouse
 
 _PART, _COPY = "table_part", "part_copy"
 
@@ -41,9 +41,11 @@ class StoredWarehouse(Warehouse):
         self._folder = folder
         self._journal = Journal(folder / "_journal")
 
-    def run_dates(self) -> dict[str, date | None]:
-        entries = self._journal.state().items()
-        return {table: entry["run_date"] and date.fromisoformat(entry["run_date"]) for table, entry in entries}
+    def loads(self) -> dict[str, Load]:
+        return {
+            table: Load(entry["run_date"] and date.fromisoformat(entry["run_date"]), entry.get("stamp", ""))
+            for table, entry in self._journal.state().items()
+        }
 
     def has_table(self, table: str) -> bool:
         return table in self._journal.state()
@@ -52,25 +54,24 @@ class StoredWarehouse(Warehouse):
         return self.read_together([table])[table]
 
     def read_together(self, tables: Collection[str]) -> dict[str, DataFrame]:
-        """The tables as they were at one and the same moment."""
         entries = self._journal.state()
         return {table: self._read_parts(table, entries[table], entries[table]["parts"]) for table in tables}
 
-    def _load(self, tables: Mapping[str, DataFrame], run_date: date | None, append: bool) -> None:
+    def _load(self, tables: Mapping[str, DataFrame], load: Load, append: bool) -> None:
         entries = self._journal.state()
         for table in tables.keys() & entries.keys():
             _require_columns(table, StructType.fromJson(entries[table]["schema"]), tables[table])
 
-        def load(table: str) -> tuple[str, dict]:
+        def write(table: str) -> tuple[str, dict]:
             parts = entries[table]["parts"] if table in entries else {}
             kept, part = (parts, f"added-{len(parts)}") if append else ({}, "whole")
             copy = "green" if parts.get(part) == "blue" else "blue"
             tables[table].write.mode("overwrite").parquet(self._path(table, part, copy))
-            return table, _entry(tables[table].schema, run_date, {**kept, part: copy})
+            return table, _entry(tables[table].schema, load, {**kept, part: copy})
 
-        self._journal.update(dict(run_each(self._spark, load, tables)))
+        self._journal.update(dict(run_each(self._spark, write, tables)))
 
-    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date | None) -> None:
+    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, load: Load) -> None:
         entry = self._journal.state()[table]
         prefix, part_of_row = _division(deletes.schema)
         parts, kept = entry["parts"], {}
@@ -83,7 +84,7 @@ class StoredWarehouse(Warehouse):
         before = self._read_parts(table, entry, parts.keys() - kept.keys())
         after = without_rows(before, deletes).unionByName(inserts).withColumn(_PART, part_of_row)
         written = self._write_spare_copies(table, after, parts)
-        self._journal.update({table: _entry(before.schema, run_date, kept | written)})
+        self._journal.update({table: _entry(before.schema, load, kept | written)})
 
     def _write_spare_copies(self, table: str, rows: DataFrame, in_use: Mapping[str, str]) -> dict[str, str]:
         """Write each part that ``rows`` has to its folder that isn't in use, and return those by part."""
@@ -109,8 +110,9 @@ def _require_columns(table: str, definition: StructType, rows: DataFrame) -> Non
         raise ValueError(f"the new rows of {table} lack {', '.join(lost)}, or have another type there")
 
 
-def _entry(schema: StructType, run_date: date | None, parts: Mapping[str, str]) -> dict:
-    return {"run_date": run_date and run_date.isoformat(), "schema": schema.jsonValue(), "parts": parts}
+def _entry(schema: StructType, load: Load, parts: Mapping[str, str]) -> dict:
+    run_date = load.run_date and load.run_date.isoformat()
+    return {"run_date": run_date, "stamp": load.stamp, "schema": schema.jsonValue(), "parts": parts}
 
 
 def _division(matched: StructType) -> tuple[str, Column]:

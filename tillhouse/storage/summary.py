@@ -6,29 +6,45 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import new_rows
 from tillhouse.storage.dated_table import DatedTable
+from tillhouse.storage.rewrites import growing
 
 
 @dataclass(frozen=True)
 class RunningSummary:
     """``summary`` holds ``measures`` by ``keys`` over the distinct rows kept in ``facts``.
 
-    Both tables have the same date column, and no group spans two dates. Facts are only ever added
-    and the summary is only ever derived from them, so repeating ``add`` mends any interruption.
+    Both tables have the same date column, and an integer ``period`` that divides a date further, such as the hour.
+    No group spans two periods. Facts are only ever added and the summary is only ever derived from them, so repeating
+    ``add`` mends any interruption.
     """
 
     facts: DatedTable
     summary: DatedTable
+    period: str
     keys: Sequence[Column | str]
     measures: Sequence[Column]
 
     def add(self, rows: DataFrame) -> None:
-        """Store the rows that are new and work out the summary again, for their dates alone."""
-        dates = self.facts.dates_in(rows)
-        self.facts.append_new(rows, dates)
-        totals = self.facts.read(dates).groupBy(self.facts.column, *self.keys).agg(*self.measures)
-        self.summary.replace_dates_in(self.summary.gathered(totals))
+        """Store the rows that are new and work out the summary again, for their periods alone."""
+        # The calendar bounds the number of periods.
+        touched = rows.select(self.facts.column, self.period).distinct().collect()
+        if not touched:
+            return
+        dates = {day for day, _ in touched}
+        is_touched = F.expr(f"{self.period} IN ({', '.join(str(period) for _, period in touched)})")
+        with growing(dates, self.facts):
+            self.facts.append(new_rows(rows, self.facts.read(dates).where(is_touched)), order=[self.period])
+
+        # A date whose summary was lost while it was being replaced is worked out in full.
+        summed = dates.intersection(self.summary.dates())
+        facts = self.facts.read(summed).where(is_touched).unionByName(self.facts.read(dates - summed))
+        totals = facts.groupBy(self.facts.column, self.period, *self.keys).agg(*self.measures)
+        untouched = self.summary.read(summed).where(~is_touched)
+        self.summary.replace_dates_in(self.summary.gathered(totals.unionByName(untouched)))
 
     def read(self) -> DataFrame:
-        return self.summary.read().drop(self.summary.column)
+        return self.summary.read().drop(self.summary.column, self.period)

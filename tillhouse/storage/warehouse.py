@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from datetime import date
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -24,12 +26,27 @@ class TableExists(RuntimeError):
     """A table was to be published for the first time, but is there already."""
 
 
+class Superseded(RuntimeError):
+    """A run date wasn't published, because the warehouse is past it."""
+
+
+class Load(NamedTuple):
+    """What a table holds. The ``stamp`` is new with every load, unless the loader names the content with it."""
+
+    run_date: date | None
+    stamp: str
+
+    @classmethod
+    def of(cls, run_date: date | None, stamp: str | None = None) -> Load:
+        return cls(run_date, stamp or uuid.uuid4().hex)
+
+
 class Warehouse(ABC):
-    """Each table remembers the run date that it holds. One application writes a table at a time."""
+    """Each table remembers the load that it holds. One application writes a table at a time."""
 
     @abstractmethod
-    def run_dates(self) -> dict[str, date | None]:
-        """The tables published so far, with the run date that each holds."""
+    def loads(self) -> dict[str, Load]:
+        """The tables published so far, with the last load of each."""
 
     @abstractmethod
     def has_table(self, table: str) -> bool:
@@ -40,16 +57,20 @@ class Warehouse(ABC):
         """The table's current rows."""
 
     @abstractmethod
-    def _load(self, tables: Mapping[str, DataFrame], run_date: date | None, append: bool) -> None:
+    def read_together(self, tables: Collection[str]) -> dict[str, DataFrame]:
+        """The tables as they were at one and the same moment, even if they are switched while being read."""
+
+    @abstractmethod
+    def _load(self, tables: Mapping[str, DataFrame], load: Load, append: bool) -> None:
         """Load the rows out of readers' sight, then switch all the tables and their run dates in one step."""
 
     @abstractmethod
-    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, run_date: date | None) -> None:
-        """Delete the rows that equal one of ``deletes`` in its columns, insert, and record the run date, at once."""
+    def _change(self, table: str, deletes: DataFrame, inserts: DataFrame, load: Load) -> None:
+        """Delete the rows that equal one of ``deletes`` in its columns, insert, and record the load, at once."""
 
-    def read_together(self, tables: Collection[str]) -> dict[str, DataFrame]:
-        """The current rows of several tables."""
-        return {table: self.read(table) for table in tables}
+    def run_dates(self) -> dict[str, date | None]:
+        """The tables published so far, with the run date that each holds."""
+        return {table: load.run_date for table, load in self.loads().items()}
 
     def publish(
         self, tables: Mapping[str, DataFrame], run_date: date | None = None, mode: Mode = Mode.OVERWRITE
@@ -62,17 +83,31 @@ class Warehouse(ABC):
         names = [checked_table_name(table) for table in tables]
         if mode == Mode.ERROR and (existing := [table for table in names if self.has_table(table)]):
             raise TableExists(f"the warehouse already has {', '.join(existing)}")
-        newest = max(filter(None, map(self.run_dates().get, names)), default=None)
+        newest = self._newest(names)
         if run_date and newest and (newest >= run_date if mode == Mode.APPEND else newest > run_date):
             return False
-        self._load(tables, run_date, append=mode == Mode.APPEND)
+        self._load(tables, Load.of(run_date), append=mode == Mode.APPEND)
         return True
 
+    def replace(
+        self, tables: Mapping[str, DataFrame], run_date: date | None, goal: date | None = None, stamp: str | None = None
+    ) -> None:
+        """Replace the rows of all ``tables`` at once, or raise ``Superseded`` if one holds a later run date.
+
+        A table that is built anew, step by step, may go back in time if it isn't past the ``goal`` of those steps.
+        """
+        newest, goal = self._newest([checked_table_name(table) for table in tables]), goal or run_date
+        if newest and (goal is None or newest > goal):
+            raise Superseded(f"{', '.join(tables)} can't go back from run date {newest} to {goal}")
+        self._load(tables, Load.of(run_date, stamp), append=False)
+
     def upsert(self, table: str, rows: DataFrame, key: str) -> None:
         """Put ``rows`` into an existing table, each in place of any row with the same ``key``."""
-        self._change(table, rows.select(key), rows, self.run_dates().get(table))
+        self._change(table, rows.select(key), rows, Load.of(self.run_dates().get(table)))
 
-    def apply_changes(self, table: str, changes: DataFrame, since: date | None, run_date: date) -> bool:
+    def apply_changes(
+        self, table: str, changes: DataFrame, since: date | None, run_date: date, stamp: str | None = None
+    ) -> bool:
         """Bring a table from run date ``since``, None for an empty one, to ``run_date``.
 
         ``changes`` has the table's columns and ``change_type``, ``insert`` or ``delete``. If the
@@ -84,7 +119,12 @@ class Warehouse(ABC):
         if held != since:
             raise ValueError(f"{table} holds run date {held}, but these are the changes since {since}")
         inserts = changes.where("change_type = 'insert'").drop("change_type")
+        deletes = changes.where("change_type = 'delete'").drop("change_type")
         if since is None:
-            return self.publish({table: inserts}, run_date)
-        self._change(table, changes.where("change_type = 'delete'").drop("change_type"), inserts, run_date)
+            self.replace({table: inserts}, run_date, stamp=stamp)
+        else:
+            self._change(table, deletes, inserts, Load.of(run_date, stamp))
         return True
+
+    def _newest(self, tables: Collection[str]) -> date | None:
+        return max(filter(None, map(self.run_dates().get, tables)), default=None)
