@@ -5,16 +5,23 @@ from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.made_up_shop import SCHEMAS, awkward_rows, write_table
-from tests.support import assert_matches_sql, bag, sql_rows
-from tillhouse.datasets import OUT_OF_STOCK, SHOP_DATASETS
+from tests.support import FRIDAY, assert_matches_sql, bag, frame, sql_rows
+from tillhouse.datasets import AISLES, OUT_OF_STOCK, SHOP_DATASETS
+from tillhouse.environment import Environment
+from tillhouse.plans.gold import warehouse_tables
+from tillhouse.plans.silver import store_snapshot
 from tillhouse.quality.landings import quarantined_records
-from tillhouse.quality.profiles import snapshot_measures
-from tillhouse.queries import quality_sql, streams_sql
+from tillhouse.quality.profiles import rows_side_by_side, snapshot_measures
+from tillhouse.queries import quality_sql, silver_sql, streams_sql
+from tillhouse.settings import Settings
 from tillhouse.sources.tables import StoredTables
 from tillhouse.storage.stored_warehouse import StoredWarehouse
 from tillhouse.streaming import sales, silver
+from tillhouse.streaming import warehouse as run_dates
+from tillhouse.streaming.arrivals import add_to_silver
 from tillhouse.streaming.batches import for_each_batch
 
 INSTALMENTS = 3
@@ -37,9 +44,7 @@ def run_in_instalments(spark, tmp_path, monkeypatch):
         instalments = defaultdict(list)
         for table in tables:
             for row in rows[table]:
-                # The records of a CSV file come together.
-                number = -row[0] % INSTALMENTS if table == "landed_csv" else pick.randrange(INSTALMENTS)
-                instalments[table, number].append(row)
+                instalments[table, pick.randrange(INSTALMENTS)].append(row)
 
         def catch_up():
             start(*(StoredTables(spark, inbox).stream(table, SCHEMAS[table]) for table in tables)).awaitTermination()
@@ -51,7 +56,7 @@ def run_in_instalments(spark, tmp_path, monkeypatch):
                 catch_up()
                 continue
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-                for module in (sales, silver):
+                for module in (sales, silver, run_dates):
                     patch.setattr(module, "for_each_batch", crash_after_loading)
                 catch_up()
 
@@ -65,11 +70,40 @@ def test_exports(lake, run_in_instalments, awkward_tables):
     assert_matches_sql(quarantined_records(lake), quality_sql.FAULTY_RECORDS, awkward_tables)
 
 
+def test_run_dates_are_sealed_when_ready_and_the_newest_reaches_the_warehouse(lake, run_in_instalments, awkward_tables):
+    environment = Environment(lake.spark, Settings(lake_root=lake.root.path))
+    run_in_instalments(lambda *both: run_dates.stream_run_dates(*both, environment), "landed_csv", "stock_responses")
+
+    ready = sorted(day for (day,) in sql_rows(silver_sql.READY_DATES, awkward_tables))
+    assert list(filter(lake.silver(AISLES).is_sealed, lake.silver(AISLES).dates())) == ready
+    assert set(environment.warehouse.run_dates().values()) == {ready[-1]}
+    tables = warehouse_tables(environment, environment.datasets)
+    published = rows_side_by_side({name: rows.withColumn("ds", F.lit(ready[-1])) for name, rows in tables.items()})
+    assert_matches_sql(published, streams_sql.NEWEST_READY_ROWS, awkward_tables)
+
+
+def test_late_rows_reopen_a_sealed_snapshot(spark, lake):
+    store_snapshot(lake, AISLES, frame(spark, [(1, "tea")], AISLES.schema), FRIDAY)
+    add_to_silver(lake, AISLES, frame(spark, [(2, "jam", FRIDAY)], "aisle_id long, aisle string, ds date"), [FRIDAY])
+    assert not lake.silver(AISLES).is_sealed(FRIDAY)
+    lake.silver(AISLES).seal([FRIDAY], attempt=2)
+    assert lake.silver(AISLES).receipt(FRIDAY) == {"attempt": 2}
+
+
+def test_batches_are_bounded_and_read_once(spark, lake, tmp_path):
+    for number in range(3):
+        write_table(tmp_path / "shop_aisles.parquet" / f"{number}.parquet", "shop_aisles", [(number, "tea")] * 5)
+    stream = StoredTables(spark, tmp_path).stream("shop_aisles", AISLES.schema, bytes_per_batch=1)
+    query = for_each_batch(stream, lake.stream_progress("probe"), lambda batch: batch.union(batch).collect())
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [5, 5, 5]
+
+
 def test_stock_reports(lake, run_in_instalments, awkward_tables):
     run_in_instalments(lambda responses: silver.stream_stock_reports(responses, lake), "stock_responses")
     reports = silver.stock_reports(lake).read().select(*OUT_OF_STOCK.columns)
     assert_matches_sql(reports, streams_sql.DISTINCT_STOCK_REPORTS, awkward_tables)
-    quarantined = lake.rejects(OUT_OF_STOCK).read().where("element_no IS NULL").select("response_id", "reason")
+    quarantined = lake.refused_responses().read().select("response_id", "verdict")
     refused = f"SELECT response_id, verdict FROM ({quality_sql.RESPONSE_VERDICTS}) WHERE verdict != 'accepted'"
     assert bag(quarantined) == bag(sql_rows(refused, awkward_tables))
 

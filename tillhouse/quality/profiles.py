@@ -39,6 +39,28 @@ def snapshot_measures(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     return _row_measures(snapshots, "ds").groupBy("dataset", "ds").agg(*_sums("silver_rows"))
 
 
+def rows_side_by_side(snapshots: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all datasets in one table, for comparing layers: ``dataset``, ``ds`` and three columns.
+
+    ``numbers`` is the integers joined by commas, with nothing for a null. ``name`` and ``moment`` are the first text
+    and the first time, or null where the dataset has none.
+    """
+
+    def reshaped(dataset: str, rows: DataFrame) -> DataFrame:
+        integers = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType))
+        numbers = ", ".join(f"string({name})" for name in integers)
+        first = {field.dataType: quoted(field.name) for field in reversed(rows.schema.fields)}
+        return rows.selectExpr(
+            f"{string_literal(dataset)} AS dataset",
+            "ds",
+            f"array_join(array({numbers}), ',', '') AS numbers",
+            f"string({first.get(TEXT, 'NULL')}) AS name",
+            f"CAST({first.get(TIME, 'NULL')} AS TIMESTAMP_NTZ) AS moment",
+        )
+
+    return union_all(reshaped(dataset, rows) for dataset, rows in snapshots.items())
+
+
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, the exact number of distinct values, the range, and the longest text."""
     cells, columns = _cells(tables)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import temporary_table
 
 
 def for_each_batch(
@@ -16,7 +17,13 @@ def for_each_batch(
     """Start the stream where ``progress`` says that it stopped.
 
     It looks for input ``every`` so often, such as ``"5 minutes"``, or else ends once it has caught up.
+    Each batch is stored before it is loaded, so the source is read once however often ``load`` uses it.
     """
+
+    def store_and_load(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_table(batch) as stored:
+            load(stored)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: load(batch))
+    writer = stream.writeStream.foreachBatch(store_and_load)
     return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillhouse.datasets import LONG, ORDERS, TIME, schema_of
+from tillhouse.datasets import INT, LONG, ORDERS, TIME, schema_of
 from tillhouse.functions.calendar import day_of, hour_of
 from tillhouse.functions.totals import total
 from tillhouse.operators.frames import lookup, union_all
 from tillhouse.session import run_together
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.rewrites import growing
 from tillhouse.storage.summary import RunningSummary
 from tillhouse.streaming.batches import for_each_batch
 
@@ -21,10 +25,11 @@ _PRODUCT_DAY = ["product_id", "out_day"]
 
 def hourly_sales(lake: Lake) -> RunningSummary:
     """Distinct lines and their units per store and clock hour."""
-    totals = schema_of(store_id=LONG, hour_start=TIME, line_count=LONG, units=LONG)
+    totals = schema_of(store_id=LONG, hour_start=TIME, line_count=LONG, units=LONG, hour_no=INT)
     return RunningSummary(
-        facts=lake.table("order_lines_seen", ORDERS.schema, "order_day"),
+        facts=lake.table("order_lines_seen", StructType([*ORDERS.schema, totals["hour_no"]]), "order_day"),
         summary=lake.table("hourly_store_sales", totals, "order_day"),
+        period="hour_no",
         keys=["store_id", hour_of("order_date").alias("hour_start")],
         measures=[F.count("*").alias("line_count"), total("quantity").alias("units")],
     )
@@ -33,6 +38,7 @@ def hourly_sales(lake: Lake) -> RunningSummary:
 def stream_hourly_sales(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_sales`` current. A resent line doesn't count again, and a late one corrects its own hour."""
     dated = orders.where("order_date IS NOT NULL").withColumn("order_day", day_of("order_date"))
+    dated = dated.withColumn("hour_no", 24 * F.unix_date("order_day") + F.hour("order_date"))
     return for_each_batch(dated, lake.stream_progress("hourly_store_sales"), hourly_sales(lake).add, every)
 
 
@@ -51,6 +57,10 @@ def stream_stockout_alerts(
 
     def load(events: DataFrame) -> None:
         days = alerts.dates_in(events)
+        with growing(days, alerts, sales_seen, reports_seen):
+            match(events, days)
+
+    def match(events: DataFrame, days: list[date]) -> None:
         new_sales = events.where("is_sale").drop("is_sale")
         new_reports = events.where("NOT is_sale").select(*_PRODUCT_DAY)
         all_reports = new_reports.unionByName(reports_seen.read(days))

@@ -6,19 +6,19 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import OUT_OF_STOCK, Dataset
 from tillhouse.functions.calendar import week_of
 from tillhouse.operators.snapshots import newest_states
 from tillhouse.session import run_together
-from tillhouse.sources.csv_records import RecordParser, rejected, sound_files
 from tillhouse.sources.stock_responses import parse_responses
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.rewrites import add_new_rows
 from tillhouse.storage.scratch import temporary_table
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.arrivals import add_records, quarantine_answers
 from tillhouse.streaming.batches import for_each_batch
 
 
@@ -27,35 +27,10 @@ def stream_exports(
 ) -> StreamingQuery:
     """Add each file's typed rows to the snapshot of its dataset and run date, and its faults to the rejects.
 
-    Files may come in any order, but each must come whole, with its header. The stream can't know
-    whether another file is on its way, so whoever does must ``seal`` a snapshot before it is published.
+    Records may come in any order. The snapshots are left unsealed, as another file may be on its way.
+    ``stream_run_dates`` also takes the stock answers, and seals and publishes the dates that are ready.
     """
-    parser, known = RecordParser(datasets), {dataset.name: dataset for dataset in datasets}
-
-    def store(parsed: DataFrame) -> None:
-        arrivals = parsed.groupBy("dataset").agg(
-            F.expr("collect_set(CASE WHEN _is_row THEN ds END)"),
-            F.expr("collect_set(CASE WHEN reason IS NOT NULL THEN ds END)"),
-        )
-        appends = []
-        for name, row_dates, reject_dates in arrivals.collect():
-            own = parsed.where(F.col("dataset") == name)
-            if row_dates:
-                rows = own.where("_is_row").selectExpr("ds", *parser.columns_of(known[name]))
-                appends.append(partial(lake.silver(known[name]).append_new, rows, row_dates))
-            if reject_dates:
-                appends.append(partial(lake.record_rejects(name).append_new, rejected(own), reject_dates))
-        run_together(lake.spark, *appends)
-
-    def load(batch: DataFrame) -> None:
-        text_of_rejects = F.expr("CASE WHEN reason IS NOT NULL THEN raw_text END")
-        with (
-            temporary_table(sound_files(batch, datasets)) as sound,
-            temporary_table(parser.parse(batch, sound).withColumn("raw_text", text_of_rejects)) as parsed,
-        ):
-            store(parsed)
-
-    return for_each_batch(records, lake.stream_progress("exports"), load, every)
+    return for_each_batch(records, lake.stream_progress("exports"), partial(add_records, lake, datasets), every)
 
 
 def stock_reports(lake: Lake) -> DatedTable:
@@ -65,17 +40,12 @@ def stock_reports(lake: Lake) -> DatedTable:
 
 def stream_stock_reports(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each new report to ``stock_reports``, and refused responses and faulty elements to the rejects."""
-    reports, rejects = stock_reports(lake), lake.rejects(OUT_OF_STOCK)
+    reports = stock_reports(lake)
 
     def load(batch: DataFrame) -> None:
         with temporary_table(parse_responses(batch)) as parsed:
             rows = parsed.where("_is_row").withColumn(reports.column, week_of("date"))
-            faults = parsed.where("reason IS NOT NULL")
-            run_together(
-                lake.spark,
-                lambda: reports.append_new(rows, reports.dates_in(rows)),
-                lambda: rejects.append_new(faults, rejects.dates_in(faults)),
-            )
+            run_together(lake.spark, lambda: add_new_rows(reports, rows), lambda: quarantine_answers(lake, parsed))
 
     return for_each_batch(responses, lake.stream_progress("stock_reports"), load, every)
 
@@ -90,7 +60,7 @@ def stream_newest_states(
 
     def load(batch: DataFrame) -> None:
         if not warehouse.has_table(table):
-            warehouse.publish({table: newest_states(None, batch, key)})
+            warehouse.replace({table: newest_states(None, batch, key)}, run_date=None)
             return
         known = warehouse.read(table).join(batch.select(key).distinct(), key, "left_semi")
         with temporary_table(newest_states(known, batch, key)) as states:
