@@ -37,6 +37,16 @@ def test_a_date_without_an_answer_fails_unless_the_service_is_left_out(lake):
     assert lake.documents().dates() == [FRIDAY]
     assert main(["run", "--date", "2021-11-20"]) == 1
     assert main(["run", "--date", "2021-11-20", "--only", "aisles"]) == 0
+    assert main(["run", "--date", "2021-11-19", "--only", "aisles"]) == 3
+
+
+def test_an_inbox_is_loaded_and_maintenance_names_the_expired_snapshots(lake, tmp_path, capsys):
+    (tmp_path / "aisles").mkdir()
+    for day in (FRIDAY, SATURDAY):
+        (tmp_path / "aisles" / f"{day}.csv").write_text("aisle_id,aisle\n2,jam\n")
+    assert main(["inbox", str(tmp_path)]) == main(["maintain"]) == 0
+    assert capsys.readouterr().out.split() == [lake.silver(AISLES).folder_of(FRIDAY).path]
+    assert lake.silver(AISLES).dates() == [FRIDAY, SATURDAY]
 
 
 def test_delivered_files_are_adopted_for_the_dates_that_have_them(lake, tmp_path):

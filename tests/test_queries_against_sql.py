@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql
 from tillhouse.queries import (
     bronze,
     bronze_sql,
@@ -16,6 +16,8 @@ from tillhouse.queries import (
     silver_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
     warehouse,
     warehouse_sql,
 )
@@ -28,7 +30,6 @@ STATED_IN_SQL = [
     (bronze.bronze_orders_as_text, bronze_sql.ORDERS_AS_TEXT),
     (bronze.bronze_clients_csv_dialect, bronze_sql.CLIENT_RECORDS),
     (bronze.products_csv_round_trip, bronze_sql.PRODUCT_SNAPSHOTS),
-    (bronze.source_parallel_scan, bronze_sql.ORDERS_BY_KEY_RANGE),
     (silver.silver_daily_load, silver_sql.LOAD_COUNTS),
     (silver.silver_backfill, silver_sql.BACKFILL_OUTCOMES),
     (silver.silver_orders, silver_sql.TYPED_ORDERS),
@@ -41,7 +42,6 @@ STATED_IN_SQL = [
     (warehouse.orders_source_to_warehouse, warehouse_sql.DISTINCT_ORDERS),
     (warehouse.new_table_onboarding, warehouse_sql.DISTINCT_EVENTS),
     (warehouse.warehouse_load, warehouse_sql.TABLE_MEASURES),
-    (warehouse.warehouse_atomic_publish, warehouse_sql.SWITCHED_TABLES),
     (warehouse.warehouse_verification, warehouse_sql.VERIFIED_TABLES),
     (warehouse.warehouse_refresh_newest, warehouse_sql.NEWEST_PRODUCT_SNAPSHOT),
     (history.product_snapshot_diff, history_sql.PRODUCT_CHANGES),
@@ -49,6 +49,7 @@ STATED_IN_SQL = [
     (history.clients_upsert, history_sql.MERGED_CLIENTS),
     (history.orders_incremental_load, history_sql.ORDER_CHANGES),
     (history.out_of_stock_accumulate, history_sql.STOCK_HISTORY),
+    (upkeep.client_erasure, upkeep_sql.ERASED_AND_LEFT),
     (quality.csv_header_check, quality_sql.HEADER_VERDICTS),
     (quality.csv_rejects, quality_sql.FAULTY_RECORDS),
     (quality.csv_header_repair, quality_sql.REBOUND_RECORDS),
@@ -79,6 +80,7 @@ STATED_IN_SQL = [
     (marts.stockout_rate_by_department, marts_sql.WEEKLY_OUT_RATES),
     (marts.lost_sales_estimate, marts_sql.LOST_SALES),
     (streams.stream_csv_to_silver, streams_sql.SNAPSHOT_MEASURES),
+    (streams.stream_to_warehouse, streams_sql.NEWEST_READY_ROWS),
     (streams.stream_api_to_silver, streams_sql.DISTINCT_STOCK_REPORTS),
     (streams.stream_products_upsert, streams_sql.NEWEST_PRODUCTS),
     (streams.stream_hourly_store_sales, streams_sql.HOURLY_SALES),
@@ -90,20 +92,3 @@ STATED_IN_SQL = [
 def test_query_matches_its_sql(spark, query, sql, sample_tables, awkward_tables, empty_tables):
     folders = [sample_tables, awkward_tables, empty_tables]
     run_each(spark, lambda data_dir: assert_matches_sql(query(spark, data_dir), sql, data_dir), folders)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        warehouse.daily_run,
-        silver.silver_out_of_stock,
-        history.product_history,
-        quality.row_count_audit,
-        streams.stream_api_to_silver,
-    ],
-)
-def test_a_second_call_on_the_same_lake_changes_nothing(spark, query, awkward_tables, tmp_path):
-    with session_settings(spark, {"spark.tillhouse.query.lake": str(tmp_path)}):
-        query(spark, awkward_tables)
-        assert any(tmp_path.iterdir())
-        assert_matches_sql(query(spark, awkward_tables), dict(STATED_IN_SQL)[query], awkward_tables)

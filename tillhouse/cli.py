@@ -11,20 +11,29 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillhouse.datasets import Dataset
+from tillhouse.datasets import CLIENTS, RECORD_SCHEMA, RESPONSE_SCHEMA, Dataset
 from tillhouse.environment import Environment
 from tillhouse.functions.calendar import days_between
 from tillhouse.plans.bronze import bronze_feeds, export_tables, pull_stock
 from tillhouse.plans.daily import run_day, run_landed_day
+from tillhouse.plans.erasure import erase_deleted_clients
 from tillhouse.plans.gold import publish_run_date, verify_run_date
-from tillhouse.plans.silver import MissingInput, load_silver
+from tillhouse.plans.maintenance import maintain_silver
+from tillhouse.plans.silver import MissingInput, load_deliveries, load_silver
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import start_session
 from tillhouse.settings import PREFIX, Settings
 from tillhouse.sources.deliveries import delivered_feeds
+from tillhouse.sources.tables import StoredTables
+from tillhouse.storage.folders import Folder
+from tillhouse.storage.warehouse import Superseded
+from tillhouse.streaming.warehouse import stream_run_dates
 
 log = logging.getLogger(__name__)
 
+# The exit statuses. The last means that the lake is loaded, but the warehouse is past the run date.
+SUCCEEDED, FAILED, SUPERSEDED = 0, 1, 3
+
 _PROPERTY = re.compile(r"(?P<key>[^\s=]+)\s*=?\s*(?P<value>.*)")
 
 
@@ -54,7 +63,8 @@ class Commands:
 
     def publish(self, run_date: date) -> bool:
         """Switch the warehouse to a date's silver snapshots."""
-        return publish_run_date(self._environment, self._datasets(), run_date)
+        publish_run_date(self._environment, self._datasets(), run_date)
+        return True
 
     def verify(self, run_date: date) -> bool:
         """Check that the warehouse holds exactly a date's silver snapshots."""
@@ -79,25 +89,58 @@ class Commands:
         return [dataset for name, dataset in datasets.items() if name in (self._options.only or datasets)]
 
 
+class LakeCommands:
+    """The commands that concern all run dates."""
+
+    def __init__(self, environment: Environment, options: argparse.Namespace):
+        self._environment = environment
+        self._options = options
+
+    def inbox(self) -> None:
+        """Load silver from all files <dataset>/<run date> in a folder."""
+        environment = self._environment
+        load_deliveries(environment.lake, Folder(environment.spark, self._options.folder), environment.datasets)
+
+    def stream(self) -> None:
+        """Follow the tables landed_csv and stock_responses in a folder, and publish each date once it is complete."""
+        tables = StoredTables(self._environment.spark, self._options.folder)
+        streams = tables.stream("landed_csv", RECORD_SCHEMA), tables.stream("stock_responses", RESPONSE_SCHEMA)
+        stream_run_dates(*streams, self._environment, self._options.every).awaitTermination()
+
+    def maintain(self) -> None:
+        """Merge the small files of the silver snapshots that stay, and print the folders of the expired ones."""
+        environment = self._environment
+        maintain_silver(environment.lake, environment.datasets, lambda folder: print(folder.path), self._options.keep)
+
+    def erase(self) -> None:
+        """Erase the clients whom the source has deleted from bronze, silver and the rejects."""
+        (clients,) = (dataset for dataset in self._environment.datasets if dataset.name == CLIENTS.name)
+        erase_deleted_clients(self._environment.lake, self._environment.source.read(clients.source_table)).show(10_000)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if any of its run dates failed."""
+    """Run one command. The exit status is the worst of its run dates."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     if options.command == "queries":
         for name, query in all_queries().items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
-        return 0
+        return SUCCEEDED
 
     lines = options.properties.read_text(encoding="utf-8").splitlines() if options.properties else []
     spark = start_session(f"tillhouse {options.command}", parse_properties([*lines, *options.set]))
     if options.command == "query":
         _run_query(spark, options)
-        return 0
-    failed = _run_dates(Environment(spark, Settings.from_session(spark)), options)
-    for run_date in failed:
+        return SUCCEEDED
+    environment = Environment(spark, Settings.from_session(spark))
+    if hasattr(LakeCommands, options.command):
+        getattr(LakeCommands(environment, options), options.command)()
+        return SUCCEEDED
+    statuses = _run_dates(environment, options)
+    for run_date in (day for day, status in statuses.items() if status == FAILED):
         log.error("%s did not succeed for %s", options.command, run_date)
-    return 1 if failed else 0
+    return FAILED if FAILED in statuses.values() else max(statuses.values())
 
 
 def parse_properties(lines: Iterable[str]) -> dict[str, str]:
@@ -114,8 +157,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         rows.show(truncate=60)
 
 
-def _run_dates(environment: Environment, options: argparse.Namespace) -> list[date]:
-    """Run the command for each of its dates, and return those that failed. A missing input fails only its date."""
+def _run_dates(environment: Environment, options: argparse.Namespace) -> dict[date, int]:
+    """Run the command for each of its dates, and return their statuses. A missing input fails only its date."""
     first = options.date or environment.settings.run_date
     if first is None:
         raise SystemExit(f"give the run date with --date or as {PREFIX}runDate")
@@ -123,18 +166,22 @@ def _run_dates(environment: Environment, options: argparse.Namespace) -> list[da
     if not run_dates:
         raise SystemExit("--through is before the first run date")
     if options.command == "pull":
-        return sorted(set(run_dates) - pull_stock(environment, first, run_dates[-1]))
+        landed = pull_stock(environment, first, run_dates[-1])
+        return {run_date: SUCCEEDED if run_date in landed else FAILED for run_date in run_dates}
 
     command = getattr(Commands(environment, options), options.command)
 
-    def succeeds(run_date: date) -> bool:
+    def status(run_date: date) -> int:
         try:
-            return command(run_date)
+            return SUCCEEDED if command(run_date) else FAILED
         except MissingInput as missing:
             log.error("%s", missing)
-            return False
+            return FAILED
+        except Superseded as refusal:
+            log.warning("%s", refusal)
+            return SUPERSEDED
 
-    return [run_date for run_date in run_dates if not succeeds(run_date)]
+    return {run_date: status(run_date) for run_date in run_dates}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,6 +210,17 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("--exports", required=True, metavar="PATH", help="CSV files, with {dataset} and {ds}")
     adopt.add_argument("--documents", required=True, metavar="PATH", help="JSON files, with {ds}")
 
+    def undated(name: str) -> argparse.ArgumentParser:
+        purpose = getattr(LakeCommands, name).__doc__
+        return commands.add_parser(name, help=purpose, description=purpose)
+
+    undated("inbox").add_argument("folder")
+    stream = undated("stream")
+    stream.add_argument("folder")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and end")
+    undated("maintain").add_argument("--keep", type=int, default=1, help="the newest snapshots to keep of each dataset")
+    undated("erase")
+
     commands.add_parser("queries", help="List the queries.")
     query = commands.add_parser("query", help="Run one query over a folder of Parquet tables.")
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")

@@ -1,8 +1,9 @@
 """Every job and report as a function of a session and a folder of Parquet tables.
 
 A query that stores something returns what it reads back. It never touches the lake of the nightly
-run: it starts a new one in the cluster's shared folder, or carries on in the one that
-``spark.tillhouse.query.lake`` names.
+run: it starts a new one in the cluster's shared folder, which lasts until the application ends, or
+carries on in the one that ``spark.tillhouse.query.lake`` names. A query that publishes other rows or
+dates than the nightly run has warehouse tables of its own.
 
 Beside each module, ``<module>_sql`` states its results in DuckDB's SQL wherever SQL can state them.
 """

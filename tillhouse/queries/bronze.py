@@ -19,11 +19,11 @@ from tillhouse.sources.key_ranges import equal_row_cuts, equal_width_cuts
 
 
 def bronze_api_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the run date's answer from the stock service, and return the documents that bronze then holds."""
+    """Pull the run date's answer from the stock service, and return the documents that this has landed."""
     environment = inputs.environment_for(spark, data_dir)
     run_date = environment.settings.run_date
-    pull_stock(environment, run_date, run_date)
-    return environment.lake.documents().read([run_date]).select("response_id", "ds", "body")
+    landed = pull_stock(environment, run_date, run_date)
+    return environment.lake.documents().read(landed).select("response_id", "ds", "body")
 
 
 def bronze_api_backfill(spark: SparkSession, data_dir: str, last: date | None = None) -> DataFrame:
@@ -32,8 +32,8 @@ def bronze_api_backfill(spark: SparkSession, data_dir: str, last: date | None =
     first = environment.settings.run_date
     last = last or inputs.stock_responses(spark, data_dir).agg(F.max("ds")).first()[0] or first - timedelta(1)
     responses = environment.service.responses(first, last)
-    land_responses(environment.lake, responses)
-    return landing_report(environment.lake, responses, first, last)
+    landed = land_responses(environment.lake, responses)
+    return landing_report(responses, environment.lake.documents().read(landed), first, last)
 
 
 def bronze_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,6 @@ def source_slice_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     environment = inputs.environment_for(spark, data_dir)
     key, slices = environment.configured(ORDERS).split_column, environment.settings.source_slices
     orders = inputs.table(spark, data_dir, ORDERS)
-    bounds = environment.stored_tables.key_bounds(ORDERS.source_table, key)
+    bounds = orders.agg(F.min(key), F.max(key)).first()
     cuts = {"equal_width": equal_width_cuts(*bounds, slices), "equal_rows": equal_row_cuts(orders, key, slices)}
     return slice_loads(orders, key, cuts)

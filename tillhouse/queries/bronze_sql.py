@@ -43,9 +43,3 @@ CLIENT_RECORDS = r"""
 """
 
 PRODUCT_SNAPSHOTS = "SELECT product_id, product_name, aisle_id, department_id, ds FROM product_snapshots"
-
-ORDERS_BY_KEY_RANGE = """
-    WITH bounds AS (SELECT min(order_id)::HUGEINT AS low, max(order_id)::HUGEINT AS high FROM shop_orders),
-    cuts AS (SELECT DISTINCT low + (high - low + 1) * unnest(range(16)) // 16 AS cut, low FROM bounds)
-    SELECT *, (SELECT count(*) FROM cuts WHERE cut > low AND cut <= order_id)::INTEGER AS slice_no FROM shop_orders
-"""

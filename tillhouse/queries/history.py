@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLIENTS, ORDERS
 from tillhouse.operators.snapshots import key_changes
-from tillhouse.plans import incremental
+from tillhouse.plans import incremental, star
 from tillhouse.queries import inputs
+from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.stock_responses import response_feed
+from tillhouse.storage.warehouse import Superseded
 
 
 def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +28,11 @@ def product_history(spark: SparkSession, data_dir: str, table: str = "product_hi
     warehouse = inputs.environment_for(spark, data_dir).warehouse
     snapshots = inputs.product_snapshots(spark, data_dir)
     run_dates = inputs.run_dates_of(snapshots)
-    incremental.rebuild_history(warehouse, table, snapshots, "product_id", run_dates[:-1])
-    for latest in run_dates[-1:]:
-        snapshot = snapshots.where(F.col("ds") == latest).drop("ds")
-        incremental.extend_history(warehouse, table, snapshot, "product_id", latest)
+    latest = max(run_dates, default=None)
+    incremental.rebuild_history(warehouse, table, snapshots, "product_id", run_dates[:-1], goal=latest)
+    snapshot = snapshots.where(F.col("ds") == latest).drop("ds")
+    if latest and not incremental.extend_history(warehouse, table, snapshot, "product_id", latest):
+        raise Superseded(f"another job has taken {table} past {latest}")
     return warehouse.read(table)
 
 
@@ -46,12 +49,24 @@ def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The load is run twice, and finds nothing to do the second time.
     """
-    environment = inputs.environment_for(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir, table_suffix="_by_changes")
     orders = environment.configured(ORDERS)
     feed = inputs.landed_feed(spark, data_dir, orders)
     for _ in range(2):
         incremental.load_changes(environment.lake, environment.warehouse, feed)
-    return incremental.stored_changes(environment.lake, orders).read().select("ds", "change_type", *orders.columns)
+    changes = incremental.stored_changes(environment.lake, orders).read(feed.dates)
+    return changes.select("ds", "change_type", *orders.columns)
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star schema from the older exports, add the latest, and return each member with its facts."""
+    warehouse = inputs.environment_for(spark, data_dir).warehouse
+    landed = LandedRecords(inputs.landed_csv(spark, data_dir), star.STAR_DATASETS)
+    feeds = {feed.dataset.name: feed for feed in landed.feeds()}
+    run_dates = sorted({day for feed in feeds.values() for day in feed.dates})
+    for nights in (run_dates[:-1], run_dates[-1:]):
+        star.load_star(warehouse, feeds, nights)
+    return star.member_volumes(warehouse)
 
 
 def out_of_stock_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,23 @@ STOCK_HISTORY = f"""
     SELECT product_id, date::DATE AS out_day, min(ds) AS first_ds, max(ds) AS last_ds, count(DISTINCT ds) AS run_dates
     FROM silver_out_of_stock WHERE product_id IS NOT NULL AND date IS NOT NULL GROUP BY product_id, out_day
 """
+
+# All columns but member_no, whose order within a date is open.
+STAR_MEMBERS = f"""
+    WITH {CSV_RECORDS},
+    pointers AS (
+        SELECT unnest(['products', 'clients', 'stores']) AS dimension,
+            unnest([product_id, client_id, store_id]) AS source_id, ds, quantity,
+            ds = (SELECT max(ds) FROM files WHERE dataset = 'orders' AND verdict = 'ok') AS is_fact
+        FROM silver_orders
+    )
+    SELECT dimension, source_id, min(ds) AS first_ds, min(ds) FILTER (is_fact IS NULL) AS listed_ds,
+        count(*) FILTER (is_fact) AS fact_rows, coalesce(sum(quantity) FILTER (is_fact), 0)::BIGINT AS units
+    FROM (
+        FROM pointers
+        UNION ALL SELECT 'products', product_id, ds, NULL, NULL FROM silver_products
+        UNION ALL SELECT 'clients', id, ds, NULL, NULL FROM silver_clients
+        UNION ALL SELECT 'stores', store_id, ds, NULL, NULL FROM silver_stores
+    )
+    WHERE source_id IS NOT NULL GROUP BY dimension, source_id
+"""

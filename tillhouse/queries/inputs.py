@@ -23,12 +23,20 @@ FIRST_RUN_DATE = date(2021, 11, 19)
 FIRST_FORECAST_DAY = date(2022, 2, 21)
 
 
-def environment_for(spark: SparkSession, data_dir: str) -> Environment:
-    """The session's settings with the query's own lake, ``data_dir`` as the stored tables, and a run date."""
+def environment_for(spark: SparkSession, data_dir: str, table_suffix: str = "") -> Environment:
+    """The session's settings with the query's own lake, ``data_dir`` as the stored tables, and a run date.
+
+    ``table_suffix`` gives the query warehouse tables of its own.
+    """
     settings = Settings.from_session(spark)
-    lake_root = settings.query_lake or shared_folder(spark).unused_child("lake").path
-    run_date = settings.run_date or FIRST_RUN_DATE
-    return Environment(spark, replace(settings, lake_root=lake_root, source_folder=data_dir, run_date=run_date))
+    own = replace(
+        settings,
+        lake_root=settings.query_lake or shared_folder(spark).child_until_exit("lake").path,
+        source_folder=data_dir,
+        run_date=settings.run_date or FIRST_RUN_DATE,
+        warehouse_suffix=settings.warehouse_suffix + table_suffix,
+    )
+    return Environment(spark, own)
 
 
 def table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

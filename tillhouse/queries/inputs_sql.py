@@ -38,7 +38,7 @@ def least_rows(dataset: Dataset, table: str | None = None, *further_keys: str) -
     )"""
 
 
-def _integer(text: str, sql_type: str) -> str:
+def integer(text: str, sql_type: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
 
 
@@ -57,7 +57,7 @@ def _typed_records(dataset: Dataset) -> str:
     values, faults = [], []
     for position, field in enumerate(dataset.schema, start=1):
         text = f"fields[{position}]"
-        value = {TEXT: text, TIME: _time(text)}.get(field.dataType) or _integer(text, field.dataType.simpleString())
+        value = {TEXT: text, TIME: _time(text)}.get(field.dataType) or integer(text, field.dataType.simpleString())
         values.append(f"{value} AS {field.name}")
         faults.append(f"WHEN {text} IS NOT NULL AND {field.name} IS NULL THEN '{field.name}'")
     return f"""
@@ -126,7 +126,7 @@ STOCK_ANSWERS = rf"""
             WHEN json_type(element, '$.date') != 'NULL' AND date IS NULL THEN 'bad_date'
         END AS reason
         FROM (
-            SELECT *, {_integer("(element -> '$.product_id')::VARCHAR", "BIGINT")} AS product_id,
+            SELECT *, {integer("(element -> '$.product_id')::VARCHAR", "BIGINT")} AS product_id,
                 {_time("(element ->> '$.date')")} AS date
             FROM (
                 SELECT response_id, ds, unnest(range(len(items)))::INTEGER AS element_no, unnest(items) AS element
@@ -152,3 +152,16 @@ TYPED_ROWS = f"""
     typed_rows AS ({_ALL_CHECKED}),
     distinct_typed_rows (dataset, ds, null_cells, text_chars) AS ({_ALL_SILVER})
 """
+
+
+def _side_by_side(dataset: Dataset) -> str:
+    by_type = {field.dataType: field.name for field in dataset.schema}
+    integers = (field.name for field in dataset.schema if field.dataType not in (TEXT, TIME))
+    return f"""
+        SELECT '{dataset.name}' AS dataset, ds, concat({", ',', ".join(integers)}) AS numbers,
+            {by_type.get(TEXT, "NULL")}::VARCHAR AS name, {by_type.get(TIME, "NULL")}::TIMESTAMP AS moment
+        FROM silver_{dataset.name}"""
+
+
+# The silver rows of all nine datasets in one shape. It builds on TYPED_ROWS.
+SILVER_SIDE_BY_SIDE = union_all(map(_side_by_side, ALL_DATASETS))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def silver_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
         loads = {}
     counts = [(name, load.typed_rows, load.malformed_rows) for name, load in loads.items()]
     arrived = literal_rows(spark, counts, "dataset string, typed_rows long, malformed_rows long")
-    return arrived.join(_measure_silver(environment.lake).drop("ds"), "dataset", "left").fillna(0)
+    return arrived.join(_measure_silver(environment.lake, run_dates).drop("ds"), "dataset", "left").fillna(0)
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = [(day, dataset.name, day in loaded) for day in run_dates for dataset in ALL_DATASETS]
     return (
         literal_rows(spark, expected, "ds date, dataset string, is_loaded boolean")
-        .join(_measure_silver(lake), ["ds", "dataset"], "left")
+        .join(_measure_silver(lake, loaded), ["ds", "dataset"], "left")
         .selectExpr(
             "ds",
             "dataset",
@@ -86,8 +86,9 @@ def silver_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each run date's stock reports typed and without repeats, and return them with that date."""
     lake = inputs.environment_for(spark, data_dir).lake
-    silver.conform(lake, response_feed(inputs.stock_responses(spark, data_dir)))
-    return lake.silver(OUT_OF_STOCK).read().select("ds", *OUT_OF_STOCK.columns)
+    feed = response_feed(inputs.stock_responses(spark, data_dir))
+    silver.conform(lake, feed)
+    return lake.silver(OUT_OF_STOCK).read(feed.dates).select("ds", *OUT_OF_STOCK.columns)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, day: date = date(2022, 1, 1)) -> DataFrame:
@@ -115,9 +116,10 @@ def orders_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_exports(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> list[DataFrame]:
     lake = inputs.environment_for(spark, data_dir).lake
-    silver.conform_each(lake, LandedRecords(inputs.landed_csv(spark, data_dir), datasets).feeds())
-    return [lake.silver(dataset).read().select("ds", *dataset.columns) for dataset in datasets]
+    feeds = LandedRecords(inputs.landed_csv(spark, data_dir), datasets).feeds()
+    silver.conform_each(lake, feeds)
+    return [lake.silver(feed.dataset).read(feed.dates).select("ds", *feed.dataset.columns) for feed in feeds]
 
 
-def _measure_silver(lake: Lake) -> DataFrame:
-    return snapshot_measures({dataset.name: lake.silver(dataset).read() for dataset in ALL_DATASETS})
+def _measure_silver(lake: Lake, run_dates: Collection[date]) -> DataFrame:
+    return snapshot_measures({dataset.name: lake.silver(dataset).read(run_dates) for dataset in ALL_DATASETS})

@@ -3,7 +3,7 @@
 from tillhouse.queries.inputs import FIRST_RUN_DATE
 from tillhouse.queries.inputs_sql import CSV_RECORDS, DATASET_NAMES, STOCK_ANSWERS, TYPED_ROWS, total
 
-_READY_DATES = """(
+READY_DATES = """(
     SELECT ds FROM files WHERE verdict = 'ok' GROUP BY ds HAVING count(DISTINCT dataset) = 8
     INTERSECT SELECT ds FROM answers WHERE verdict = 'accepted'
 )"""
@@ -20,13 +20,13 @@ LOAD_COUNTS = f"""
         FROM {DATASET_NAMES} LEFT JOIN (FROM distinct_typed_rows WHERE ds = '{FIRST_RUN_DATE}') USING (dataset)
         GROUP BY dataset
     )
-    SELECT * FROM arrived JOIN kept USING (dataset) WHERE DATE '{FIRST_RUN_DATE}' IN {_READY_DATES}
+    SELECT * FROM arrived JOIN kept USING (dataset) WHERE DATE '{FIRST_RUN_DATE}' IN {READY_DATES}
 """
 
 BACKFILL_OUTCOMES = f"""
     WITH {TYPED_ROWS},
     expected AS (
-        SELECT ds, unnest((SELECT list(dataset) FROM {DATASET_NAMES})) AS dataset, ds IN {_READY_DATES} AS is_ready
+        SELECT ds, unnest((SELECT list(dataset) FROM {DATASET_NAMES})) AS dataset, ds IN {READY_DATES} AS is_ready
         FROM (SELECT DISTINCT ds FROM landed_csv)
     )
     SELECT ds, dataset, CASE WHEN is_ready THEN 'loaded' ELSE 'skipped' END AS outcome,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import (
     ORDERS,
@@ -12,20 +13,35 @@ from tillhouse.datasets import (
     RESPONSE_SCHEMA,
     SHOP_DATASETS,
 )
-from tillhouse.quality.profiles import snapshot_measures
+from tillhouse.plans.gold import warehouse_tables
+from tillhouse.quality.profiles import rows_side_by_side, snapshot_measures
 from tillhouse.queries.inputs import environment_for
-from tillhouse.streaming import sales, silver
+from tillhouse.streaming import sales, silver, warehouse
 
 
 def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver as export files arrive, and measure each snapshot that has rows."""
     environment = environment_for(spark, data_dir)
-    # A limit on the size of a batch could part a CSV file's records from its header.
-    records = environment.stored_tables.stream("landed_csv", RECORD_SCHEMA, bytes_per_batch=None)
+    records = environment.stored_tables.stream("landed_csv", RECORD_SCHEMA)
     silver.stream_exports(records, environment.lake, SHOP_DATASETS).awaitTermination()
     return snapshot_measures({dataset.name: environment.lake.silver(dataset).read() for dataset in SHOP_DATASETS})
 
 
+def stream_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each run date as soon as all nine datasets have arrived, and return the rows of the warehouse."""
+    environment = environment_for(spark, data_dir, table_suffix="_streamed")
+    records = environment.stored_tables.stream("landed_csv", RECORD_SCHEMA)
+    responses = environment.stored_tables.stream("stock_responses", RESPONSE_SCHEMA)
+    warehouse.stream_run_dates(records, responses, environment).awaitTermination()
+
+    datasets, held = environment.datasets, environment.warehouse.run_dates()
+    if datasets[0].warehouse_table not in held:
+        return rows_side_by_side({dataset.name: environment.lake.silver(dataset).read([]) for dataset in datasets})
+    tables = warehouse_tables(environment, datasets)
+    dated = {each.name: tables[each.name].withColumn("ds", F.lit(held[each.warehouse_table])) for each in datasets}
+    return rows_side_by_side(dated)
+
+
 def stream_api_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each new report of the stock service exactly once, and return them all."""
     environment = environment_for(spark, data_dir)

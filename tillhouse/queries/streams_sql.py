@@ -1,7 +1,8 @@
 """What the streams hold once they have caught up, in DuckDB's SQL."""
 
 from tillhouse.datasets import PRODUCTS
-from tillhouse.queries.inputs_sql import STOCK_ANSWERS, TYPED_ROWS, least_rows, total
+from tillhouse.queries.inputs_sql import SILVER_SIDE_BY_SIDE, STOCK_ANSWERS, TYPED_ROWS, least_rows, total
+from tillhouse.queries.silver_sql import READY_DATES
 
 SNAPSHOT_MEASURES = f"""
     WITH {TYPED_ROWS}
@@ -10,6 +11,10 @@ SNAPSHOT_MEASURES = f"""
     FROM distinct_typed_rows WHERE dataset != 'out_of_stock' GROUP BY dataset, ds
 """
 
+NEWEST_READY_ROWS = f"""
+    WITH {TYPED_ROWS} SELECT * FROM ({SILVER_SIDE_BY_SIDE}) WHERE ds = (SELECT max(ds) FROM {READY_DATES})
+"""
+
 DISTINCT_STOCK_REPORTS = f"WITH {STOCK_ANSWERS} SELECT DISTINCT product_id, date FROM silver_out_of_stock"
 
 NEWEST_PRODUCTS = f"""

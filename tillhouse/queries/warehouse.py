@@ -1,9 +1,12 @@
-"""Full loads of the warehouse, from silver or all the way from the sources."""
+"""Full loads of the warehouse, from silver or all the way from the sources.
+
+Each raises ``Superseded`` if its tables hold a later run date, instead of returning rows that it didn't load.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import ALL_DATASETS, ORDERS, PRODUCTS, Dataset
 from tillhouse.environment import Environment
 from tillhouse.operators.frames import literal_rows
-from tillhouse.plans.daily import run_day
+from tillhouse.plans.daily import layer_counts, run_day
 from tillhouse.plans.gold import publish_run_date, verify_run_date, warehouse_tables
 from tillhouse.plans.silver import MissingInput, store_snapshot
 from tillhouse.quality.profiles import table_measures
 from tillhouse.queries import inputs
 from tillhouse.session import run_each
+from tillhouse.storage.warehouse import Superseded
 
 log = logging.getLogger(__name__)
 
@@ -27,16 +31,13 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     If the stock service has no usable answer, nothing passes bronze and there are no rows.
     """
     environment = inputs.environment_for(spark, data_dir)
-    in_the_lake = "dataset string, bronze_rows long, silver_rows long"
     try:
-        loads = run_day(environment, environment.settings.run_date)
+        run_day(environment, environment.settings.run_date)
     except MissingInput as missing:
         log.warning("the run stopped at bronze: %s", missing)
-        return literal_rows(spark, [], f"{in_the_lake}, warehouse_rows long, null_cells long, text_chars long")
-    counts = [(name, load.typed_rows, load.silver_rows) for name, load in loads.items()]
-    published = table_measures(warehouse_tables(environment, environment.datasets))
-    published = published.selectExpr("dataset", "row_count AS warehouse_rows", "null_cells", "text_chars")
-    return literal_rows(spark, counts, in_the_lake).join(published, "dataset")
+        figures = ["bronze_rows", "silver_rows", "warehouse_rows", "null_cells", "text_chars"]
+        return literal_rows(spark, [], ", ".join(["dataset string", *(f"{name} long" for name in figures)]))
+    return layer_counts(environment, environment.datasets, environment.settings.run_date)
 
 
 def orders_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +60,6 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_measures(warehouse_tables(environment, datasets))
 
 
-def warehouse_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the night before the run date, then switch all nine tables to the run date in one step.
-
-    One row per table: the run date that it held before the switch, and its date and rows after.
-    """
-    environment = inputs.environment_for(spark, data_dir)
-    run_date, held = environment.settings.run_date, []
-    for night in (run_date - timedelta(1), run_date):
-        datasets = _store_silver(environment, night)
-        publish_run_date(environment, datasets, night)
-        held.append(environment.warehouse.run_dates())
-    before, after = held
-    tables = {dataset.name: dataset.warehouse_table for dataset in datasets}
-    switched = [(name, table, before[table], after[table]) for name, table in tables.items()]
-    dates = literal_rows(spark, switched, "dataset string, warehouse_table string, previous_ds date, ds date")
-    return dates.join(table_measures(warehouse_tables(environment, datasets)).select("dataset", "row_count"), "dataset")
-
-
 def warehouse_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine silver datasets, and check that each warehouse table holds exactly the same rows."""
     environment = inputs.environment_for(spark, data_dir)
@@ -91,14 +74,19 @@ def warehouse_refresh_newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the table and the run date that it ends up with, which is the newest.
     """
-    environment = inputs.environment_for(spark, data_dir)
+    environment = inputs.environment_for(spark, data_dir, table_suffix="_refreshed")
     products, snapshots = environment.configured(PRODUCTS), inputs.product_snapshots(spark, data_dir)
     run_dates = inputs.run_dates_of(snapshots)
     if not run_dates:
         return snapshots
     for run_date in [*run_dates[1:], run_dates[-1], run_dates[0]]:
         store_snapshot(environment.lake, products, snapshots.where(F.col("ds") == run_date), run_date)
-        publish_run_date(environment, [products], run_date)
+        try:
+            publish_run_date(environment, [products], run_date)
+        except Superseded as refusal:
+            if run_date == run_dates[-1]:
+                raise
+            log.info("%s", refusal)
     warehouse, table = environment.warehouse, products.warehouse_table
     return warehouse.read(table).withColumn("ds", F.lit(warehouse.run_dates()[table]))
 

@@ -32,13 +32,6 @@ TABLE_MEASURES = union_all(
     for dataset in ALL_DATASETS
 )
 
-SWITCHED_TABLES = union_all(
-    f"""SELECT '{dataset.name}' AS dataset, '{dataset.warehouse_table}' AS warehouse_table,
-        DATE '{FIRST_RUN_DATE}' - 1 AS previous_ds, DATE '{FIRST_RUN_DATE}' AS ds, count(*) AS row_count
-    FROM (SELECT DISTINCT * FROM {dataset.source_table})"""
-    for dataset in ALL_DATASETS
-)
-
 VERIFIED_TABLES = union_all(
     f"""SELECT '{dataset.name}' AS dataset, count(*) AS silver_rows, count(*) AS warehouse_rows, true AS is_equal
     FROM (SELECT DISTINCT * FROM {dataset.source_table})"""
