@@ -111,9 +111,8 @@ class SuffixIndex:
 
         folder = self._folder.new_child("level")
         write_table(union_all([rows, *map(self._ties, levels[staying:])]), folder)
-        name = folder.path.rpartition("/")[2]
-        self._made[name] = folder
-        level = {"name": name, "batches": size, "shards": shards}
+        self._made[folder.name] = folder
+        level = {"name": folder.name, "batches": size, "shards": shards}
         self._journal.update({**self._state, "text_bytes": text_bytes, "levels": [*levels[:staying], level]})
         self._state = self._journal.state()
         for merged in levels[staying:]:
