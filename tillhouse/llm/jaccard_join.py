@@ -201,7 +201,8 @@ def _proposed_pairs(batches: Iterator[pa.RecordBatch], percent: int, rivals: Cal
 def _leaves(some_cells: pa.RecordBatch) -> tuple[np.ndarray, Leaves]:
     members, offsets = flat_lists(some_cells["members"])
     cell = owners(offsets)
-    members = members.take(np.lexsort([members.field("size").to_numpy(), members.field("tile").to_numpy(), cell]))
+    within_cell = (members.field(name).to_numpy() for name in ("member", "size", "tile"))
+    members = members.take(np.lexsort([*within_cell, cell]))
     member, tile, group, marked, size, reach = (
         members.field(name).to_numpy() for name in ("member", "tile", "group", "marked", "size", "reach")
     )

@@ -17,8 +17,10 @@ _BATCHES_AT_ONCE = 64
 
 def linked_roots(links: DataFrame) -> DataFrame:
     """``component_roots``, after each task has replaced its own links by stars, which saves most of the steps."""
-    _, other = links.columns
-    return component_roots(map_batches(links.hint("rebalance", other), _stars, "node bigint, root bigint"))
+    one, other = links.columns
+    # Sorted, so that a task that runs again makes the same stars.
+    together = links.hint("rebalance", other).sortWithinPartitions(other, one)
+    return component_roots(map_batches(together, _stars, "node bigint, root bigint"))
 
 
 def least_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

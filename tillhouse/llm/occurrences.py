@@ -3,7 +3,7 @@
 A Spark row for each would cost more than all the rest of the work. So occurrences are numpy records, and travel in
 pages: one binary value for each batch of texts and each shard of the keys. Each batch counts its own occurrences
 first and sends only the first of each key to the key's shard. The others are known to be repeats, and are spread
-over all shards, so a key that is in every document crowds no task.
+over all shards, so a key that is in every document crowds no task. The texts must be ``runtime.repeatable``.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ BATCH_BYTES = 4 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ORDER_KEEPING_STEPS = {"LogicalRelation", "LocalRelation", "Filter", "Project", "Union"}
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 
@@ -60,6 +61,21 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: write_table(rows, folder.new_child("step"))
 
 
+def repeatable(rows: DataFrame, store: Store) -> DataFrame:
+    """``rows`` such that a task that runs again meets the same batches. Unless they are a plain scan, they are stored.
+
+    This is needed where a row's way through a shuffle depends on the rest of its batch. Otherwise, after the loss of
+    an executor, tasks that had read the first attempt's output and tasks that read the second's could both miss it.
+    """
+    waiting = [rows._jdf.queryExecution().optimizedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() not in _ORDER_KEEPING_STEPS:
+            return store(rows)
+        waiting += [step.children().apply(no) for no in range(step.children().size())]
+    return rows
+
+
 def write_table(rows: DataFrame, empty_folder: Folder) -> DataFrame:
     """Write ``rows`` and return the table. The shuffle files behind it are freed at once, as nothing rereads them."""
     spark = rows.sparkSession

@@ -25,7 +25,7 @@ from tillhouse.llm.occurrences import (
     notes_to_documents,
     shard_count,
 )
-from tillhouse.llm.runtime import Store, map_batches
+from tillhouse.llm.runtime import Store, map_batches, repeatable
 from tillhouse.operators.frames import lookup
 
 
@@ -44,14 +44,15 @@ def shingle_sets(documents: DataFrame, words: int, percent: int, store: Store) -
     most, and empty ones have a null digest and no shingles.
     """
     shards = shard_count(documents.sparkSession, total_bytes(documents))
-    pages = map_batches(keyed_texts(documents), partial(_shingle_pages, words=words, shards=shards), PAGE_COLUMNS)
+    texts = repeatable(keyed_texts(documents), store)
+    pages = map_batches(texts, partial(_shingle_pages, words=words, shards=shards), PAGE_COLUMNS)
     notes = map_batches(by_shard(pages, shards), partial(_shared_counts, shards=shards), PAGE_COLUMNS)
     total = "aggregate(values, 0L, (sum, count) -> sum + count) AS shared"
     shared = store(notes_by_document(notes, shards).selectExpr(*KEY, total))
 
-    texts = documents.select(*document_key(), F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    rows = documents.select(*document_key(), F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     returns = f"{KEY_COLUMNS}, doc_id bigint, size bigint, shingles array<bigint>, digest binary"
-    return map_batches(lookup(texts, shared, KEY), partial(_sets, words=words, percent=percent), returns)
+    return map_batches(lookup(rows, shared, KEY), partial(_sets, words=words, percent=percent), returns)
 
 
 def hashed_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from tillhouse.llm.occurrences import (
     notes_to_documents,
     shard_count,
 )
-from tillhouse.llm.runtime import batch_function, map_batches, stored, working_tables
+from tillhouse.llm.runtime import batch_function, map_batches, repeatable, stored, working_tables
 from tillhouse.operators.frames import union_all
 
 _RESULT = "removed array<struct<start: bigint, end: bigint>>, n_removed bigint, kept_text string"
@@ -53,10 +53,10 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20, passes: int
     """
     if window < 1 or passes < 1:
         raise ValueError("window and passes must be at least 1")
-    spark, texts = documents.sparkSession, keyed_texts(documents)
+    spark = documents.sparkSession
     shards = shard_count(spark, total_bytes(documents) // passes)
     with working_tables(spark) as store:
-        found = []
+        texts, found = repeatable(keyed_texts(documents), store), []
         for part in range(passes):
             task = partial(_window_pages, window=window, shards=shards, passes=passes, part=part)
             pages = by_shard(map_batches(texts, task, PAGE_COLUMNS), shards)

@@ -38,7 +38,7 @@ from tillhouse.llm.occurrences import (
     shard_count,
     spread_pages,
 )
-from tillhouse.llm.runtime import map_batches, write_table
+from tillhouse.llm.runtime import map_batches, repeatable, working_tables, write_table
 from tillhouse.operators.frames import lookup, no_rows, union_all
 from tillhouse.storage.folders import Folder, Journal, OwnFolder
 
@@ -103,14 +103,16 @@ class SuffixIndex:
         while staying and levels[staying - 1]["batches"] == size:
             staying, size = staying - 1, 2 * size
 
+        folder = self._folder.new_child("level")
         sample = partial(_sampled_suffixes, min_length=self.min_length, shards=shards)
-        pages = [map_batches(keyed_texts(documents), sample, PAGE_COLUMNS).withColumn("level", F.lit(_NEW))]
-        pages += [self._arrays(level, shards).withColumn("level", F.lit(no)) for no, level in enumerate(levels)]
         scan = partial(_scan_shard, batch=batch, merge_from=staying)
-        rows = map_batches(by_shard(union_all(pages), shards), scan, _LEVEL_COLUMNS)
+        with working_tables(folder.spark) as store:
+            texts = repeatable(keyed_texts(documents), store)
+            pages = [map_batches(texts, sample, PAGE_COLUMNS).withColumn("level", F.lit(_NEW))]
+            pages += [self._arrays(level, shards).withColumn("level", F.lit(no)) for no, level in enumerate(levels)]
+            rows = map_batches(by_shard(union_all(pages), shards), scan, _LEVEL_COLUMNS)
+            write_table(union_all([rows, *map(self._ties, levels[staying:])]), folder)
 
-        folder = self._folder.new_child("level")
-        write_table(union_all([rows, *map(self._ties, levels[staying:])]), folder)
         self._made[folder.name] = folder
         level = {"name": folder.name, "batches": size, "shards": shards}
         self._journal.update({**self._state, "text_bytes": text_bytes, "levels": [*levels[:staying], level]})

@@ -36,8 +36,12 @@ def tiled(
 
 
 def cells(tiled_members: DataFrame) -> DataFrame:
-    """One row for each cell with two or more ``members``, and whether it is ``one_tile`` that meets itself."""
+    """One row for each cell with two or more ``members``, and whether it is ``one_tile`` that meets itself.
+
+    The cells are sorted, so that a task that runs again meets them in the same order.
+    """
     member = F.struct(*tiled_members.drop("cell").columns)
     # Collecting before the shuffle would save nothing, as the members of a cell come from everywhere.
     grouped = tiled_members.repartition("cell").groupBy("cell").agg(F.collect_list(member).alias("members"))
-    return grouped.where("size(members) > 1").selectExpr("cell.low = cell.high AS one_tile", "members")
+    ordered = grouped.where("size(members) > 1").sortWithinPartitions("cell")
+    return ordered.selectExpr("cell.low = cell.high AS one_tile", "members")
