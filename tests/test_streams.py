@@ -15,7 +15,7 @@ from tillhouse.plans.gold import warehouse_tables
 from tillhouse.plans.silver import store_snapshot
 from tillhouse.quality.landings import quarantined_records
 from tillhouse.quality.profiles import rows_side_by_side, snapshot_measures
-from tillhouse.queries import quality_sql, silver_sql, streams_sql
+from tillhouse.queries import inputs_sql, quality_sql, silver_sql, streams_sql
 from tillhouse.settings import Settings
 from tillhouse.sources.tables import StoredTables
 from tillhouse.storage.stored_warehouse import StoredWarehouse
@@ -74,7 +74,8 @@ def test_run_dates_are_sealed_when_ready_and_the_newest_reaches_the_warehouse(la
     environment = Environment(lake.spark, Settings(lake_root=lake.root.path))
     run_in_instalments(lambda *both: run_dates.stream_run_dates(*both, environment), "landed_csv", "stock_responses")
 
-    ready = sorted(day for (day,) in sql_rows(silver_sql.READY_DATES, awkward_tables))
+    ready_dates = f"WITH {inputs_sql.TYPED_ROWS} FROM {silver_sql.READY_DATES}"
+    ready = sorted(day for (day,) in sql_rows(ready_dates, awkward_tables))
     assert list(filter(lake.silver(AISLES).is_sealed, lake.silver(AISLES).dates())) == ready
     assert set(environment.warehouse.run_dates().values()) == {ready[-1]}
     tables = warehouse_tables(environment, environment.datasets)
