@@ -14,12 +14,14 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     passage, own = sentences(100, 6), sentences(101, 20)
-    clean = {no: sentences(no, 10) for no in range(40)} | {40: f"{sentences(40, 20)}\n{passage}", 41: f"{own} {passage}"}
+    clean = {no: sentences(no, 10) for no in range(40)}
+    clean |= {40: f"{sentences(40, 20)}\n{passage}", 41: f"{own} {passage}"}
     clean |= {None: sentences(42, 10), 43: sentences(43, 5000), 44: passage}
     copies = [(0, clean[0]), (50, clean[1]), (51, f"{clean[2]} One more.")]
     junk = [*enumerate([*ODD_TEXTS, "spam " * 99, sentences(102, 9).replace(" ", "$$$ ")], 60)]
     rows = [*clean.items(), *copies, *junk]
-    rows = [(*row, ["en", None][no % 2], ["src0", "src1", None][no % 3], len(row[1] or "")) for no, row in enumerate(rows)]
+    languages, sources = ["en", None], ["src0", "src1", None]
+    rows = [(*row, languages[no % 2], sources[no % 3], len(row[1] or "")) for no, row in enumerate(rows)]
     docs = corpus = with_clashing_columns(frame(spark, rows, COLUMNS), "kept", "n_removed", "kept_text", "epoch")
 
     results = []

@@ -23,7 +23,7 @@ from tillhouse.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
 from tillhouse.llm.token_counts import TokenCounter, count_tokens
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0 　▁<'", "  ", "'s", "'ll", "the", "aa", "12", "..", "<|endoftext|>", "<s>"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join), max_size=20)
+TEXT = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join)
 ROWS = [*enumerate([*ODD_TEXTS, "ab" * 50_000, prose(1, 50_000)]), (None, "no id"), (3, "one"), (3, "tie")]
 
 
@@ -48,7 +48,7 @@ def counters():
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(TEXTS)
+@given(st.lists(TEXT, max_size=20))
 def test_any_text_gets_the_ids_and_counts_of_the_libraries(byte_library, piece_library, codecs, counters, texts):
     batch, expected = pa.array(texts, pa.string()), [byte_library.encode(text).ids for text in texts]
     for codec in codecs:
