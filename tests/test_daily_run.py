@@ -7,11 +7,11 @@ from decimal import Decimal
 import pytest
 
 from tests.made_up_shop import write_tables
-from tests.support import FRIDAY, SATURDAY, bag, data_files, frame
+from tests.support import FRIDAY, SATURDAY, bag, data_files, frame, landed
 from tillhouse.datasets import AISLES, CLIENTS, OUT_OF_STOCK, STORES
 from tillhouse.environment import Environment
 from tillhouse.plans import silver
-from tillhouse.plans.daily import layer_counts, run_day
+from tillhouse.plans.daily import layer_counts, run_day, run_landed_day
 from tillhouse.plans.gold import publish_run_date, verify_run_date
 from tillhouse.settings import Settings
 from tillhouse.sources.database import Database
@@ -92,6 +92,14 @@ def test_a_rerun_starts_over_and_a_late_date_leaves_the_warehouse_alone(open_sho
     assert bag(verify_run_date(environment, [AISLES], FRIDAY)) == bag([("aisles", 1, 1, False)])
 
 
+def test_a_landed_day_may_count_a_missing_input_as_empty(spark, open_shop):
+    environment, feeds = open_shop(), [landed(spark, AISLES, {SATURDAY: ["1,tea"]})]
+    with pytest.raises(silver.MissingInput, match="aisles"):
+        run_landed_day(environment, feeds, FRIDAY)
+    run_landed_day(environment, feeds, FRIDAY, missing_is_empty=True)
+    assert environment.warehouse.read("aisles").isEmpty()
+
+
 def test_a_table_that_cannot_be_exported_does_not_stop_the_others(open_shop):
     environment = open_shop()
     with pytest.raises(Exception, match="no_such_table"):

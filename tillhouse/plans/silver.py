@@ -91,11 +91,12 @@ def conform(lake: Lake, feed: Feed, run_dates: Collection[date] | None = None, a
         is_wanted = F.col("ds").isin(list(run_dates))
     name, silver, rejects = feed.dataset.name, lake.silver(feed.dataset), lake.rejects(feed.dataset)
 
-    counts, _ = run_together(
-        lake.spark,
-        lambda: _replace_by_distinct_rows(silver, run_dates, feed.entries.where(is_wanted)),
-        lambda: feed.refused is None or add_new_rows(lake.refused_responses(), feed.refused.where(is_wanted)),
-    )
+    def quarantine() -> None:
+        if feed.refused is not None:
+            add_new_rows(lake.refused_responses(), feed.refused.where(is_wanted))
+
+    entries = feed.entries.where(is_wanted)
+    counts, _ = run_together(lake.spark, lambda: _replace_by_distinct_rows(silver, run_dates, entries), quarantine)
     if feed.exported_rows not in (None, counts.typed_rows):
         raise MissingInput(f"{feed.exported_rows} rows of {name} were exported, but {counts.typed_rows} were read")
     if counts.rejects:
