@@ -91,18 +91,21 @@ def conform(lake: Lake, feed: Feed, run_dates: Collection[date] | None = None, a
         is_wanted = F.col("ds").isin(list(run_dates))
     name, silver, rejects = feed.dataset.name, lake.silver(feed.dataset), lake.rejects(feed.dataset)
 
-    def quarantine() -> None:
-        if feed.refused is not None:
-            add_new_rows(lake.refused_responses(), feed.refused.where(is_wanted))
+    def store_rejects() -> None:
+        rejects.replace(run_dates, rejects.gathered(feed.rejects().where(is_wanted)))
 
-    entries = feed.entries.where(is_wanted)
-    counts, _ = run_together(lake.spark, lambda: _replace_by_distinct_rows(silver, run_dates, entries), quarantine)
+    jobs = [lambda: _replace_by_distinct_rows(silver, run_dates, feed.entries.where(is_wanted))]
+    if feed.refused is not None:
+        jobs.append(lambda: add_new_rows(lake.refused_responses(), feed.refused.where(is_wanted)))
+    if feed.expects_rejects:
+        jobs.append(store_rejects)
+    counts, *_ = run_together(lake.spark, *jobs)
     if feed.exported_rows not in (None, counts.typed_rows):
         raise MissingInput(f"{feed.exported_rows} rows of {name} were exported, but {counts.typed_rows} were read")
-    if counts.rejects:
-        rejects.replace(run_dates, rejects.gathered(feed.rejects().where(is_wanted)))
-    else:
+    if not counts.rejects:
         rejects.empty(run_dates)
+    elif not feed.expects_rejects:
+        store_rejects()
     silver.seal(run_dates, attempt=attempt)
     log.info("loaded silver %s for %d run dates: %s", name, len(run_dates), counts)
     return counts

@@ -23,7 +23,7 @@ class Feed:
     unparsable field is both, and the field is null.
 
     ``rejects`` gives the faulty entries with their raw text. That can take another pass over the
-    input, so it is called only if there are any.
+    input, so it is called only if there are any. A feed that ``expects_rejects`` knows that beforehand.
 
     ``exported_rows`` is how many rows there must be, where the writer of the input has said so.
 
@@ -36,6 +36,7 @@ class Feed:
     rejects: Callable[[], DataFrame]
     exported_rows: int | None = None
     refused: DataFrame | None = None
+    expects_rejects: bool = False
 
     def rows(self) -> DataFrame:
         """``ds`` and the typed columns, repeats included."""

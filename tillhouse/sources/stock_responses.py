@@ -46,12 +46,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     One task cuts a body into its elements. Typing them, which is most of the work, is shared among all.
     """
+    # Elements are small but costly, so their bytes are no guide to the number of tasks.
+    cores = responses.sparkSession.sparkContext.defaultParallelism
     # The body of an accepted response must not be copied to each of its elements.
     elements = (
         with_verdict(responses)
         .selectExpr("*", "CASE WHEN verdict != 'accepted' THEN body END AS refused_body")
         .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
-        .repartition("response_id", F.expr(f"element_no DIV {ELEMENTS_PER_RUN}"))
+        .repartition(cores, "response_id", F.expr(f"element_no DIV {ELEMENTS_PER_RUN}"))
     )
     typed = (
         elements.withColumn("members", json_text.named_members("element", OUT_OF_STOCK.columns))
@@ -88,16 +90,18 @@ def refused_responses(parsed: DataFrame) -> DataFrame:
 
 def response_feed(responses: DataFrame, dataset: Dataset = OUT_OF_STOCK) -> Feed:
     """The responses as input to silver. JSON is costly to parse, so it is parsed once and stored."""
+    is_faulty = "reason IS NOT NULL AND element_no IS NOT NULL"
     parsed, found = materialize_measured(
         parse_responses(responses),
         dates="collect_set(CASE WHEN verdict = 'accepted' THEN ds END)",
         refused="count_if(verdict != 'accepted')",
+        faulty=f"count_if({is_faulty})",
     )
-    is_faulty = "reason IS NOT NULL AND element_no IS NOT NULL AS _is_faulty"
     return Feed(
         dataset,
         frozenset(found["dates"]),
-        entries=parsed.selectExpr("ds", *dataset.columns, "_is_row", is_faulty),
+        entries=parsed.selectExpr("ds", *dataset.columns, "_is_row", f"{is_faulty} AS _is_faulty"),
         rejects=lambda: faulty_elements(parsed),
         refused=refused_responses(parsed) if found["refused"] else None,
+        expects_rejects=found["faulty"] > 0,
     )
