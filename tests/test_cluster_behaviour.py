@@ -72,10 +72,14 @@ def test_dataset_and_date_filters_reach_the_scan_and_records_are_parsed_once(spa
     assert "Python" not in plan
 
 
-def test_the_client_summaries_scan_the_orders_once(spark, sample_tables, capsys):
-    plan = plan_of(marts.client_activity(spark, sample_tables), capsys)
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(marts.client_activity, 4), (marts.daily_store_sales, 2), (marts.department_sales_rollup, 5)],
+)
+def test_summaries_scan_the_orders_once(spark, sample_tables, capsys, query, shuffles):
+    plan = plan_of(query(spark, sample_tables), capsys)
     assert plan.count("shop_orders.parquet") == 1
-    assert plan.count("hashpartitioning") <= 4
+    assert plan.count("hashpartitioning") <= shuffles
 
 
 def test_tasks_that_fail_midway_and_run_again_double_neither_rows_nor_counts(spark, lake):

@@ -1,8 +1,7 @@
 """Sales reports. A *line* is a distinct order row; a negative quantity is a return.
 
 Repeats are removed by a shuffle on the whole row, and every later shuffle is preceded by a partial
-aggregate, so a huge client, product, store or order never lands on one task. Distinct ids are
-counted before repeats are removed, while the rows of an order still lie together and merge early.
+aggregate, so a huge client, product, store or order never lands on one task.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import day_of, days_between, month_of
 from tillhouse.functions.totals import total, totals
 from tillhouse.marts.dimensions import dimension
-from tillhouse.operators.frames import literal_rows, lookup, union_all
-from tillhouse.operators.id_sets import ids_in_word, packed_ids
+from tillhouse.operators.frames import literal_rows, lookup
+from tillhouse.operators.id_sets import id_bits, id_word, ids_in_word
 from tillhouse.operators.rows import least_rows
 
 
@@ -34,31 +33,28 @@ def daily_units(orders: DataFrame) -> DataFrame:
 
 def store_days(orders: DataFrame) -> DataFrame:
     """Lines, orders, clients, units sold and units returned per store and day; null is a group like any other."""
-    keys, quantity = ["store_id", day_of("order_date").alias("order_day")], F.col("quantity")
-    lines = orders.distinct()
-    volumes = lines.groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        total(quantity, where=quantity > 0).alias("units_sold"),
-        (-total(quantity, where=quantity < 0)).alias("units_returned"),
-    )
-    visits = orders.groupBy(*keys).agg(
-        F.count_distinct("order_id").alias("order_count"), F.count_distinct("client_id").alias("client_count")
+    keys, quantity, is_line = ["store_id", "order_day"], F.col("quantity"), F.col("is_line")
+    rows = orders.withColumn("order_day", day_of("order_date"))
+    # One scan and one shuffle leave a row for each distinct line, order and client of a store's day.
+    things = rows.groupingSets([rows.columns, [*keys, "order_id"], [*keys, "client_id"]], *rows.columns)
+    return (
+        things.agg((F.grouping_id() == 0).alias("is_line"))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(is_line).alias("line_count"),
+            F.count(F.when(~is_line, F.col("order_id"))).alias("order_count"),
+            F.count(F.when(~is_line, F.col("client_id"))).alias("client_count"),
+            total(quantity, where=quantity > 0).alias("units_sold"),
+            (-total(quantity, where=quantity < 0)).alias("units_returned"),
+        )
     )
-    figures = ["line_count", "order_count", "client_count", "units_sold", "units_returned"]
-    return union_all([volumes, visits]).groupBy("store_id", "order_day").agg(*totals(*figures))
 
 
 def monthly_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Dated lines by month, department and aisle, with subtotals. ``grain`` tells a subtotal from a null id."""
     keys = ["month_start", "department_id", "aisle_id"]
-    dated = orders.where("order_date IS NOT NULL")
     shelves = dimension(products).drop("product_name")
-
-    def with_keys(rows: DataFrame) -> DataFrame:
-        return lookup(rows, shelves, "product_id").withColumn("month_start", month_of("order_date"))
-
-    lines = with_keys(dated.distinct())
-    volumes = lines.groupBy(*keys).agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    lines = lookup(orders.where("order_date IS NOT NULL").distinct(), shelves, "product_id")
     grain = F.expr("""CASE
         WHEN grouping(aisle_id) = 0 THEN 'aisle'
         WHEN grouping(department_id) = 0 THEN 'department'
@@ -66,7 +62,9 @@ def monthly_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
         ELSE 'total'
     END AS grain""")
     return (
-        union_all([volumes, packed_ids(with_keys(dated), "order_id", *keys)])
+        lines.withColumn("month_start", month_of("order_date"))
+        .groupBy(*keys, id_word("order_id"))
+        .agg(id_bits("order_id"), F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
         .groupingSets([["word", *keys[:depth]] for depth in range(len(keys) + 1)], "word", *keys)
         .agg(grain, ids_in_word().alias("order_count"), *totals("line_count", "units"))
         .groupBy("grain", *keys)

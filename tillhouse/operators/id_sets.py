@@ -1,21 +1,25 @@
-"""Exact sets of integer ids, packed so that they are cheap to shuffle and to merge."""
+"""Exact sets of integer ids, packed so that they are cheap to shuffle and to merge.
+
+A ``word`` stands for 64 consecutive ids, and its ``bits`` for those present. Ids that are handed out in order lie
+close together, so many share a row. Scattered ids take a row each, where Spark's own bitmaps would take four kilobytes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def packed_ids(rows: DataFrame, column: str, *keys: str) -> DataFrame:
-    """Each group's distinct non-null ids: a ``word`` stands for 64 consecutive ids, and ``bits`` for those present.
+def id_word(column: str) -> Column:
+    """The ``word`` of an id, to group by. That of a null id is null."""
+    return F.expr(f"{column} >> 6 AS word")
+
 
-    Ids that are handed out in order lie close together, so most of them merge before the shuffle.
-    Scattered ids take a row each, where Spark's own bitmaps would take four kilobytes.
-    """
-    words = rows.where(f"{column} IS NOT NULL").groupBy(*keys, F.expr(f"{column} >> 6 AS word"))
-    return words.agg(F.expr(f"bit_or(1L << int({column} & 63)) AS bits"))
+def id_bits(column: str) -> Column:
+    """The aggregate for the ``bits`` of ids that have the same ``word``."""
+    return F.expr(f"bit_or(1L << int({column} & 63)) AS bits")
 
 
 def ids_in_word() -> Column:
-    """The aggregate for the number of distinct ids in rows of ``packed_ids`` that have the same ``word``."""
+    """The aggregate for the number of distinct ids in the ``bits`` of rows that have the same ``word``."""
     return F.bit_count(F.bit_or("bits"))
