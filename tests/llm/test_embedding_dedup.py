@@ -51,3 +51,17 @@ def test_more_vectors_get_finer_buckets_at_the_same_recall(vectors):
     planes = Hyperplanes.for_recall(vectors, 0.93, 0.999, seed=0)
     assert vectors / 2**planes.bits <= 64
     assert (1 - (1 - math.acos(0.93) / math.pi) ** planes.bits) ** planes.tables <= 0.001
+
+
+def test_sketches_let_pairs_at_the_threshold_through_once_and_hold_strangers_back():
+    planes = Hyperplanes.for_recall(10**6, 0.93, 0.999, seed=0)
+    one, across = np.linalg.qr(np.random.default_rng(2).normal(size=(5000, 48, 2))).Q.transpose(2, 0, 1)
+    close = 0.93 * one + math.sqrt(1 - 0.93**2) * across
+
+    def verified(other, table):
+        return planes.new_and_near(planes.sketches(one) ^ planes.sketches(other), np.full(len(one), table)).tolist()
+
+    assert verified(close, 0) == list(range(len(one)))
+    assert verified(across, 0) == []
+    have_met = (planes.buckets(one, range(5)) == planes.buckets(close, range(5))).any(axis=1)
+    assert verified(close, 5) == np.flatnonzero(~have_met).tolist()

@@ -1,4 +1,8 @@
-"""Grouping vectors that point the same way: random hyperplanes propose, and exact cosines decide."""
+"""Grouping vectors that point the same way: random hyperplanes propose, and exact cosines decide.
+
+The hash tables hold no vectors, only a *sketch* of each: its sides of the first 256 hyperplanes. A vector follows its
+sketch into a bucket only if another sketch there is near it, and doesn't show that the two met in an earlier table.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,37 +18,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import quoted
-from tillhouse.llm.arrays import flat_lists, owners, run_offsets
+from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists, owners, run_offsets
 from tillhouse.llm.links import least_reachable, linked_roots
 from tillhouse.llm.runtime import Store, map_batches, stored, working_tables
-from tillhouse.llm.tiles import cells, tiled
+from tillhouse.llm.tiles import cells, tiled_where_crowded
 from tillhouse.operators.frames import lookup, union_all
 
 _RESULTS = ("n_links", "component_id", "kept")
 _LEAST_BITS = 8
 _STRANGERS_PER_BUCKET = 64
+_SKETCH_BITS = 256
+# The part of the pairs that may be missed which is left to the sketches. The tables get the rest.
+_SKETCH_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """``tables`` hash functions, each of which tells on which side of ``bits`` random hyperplanes a vector lies."""
+    """``tables`` hash functions, each of which tells on which side of ``bits`` random hyperplanes a vector lies.
+
+    Two sketches are near if they differ in at most ``max_distance`` bits.
+    """
 
     tables: int
     bits: int
+    max_distance: int
     seed: int
 
     @classmethod
     def for_recall(cls, vectors: int, min_cosine: float, recall: float, seed: int) -> Hyperplanes:
         """Bits that keep buckets small, and tables that find a pair at ``min_cosine`` with probability ``recall``."""
         bits = max(_LEAST_BITS, (vectors // _STRANGERS_PER_BUCKET).bit_length())
-        same_bucket = (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), bits, seed)
+        parted, missed = math.acos(min_cosine) / math.pi, 1 - recall
+        tables = math.ceil(math.log(missed * (1 - _SKETCH_SHARE)) / math.log1p(-((1 - parted) ** bits)))
+        from_farthest = (
+            math.comb(_SKETCH_BITS, same) * (1 - parted) ** same * parted ** (_SKETCH_BITS - same)
+            for same in range(_SKETCH_BITS)
+        )
+        too_far = sum(chance <= missed * _SKETCH_SHARE for chance in accumulate(from_farthest))
+        return cls(tables, bits, _SKETCH_BITS - too_far, seed)
 
     def buckets(self, vectors: np.ndarray, tables: range) -> np.ndarray:
         """For each row of ``vectors``, its bucket in each of ``tables``."""
         normals = _normals(self, vectors.shape[1])[tables.start * self.bits : tables.stop * self.bits]
         return (vectors @ normals.T > 0).reshape(len(vectors), len(tables), self.bits) @ (1 << np.arange(self.bits))
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For each row of ``vectors``, its sketch as a row of 64-bit words."""
+        return _packed(vectors @ _normals(self, vectors.shape[1])[:_SKETCH_BITS].T > 0)
+
+    def new_and_near(self, differences: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The numbers of the pairs to verify, given where their sketches differ and the ``table`` they meet in."""
+        pairs = np.flatnonzero(np.bitwise_count(differences).sum(axis=1) <= self.max_distance)
+        for earlier, mask in enumerate(_table_masks(self.bits)[: table[pairs].max(initial=0)]):
+            pairs = pairs[(table[pairs] <= earlier) | (differences[pairs] & mask).any(axis=1)]
+        return pairs
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -65,7 +93,7 @@ def near_duplicate_vectors(
     component's id unless there is no other. Columns named like the results are replaced. No rows give no rows.
 
     Equal vectors are hashed once, and links are counted where they are found instead of being listed. ``tile_size``
-    bounds a task's work, and ``tables_per_pass`` the copies of the vectors on disk. Neither changes the result.
+    bounds a task's work, and ``tables_per_pass`` the tables that are on disk at once. The recall holds for any of them.
     """
     if not 0 < min_cosine < 1 or not 0 < recall < 1:
         raise ValueError("min_cosine and recall must lie between 0 and 1")
@@ -79,7 +107,7 @@ def near_duplicate_vectors(
         planes = Hyperplanes.for_recall(largest_label, min_cosine, recall, seed)
         tables = range(planes.tables)
         passes = [tables[first : first + tables_per_pass] for first in tables[::tables_per_pass]]
-        found = union_all(store(_links(points, planes, some, min_cosine, tile_size)) for some in passes)
+        found = union_all(store(_links(points, planes, some, min_cosine, tile_size, store)) for some in passes)
         summary = stored(_summary(points, found, store))
 
     component_id = F.coalesce("component_id", F.col("row.vec_id").cast("bigint"))
@@ -99,15 +127,25 @@ def _point_key() -> Column:
     return F.when(can_link, F.array(*halves))
 
 
-def _links(points: DataFrame, planes: Hyperplanes, tables: range, min_cosine: float, tile_size: int) -> DataFrame:
+def _links(
+    points: DataFrame, planes: Hyperplanes, tables: range, min_cosine: float, tile_size: int, store: Store
+) -> DataFrame:
     """For each cell in which a ``member`` has new links: to how many ``rows``, and a member that they lead to."""
-    points = points.select("member", "copies", "embedding", "label")
-    returns = f"{points.schema.toNullable().toDDL()}, table int, bucket bigint"
-    hashed = map_batches(points, partial(_hashed, planes=planes, tables=tables), returns)
-    block = F.struct("label", F.size("embedding").alias("length"), "table", "bucket")
-    members = hashed.select(block.alias("block"), "member", F.lit(0).alias("kind"), "copies", "embedding", "table")
+    members = lookup(store(_suspects(points, planes, tables, tile_size, store)), points, "member", "inner")
+    cell = F.struct("bucket", "label", F.size("embedding").alias("length"), "low", "high").alias("cell")
+    members = members.select(cell, "member", "copies", "embedding", "table", "tile")
     verify = partial(_verified, planes=planes, min_cosine=min_cosine)
-    return map_batches(cells(tiled(members, tile_size)), verify, "member bigint, rows bigint, reached bigint")
+    return map_batches(cells(members), verify, "member bigint, rows bigint, reached bigint")
+
+
+def _suspects(points: DataFrame, planes: Hyperplanes, tables: range, tile_size: int, store: Store) -> DataFrame:
+    """Each ``member`` with the cells (``bucket`` and tiles ``low`` and ``high``) in which its sketch has a partner."""
+    points = points.select("member", "embedding", F.xxhash64("label", F.size("embedding")).alias("space"))
+    returns = "member bigint, sketch binary, table int, bucket bigint"
+    hashed = map_batches(points, partial(_hashed, planes=planes, tables=tables), returns)
+    members = tiled_where_crowded(hashed.withColumn("block", F.col("bucket")), tile_size, store)
+    returns = "member bigint, table int, bucket bigint, tile int, low int, high int"
+    return map_batches(cells(members), partial(_with_partners, planes=planes), returns)
 
 
 def _summary(points: DataFrame, found: DataFrame, store: Store) -> DataFrame:
@@ -124,7 +162,18 @@ def _summary(points: DataFrame, found: DataFrame, store: Store) -> DataFrame:
 
 @lru_cache(maxsize=4)
 def _normals(planes: Hyperplanes, length: int) -> np.ndarray:
-    return np.random.default_rng([planes.seed, length]).standard_normal((planes.tables * planes.bits, length))
+    count = max(planes.tables * planes.bits, _SKETCH_BITS)
+    return np.random.default_rng([planes.seed, length]).standard_normal((count, length))
+
+
+@lru_cache(maxsize=4)
+def _table_masks(bits: int) -> np.ndarray:
+    """For each table that lies wholly within a sketch, the bits that are its own."""
+    return _packed(np.arange(_SKETCH_BITS) // bits == np.arange(_SKETCH_BITS // bits)[:, None])
+
+
+def _packed(flags: np.ndarray) -> np.ndarray:
+    return np.packbits(flags, axis=1).view(np.uint64)
 
 
 def _unit_vectors(lists: pa.Array) -> np.ndarray:
@@ -139,9 +188,30 @@ def _hashed(batches: Iterator[pa.RecordBatch], planes: Hyperplanes, tables: rang
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             points = batch.filter(lengths == length)
-            buckets = planes.buckets(_unit_vectors(points["embedding"]), tables)
-            for table, bucket in zip(tables, buckets.T, strict=True):
-                yield *points.columns, np.full(len(points), table), bucket
+            vectors, space = _unit_vectors(points["embedding"]), points["space"].to_numpy()
+            words = planes.sketches(vectors)
+            sketches = binary_array(words.ravel(), np.arange(len(points) + 1) * words.shape[1])
+            for table, bucket in zip(tables, planes.buckets(vectors, tables).T, strict=True):
+                yield points["member"], sketches, np.full(len(points), table), space ^ (table << planes.bits | bucket)
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch], planes: Hyperplanes) -> Iterator:
+    for batch in batches:
+        members, offsets = flat_lists(batch["members"])
+        member, table, bucket, tile = (members.field(name).to_numpy() for name in ("member", "table", "bucket", "tile"))
+        sketches = flat_bytes(members.field("sketch"))[0].view(np.uint64).reshape(len(member), -1)
+        cell = owners(offsets)
+        side = np.where(batch["one_tile"].to_numpy(zero_copy_only=False)[cell], member, tile)
+        has_partner, one, ends = np.zeros(len(member), bool), np.arange(len(member)), offsets[1:][cell]
+        # All cells at once: each member is compared with the one that lies a step further on in its cell.
+        for step in range(1, np.diff(offsets).max()):
+            one = one[one + step < ends[one]]
+            across = one[side[one] != side[one + step]]
+            differences = sketches.take(across, axis=0) ^ sketches.take(across + step, axis=0)
+            near = across[planes.new_and_near(differences, table[across])]
+            has_partner[near] = has_partner[near + step] = True
+        low, high = (extreme.reduceat(tile, offsets[:-1])[cell] for extreme in (np.minimum, np.maximum))
+        yield [column[has_partner] for column in (member, table, bucket, tile, low, high)]
 
 
 def _verified(batches: Iterator[pa.RecordBatch], planes: Hyperplanes, min_cosine: float) -> Iterator:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.runtime import Store
 from tillhouse.operators.frames import lookup
 
 
@@ -22,7 +23,22 @@ def tiled(
     kinds = len(meetings)
     counts = [F.ceil(F.count_if(F.col("kind") == kind) / tile_size).cast("int") for kind in range(kinds)]
     blocks = members.groupBy("block").agg(F.array(*counts).alias("tiles"), F.count("*").alias("in_block"))
-    members = lookup(members, blocks.where("in_block > 1").drop("in_block"), "block", "inner")
+    return _dealt(lookup(members, blocks.where("in_block > 1").drop("in_block"), "block", "inner"), meetings, complete)
+
+
+def tiled_where_crowded(members: DataFrame, tile_size: int, store: Store) -> DataFrame:
+    """``tiled`` for members of one kind, most of whose blocks fit into one tile.
+
+    Only the larger blocks are looked up. While they are few enough to broadcast, that takes no shuffle of the members.
+    """
+    crowded = store(members.groupBy("block").count().where(F.col("count") > tile_size))
+    tiles = F.array(F.ceil(F.coalesce("count", F.lit(1)) / tile_size).cast("int"))
+    counted = lookup(members, crowded, "block").withColumns({"tiles": tiles, "kind": F.lit(0)})
+    return _dealt(counted.drop("count"), ((0,),), complete=True)
+
+
+def _dealt(members: DataFrame, meetings: Sequence[Sequence[int]], complete: bool) -> DataFrame:
+    kinds = len(meetings)
 
     def tiles_of(kind: int) -> Column:
         return F.transform(F.array_repeat(F.lit(kind), F.col("tiles")[kind]), lambda own, no: no * kinds + own)
