@@ -1,9 +1,11 @@
 """Finding toxic sentences from labels of documents. The insults are nonsense words, made up for the tests."""
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_handed_on, documents, sentences, with_clashing_columns
 from tests.support import bag, frame
+from tillhouse.llm.noisy_or import Sentences
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity
 
 INSULTS = ["You are a grubwick.", "What a “zorfling” you are!", "You are such a blampf?"]
@@ -29,6 +31,12 @@ def test_the_offending_sentence_is_found_wherever_it_stands(spark, model):
     assert (clean.predicted, clean.offending) == (0, [])
 
 
+def test_a_stem_counts_once_for_each_longer_word_of_a_sentence():
+    stem = Sentences(pa.array(["grubwick"])).features[0, 1:2]
+    hits = Sentences(pa.array(["Good grub.", "Grubwick, grubwick! Grubwick and grubling."])).hits(stem)
+    assert list(zip(hits.text, hits.sentence)) == [(1, 0), (1, 1), (1, 1)]
+
+
 def test_odd_rows_get_the_least_score(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one"), (3, "tie")]
     found = score_toxicity(with_clashing_columns(documents(spark, rows), "score"), model).collect()

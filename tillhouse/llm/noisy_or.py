@@ -24,8 +24,10 @@ from tillhouse.llm.hashing import eight_bytes_at, find_words, is_space, mixed, s
 
 STEM_BYTES = (4, 5, 6, 7)
 
-# Before its cues are added, a sentence's log odds are this less the logarithm of the text's words, up to so many.
-_BIAS, _LONG_TEXT_WORDS = 3.0, 2000
+# Before its cues are added, a sentence's log odds are a bias less the logarithm of the text's words, up to so many.
+_LONG_TEXT_WORDS = 2000
+# The bias starts here, and is drawn back by the square of its distance.
+_FIRST_BIAS = 3.0
 # Weights start here, and are drawn to 0 by so much of their square, which shares them out among cues that agree.
 _FIRST_WEIGHT, _PENALTY = 3.0, 0.1
 # A cue that ends up below this is dropped, since even a weak one makes its sentences count.
@@ -35,7 +37,7 @@ _FILTER_BITS = 22
 
 
 class Hits(NamedTuple):
-    """The numbers of a text, of a sentence in it and of a cue in that, in this order and without repeats."""
+    """The numbers of a text, of a sentence in it and of a cue in that, in this order, once for each distinct word."""
 
     text: np.ndarray
     sentence: np.ndarray
@@ -51,11 +53,11 @@ class Sentences:
 
     @cached_property
     def features(self) -> np.ndarray:
-        """For each word a row of hashes: its own and those of its stems. A word too short for a stem has its own."""
+        """For each word a row of hashes: its own, and for each stem that of its beginning if it is longer."""
         starts, ends, _ = self._words
         whole, beginnings = span_hashes(self._data, starts, ends), eight_bytes_at(self._data)[starts]
         stems = [
-            np.where(ends - starts >= size, mixed(beginnings & np.uint64(256**size - 1)), whole) for size in STEM_BYTES
+            np.where(ends - starts > size, mixed(beginnings & np.uint64(256**size - 1)), whole) for size in STEM_BYTES
         ]
         return np.stack([whole, *stems], axis=1).view(np.int64)
 
@@ -82,50 +84,55 @@ class Sentences:
         is_cue = cues[cue] == features[places]
 
         bounds = sentence_bounds(self._data, self._text_offsets)
-        sentence = np.searchsorted(bounds, self._words.starts[places[is_cue] // self.features.shape[1]], "right") - 1
-        sentence, cue = np.divmod(np.unique(sentence * len(cues) + cue[is_cue]), len(cues))
+        word = places[is_cue] // self.features.shape[1]
+        sentence = np.searchsorted(bounds, self._words.starts[word], "right") - 1
+        sentence, cue, _ = np.unique(np.stack([sentence, cue[is_cue], self.features[word, 0]]), axis=1)
         text = np.searchsorted(self._text_offsets, bounds[sentence], "right") - 1
         return Hits(text, sentence - np.searchsorted(bounds, self._text_offsets[text]), cue)
 
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """The sorted hashes of the cues, their weights, and the probability of a document without any."""
+    """The sorted hashes of the cues, their weights, the probability of a document without any, and the bias."""
 
     cues: np.ndarray
     weights: np.ndarray
     leak: float
+    bias: float = _FIRST_BIAS
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The probability of each text; and the text, number and probability of each sentence with cues."""
         sentences = Sentences(texts)
         hits = sentences.hits(self.cues)
         bags = _Bags(hits, sentences.word_counts)
-        hazards = bags.sentence_hazards(self.weights)
+        hazards = bags.sentence_hazards(self.weights, self.bias)
         of_texts = -np.expm1(np.log1p(-self.leak) - bags.text_sums(hazards))
         return of_texts, bags.texts, hits.sentence[bags.is_first], -np.expm1(-hazards)
 
 
 def fit_noisy_or(cues: np.ndarray, hits: Hits, word_counts: np.ndarray, labels: np.ndarray) -> NoisyOr:
-    """The weights, none below 0, and the leak that make the labels of the texts most probable. Fitted by Adam."""
+    """The weights, none below 0, the bias and the leak that make the texts' labels most probable. Fitted by Adam."""
     bags = _Bags(hits, word_counts)
     # The last parameter is the log odds of the leak, for which one positive and nine negative documents are assumed.
-    parameters = np.append(np.full(len(cues), _FIRST_WEIGHT), -np.log(9))
+    parameters = np.append(np.full(len(cues), _FIRST_WEIGHT), [_FIRST_BIAS, -np.log(9)])
+    weights = parameters[:-2]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        weights, leak_hazard = parameters[:-1], np.logaddexp(0, parameters[-1])
-        hazards, leak = bags.sentence_hazards(weights), -np.expm1(-leak_hazard)
+        bias, leak_hazard = parameters[-2], np.logaddexp(0, parameters[-1])
+        hazards, leak = bags.sentence_hazards(weights, bias), -np.expm1(-leak_hazard)
         total = bags.text_sums(hazards) + leak_hazard
         by_text = np.where(labels, np.exp(-total) / np.expm1(-total), 1.0)
-        by_weight = bags.cue_sums(by_text[bags.texts] * -np.expm1(-hazards), len(cues)) + 2 * _PENALTY * weights
-        gradient = np.append(by_weight, (by_text.sum() + 10) * leak - 1)
+        by_sentence = by_text[bags.texts] * -np.expm1(-hazards)
+        by_weight = bags.cue_sums(by_sentence, len(cues)) + 2 * _PENALTY * weights
+        by_bias = by_sentence.sum() + 2 * (bias - _FIRST_BIAS)
+        gradient = np.append(by_weight, [by_bias, (by_text.sum() + 10) * leak - 1])
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         parameters -= _STEP_SIZE * min(1, 3 * (1 - step / _STEPS)) * direction
-        parameters[:-1] = parameters[:-1].clip(min=0)
-    is_used = parameters[:-1] >= _LEAST_WEIGHT
-    return NoisyOr(cues[is_used], parameters[:-1][is_used], float(1 / (1 + np.exp(-parameters[-1]))))
+        weights.clip(min=0, out=weights)
+    is_used = weights >= _LEAST_WEIGHT
+    return NoisyOr(cues[is_used], weights[is_used], float(1 / (1 + np.exp(-parameters[-1]))), float(parameters[-2]))
 
 
 def sentence_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -144,10 +151,10 @@ class _Bags:
         self.is_first = run_starts([hits.text, hits.sentence])
         self.texts = hits.text[self.is_first]
         self._cues, self._sentences, self._text_count = hits.cue, np.cumsum(self.is_first) - 1, len(word_counts)
-        self._biases = _BIAS - np.log1p(np.minimum(word_counts[self.texts], _LONG_TEXT_WORDS))
+        self._log_lengths = np.log1p(np.minimum(word_counts[self.texts], _LONG_TEXT_WORDS))
 
-    def sentence_hazards(self, weights: np.ndarray) -> np.ndarray:
-        return np.logaddexp(0, self._biases + np.bincount(self._sentences, weights[self._cues]))
+    def sentence_hazards(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        return np.logaddexp(0, bias - self._log_lengths + np.bincount(self._sentences, weights[self._cues]))
 
     def text_sums(self, of_sentences: np.ndarray) -> np.ndarray:
         return np.bincount(self.texts, of_sentences, self._text_count)
