@@ -11,15 +11,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_array, flat_bytes, list_array, run_offsets, run_starts
 from tillhouse.llm.documents import KEY, KEY_COLUMNS
 from tillhouse.llm.hashing import mixed
-from tillhouse.llm.runtime import map_batches
+from tillhouse.llm.runtime import Task, map_batches
 
 PAGE_COLUMNS = "shard int, page binary"
 
@@ -27,18 +30,22 @@ PAGE_COLUMNS = "shard int, page binary"
 ALONE, FIRST, LATER, DOUBLE = range(4)
 
 TEXT_BYTES_PER_SHARD = 8 * 2**20
+# A shuffle has a block for each pair of a sending and a receiving task. Further shards therefore share a task.
+_MAX_TASKS = 2**16
 _PORTION_BYTES = 48 * 2**20
 _NOTE = np.dtype([*((name, "<i8") for name in KEY), ("value", "<i4")])
 
 
 def shard_count(spark: SparkSession, text_bytes: int) -> int:
-    """Enough shards for each to fit into a task, and no fewer than the session's shuffle partitions."""
+    """Enough shards for each to fit into memory, and no fewer than the session's shuffle partitions."""
     return max(math.ceil(text_bytes / TEXT_BYTES_PER_SHARD), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def by_shard(pages: DataFrame, shards: int) -> DataFrame:
-    """One partition for each shard."""
-    return pages.repartitionById(shards, "shard")
+def map_shards(rows: DataFrame, shards: int, task: Task, returns: str) -> DataFrame:
+    """``map_batches`` with one call of ``task`` for each ``shard`` that has rows. It gets all of them and no others."""
+    tasks = min(shards, _MAX_TASKS)
+    dealt = rows.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard")
+    return map_batches(dealt, partial(_shard_by_shard, task=task), returns)
 
 
 def paged(records: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -58,7 +65,7 @@ def notes_to_documents(records: np.ndarray, values: np.ndarray, shards: int) ->
 
 def notes_by_document(pages: DataFrame, shards: int) -> DataFrame:
     """``KEY`` and all ``values`` of each document that ``notes_to_documents`` has sent any to."""
-    return map_batches(by_shard(pages, shards), _gathered_notes, f"{KEY_COLUMNS}, values array<int>")
+    return map_shards(pages, shards, _gathered_notes, f"{KEY_COLUMNS}, values array<int>")
 
 
 def by_document(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,14 +144,19 @@ def spread_pages(records: np.ndarray, home: np.ndarray, shards: int) -> tuple[np
     return paged(records, shard) if counts.all() else paged(records.compress(counts), shard[counts])
 
 
+def _shard_by_shard(batches: Iterator[pa.RecordBatch], task: Task) -> Iterator:
+    runs = (rows[first:end] for rows in batches for first, end in pairwise(run_offsets([rows["shard"].to_numpy()])))
+    for _, of_one_shard in groupby(runs, lambda rows: rows["shard"][0].as_py()):
+        yield from task(of_one_shard)
+
+
 def _document_shards(records: np.ndarray, shards: int) -> np.ndarray:
     return (mixed((records["doc_no"] + records["text_hash"]).view(np.uint64)) % np.uint64(shards)).astype(np.int64)
 
 
 def _gathered_notes(batches: Iterator[pa.RecordBatch]) -> Iterator:
-    if pages := [flat_bytes(batch["page"])[0] for batch in batches]:
-        notes, offsets = by_document(np.concatenate(pages).view(_NOTE))
-        yield *(notes[name][offsets[:-1]] for name in KEY), list_array(notes["value"].copy(), offsets)
+    notes, offsets = by_document(np.concatenate([flat_bytes(batch["page"])[0] for batch in batches]).view(_NOTE))
+    yield *(notes[name][offsets[:-1]] for name in KEY), list_array(notes["value"].copy(), offsets)
 
 
 def _portions(pages: Iterable[pa.Array]) -> Iterator[list[np.ndarray]]:

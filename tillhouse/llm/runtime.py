@@ -17,6 +17,7 @@ from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]]
 
 # A task's arrays take some tens of times the bytes of the batch that it works on.
 BATCH_BYTES = 4 * 2**20
@@ -27,9 +28,7 @@ _ORDER_KEEPING_STEPS = {"LogicalRelation", "LocalRelation", "Filter", "Project",
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 
-def map_batches(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], returns: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, task: Task, returns: str) -> DataFrame:
     """``mapInArrow`` on batches of bounded size, for a task that yields one array for each column of ``returns``."""
     _prepare(rows.sparkSession)
     schema = StructType.fromDDL(returns)

@@ -20,7 +20,7 @@ from tillhouse.llm.occurrences import (
     PAGE_COLUMNS,
     Occurrences,
     by_document,
-    by_shard,
+    map_shards,
     notes_by_document,
     notes_to_documents,
     shard_count,
@@ -46,7 +46,7 @@ def shingle_sets(documents: DataFrame, words: int, percent: int, store: Store) -
     shards = shard_count(documents.sparkSession, total_bytes(documents))
     texts = repeatable(keyed_texts(documents), store)
     pages = map_batches(texts, partial(_shingle_pages, words=words, shards=shards), PAGE_COLUMNS)
-    notes = map_batches(by_shard(pages, shards), partial(_shared_counts, shards=shards), PAGE_COLUMNS)
+    notes = map_shards(pages, shards, partial(_shared_counts, shards=shards), PAGE_COLUMNS)
     total = "aggregate(values, 0L, (sum, count) -> sum + count) AS shared"
     shared = store(notes_by_document(notes, shards).selectExpr(*KEY, total))
 

@@ -16,7 +16,7 @@ from tillhouse.llm.occurrences import (
     LATER,
     PAGE_COLUMNS,
     Occurrences,
-    by_shard,
+    map_shards,
     notes_by_document,
     notes_to_documents,
     shard_count,
@@ -59,8 +59,8 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20, passes: int
         texts, found = repeatable(keyed_texts(documents), store), []
         for part in range(passes):
             task = partial(_window_pages, window=window, shards=shards, passes=passes, part=part)
-            pages = by_shard(map_batches(texts, task, PAGE_COLUMNS), shards)
-            found.append(store(map_batches(pages, partial(_later_windows, shards=shards), PAGE_COLUMNS)))
+            pages = map_batches(texts, task, PAGE_COLUMNS)
+            found.append(store(map_shards(pages, shards, partial(_later_windows, shards=shards), PAGE_COLUMNS)))
         repeats = stored(notes_by_document(union_all(found), shards))
     cut = batch_function(spark, partial(_cut_windows, window=window), _RESULT)
     return with_findings(documents, repeats, cut(text_bytes(), "values"))

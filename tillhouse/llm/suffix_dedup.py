@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import flat_bytes, flat_lists, merged_spans, outside_spans, owners
 from tillhouse.llm.documents import KEY, KEY_COLUMNS, keyed_texts, text_bytes, with_findings
-from tillhouse.llm.occurrences import by_shard, shard_count
+from tillhouse.llm.occurrences import map_shards, shard_count
 from tillhouse.llm.runtime import Store, batch_function, map_batches, stored, working_tables
 from tillhouse.llm.suffix_index import DEPTH, SuffixIndex, aligned
 from tillhouse.operators.frames import lookup, observed, union_all
@@ -111,8 +111,8 @@ def _repeated_spans(ties: DataFrame, documents: DataFrame, min_length: int, stor
     if crowded is not None:
         spans.append(_later_strings(_parts(crowded, min_length, 1)))
 
-    dealt = by_shard(usual.withColumn("shard", F.pmod("anchor", F.lit(shards)).cast("int")), shards)
-    spans.append(map_batches(dealt.drop("shard", "anchor"), partial(_compare, min_length=min_length), _SPAN_COLUMNS))
+    dealt = usual.withColumn("shard", F.pmod("anchor", F.lit(shards)).cast("int")).drop("anchor")
+    spans.append(map_shards(dealt, shards, partial(_compare, min_length=min_length), _SPAN_COLUMNS))
     return union_all(spans).groupBy(KEY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
 
@@ -171,10 +171,7 @@ def _compare(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator:
     Two strings are equal if they agree from the suffix on, and from there backwards. One sort for each direction, with
     the common prefixes of neighbours, tells that for all distances.
     """
-    batches = list(batches)
-    if not batches:
-        return
-    stretches = pa.concat_batches(batches).sort_by([(name, "ascending") for name in (*KEY, "start")])
+    stretches = pa.concat_batches(list(batches)).sort_by([(name, "ascending") for name in (*KEY, "start")])
     data, offsets = flat_bytes(stretches["text"])
     reach, leads, lengths = min_length - DEPTH, stretches["lead"].to_numpy(), np.diff(offsets)
     texts = aligned(data, offsets[:-1], lengths, leads, reach)

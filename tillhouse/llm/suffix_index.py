@@ -32,8 +32,8 @@ from tillhouse.llm.occurrences import (
     LATER,
     PAGE_COLUMNS,
     Occurrences,
-    by_shard,
     classify,
+    map_shards,
     paged,
     shard_count,
     spread_pages,
@@ -110,7 +110,7 @@ class SuffixIndex:
             texts = repeatable(keyed_texts(documents), store)
             pages = [map_batches(texts, sample, PAGE_COLUMNS).withColumn("level", F.lit(_NEW))]
             pages += [self._arrays(level, shards).withColumn("level", F.lit(no)) for no, level in enumerate(levels)]
-            rows = map_batches(by_shard(union_all(pages), shards), scan, _LEVEL_COLUMNS)
+            rows = map_shards(union_all(pages), shards, scan, _LEVEL_COLUMNS)
             write_table(union_all([rows, *map(self._ties, levels[staying:])]), folder)
 
         self._made[folder.name] = folder
