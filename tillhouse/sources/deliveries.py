@@ -19,7 +19,8 @@ from tillhouse.session import run_each, run_together
 from tillhouse.sources.csv_files import FILE_PATH, cut_into_records, read_records
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
-from tillhouse.sources.stock_responses import response_feed
+from tillhouse.sources.json_files import cut_into_pages
+from tillhouse.sources.stock_responses import parse_pages, parsed_feed, response_feed
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import materialize
 
@@ -68,9 +69,8 @@ def _checked(records: DataFrame, datasets: Sequence[Dataset]) -> LandedRecords:
 
 
 def _document_feed(spark: SparkSession, paths: list[str], dataset: Dataset, run_date: Column) -> Feed:
-    """Each file, on however many lines, is a successful response whose id is the ``xxhash64`` of its path."""
+    """Each file, however large, is a successful response whose id is the ``xxhash64`` of its path."""
     if not paths:
         return response_feed(no_rows(spark, RESPONSE_SCHEMA), dataset)
-    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    columns = F.xxhash64(FILE_PATH), run_date, F.lit(200), "value"
-    return response_feed(files.select(*columns).toDF("response_id", "ds", "status", "body"), dataset)
+    pages = cut_into_pages(spark, paths, run_date).withColumnRenamed("file_id", "response_id")
+    return parsed_feed(parse_pages(pages.withColumn("status", F.lit(200))), dataset)

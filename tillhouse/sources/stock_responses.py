@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import LONG, OUT_OF_STOCK, TIME, Dataset
 from tillhouse.functions import json_text
 from tillhouse.functions.values import from_text
-from tillhouse.operators.frames import fenced
+from tillhouse.operators.frames import fenced, lookup
 from tillhouse.sources.feed import Feed
-from tillhouse.storage.scratch import materialize_measured
+from tillhouse.storage.scratch import materialize, materialize_measured
 
 # The elements of one answer are dealt to tasks in runs of so many.
 ELEMENTS_PER_RUN = 1000
@@ -46,13 +46,34 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     One task cuts a body into its elements. Typing them, which is most of the work, is shared among all.
     """
+    return _typed_elements(with_verdict(responses).withColumn("elements_before", F.lit(0)))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``parse_responses`` for responses that come as several arrays, in the order of their ``page_no``.
+
+    If any page is refused, so is the response: it gives a row for each page at fault, and none of its elements.
+    """
+    judged = materialize(with_verdict(pages).withColumn("body", F.expr("if(verdict = 'accepted', NULL, body)")))
+    response, size = Window.partitionBy("response_id"), F.coalesce(F.array_size("elements"), F.lit(0))
+    is_accepted = F.col("verdict") == "accepted"
+    places = judged.select(
+        "response_id",
+        "page_no",
+        (F.sum(size).over(response.orderBy("page_no")) - size).cast("int").alias("elements_before"),
+        (is_accepted == F.bool_and(is_accepted).over(response)).alias("counts"),
+    )
+    return _typed_elements(lookup(judged, places.where("counts"), ["response_id", "page_no"], "inner"))
+
+
+def _typed_elements(responses: DataFrame) -> DataFrame:
     # Elements are small but costly, so their bytes are no guide to the number of tasks.
     cores = responses.sparkSession.sparkContext.defaultParallelism
     # The body of an accepted response must not be copied to each of its elements.
     elements = (
-        with_verdict(responses)
-        .selectExpr("*", "CASE WHEN verdict != 'accepted' THEN body END AS refused_body")
+        responses.selectExpr("*", "CASE WHEN verdict != 'accepted' THEN body END AS refused_body")
         .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
+        .withColumn("element_no", F.col("elements_before") + F.col("element_no"))
         .repartition(cores, "response_id", F.expr(f"element_no DIV {ELEMENTS_PER_RUN}"))
     )
     typed = (
@@ -89,10 +110,15 @@ def refused_responses(parsed: DataFrame) -> DataFrame:
 
 
 def response_feed(responses: DataFrame, dataset: Dataset = OUT_OF_STOCK) -> Feed:
-    """The responses as input to silver. JSON is costly to parse, so it is parsed once and stored."""
+    """The responses as input to silver."""
+    return parsed_feed(parse_responses(responses), dataset)
+
+
+def parsed_feed(parsed: DataFrame, dataset: Dataset = OUT_OF_STOCK) -> Feed:
+    """Parsed responses as input to silver. JSON is costly to parse, so it is parsed once and stored."""
     is_faulty = "reason IS NOT NULL AND element_no IS NOT NULL"
     parsed, found = materialize_measured(
-        parse_responses(responses),
+        parsed,
         dates="collect_set(CASE WHEN verdict = 'accepted' THEN ds END)",
         refused="count_if(verdict != 'accepted')",
         faulty=f"count_if({is_faulty})",
