@@ -70,6 +70,12 @@ def test_odd_rows_come_back_in_order_although_every_writer_fails_once(spark, tmp
             assert file.tokens[listed.n_tokens // 2] == stream[listed.start + listed.n_tokens // 2]
 
 
+def test_a_folder_on_s3_is_opened_by_the_scheme_that_arrow_knows():
+    # The paths are made up for the test.
+    assert token_files._arrow_uri("s3a://example/tokens") == "s3://example/tokens"
+    assert token_files._arrow_uri("hdfs:///s3a:/tokens") == "hdfs:///s3a:/tokens"
+
+
 def test_no_rows_give_a_corpus_that_is_not_written_over(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     write_token_files(documents(spark, []), folder, BYTE_TOKENIZER)

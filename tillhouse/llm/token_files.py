@@ -15,6 +15,7 @@ Tasks open the files with ``pyarrow.fs``, so the folder must be one that it reac
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -105,11 +106,16 @@ class TokenFile:
 @contextmanager
 def open_token_file(uri: str) -> Iterator[TokenFile]:
     """Open a file of a corpus. This needs no Spark session."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(_arrow_uri(uri))
     with file_system.open_input_file(path) as source:
         yield TokenFile(source)
 
 
+def _arrow_uri(uri: str) -> str:
+    """Arrow knows S3 only as ``s3``, not by the names of Hadoop's connectors."""
+    return re.sub(r"\As3[an]:", "s3:", uri)
+
+
 def _with_starts(files: DataFrame) -> DataFrame:
     """Tasks wrote ascending ranges of ids, so one total for each task is all that has to come together."""
     totals = sorted(files.groupBy("task").agg(F.sum("n_tokens")).collect())
@@ -122,7 +128,7 @@ def _with_starts(files: DataFrame) -> DataFrame:
 def _write_files(
     batches: Iterator[pa.RecordBatch], uri: str, codec: Broadcast, end_id: int, tokens_per_file: int
 ) -> Iterator:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(_arrow_uri(uri))
     file_system.create_dir(path)
     task = TaskContext.get().partitionId()
     encoded = (_encoded(texts, codec.value, end_id) for texts in batches)
