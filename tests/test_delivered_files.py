@@ -62,6 +62,7 @@ def test_files_of_one_name_each_get_their_own_header_check(spark, tmp_path):
 
 def test_an_inbox_is_loaded_by_its_paths_and_a_reordered_file_by_its_names(spark, lake, tmp_path):
     (tmp_path / "clients").mkdir()
+    (tmp_path / "clients" / "2021-11-31.csv").write_text(f"{HEADER}\n5,Cy,6\n")
     for friday in (f"{HEADER}\n1,Ann,2\n", f"{HEADER}\n"):
         files = {"2021-11-19.csv": friday, "2021-11-20": "fullname,location_area_id,id\nBo,4,3\n7,8\n", "notes": "x"}
         for name, content in files.items():

@@ -58,7 +58,7 @@ def backfill_silver(lake: Lake, feeds: Sequence[Feed], run_dates: Collection[dat
 def load_deliveries(lake: Lake, inbox: Folder, datasets: Sequence[Dataset]) -> dict[str, frozenset[date]]:
     """Load every file that lies in ``inbox`` as ``<dataset>/<run date>``, and return the dates loaded by dataset.
 
-    A missing or unusable file stops no other.
+    A missing or refused file stops no other. Only a CSV file that ends inside quotes fails the load.
     """
     feeds = feeds_found_in(inbox, datasets)
     conform_each(lake, feeds)

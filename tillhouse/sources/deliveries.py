@@ -5,6 +5,7 @@ A CSV file whose header has the declared columns in another order, or among othe
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import date
@@ -24,6 +25,8 @@ from tillhouse.sources.stock_responses import parse_pages, parsed_feed, response
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _DATED_FILE = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:\.csv|\.json)?$"
 
 
@@ -53,7 +56,7 @@ def feeds_found_in(inbox: Folder, datasets: Sequence[Dataset]) -> list[Feed]:
 
     def files_of(*wanted: Dataset) -> list[str]:
         paths = ((inbox / each.name / entry).path for each in wanted for entry in (inbox / each.name).names())
-        return [path for path in paths if re.search(_DATED_FILE, path)]
+        return [path for path in paths if _is_named_by_date(path)]
 
     def exports() -> list[Feed]:
         return _checked(cut_into_records(spark, files_of(*tables), name, run_date), tables).feeds() if tables else []
@@ -64,6 +67,15 @@ def feeds_found_in(inbox: Folder, datasets: Sequence[Dataset]) -> list[Feed]:
     return [feed for feeds in run_together(spark, exports, documents) for feed in feeds]
 
 
+def _is_named_by_date(path: str) -> bool:
+    found = re.search(_DATED_FILE, path)
+    try:
+        return bool(found and date.fromisoformat(found[2]))
+    except ValueError:
+        log.warning("left out %s: there is no such date", path)
+        return False
+
+
 def _checked(records: DataFrame, datasets: Sequence[Dataset]) -> LandedRecords:
     return LandedRecords(materialize(with_files_rebound(records, datasets)), datasets)
 
