@@ -8,7 +8,7 @@ import pytest
 from tests.support import FRIDAY, SATURDAY, SUNDAY, bag, data_files, frame
 from tillhouse.datasets import AISLES, CLIENTS, DEPARTMENTS, LONG, ORDERS, RECORD_SCHEMA, schema_of
 from tillhouse.plans.bronze import land_records
-from tillhouse.plans.erasure import erase_deleted_clients
+from tillhouse.plans.erasure import erase_deleted_clients, unerased_copies
 from tillhouse.plans.maintenance import maintain_silver
 from tillhouse.plans.silver import conform, store_snapshot
 from tillhouse.sources.csv_records import LandedRecords
@@ -35,6 +35,28 @@ def test_a_rewrite_that_broke_off_after_deleting_is_finished_by_the_next_writer(
     assert table.receipt(FRIDAY) == {"attempt": 4}
 
 
+def test_a_rewrite_that_fails_before_its_copy_is_complete_leaves_none(spark, lake):
+    store_snapshot(lake, CLIENTS, frame(spark, [(7, "Quirin", 2)], CLIENTS.schema), FRIDAY)
+    with pytest.raises(Exception, match="made-up crash"):
+        rewrites.rewrite(lake.silver(CLIENTS), [FRIDAY], lambda rows: rows.where("raise_error('made-up crash') = id"))
+    assert (unerased_copies(lake), lake.silver(CLIENTS).read().count()) == ([], 1)
+
+
+def test_the_copy_of_a_crashed_rewrite_is_named_once_it_is_no_longer_needed(spark, lake, monkeypatch):
+    def crash(table):
+        raise OSError("made-up crash")
+
+    store_snapshot(lake, CLIENTS, frame(spark, [(7, "Quirin", 2)], CLIENTS.schema), FRIDAY)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(rewrites, "_put_in_place", crash)
+        rewrites.rewrite(lake.silver(CLIENTS), [FRIDAY], lambda rows: rows)
+    assert unerased_copies(lake) == []
+    discarded = []
+    maintain_silver(lake, [CLIENTS], discarded.append)
+    (copy,) = unerased_copies(lake)
+    assert [folder.path for folder in discarded] == [copy.path]
+
+
 def test_the_files_of_many_appends_are_merged(spark, lake, monkeypatch):
     monkeypatch.setattr(rewrites, "SPARE_FILES", 2)
     table = lake.table("seen", schema_of(id=LONG), "ds")

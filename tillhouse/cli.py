@@ -16,7 +16,7 @@ from tillhouse.environment import Environment
 from tillhouse.functions.calendar import days_between
 from tillhouse.plans.bronze import bronze_feeds, export_tables, pull_stock
 from tillhouse.plans.daily import run_day, run_landed_day
-from tillhouse.plans.erasure import erase_deleted_clients
+from tillhouse.plans.erasure import erase_deleted_clients, unerased_copies
 from tillhouse.plans.gold import publish_run_date, verify_run_date
 from tillhouse.plans.maintenance import maintain_silver
 from tillhouse.plans.silver import MissingInput, load_deliveries, load_silver
@@ -116,6 +116,8 @@ class LakeCommands:
         """Erase the clients whom the source has deleted from bronze, silver and the rejects."""
         (clients,) = (dataset for dataset in self._environment.datasets if dataset.name == CLIENTS.name)
         erase_deleted_clients(self._environment.lake, self._environment.source.read(clients.source_table)).show(10_000)
+        if copies := [copy.path for copy in unerased_copies(self._environment.lake)]:
+            raise SystemExit(f"crashed jobs have left copies that may hold erased clients; remove {', '.join(copies)}")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

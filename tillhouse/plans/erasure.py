@@ -19,8 +19,9 @@ from tillhouse.operators.frames import fenced, lookup, union_all
 from tillhouse.session import run_together
 from tillhouse.sources.csv_records import IS_DATA_RECORD, headers_of, with_column_names
 from tillhouse.storage.dated_table import DatedTable
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.rewrites import Change, finish_rewrite, rewrite
+from tillhouse.storage.rewrites import Change, finish_rewrite, leftover_copies, rewrite
 from tillhouse.storage.scratch import materialize
 
 PERSONAL_DATASETS = (ORDERS, CLIENTS)
@@ -37,9 +38,10 @@ def erase_deleted_clients(lake: Lake, current_clients: DataFrame) -> DataFrame:
     ``erased_clients`` and ``records_removed`` of the landed records, and the ``rows_removed`` from silver.
 
     The silver of the clients goes last. It tells whom to erase, so after a crash this can simply be called again.
+    A crash may leave a working copy behind, which ``unerased_copies`` names.
     """
     for dataset in PERSONAL_DATASETS:
-        for table in (lake.landed_records(dataset.name), lake.rejects(dataset), lake.silver(dataset)):
+        for table in _tables_of(lake, dataset):
             finish_rewrite(table)
     known = lake.silver(CLIENTS).read().select("id").dropna().distinct()
     erased = materialize(known.join(current_clients, "id", "left_anti").toDF(_CLIENT))
@@ -62,6 +64,12 @@ def erase_deleted_clients(lake: Lake, current_clients: DataFrame) -> DataFrame:
     return removed.groupBy("dataset", "ds").agg(*totals("erased_clients", "records_removed", "rows_removed"))
 
 
+def unerased_copies(lake: Lake) -> list[Folder]:
+    """The folders that crashed jobs have left and that may hold erased clients. Erasure is done once they are gone."""
+    tables = (table for dataset in PERSONAL_DATASETS for table in _tables_of(lake, dataset))
+    return [copy for table in tables for copy in leftover_copies(table)]
+
+
 def erasure_account(lake: Lake, removed: DataFrame) -> DataFrame:
     """What ``erase_deleted_clients`` has ``removed``, beside the landed data records and silver rows that are left."""
     parts = [removed]
@@ -73,6 +81,10 @@ def erasure_account(lake: Lake, removed: DataFrame) -> DataFrame:
     return union_all(parts).groupBy("dataset", "ds").agg(*totals(*removed.columns[2:], "records_left", "rows_left"))
 
 
+def _tables_of(lake: Lake, dataset: Dataset) -> list[DatedTable]:
+    return [lake.exports(dataset.name), lake.landed_records(dataset.name), lake.rejects(dataset), lake.silver(dataset)]
+
+
 def _erase(table: DatedTable, with_client: Change, erased: DataFrame, dates: list[date] | None = None) -> DataFrame:
     """Rewrite the dates that have rows of the ``erased``, and return their numbers of ``clients`` and ``rows``."""
     found = lookup(with_client(table.read(dates)), erased, _CLIENT, "left_semi").groupBy("ds")
@@ -106,7 +118,6 @@ def _with_client_of_record(dataset: Dataset, positions: DataFrame, records: Data
 def _erase_exports(lake: Lake, dataset: Dataset, erased: DataFrame) -> None:
     """The lake's own finished exports, each of which has the columns that its source had that night."""
     exports, by_header = lake.exports(dataset.name), defaultdict(list)
-    finish_rewrite(exports)
     for day in filter(exports.is_sealed, exports.dates()):
         by_header[tuple(StructType.fromJson(exports.receipt(day)["schema"]).fieldNames())].append(day)
     column = _CLIENT_COLUMNS[dataset.name]

@@ -13,7 +13,7 @@ from tillhouse.quality.profiles import snapshot_measures
 from tillhouse.session import run_each
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.rewrites import FILE_BYTES, finish_rewrite, merge_small_files
+from tillhouse.storage.rewrites import FILE_BYTES, finish_rewrite, leftover_copies, merge_small_files
 from tillhouse.storage.scratch import materialize
 
 
@@ -28,7 +28,8 @@ def maintain_silver(
 
     Each dataset keeps its ``keep`` newest snapshots, and that of the newest date that all datasets have, so that the
     warehouse can always be loaded again. Unfinished snapshots are left alone. The library never removes a folder of
-    an earlier run by itself: how an expired one is got rid of is up to the lake's owner.
+    an earlier run by itself: how an expired one is got rid of is up to the lake's owner. The same goes for the
+    copies that broken-off merges have left.
     """
     if keep < 0:
         raise ValueError("keep must not be negative")
@@ -40,8 +41,9 @@ def maintain_silver(
     def maintain(no: int) -> None:
         kept = [day for age, day in enumerate(finished[no]) if age < keep or day == complete]
         merge_small_files(tables[no], kept, file_bytes)
-        for day in sorted(set(finished[no]) - set(kept)):
-            discard(tables[no].folder_of(day))
+        expired = map(tables[no].folder_of, sorted(set(finished[no]) - set(kept)))
+        for folder in (*expired, *leftover_copies(tables[no])):
+            discard(folder)
 
     run_each(lake.spark, maintain, range(len(tables)))
 

@@ -40,7 +40,11 @@ def rewrite(table: DatedTable, dates: Collection[date | None], change: Change, f
     if not dates:
         return
     copy, rows = _area(table).new_child("copy"), table.read(dates)
-    table.gathered(change(rows).select(*map(quoted, rows.columns))).write.mode("append").parquet(copy.path)
+    try:
+        table.gathered(change(rows).select(*map(quoted, rows.columns))).write.mode("append").parquet(copy.path)
+    except Exception:
+        copy.remove()
+        raise
     receipts = [(day and day.isoformat(), table.receipt(day)) for day in dates]
     files = math.ceil(copy.size() / file_bytes)
     _journal(table).update({"pending": {"copy": copy.name, "receipts": receipts, "files": files}})
@@ -55,6 +59,12 @@ def finish_rewrite(table: DatedTable) -> None:
         log.warning("finished a rewrite; its copy %s is no longer needed", (_area(table) / pending["copy"]).path)
 
 
+def leftover_copies(table: DatedTable) -> list[Folder]:
+    """The copies that broken-off rewrites have left and that nothing needs. Removing them is up to the lake's owner."""
+    needed = (_journal(table).state().get("pending") or {}).get("copy")
+    return [_area(table) / name for name in _area(table).names() if name.startswith("copy-") and name != needed]
+
+
 def merge_small_files(
     table: DatedTable, dates: Collection[date | None], file_bytes: int = FILE_BYTES, spare_files: int = 0
 ) -> None:
