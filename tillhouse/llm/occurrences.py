@@ -44,7 +44,10 @@ def shard_count(spark: SparkSession, text_bytes: int) -> int:
 def map_shards(rows: DataFrame, shards: int, task: Task, returns: str) -> DataFrame:
     """``map_batches`` with one call of ``task`` for each ``shard`` that has rows. It gets all of them and no others."""
     tasks = min(shards, _MAX_TASKS)
-    dealt = rows.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard")
+    dealt = rows.repartitionById(tasks, F.col("shard") % tasks)
+    # A task with a single shard has it in order already, and Spark would buffer all of it only to find that out.
+    if tasks < shards:
+        dealt = dealt.sortWithinPartitions("shard")
     return map_batches(dealt, partial(_shard_by_shard, task=task), returns)
 
 
