@@ -9,6 +9,7 @@ from tillhouse.llm.noisy_or import Sentences
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity
 
 INSULTS = ["You are a grubwick.", "What a “zorfling” you are!", "You are such a blampf?"]
+KIND = "What a friend you are, such a help."
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -50,3 +51,32 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     untaught = train_toxicity(corpus, frame(spark, labels, LABELS))
     assert score_toxicity(corpus, untaught).first().predicted == 0
     assert score_toxicity(documents(spark, []), untaught).collect() == []
+
+
+def with_copies(spark, copies):
+    """200 distinct texts and some copies of one long toxic text, and their labels."""
+    rows = [(no, f"{sentences(no, 3)} {INSULTS[no % 3] if no % 5 == 0 else KIND}") for no in range(200)]
+    rows += [(200 + no, f"{sentences(900, 30)} {INSULTS[0]}") for no in range(copies)]
+    return documents(spark, rows), frame(spark, [(no, int(no % 5 == 0 or no >= 200)) for no, _ in rows], LABELS)
+
+
+def assert_same_model(found, expected):
+    assert found.cues.tolist() == expected.cues.tolist()
+    assert found.weights == pytest.approx(expected.weights, abs=1e-3)
+    assert (found.leak, found.bias) == pytest.approx((expected.leak, expected.bias), rel=1e-3)
+
+
+def test_copies_of_one_toxic_text_in_a_third_of_the_rows_hide_no_insult(spark):
+    found = train_toxicity(*with_copies(spark, 100), max_hits=20_000)
+    scores, *_ = found.score(pa.array([*INSULTS, KIND, sentences(900, 30)]))
+    assert (scores >= 0.3).tolist() == [True, True, True, False, False]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    found, expected = (train_toxicity(*with_copies(spark, copies), max_documents=201) for copies in (1000, 1))
+    assert_same_model(found, expected)
+
+
+def test_more_hits_than_may_be_collected_give_the_same_model(spark):
+    examples = with_copies(spark, 0)
+    assert_same_model(train_toxicity(*examples, max_hits=10), train_toxicity(*examples))

@@ -11,6 +11,7 @@ more doubtful cues by chance, so its sentences start from lower odds, down to a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -110,22 +111,35 @@ class NoisyOr:
         return of_texts, bags.texts, hits.sentence[bags.is_first], -np.expm1(-hazards)
 
 
-def fit_noisy_or(cues: np.ndarray, hits: Hits, word_counts: np.ndarray, labels: np.ndarray) -> NoisyOr:
-    """The weights, none below 0, the bias and the leak that make the texts' labels most probable. Fitted by Adam."""
-    bags = _Bags(hits, word_counts)
+class LabelledTexts:
+    """Texts to learn from. The gradient of many is the sum of those of their parts, wherever these lie."""
+
+    def __init__(self, hits: Hits, word_counts: np.ndarray, labels: np.ndarray):
+        self._bags, self._labels = _Bags(hits, word_counts), labels
+
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        """That of the labels' negative log likelihood, by the weights, the bias and the log odds of the leak."""
+        weights, bias, leak_hazard = parameters[:-2], parameters[-2], np.logaddexp(0, parameters[-1])
+        hazards, leak = self._bags.sentence_hazards(weights, bias), -np.expm1(-leak_hazard)
+        total = self._bags.text_sums(hazards) + leak_hazard
+        by_text = np.where(self._labels, np.exp(-total) / np.expm1(-total), 1.0)
+        by_sentence = by_text[self._bags.texts] * -np.expm1(-hazards)
+        return np.append(self._bags.cue_sums(by_sentence, len(weights)), [by_sentence.sum(), by_text.sum() * leak])
+
+
+def fit_noisy_or(cues: np.ndarray, gradient_of_texts: Callable[[np.ndarray], np.ndarray]) -> NoisyOr:
+    """The weights, none below 0, the bias and the leak that make the texts' labels most probable. Fitted by Adam.
+
+    ``gradient_of_texts`` is ``LabelledTexts.gradient``, summed over all the texts.
+    """
     # The last parameter is the log odds of the leak, for which one positive and nine negative documents are assumed.
     parameters = np.append(np.full(len(cues), _FIRST_WEIGHT), [_FIRST_BIAS, -np.log(9)])
     weights = parameters[:-2]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        bias, leak_hazard = parameters[-2], np.logaddexp(0, parameters[-1])
-        hazards, leak = bags.sentence_hazards(weights, bias), -np.expm1(-leak_hazard)
-        total = bags.text_sums(hazards) + leak_hazard
-        by_text = np.where(labels, np.exp(-total) / np.expm1(-total), 1.0)
-        by_sentence = by_text[bags.texts] * -np.expm1(-hazards)
-        by_weight = bags.cue_sums(by_sentence, len(cues)) + 2 * _PENALTY * weights
-        by_bias = by_sentence.sum() + 2 * (bias - _FIRST_BIAS)
-        gradient = np.append(by_weight, [by_bias, (by_text.sum() + 10) * leak - 1])
+        bias, leak = parameters[-2], 1 / (1 + np.exp(-parameters[-1]))
+        of_priors = np.append(2 * _PENALTY * weights, [2 * (bias - _FIRST_BIAS), 10 * leak - 1])
+        gradient = gradient_of_texts(parameters) + of_priors
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)

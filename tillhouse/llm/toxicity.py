@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.totals import totals
 from tillhouse.llm.arrays import flat_bytes, flat_lists, list_array, owners
 from tillhouse.llm.documents import whole_text, with_fields
-from tillhouse.llm.noisy_or import Hits, NoisyOr, Sentences, fit_noisy_or, sentence_bounds
+from tillhouse.llm.noisy_or import Hits, LabelledTexts, NoisyOr, Sentences, fit_noisy_or, sentence_bounds
 from tillhouse.llm.runtime import batch_function, map_batches, working_tables
 
+log = logging.getLogger(__name__)
+
 _RESULT = "score double, predicted int, offending array<struct<start: bigint, sentence: string, score: double>>"
 
 # In choosing cues, a document counts a feature up to so many times, and so many toxic documents must have it.
@@ -33,25 +36,25 @@ def train_toxicity(
 ) -> NoisyOr:
     """Fit the sentence model to the texts that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Three bounds keep the fit within one machine. It uses the ``max_documents`` labelled ids with the least hash. Spark
-    counts their words and stems, and those that go with the toxic label beyond chance become cues: the strongest
-    ones, up to ``max_cues`` of them and ``max_hits`` occurrences in all. Only where the cues occur is collected.
+    It learns from a sample of ``max_documents`` distinct texts. Spark counts their words and stems, and those that go
+    with the toxic label beyond chance become cues. The model has room for ``max_cues``; if there are more, it takes the
+    strongest and warns. Up to ``max_hits`` occurrences of cues are collected for the fit. More stay on the executors,
+    which then sum the gradient of each step: that takes longer, and gives the same model but for rounding.
 
     Other labels, null ids and ids without a document are ignored, and an id with both labels is toxic. Of several
-    texts of one id, the greatest counts. If either label is missing, the model has no cues and scores all alike.
+    texts of one id, that with the greatest hash counts. Copies of a text count once, as toxic if at least half of them
+    are. If either label is missing, the model has no cues and scores all alike.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
-    by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("is_toxic"))
-    chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with working_tables(documents.sparkSession) as store:
-        sample = store(labelled.groupBy("doc_id", "is_toxic").agg(F.max(_valid_text()).alias("text")))
-        cues = _strongest_cues(sample, max_cues, max_hits)
+        sample = store(_distinct_sample(documents, labels, max_documents))
+        cues, hits = _strongest_cues(sample, max_cues)
         returns = "doc_id bigint, is_toxic boolean, words bigint, sentences array<int>, cues array<int>"
-        bags = map_batches(sample, partial(_hit_lists, cues=cues), returns).toArrow().sort_by("doc_id")
-    sentences, offsets = flat_lists(bags["sentences"].combine_chunks())
-    hits = Hits(owners(offsets), sentences.to_numpy(), bags["cues"].combine_chunks().flatten().to_numpy())
-    return fit_noisy_or(cues, hits, bags["words"].to_numpy(), bags["is_toxic"].to_numpy())
+        bags = map_batches(sample, partial(_hit_lists, cues=cues), returns)
+        if hits > max_hits:
+            return fit_noisy_or(cues, partial(_summed_gradient, store(bags)))
+        collected = bags.toArrow().sort_by("doc_id")
+    columns = {name: collected[name].combine_chunks() for name in collected.column_names}
+    return fit_noisy_or(cues, _labelled_texts(pa.record_batch(columns)).gradient)
 
 
 def score_toxicity(documents: DataFrame, model: NoisyOr, threshold: float = 0.3) -> DataFrame:
@@ -74,11 +77,23 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _strongest_cues(sample: DataFrame, max_cues: int, max_hits: int) -> np.ndarray:
-    """The sorted features whose documents are too often toxic for chance, by the likelihood ratio."""
+def _distinct_sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """Labelled texts, each under the least id of its copies. They are chosen by hashes, so no others are shuffled."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
+    by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    texts = documents.select("doc_id", _valid_text().alias("text"))
+    hashes = texts.groupBy("doc_id").agg(F.max(F.xxhash64("text")).alias("text_hash")).join(by_id, "doc_id")
+    by_text = hashes.groupBy("text_hash").agg(F.expr("min(doc_id) AS doc_id"), F.expr("avg(toxic) >= 0.5 AS is_toxic"))
+    chosen = by_text.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    labelled = texts.join(F.broadcast(chosen), "doc_id").where("xxhash64(text) = text_hash")
+    return labelled.groupBy("doc_id", "is_toxic").agg(F.max("text").alias("text"))
+
+
+def _strongest_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, int]:
+    """The sorted features whose documents are too often toxic for chance, by the likelihood ratio, and their hits."""
     everything, toxic = sample.agg(F.count("*"), F.count_if("is_toxic")).first()
     if not 0 < toxic < everything:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), 0
     sums = ["toxic_documents", "toxic_uses", "uses", "hits"]
     partial_counts = map_batches(sample, _feature_counts, ", ".join(f"{name} bigint" for name in ("feature", *sums)))
     counts = partial_counts.groupBy("feature").agg(*totals(*sums))
@@ -87,9 +102,11 @@ def _strongest_cues(sample: DataFrame, max_cues: int, max_hits: int) -> np.ndarr
     is_above_average = F.col("toxic_uses") * everything > F.col("uses") * toxic
     # The more documents, the more features there are to agree with the labels by chance.
     telling = mostly_toxic.where(is_above_average & (evidence >= 1.5 * math.log(everything)))
-    strongest = telling.orderBy(evidence.desc(), "feature").limit(max_cues).select("feature", "hits").collect()
-    features, hits = np.array(strongest, np.int64).reshape(-1, 2).T
-    return np.sort(features[np.cumsum(hits) <= max_hits])
+    strongest = telling.orderBy(evidence.desc(), "feature").limit(max_cues + 1).select("feature", "hits").collect()
+    if len(strongest) > max_cues:
+        log.warning("more than %d words and stems go with the toxic label; raise max_cues to use them all", max_cues)
+    features, hits = np.array(strongest[:max_cues], np.int64).reshape(-1, 2).T
+    return np.sort(features), int(hits.sum())
 
 
 def _log_ratio(toxic: Column, uses: Column, rate: float) -> Column:
@@ -115,6 +132,22 @@ def _hit_lists(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator:
         yield batch["doc_id"], batch["is_toxic"], sentences.word_counts, *lists
 
 
+def _labelled_texts(bags: pa.RecordBatch) -> LabelledTexts:
+    sentences, offsets = flat_lists(bags["sentences"])
+    hits = Hits(owners(offsets), sentences.to_numpy(), bags["cues"].flatten().to_numpy())
+    return LabelledTexts(hits, bags["words"].to_numpy(), bags["is_toxic"].to_numpy(zero_copy_only=False))
+
+
+def _summed_gradient(bags: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    of_tasks = map_batches(bags, partial(_task_gradient, parameters=parameters), "gradient binary").collect()
+    return np.sum([np.frombuffer(row.gradient) for row in of_tasks], axis=0)
+
+
+def _task_gradient(batches: Iterator[pa.RecordBatch], parameters: np.ndarray) -> Iterator:
+    gradient = sum((_labelled_texts(batch).gradient(parameters) for batch in batches), np.zeros_like(parameters))
+    yield ([gradient.tobytes()],)
+
+
 def _scores(texts: pa.Array, model: Broadcast, threshold: float) -> tuple:
     scores, rows, numbers, sentence_scores = model.value.score(texts)
     worst = np.zeros(len(texts))
