@@ -53,6 +53,7 @@ def test_files_give_what_their_whole_texts_give_as_responses(spark, tmp_path, ti
     sound = [array(seed, 12) for seed in range(40)]
     damaged = [text[: (at := pick.randrange(len(text)))] + pick.choice('"\\[]{}, ') + text[at + 1 :] for text in sound]
     odd = ["[]", " ", "},", "[1]},", "<html>},{", '{"a":{},"b":{},"c":{}}', sound[0][:-1], sound[0] + sound[1]]
+    odd += [",", " ,,,", '"a,b,c,d"', '{"a,b,c":"d,e,f"}']
     ends = [f"[{two}{more}{end}" for more in ("", ",{}") for end in (",]", ",", ",,{}]", "]},", "],[{},{},{}]")]
     bodies = {FRIDAY + timedelta(no): body for no, body in enumerate([*sound[:4], *damaged, *odd, *ends])}
     (tmp_path / "out_of_stock").mkdir()
@@ -74,3 +75,36 @@ def test_a_compressed_file_is_cut_too_and_an_empty_one_has_no_pages(spark, tmp_p
     (tmp_path / "empty.json").touch()
     pages = cut_into_pages(spark, [str(tmp_path)], F.lit(FRIDAY))
     assert bag(pages.select("page_no", "body")) == bag([(0, '[{"a":1},{"a":2}]'), (1, '[{"a":3}]')])
+
+
+def bodies_of(spark, folder, documents):
+    """For each document, the bodies of its pages in order."""
+    for no, document in enumerate(documents):
+        (folder / str(no)).write_text(document, encoding="utf-8")
+    pages = cut_into_pages(spark, [str(folder)], F.col("_metadata.file_name")).sort("page_no").collect()
+    return [[page.body for page in pages if page.ds == str(no)] for no in range(len(documents))]
+
+
+def test_an_array_is_cut_whatever_its_layout_and_its_elements(spark, tmp_path, tiny_blocks):
+    comma_first = "[ " + "\n, ".join(f'{{"product_id": {no}, "date": null}}' for no in range(60)) + "\n]"
+    documents = [comma_first, json.dumps(list(range(60))), json.dumps([{"a": {}, "b": no} for no in range(60)])]
+    for document, bodies in zip(documents, bodies_of(spark, tmp_path, documents), strict=True):
+        pages = [json.loads(body) for body in bodies]
+        assert [element for page in pages for element in page] == json.loads(document)
+        assert max(map(len, pages)) <= 2
+
+
+def test_a_refused_file_stays_in_short_blocks_that_hold_all_its_text(spark, tmp_path, tiny_blocks):
+    many = ",".join(f'{{"product_id":{no}}}' for no in range(30))
+    documents = [f'{{"data":[{many}]}}', f'[",{many}]', f'[{{"}},{many},{{"}}]']
+    documents += [f"[[{many}]", f"[]{many}]", f"[{many},"]
+    for document, bodies in zip(documents, bodies_of(spark, tmp_path, documents), strict=True):
+        assert "".join(bodies) == document
+        assert max(map(len, bodies)) < 60
+
+
+def test_a_comma_after_the_array_is_seen_despite_compression_or_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "stock.json.gz").write_bytes(gzip.compress(b"[{},{}],"))
+    (tmp_path / "marked.json").write_text("[{},{}],", encoding="utf-8-sig")
+    pages = cut_into_pages(spark, [str(tmp_path)], F.lit(FRIDAY))
+    assert bag(pages.select("refusal", "body")) == bag([("broken_json", "[{},{}],")] * 2)

@@ -2,93 +2,182 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import json_text
 from tillhouse.operators.frames import lookup
 from tillhouse.sources.csv_files import FILE_PATH
 from tillhouse.storage.scratch import materialize
 
-# Files are read in pieces that end with this. It lies between two elements, unless within one.
-_SEAM = "},"
+# Files are read in pieces that end with a comma, since one lies between any two elements, whatever the layout.
 PIECES_PER_BLOCK = 10_000
 
+# Spark's JSON parser refuses a document that is nested deeper.
+_MAX_DEPTH = 1000
 # The endings of the files that Spark decompresses.
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _BLOCK = ["file_id", "range_start", "block_no"]
+# The text of a block, with the commas that the reader took from around it.
+_FULL_TEXT = "if(place > 0, ',', '') || text || if(ends_with_comma, ',', '')"
 
 
 def cut_into_pages(spark: SparkSession, paths: Sequence[str], run_date: Column) -> DataFrame:
     """Cut arrays into shorter ones, reading even one huge file with many tasks.
 
-    Spark's own reader gives a whole document to a single task. Here each block of a file counts its quotes and
-    brackets, and running sums over the blocks tell which of them start between two elements. Those begin a page.
+    Spark's own reader gives a whole document to a single task. Here each block of a file sums up its quotes and
+    brackets, which tells what is open where the next one starts. With that, each block is checked on its own. Only if
+    the file is a well-formed array is text joined: from one block's first comma between two elements to the next such.
 
-    A page has a ``file_id`` (the ``xxhash64`` of ``FILE_PATH``), ``ds``, ``page_no`` from 0 and a ``body`` with
-    brackets of its own. A file is a well-formed array exactly if all its pages are, and then has their elements in
-    order. A file that doesn't begin as an array stays one page, and an empty file has none.
+    A page has a ``file_id`` (the ``xxhash64`` of ``FILE_PATH``), ``ds``, ``page_no`` from 0, ``refusal`` and ``body``.
+    The pages of an array have brackets of their own, its elements in order, and no refusal. Those of any other file are
+    its blocks as they stand, refused as ``empty_body``, ``broken_json`` or ``not_array``. An empty file has none.
     """
-    blocks = materialize(_with_counts(_blocks(spark, paths, run_date)))
-    placed = lookup(blocks.select(*_BLOCK, "ds", "text"), _places(blocks), _BLOCK, "inner")
-    pages = placed.groupBy("file_id", "ds", "page_no", "closing").agg(_joined("range_start", "block_no"))
-    return pages.selectExpr("file_id", "ds", "page_no", "if(page_no > 0, '[', '') || text || closing AS body")
+    blocks = materialize(_with_effects(_blocks(spark, paths, run_date)))
+
+    def texts_with(facts: DataFrame) -> DataFrame:
+        return lookup(blocks.select(*_BLOCK, "ds", "text"), facts, _BLOCK).withColumn("text", F.expr(_FULL_TEXT))
+
+    places = materialize(_places(_checked(texts_with(_surroundings(blocks)))))
+    parts = texts_with(places).selectExpr(
+        "file_id",
+        "ds",
+        "refusal",
+        "place",
+        """stack(
+            2,
+            page_no - 1, string(substring(binary(text), 1, cut)) || ']',
+            page_no, coalesce('[' || string(substring(binary(text), cut + 2)), text)
+        ) AS (page_no, text)""",
+    )
+    return parts.dropna(subset="text").groupBy("file_id", "ds", "page_no", "refusal").agg(_joined("place", "", "body"))
 
 
 def _blocks(spark: SparkSession, paths: Sequence[str], run_date: Column) -> DataFrame:
     """One task reads a byte range from its start to its end, so its numbering gives the order within the range."""
-    pieces = spark.read.text(list(paths), lineSep=_SEAM, recursiveFileLookup=True).select(
-        F.xxhash64(FILE_PATH).alias("file_id"),
+    file_id, is_compressed = F.xxhash64(FILE_PATH).alias("file_id"), F.col(FILE_PATH).rlike(_COMPRESSED)
+    pieces = spark.read.text(list(paths), lineSep=",", recursiveFileLookup=True).select(
+        file_id,
         run_date.alias("ds"),
-        F.when(~F.col(FILE_PATH).rlike(_COMPRESSED), F.col("_metadata.file_size")).alias("file_bytes"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("range_start"),
         F.monotonically_increasing_id().alias("piece_no"),
         F.col("value").alias("text"),
     )
     pieces = pieces.withColumn("block_no", F.expr(f"piece_no DIV {PIECES_PER_BLOCK}"))
-    return pieces.groupBy(*_BLOCK, "ds", "file_bytes").agg(_joined("piece_no"))
+    blocks = pieces.groupBy(*_BLOCK, "ds", "file_bytes").agg(_joined("piece_no", ",", "text"))
+    # A compressed file is measured by reading it with another separator. That is exact if it ends with a comma.
+    packed = spark.read.text(list(paths), lineSep="}", recursiveFileLookup=True).where(is_compressed)
+    sizes = packed.select(file_id, "value").groupBy("file_id").agg(F.expr("sum(octet_length(value) + 1) - 1 AS size"))
+    return lookup(blocks, sizes, "file_id").withColumn("file_bytes", F.coalesce("size", "file_bytes")).drop("size")
 
 
-def _joined(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], _SEAM).alias("text")
+def _joined(order: str, separator: str, name: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], separator).alias(name)
 
 
-def _with_counts(blocks: DataFrame) -> DataFrame:
-    """Each block, with the seam after it: its quotes, and the brackets it leaves open in all and outside of quotes."""
-    marks = F.regexp_replace(F.concat("text", F.lit(_SEAM)), r'\\.|[^"\\\[\]{}]+', "")
-    counts = {
-        "bytes": F.octet_length("text") + len(_SEAM),
-        "opener": F.regexp_extract("text", r"\A[ \t\r\n]*+(.)", 1),
-        "quotes": F.regexp_count("marks", F.lit('"')),
-        "opened": _opened(F.col("marks")),
-        "opened_unquoted": _opened(F.regexp_replace("marks", '"[^"]*+"?', "")),
-    }
-    return blocks.withColumn("marks", marks).withColumns(counts).drop("marks")
+def _with_effects(blocks: DataFrame) -> DataFrame:
+    """Add what each block does, with the comma after it: first if it starts outside a string, then if inside one.
 
+    It ends ``quoted`` or not, has ``closed`` so many earlier brackets and ``opened`` others, and its ``last`` mark
+    outside strings tells whether an open string is a name or a value.
+    """
 
-def _opened(marks: Column) -> Column:
-    return F.length(F.translate(marks, "]}", "")) - F.length(F.translate(marks, "[{", ""))
+    def effect(parts: list[bytes], starts_quoted: int) -> dict:
+        marks = re.sub(rb"[^\[\]{},:]+", b"", b"".join(parts[starts_quoted::2])).decode()
+        closed, opened = 0, []
+        for bracket in marks.replace(",", "").replace(":", "").replace("{}", ""):
+            if bracket in "[{":
+                opened.append(bracket)
+            elif opened:
+                opened.pop()
+            else:
+                closed += 1
+        quoted = len(parts) % 2 == starts_quoted
+        return {"quoted": quoted, "closed": closed, "opened": "".join(opened[:_MAX_DEPTH]), "last": marks[-1:]}
+
+    @F.arrow_udf("array<struct<quoted: boolean, closed: bigint, opened: string, last: string>>")
+    def effects(texts: pa.Array) -> pa.Array:
+        between_quotes = (re.sub(rb"\\.", b"", text.as_py() + b",").split(b'"') for text in texts)
+        return pa.array([[effect(parts, 0), effect(parts, 1)] for parts in between_quotes])
+
+    return blocks.withColumns({"bytes": F.octet_length("text") + 1, "effects": effects(F.col("text").cast("binary"))})
+
+
+def _surroundings(blocks: DataFrame) -> DataFrame:
+    """Each block's ``place`` in its file, and a short ``opening`` and ``closing`` that stand for the rest of it."""
+
+    def stand_ins(brackets: str, quoted: bool, last: str) -> tuple[str, str]:
+        """For what comes before a comma, and for what comes from it on."""
+        before, after = brackets.replace("{", '{"":'), brackets[::-1].replace("{", "}").replace("[", "]")
+        if not quoted:
+            return before + "0", (',"":0' if brackets.endswith("{") else ",0") + after
+        if brackets.endswith("{") and last != ":":
+            return before.removesuffix('":'), ',":0' + after
+        return before + '"', ',"' + after
+
+    def follow(file: pa.Table) -> pa.Table:
+        rows = file.sort_by([(name, "ascending") for name in _BLOCK]).to_pylist()
+        # The reader doesn't tell whether a comma followed the last piece, but the size does, byte order mark or not.
+        ends_with_comma = rows[0]["file_bytes"] - sum(row["bytes"] for row in rows) in (0, 3)
+        brackets, quoted, last, opening = "", False, "", ""
+        for place, row in enumerate(rows):
+            row.update(place=place, starts_quoted=quoted, depth=len(brackets), opening=opening, ends_with_comma=False)
+            effect = row.pop("effects")[quoted]
+            brackets = (brackets[: max(len(brackets) - effect["closed"], 0)] + effect["opened"])[:_MAX_DEPTH]
+            quoted, last = effect["quoted"], effect["last"] or last
+            opening, row["closing"] = stand_ins(brackets, quoted, last)
+        rows[-1].update(closing="", ends_with_comma=ends_with_comma)
+        return pa.Table.from_pylist(rows).drop_columns(["file_bytes", "bytes"])
+
+    returns = """file_id long, range_start long, block_no long, place long, starts_quoted boolean, depth long,
+        opening string, ends_with_comma boolean, closing string"""
+    return blocks.select(*_BLOCK, "file_bytes", "bytes", "effects").groupBy("file_id").applyInArrow(follow, returns)
+
+
+def _checked(blocks: DataFrame) -> DataFrame:
+    """Whether each block is sound within its surroundings, and the bytes before its first comma between elements."""
+
+    def first_cut(text: bytes, quoted: bool, depth: int) -> int | None:
+        for mark in re.finditer(rb'\\.|["\[\]{},]', text):
+            if mark[0] == b'"':
+                quoted = not quoted
+            elif not quoted:
+                if mark[0] == b"," and depth == 1:
+                    return mark.start()
+                depth += (mark[0] in b"[{") - (mark[0] in b"]}")
+        return None
+
+    @F.arrow_udf("int")
+    def first_cuts(texts: pa.Array, quoted: pa.Array, depths: pa.Array) -> pa.Array:
+        return pa.array([first_cut(*(each.as_py() for each in row)) for row in zip(texts, quoted, depths)], pa.int32())
+
+    return blocks.withColumn("document", F.concat("opening", "text", "closing")).select(
+        *_BLOCK,
+        "place",
+        "ends_with_comma",
+        json_text.is_one_value("document").alias("is_sound"),
+        F.regexp_extract("text", r"[^ \t\r\n]", 0).alias("opener"),
+        first_cuts(F.col("text").cast("binary"), "starts_quoted", "depth").alias("cut"),
+    )
 
 
 def _places(blocks: DataFrame) -> DataFrame:
-    """For each block its ``page_no``, and the ``closing`` that the text of that page needs."""
+    """For each block its file's ``refusal`` and a ``page_no``. If it has a ``cut``, that page begins there."""
     whole_file = Window.partitionBy("file_id")
-    so_far = whole_file.orderBy("range_start", "block_no")
-
-    def before(count: str) -> Column:
-        return F.sum(count).over(so_far) - F.col(count)
-
-    # The reader doesn't tell whether a seam followed the last piece, but the size of the file does.
-    ends_with_seam = F.sum("bytes").over(whole_file) == F.col("file_bytes")
-    has_next_page = F.col("page_no") < F.max("page_no").over(whole_file)
+    so_far = whole_file.orderBy("place")
+    refusal = (
+        F.when(F.max("opener").over(whole_file) == "", "empty_body")
+        .when(~F.bool_and("is_sound").over(whole_file), "broken_json")
+        .when(F.first("opener").over(so_far) != "[", "not_array")
+    )
     return (
-        blocks.withColumn("starts_quoted", before("quotes") % 2 == 1)
-        .withColumn("is_array", F.first("opener").over(so_far) == "[")
-        .withColumn("deeper", F.expr("if(starts_quoted, opened - opened_unquoted, opened_unquoted)"))
-        .withColumn("depth", before("deeper"))
-        .withColumn("begins_page", F.expr("is_array AND NOT starts_quoted AND depth = 1 AND opener = '{'"))
-        .withColumn("page_no", F.count_if("begins_page").over(so_far))
-        .withColumn("closing", F.when(has_next_page, "}]").when(ends_with_seam, _SEAM).otherwise(""))
-        .select(*_BLOCK, "page_no", "closing")
+        blocks.withColumn("refusal", refusal)
+        .withColumn("cut", F.expr("if(refusal IS NULL AND place > 0, cut, NULL)"))
+        .withColumn("page_no", F.when(F.isnull("refusal"), F.count("cut").over(so_far)).otherwise(F.col("place")))
+        .select(*_BLOCK, "place", "ends_with_comma", "refusal", "cut", "page_no")
     )

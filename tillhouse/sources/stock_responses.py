@@ -53,8 +53,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """``parse_responses`` for responses that come as several arrays, in the order of their ``page_no``.
 
     If any page is refused, so is the response: it gives a row for each page at fault, and none of its elements.
+    A page that comes with a ``refusal`` has that as its verdict, whatever it would be on its own.
     """
-    judged = materialize(with_verdict(pages).withColumn("body", F.expr("if(verdict = 'accepted', NULL, body)")))
+    overruled = {"verdict": F.coalesce("refusal", "verdict"), "elements": F.expr("if(refusal IS NULL, elements, NULL)")}
+    judged = with_verdict(pages).withColumns(overruled)
+    judged = materialize(judged.withColumn("body", F.expr("if(verdict = 'accepted', NULL, body)")))
     response, size = Window.partitionBy("response_id"), F.coalesce(F.array_size("elements"), F.lit(0))
     is_accepted = F.col("verdict") == "accepted"
     places = judged.select(
