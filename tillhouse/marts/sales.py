@@ -17,12 +17,13 @@ from tillhouse.functions.totals import total, totals
 from tillhouse.marts.dimensions import dimension
 from tillhouse.operators.frames import literal_rows, lookup
 from tillhouse.operators.id_sets import id_bits, id_word, ids_in_word
+from tillhouse.operators.partitions import distinct_rows
 from tillhouse.operators.rows import least_rows
 
 
 def sold_lines(orders: DataFrame, *required: str) -> DataFrame:
     """The lines with a positive quantity and no null in the ``required`` columns."""
-    return orders.where(" AND ".join(["quantity > 0", *(f"{name} IS NOT NULL" for name in required)])).distinct()
+    return distinct_rows(orders.where(" AND ".join(["quantity > 0", *(f"{name} IS NOT NULL" for name in required)])))
 
 
 def daily_units(orders: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from tillhouse.functions.totals import total
 from tillhouse.marts.dimensions import dimension
 from tillhouse.marts.sales import sold_lines
 from tillhouse.operators.frames import lookup, union_all
+from tillhouse.operators.partitions import distinct_rows
 
 
 def out_days(reports: DataFrame) -> DataFrame:
     """The distinct pairs of ``product_id`` and ``day`` reported out: at most one row per product and calendar day."""
     complete = reports.where("product_id IS NOT NULL AND date IS NOT NULL")
-    return complete.select("product_id", day_of("date").alias("day")).distinct()
+    return distinct_rows(complete.select("product_id", day_of("date").alias("day")))
 
 
 def product_days(orders: DataFrame, reports: DataFrame) -> DataFrame:
