@@ -6,9 +6,9 @@ from contextlib import contextmanager
 import pytest
 
 from tests import made_up_shop
-from tests.support import bag, session_settings
+from tests.support import assert_matches_sql, bag, session_settings
 from tillhouse.operators import partitions
-from tillhouse.queries import models
+from tillhouse.queries import marts, marts_sql, models
 
 LINES = 100_000
 FEW_ROWS = LINES // 5
@@ -93,3 +93,9 @@ def test_the_forecast_holds_few_lines_and_reports_in_a_task(spark, shop, tmp_pat
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert len(models.demand_forecast(spark, shop).collect()) == 97 * 14
     assert max(held) < FEW_ROWS
+
+
+def test_lost_sales_hold_few_lines_and_reports_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(marts.lost_sales_estimate(spark, shop), marts_sql.LOST_SALES, shop)
+    assert max(held) < FEW_ROWS
