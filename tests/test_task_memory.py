@@ -8,6 +8,7 @@ import pytest
 from tests import made_up_shop
 from tests.support import assert_matches_sql, bag, session_settings
 from tillhouse.operators import partitions
+from tillhouse.operators.frames import streamed_lookup
 from tillhouse.queries import marts, marts_sql, models
 
 LINES = 100_000
@@ -99,3 +100,15 @@ def test_lost_sales_hold_few_lines_and_reports_in_a_task(spark, shop, tmp_path):
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(marts.lost_sales_estimate(spark, shop), marts_sql.LOST_SALES, shop)
     assert max(held) < FEW_ROWS
+
+
+def test_order_facts_hold_few_lines_in_a_task_even_of_the_busiest_client(spark, shop, tmp_path):
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(marts.order_facts(spark, shop), marts_sql.WIDE_ORDER_LINES, shop)
+    assert max(held) < FEW_ROWS
+
+
+def test_a_streamed_lookup_in_a_small_table_shuffles_no_facts(spark, capsys):
+    streamed_lookup(spark.range(LINES), spark.range(10).selectExpr("id", "-id AS value"), "id").explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

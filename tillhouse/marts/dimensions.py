@@ -9,7 +9,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import lookup
+from tillhouse.operators.frames import lookup, streamed_lookup
+from tillhouse.operators.partitions import distinct_rows
 from tillhouse.operators.rows import least_rows
 
 
@@ -40,7 +41,7 @@ def wide_order_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
         areas.toDF("store_area_id", "store_area"),
         areas.toDF("client_area_id", "client_area"),
     ]
-    lines = tables["orders"].distinct()
+    lines = distinct_rows(tables["orders"])
     for table in dimensions:
-        lines = lookup(lines, table, table.columns[0])
+        lines = streamed_lookup(lines, table, table.columns[0])
     return lines.select(*tables["orders"].columns, "aisle", "department", "store_type", "store_area", "client_area")

@@ -60,3 +60,14 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     keys = [on] if isinstance(on, str) else on
     same_keys = {key: F.greatest(quoted(key), quoted(key)) for key in keys}
     return facts.join(table.withColumns(same_keys), keys, how).withColumns(same_keys)
+
+
+def streamed_lookup(facts: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
+    """``lookup`` in a narrow table, with only a piece of the table in a task's memory and none of the facts.
+
+    Where it can't broadcast, Spark would sort the facts, and so hold all those of a hot key until they are enough
+    to be split. The hint is left off a table that is small enough, since it would rule out the broadcast.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup(facts, table if is_small else table.hint("shuffle_hash"), on)
