@@ -9,7 +9,7 @@ from tests import made_up_shop
 from tests.support import assert_matches_sql, bag, session_settings
 from tillhouse.operators import partitions
 from tillhouse.operators.frames import streamed_lookup
-from tillhouse.queries import marts, marts_sql, models
+from tillhouse.queries import marts, marts_sql, models, warehouse, warehouse_sql
 
 LINES = 100_000
 FEW_ROWS = LINES // 5
@@ -112,3 +112,9 @@ def test_order_facts_hold_few_lines_in_a_task_even_of_the_busiest_client(spark,
 def test_a_streamed_lookup_in_a_small_table_shuffles_no_facts(spark, capsys):
     streamed_lookup(spark.range(LINES), spark.range(10).selectExpr("id", "-id AS value"), "id").explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_warehouse_load_holds_few_rows_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(warehouse.warehouse_load(spark, shop), warehouse_sql.TABLE_MEASURES, shop)
+    assert max(held) < FEW_ROWS

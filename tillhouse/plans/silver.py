@@ -14,6 +14,7 @@ from tillhouse.datasets import ORDERS, Dataset
 from tillhouse.functions.calendar import day_literal, day_of
 from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import observed
+from tillhouse.operators.partitions import distinct_rows
 from tillhouse.session import run_each, run_together
 from tillhouse.sources.deliveries import feeds_found_in
 from tillhouse.sources.feed import Feed
@@ -132,14 +133,14 @@ def _replace_by_distinct_rows(silver: DatedTable, run_dates: Collection[date], e
 def store_snapshot(lake: Lake, dataset: Dataset, rows: DataFrame, run_date: date) -> None:
     """Store rows that are typed already as the snapshot of one run date."""
     silver = lake.silver(dataset)
-    silver.replace_date(run_date, rows.selectExpr(*map(quoted, dataset.columns)).distinct())
+    silver.replace_date(run_date, distinct_rows(rows.selectExpr(*map(quoted, dataset.columns))))
     silver.seal([run_date])
 
 
 def store_snapshots(lake: Lake, dataset: Dataset, rows: DataFrame) -> None:
     """Store rows that are typed already, and bear their run date as ``ds``, in one pass."""
     silver = lake.silver(dataset)
-    silver.seal(silver.replace_dates_in(rows.selectExpr(*map(quoted, dataset.columns), "ds").distinct()))
+    silver.seal(silver.replace_dates_in(distinct_rows(rows.selectExpr(*map(quoted, dataset.columns), "ds"))))
 
 
 def snapshot_on(lake: Lake, dataset: Dataset, day: date) -> DataFrame:
