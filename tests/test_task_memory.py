@@ -118,3 +118,9 @@ def test_a_warehouse_load_holds_few_rows_in_a_task(spark, shop, tmp_path):
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(warehouse.warehouse_load(spark, shop), warehouse_sql.TABLE_MEASURES, shop)
     assert max(held) < FEW_ROWS
+
+
+def test_daily_store_sales_hold_few_lines_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(marts.daily_store_sales(spark, shop), marts_sql.STORE_DAYS, shop)
+    assert max(held) < FEW_ROWS

@@ -1,7 +1,7 @@
 """Sales reports. A *line* is a distinct order row; a negative quantity is a return.
 
 Repeats are removed by a shuffle on the whole row, and every later shuffle is preceded by a partial
-aggregate, so a huge client, product, store or order never lands on one task.
+aggregate, so a huge client, product, store or order never fills the memory of one task.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_of, days_between, month_of
@@ -36,10 +36,16 @@ def store_days(orders: DataFrame) -> DataFrame:
     """Lines, orders, clients, units sold and units returned per store and day; null is a group like any other."""
     keys, quantity, is_line = ["store_id", "order_day"], F.col("quantity"), F.col("is_line")
     rows = orders.withColumn("order_day", day_of("order_date"))
+    details = [name for name in rows.columns if name not in keys]
+
+    def only(kept: list[str]) -> Column:
+        values = (F.when(F.lit(name in kept), F.col(name)).alias(name) for name in details)
+        return F.struct(*values, F.lit(kept == details).alias("is_line"))
+
     # One scan and one shuffle leave a row for each distinct line, order and client of a store's day.
-    things = rows.groupingSets([rows.columns, [*keys, "order_id"], [*keys, "client_id"]], *rows.columns)
+    things = rows.select(*keys, F.inline(F.array(only(details), only(["order_id"]), only(["client_id"]))))
     return (
-        things.agg((F.grouping_id() == 0).alias("is_line"))
+        distinct_rows(things, fan_out=3)
         .groupBy(*keys)
         .agg(
             F.count_if(is_line).alias("line_count"),
