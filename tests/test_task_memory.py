@@ -9,7 +9,7 @@ from tests import made_up_shop
 from tests.support import assert_matches_sql, bag, session_settings
 from tillhouse.operators import partitions
 from tillhouse.operators.frames import streamed_lookup
-from tillhouse.queries import marts, marts_sql, models, warehouse, warehouse_sql
+from tillhouse.queries import marts, marts_sql, models, quality, quality_sql, warehouse, warehouse_sql
 
 LINES = 100_000
 FEW_ROWS = LINES // 5
@@ -124,3 +124,9 @@ def test_daily_store_sales_hold_few_lines_in_a_task(spark, shop, tmp_path):
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(marts.daily_store_sales(spark, shop), marts_sql.STORE_DAYS, shop)
     assert max(held) < FEW_ROWS
+
+
+def test_the_report_of_repeats_holds_few_lines_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(quality.duplicate_orders_report(spark, shop), quality_sql.REPEATED_LINES, shop)
+    assert max(held) < FEW_ROWS

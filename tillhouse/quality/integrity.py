@@ -13,6 +13,7 @@ from tillhouse.functions.calendar import day_of
 from tillhouse.functions.sql_text import quoted
 from tillhouse.functions.totals import total
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.partitions import spread_rows
 from tillhouse.operators.rows import compare_rows, row_hash
 
 
@@ -152,4 +153,4 @@ def compare_copies(originals: Mapping[str, DataFrame], copies: Mapping[str, Data
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.expr("count(*) AS copies"))
+    return spread_rows(rows).groupBy(*map(quoted, rows.columns)).agg(F.expr("count(*) AS copies"))
