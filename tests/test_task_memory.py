@@ -130,3 +130,9 @@ def test_the_report_of_repeats_holds_few_lines_in_a_task(spark, shop, tmp_path):
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(quality.duplicate_orders_report(spark, shop), quality_sql.REPEATED_LINES, shop)
     assert max(held) < FEW_ROWS
+
+
+def test_client_activity_holds_few_lines_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(marts.client_activity(spark, shop), marts_sql.CLIENT_SUMMARIES, shop)
+    assert max(held) < FEW_ROWS

@@ -9,6 +9,7 @@ from tillhouse.functions.calendar import day_of
 from tillhouse.functions.totals import totals
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import lookup, union_all
+from tillhouse.operators.partitions import distinct_rows
 from tillhouse.storage.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def client_summaries(clients: DataFrame, orders: DataFrame) -> DataFrame:
     counts are summed up in two more steps. So the lines of the walk-in client, who stands for all anonymous buyers,
     never meet in one task.
     """
-    lines = orders.where("client_id IS NOT NULL").distinct().withColumn("day", day_of("order_date"))
+    lines = distinct_rows(orders.where("client_id IS NOT NULL")).withColumn("day", day_of("order_date"))
     aspects = ["order_id", "product_id", "store_id", "day"]
     by_aspect = lines.groupingSets([["client_id", aspect] for aspect in aspects], "client_id", *aspects)
     by_store_or_day = (
