@@ -136,3 +136,9 @@ def test_client_activity_holds_few_lines_in_a_task(spark, shop, tmp_path):
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(marts.client_activity(spark, shop), marts_sql.CLIENT_SUMMARIES, shop)
     assert max(held) < FEW_ROWS
+
+
+def test_a_warehouse_verification_holds_few_rows_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(warehouse.warehouse_verification(spark, shop), warehouse_sql.VERIFIED_TABLES, shop)
+    assert max(held) < FEW_ROWS
