@@ -9,7 +9,17 @@ from tests import made_up_shop
 from tests.support import assert_matches_sql, bag, session_settings
 from tillhouse.operators import partitions
 from tillhouse.operators.frames import streamed_lookup
-from tillhouse.queries import marts, marts_sql, models, quality, quality_sql, warehouse, warehouse_sql
+from tillhouse.queries import (
+    marts,
+    marts_sql,
+    models,
+    quality,
+    quality_sql,
+    streams,
+    streams_sql,
+    warehouse,
+    warehouse_sql,
+)
 
 LINES = 100_000
 FEW_ROWS = LINES // 5
@@ -142,3 +152,9 @@ def test_a_warehouse_verification_holds_few_rows_in_a_task(spark, shop, tmp_path
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(warehouse.warehouse_verification(spark, shop), warehouse_sql.VERIFIED_TABLES, shop)
     assert max(held) < FEW_ROWS
+
+
+def test_hourly_sales_hold_few_lines_of_a_batch_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(streams.stream_hourly_store_sales(spark, shop), streams_sql.HOURLY_SALES, shop)
+    assert max(held) < FEW_ROWS

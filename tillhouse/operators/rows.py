@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import quoted
+from tillhouse.operators.partitions import distinct_rows
 
 
 def nulls_last(columns: Sequence[str]) -> Column:
@@ -41,7 +42,7 @@ def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     The known rows are first cut down to those that come again: for few ``rows`` they are scanned but not shuffled.
     """
-    arrived = rows.selectExpr(*map(quoted, known.columns)).distinct()
+    arrived = distinct_rows(rows.selectExpr(*map(quoted, known.columns)))
     return without_rows(arrived, shared_rows(known, arrived))
 
 
