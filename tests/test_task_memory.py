@@ -15,6 +15,7 @@ from tillhouse.queries import (
     models,
     quality,
     quality_sql,
+    silver,
     streams,
     streams_sql,
     warehouse,
@@ -158,3 +159,9 @@ def test_hourly_sales_hold_few_lines_of_a_batch_in_a_task(spark, shop, tmp_path)
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(streams.stream_hourly_store_sales(spark, shop), streams_sql.HOURLY_SALES, shop)
     assert max(held) < FEW_ROWS
+
+
+def test_the_layout_by_day_holds_few_lines_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert sum(day.line_count for day in silver.orders_day_layout(spark, shop).collect()) == LINES
+    assert max(held) < FEW_ROWS

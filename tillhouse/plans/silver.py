@@ -159,9 +159,14 @@ def orders_by_day(lake: Lake) -> DatedTable:
 def store_order_days(lake: Lake, orders: DataFrame) -> set[date]:
     """Replace the folders of ``orders_by_day`` that ``orders`` has rows for, and return their days."""
     by_day = orders_by_day(lake)
-    return by_day.replace_dates_in(by_day.gathered(orders.distinct().withColumn(by_day.column, day_of("order_date"))))
+    return by_day.replace_dates_in(_gathered_lines(by_day, orders))
 
 
 def store_order_day(lake: Lake, orders: DataFrame, day: date) -> None:
     """Replace one folder of ``orders_by_day`` by that day's rows of ``orders``, even if there are none."""
-    orders_by_day(lake).replace_date(day, orders.where(day_of("order_date") == day_literal(day)).distinct())
+    by_day = orders_by_day(lake)
+    by_day.replace_date(day, _gathered_lines(by_day, orders.where(day_of("order_date") == day_literal(day))))
+
+
+def _gathered_lines(by_day: DatedTable, orders: DataFrame) -> DataFrame:
+    return by_day.gathered(distinct_rows(orders).withColumn(by_day.column, day_of("order_date")))
