@@ -7,6 +7,7 @@ import pytest
 
 from tests import made_up_shop
 from tests.support import assert_matches_sql, bag, session_settings
+from tillhouse.marts.stock import lost_sales
 from tillhouse.operators import partitions
 from tillhouse.operators.frames import streamed_lookup
 from tillhouse.queries import (
@@ -113,6 +114,19 @@ def test_lost_sales_hold_few_lines_and_reports_in_a_task(spark, shop, tmp_path):
     assert max(held) < FEW_ROWS
 
 
+def test_lost_sales_hold_few_product_days_in_a_task_however_few_the_sessions_tasks(spark, tmp_path):
+    # Each of 1,000 products sells 2 units on each of 100 days but the first, when it is out and sells 1.
+    time = "timestampadd(DAY, int(id % 100), TIMESTAMP_NTZ'2022-02-16') AS order_date"
+    columns = ["id AS order_id", "id DIV 100 AS product_id", "if(id % 100 = 0, 1, 2) AS quantity", time]
+    spark.range(0, LINES, 1, 1).selectExpr(*columns).write.parquet(f"{tmp_path}/orders")
+    orders = spark.read.parquet(f"{tmp_path}/orders")
+    reports = spark.range(1000).selectExpr("id AS product_id", "TIMESTAMP_NTZ'2022-02-16' AS date")
+    one_task = session_settings(spark, {"spark.sql.shuffle.partitions": "1"})
+    with one_task, rows_held_by_tasks(spark, tmp_path) as held:
+        assert bag(lost_sales(orders, reports)) == bag((product, 1, 99, 1, 198, 1.0) for product in range(1000))
+    assert max(held) < FEW_ROWS
+
+
 def test_order_facts_hold_few_lines_in_a_task_even_of_the_busiest_client(spark, shop, tmp_path):
     no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with no_broadcasts, rows_held_by_tasks(spark, tmp_path) as held:

@@ -10,7 +10,7 @@ from tillhouse.functions.totals import total
 from tillhouse.marts.dimensions import dimension
 from tillhouse.marts.sales import sold_lines
 from tillhouse.operators.frames import lookup, union_all
-from tillhouse.operators.partitions import distinct_rows
+from tillhouse.operators.partitions import distinct_rows, spread_groups
 
 
 def out_days(reports: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def product_days(orders: DataFrame, reports: DataFrame) -> DataFrame:
     """``units`` and ``is_out`` for each ``product_id`` and ``day`` with a sale or a shortage."""
     lines = sold_lines(orders, "product_id", "order_date")
     sales = lines.select("product_id", day_of("order_date").alias("day"), "quantity")
+    # Most products sell only a few times a day, so there are not many fewer groups than lines.
     return (
-        union_all([sales, out_days(reports)])
+        spread_groups(union_all([sales, out_days(reports)]), ["product_id", "day"])
         .groupBy("product_id", "day")
         .agg(total("quantity").alias("units"), F.bool_or(F.isnull("quantity")).alias("is_out"))
     )

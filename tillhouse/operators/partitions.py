@@ -8,6 +8,7 @@ shuffled first instead, and grouped in pieces whose number follows the size of t
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -37,10 +38,18 @@ def spread_rows(rows: DataFrame, fan_out: int = 1) -> DataFrame:
     """``rows`` shuffled by all their columns, so that grouping by those needs no further shuffle.
 
     The rows of a hot key spread like any others. Only exact copies meet in one task, where they take the memory of
-    one row. ``fan_out`` is the number of ``rows`` made from each row of the input. If the size of the input is
-    unknown, the session's settings decide the number of tasks.
+    one row.
     """
-    columns, size = map(quoted, rows.columns), _input_bytes(rows)
+    return spread_groups(rows, rows.columns, fan_out)
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFrame:
+    """``rows`` shuffled for a grouping by ``keys`` that has many small groups. One task reads all rows of a group.
+
+    ``fan_out`` is the number of ``rows`` made from each row of the input. If the size of the input is unknown, the
+    session's settings decide the number of tasks.
+    """
+    columns, size = map(quoted, keys), _input_bytes(rows)
     if size >= _UNKNOWN_BYTES:
         return rows.repartition(*columns)
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK + 1)
