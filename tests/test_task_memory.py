@@ -6,10 +6,12 @@ from contextlib import contextmanager
 import pytest
 
 from tests import made_up_shop
-from tests.support import assert_matches_sql, bag, session_settings
+from tests.support import FRIDAY, assert_matches_sql, bag, session_settings
+from tillhouse.datasets import OUT_OF_STOCK
 from tillhouse.marts.stock import lost_sales
 from tillhouse.operators import partitions
 from tillhouse.operators.frames import streamed_lookup
+from tillhouse.plans.silver import store_snapshot
 from tillhouse.queries import (
     marts,
     marts_sql,
@@ -169,6 +171,17 @@ def test_a_warehouse_verification_holds_few_rows_in_a_task(spark, shop, tmp_path
     assert max(held) < FEW_ROWS
 
 
+def test_a_snapshot_of_a_well_compressed_table_holds_few_rows_in_a_task(spark, lake, tmp_path):
+    # Sorted by product and day, a report takes less than a byte.
+    time = "timestampadd(DAY, int(id % 1000), TIMESTAMP_NTZ'2019-02-16') AS date"
+    spark.range(0, LINES, 1, 1).selectExpr("id DIV 1000 AS product_id", time).write.parquet(f"{tmp_path}/reports")
+    reports = spark.read.parquet(f"{tmp_path}/reports")
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        store_snapshot(lake, OUT_OF_STOCK, reports.union(reports), FRIDAY)
+    assert bag(lake.silver(OUT_OF_STOCK).read_date(FRIDAY)) == bag(reports)
+    assert max(held) < FEW_ROWS
+
+
 def test_hourly_sales_hold_few_lines_of_a_batch_in_a_task(spark, shop, tmp_path):
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(streams.stream_hourly_store_sales(spark, shop), streams_sql.HOURLY_SALES, shop)

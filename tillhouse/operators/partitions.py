@@ -10,12 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql_text import quoted
 
 # In Parquet, about half a million order lines.
 BYTES_PER_TASK = 4 * 2**20
+# Sorted ids and dates compress to under a byte a row, but take no less memory for that.
+MIN_BYTES_PER_ROW = 8
 # A small input is cut finer to use all cores, but not below this.
 MIN_BYTES_PER_TASK = 256 * 2**10
 # For more tasks than this, Spark by default sorts each split in memory instead of streaming it into the shuffle.
@@ -61,4 +64,12 @@ def spread_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Dat
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind ``rows``. Spark's estimate of the rows themselves multiplies at every join."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(tables.apply(no).stats().sizeInBytes() for no in range(tables.size()))
+    return sum(_table_bytes(rows.sparkSession, tables.apply(no)) for no in range(tables.size()))
+
+
+def _table_bytes(spark: SparkSession, table: JavaObject) -> int:
+    """The table's size. For Parquet, whose footers alone tell the rows, at least ``MIN_BYTES_PER_ROW`` for each."""
+    size = table.stats().sizeInBytes()
+    if table.nodeName() != "LogicalRelation" or table.relation().toString() != "parquet":
+        return size
+    return max(size, MIN_BYTES_PER_ROW * spark._jsparkSession.baseRelationToDataFrame(table.relation()).count())
