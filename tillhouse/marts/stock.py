@@ -74,8 +74,9 @@ def lost_sales(orders: DataFrame, reports: DataFrame) -> DataFrame:
     first, last = _span(orders, day_of("order_date"))
     is_out = F.col("is_out")
     shortfall = "greatest(0, double(units_stocked) * out_days - double(units_out) * stocked_days)"
+    days = product_days(orders, reports.where(day_of("date").between(first, last)))
     return (
-        product_days(orders, reports.where(day_of("date").between(first, last)))
+        spread_groups(days, ["product_id"])
         .groupBy("product_id")
         .agg(
             F.count_if(is_out).cast("int").alias("out_days"),
