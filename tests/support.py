@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results as multisets, with each other and with DuckDB."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date
@@ -84,3 +85,30 @@ def session_settings(spark, settings: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def task_metrics(spark, folder):
+    """After the block, the metrics of each of its tasks. From Spark's event log, which is written to ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    tasks = []
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "tasks").read_text().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            tasks.append(task)
+
+
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.made_up_shop import NAMES, csv_record
-from tests.support import FRIDAY, SATURDAY, bag, session_settings
+from tests.support import FRIDAY, SATURDAY, bag, rows_read, session_settings, task_metrics
 from tillhouse.datasets import CLIENTS, OUT_OF_STOCK
 from tillhouse.plans.silver import load_deliveries
 from tillhouse.sources.csv_files import file_feed, read_records
@@ -73,6 +73,37 @@ def test_an_inbox_is_loaded_by_its_paths_and_a_reordered_file_by_its_names(spark
     assert bag(lake.rejects(CLIENTS).read().select("raw_text", "reason")) == bag([("7,8", "bad_header")])
 
 
+def test_a_clean_delivery_is_read_once_each_as_a_file_as_lines_and_as_records(spark, lake, tmp_path):
+    lines = [HEADER, *(f"{number},Ann,2" for number in range(200_000))]
+    (tmp_path / "clients").mkdir()
+    (tmp_path / "clients" / "2021-11-19").write_text("\n".join(lines))
+    with task_metrics(spark, tmp_path) as tasks:
+        load_deliveries(lake, Folder(spark, tmp_path), [CLIENTS])
+    assert lake.silver(CLIENTS).read().count() == 200_000
+    assert rows_read(tasks) < 4 * len(lines)
+
+
+@pytest.mark.parametrize("batch_size", ["1", "1000"])
+def test_a_field_over_many_ranges_loads_beside_null_blank_and_repeated_records(spark, lake, tmp_path, batch_size):
+    name = "\n".join(["a,b", ""] * 40)
+    files = {
+        "2021-11-19": f'{HEADER}\n1,"{name}",2\n\n,,\n1,Ann,2\n1,Ann,2\nx,"",\n',
+        "2021-11-20": f'"{name}",fullname,location_area_id,id\n,"{name}",4,3\n,,,\n7,8\n',
+        "2021-11-21": "",
+    }
+    (tmp_path / "clients").mkdir()
+    for day, content in files.items():
+        (tmp_path / "clients" / day).write_text(content)
+    tiny = {"spark.sql.files.maxPartitionBytes": "61", "spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}
+    with session_settings(spark, tiny):
+        assert load_deliveries(lake, Folder(spark, tmp_path), [CLIENTS]) == {"clients": {FRIDAY, SATURDAY}}
+    silver, nulls = lake.silver(CLIENTS), (None, None, None)
+    assert bag(silver.read_date(FRIDAY)) == bag([(1, name, 2), nulls, (1, "Ann", 2), (None, "", None)])
+    assert bag(silver.read_date(SATURDAY)) == bag([(3, name, 4), nulls])
+    rejects = lake.rejects(CLIENTS).read().select("record_no", "raw_text", "reason")
+    assert bag(rejects) == bag([(6, 'x,"",', "bad_value"), (3, "7,8", "bad_header")])
+
+
 def test_a_file_that_is_cut_off_inside_quotes_fails_the_job(spark, tmp_path):
     (tmp_path / "clients.csv").write_text(f'{HEADER}\n1,"never\nclosed')
     with pytest.raises(Exception, match="ends inside quotes"):

@@ -1,12 +1,11 @@
 """No task keeps a large share of a table in memory, even if one file split holds all of it."""
 
-import json
 from contextlib import contextmanager
 
 import pytest
 
 from tests import made_up_shop
-from tests.support import FRIDAY, assert_matches_sql, bag, session_settings
+from tests.support import FRIDAY, assert_matches_sql, bag, session_settings, task_metrics
 from tillhouse.datasets import OUT_OF_STOCK
 from tillhouse.marts.stock import lost_sales
 from tillhouse.operators import partitions
@@ -68,25 +67,12 @@ def small_tasks(spark, monkeypatch):
 @contextmanager
 def rows_held_by_tasks(spark, folder):
     """After the block, the rows that each of its tasks read, or 0 if it only streamed them. From Spark's event log."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
-    )
     held = []
-    context.listenerBus().waitUntilEmpty()
-    log.start()
-    context.addSparkListener(log)
-    try:
+    with task_metrics(spark, folder) as tasks:
         yield held
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    for line in (folder / "tasks").read_text().splitlines():
-        if task := json.loads(line).get("Task Metrics"):
-            rows = task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
-            held.append(rows if task["Peak Execution Memory"] > STREAMING_BYTES else 0)
+    for task in tasks:
+        rows = task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        held.append(rows if task["Peak Execution Memory"] > STREAMING_BYTES else 0)
 
 
 def test_three_times_the_input_is_freed_of_repeats_by_three_times_the_tasks(spark, shop):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions import csv_text
-from tillhouse.operators.frames import fenced
+from tillhouse.operators.frames import fenced, no_rows
 from tillhouse.sources.csv_records import FILE, headers_of, with_column_names
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_measured
 
 
 def rebound_by_name(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -37,7 +37,7 @@ def with_files_rebound(records: DataFrame, datasets: Sequence[Dataset]) -> DataF
 
 def _with_rebound_text(records: DataFrame, datasets: Sequence[Dataset], how: str) -> DataFrame:
     named_once = "forall(declared_names, name -> size(filter(found_names, found -> found = name)) = 1)"
-    files = materialize(
+    files, found = materialize_measured(
         with_column_names(headers_of(records, datasets), datasets)
         .select(*FILE, fenced("found_names", "declared_names"))
         .where(f"found_names != declared_names AND {named_once}")
@@ -45,8 +45,11 @@ def _with_rebound_text(records: DataFrame, datasets: Sequence[Dataset], how: str
             *FILE,
             "size(found_names) AS width",
             "transform(declared_names, name -> int(array_position(found_names, name)) - 1) AS positions",
-        )
+        ),
+        files="count(*)",
     )
+    if not found["files"]:
+        files = no_rows(records.sparkSession, files.schema)
     rewritten = "array_join(transform(positions, position -> get(fields, position)), ',')"
     return (
         records.join(files, FILE, how)

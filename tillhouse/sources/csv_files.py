@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tillhouse.operators.frames import lookup, no_rows
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.feed import Feed
 from tillhouse.storage.folders import Folder
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_measured
 
 # The column that tells which file a line is from.
 FILE_PATH = "_metadata.file_path"
@@ -56,13 +57,16 @@ def cut_into_records(spark: SparkSession, paths: Sequence[str], dataset: Column,
         F.expr("""(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS flips"""),
     )
     lines = materialize(_numbered(lines))
-    placed = lookup(lines, materialize(_range_starts(lines)), _BYTE_RANGE, "inner").selectExpr(
+    ranges, most = materialize_measured(_range_starts(lines), carried_lines="coalesce(max(carried_lines), 0)")
+    placed = lookup(lines, ranges, _BYTE_RANGE, "inner").selectExpr(
         "*",
         "records_before + if(starts_quoted, line_no - even_starts, even_starts) - 1 AS record_no",
         "flips_before % 2 = int(starts_quoted) AND flips = 0 AS is_whole",
     )
     in_order = F.sort_array(F.collect_list(F.struct("range_start", "line_no", "line")))
-    broken = placed.where("NOT is_whole").groupBy("file_id", "dataset", "ds", "record_no", "has_crlf")
+    # Unlike ``is_whole`` this reaches the scan, which then skips the ranges in which no record spans lines.
+    suspects = placed.where(f"flips > 0 OR flips_before > 0 OR line_no <= {most['carried_lines']}")
+    broken = suspects.where("NOT is_whole").groupBy("file_id", "dataset", "ds", "record_no", "has_crlf")
     rejoined = broken.agg(F.array_join(in_order["line"], "\n").alias("line"))
     records = placed.where("is_whole").select(*rejoined.columns).union(rejoined)
     without_line_end = r"if(has_crlf AND endswith(line, '\r'), left(line, length(line) - 1), line)"
@@ -73,15 +77,18 @@ def _numbered(lines: DataFrame) -> DataFrame:
     """Each line with its number in its byte range, and the quote flips and possible record starts up to it.
 
     One task reads a range from its start to its end, so the running sums need no window, which would shuffle and sort.
+    The line that ``is_last`` in its range has the totals of the range.
     """
 
-    @F.arrow_udf("line_no long, flips_before long, even_starts long")
+    @F.arrow_udf("line_no long, flips_before long, even_starts long, is_last boolean")
     def running_sums(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         byte_range = None
-        for batch in batches:
+        for batch, following in pairwise(chain(batches, [None])):
             files, starts, flips = (column.to_numpy() for column in batch)
             sums = np.zeros((3, len(flips)), np.int64)
-            changes = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
+            goes_on = following and (following[0][0].as_py(), following[1][0].as_py()) == (files[-1], starts[-1])
+            is_last = np.append((files[1:] != files[:-1]) | (starts[1:] != starts[:-1]), not goes_on)
+            changes = np.flatnonzero(is_last[:-1]) + 1
             for first, end in zip([0, *changes], [*changes, len(flips)]):
                 if byte_range != (files[first], starts[first]):
                     byte_range, lines_seen, flips_seen, starts_seen = (files[first], starts[first]), 0, 0, 0
@@ -90,21 +97,25 @@ def _numbered(lines: DataFrame) -> DataFrame:
                 sums[1, first:end] = flipped - flips[first:end]
                 sums[2, first:end] = starts_seen + np.cumsum(sums[1, first:end] % 2 == 0)
                 lines_seen, flips_seen, starts_seen = sums[0, end - 1], flipped[-1], sums[2, end - 1]
-            yield pa.StructArray.from_arrays(list(sums), ["line_no", "flips_before", "even_starts"])
+            yield pa.StructArray.from_arrays([*sums, is_last], ["line_no", "flips_before", "even_starts", "is_last"])
 
     return lines.withColumn("sums", running_sums(*_BYTE_RANGE, "flips")).select(*lines.columns, "sums.*")
 
 
 def _range_starts(lines: DataFrame) -> DataFrame:
-    """For each byte range, whether it starts inside quotes and how many records start before it."""
+    """For each byte range, whether it starts inside quotes and how many records start before it.
+
+    At most its first ``carried_lines`` lie in a field that an earlier range has opened.
+    """
     whole_file = Window.partitionBy("file_id")
     earlier = whole_file.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
     unclosed = F.raise_error(F.format_string("the CSV file with file_id %d ends inside quotes", "file_id"))
     return (
-        lines.groupBy(*_BYTE_RANGE)
+        lines.where("is_last OR range_start = 0 AND line_no = 1")
+        .groupBy(*_BYTE_RANGE)
         .agg(
-            F.sum("flips").alias("flips"),
-            F.count("*").alias("lines"),
+            F.expr("max(flips_before + flips) AS flips"),
+            F.max("line_no").alias("lines"),
             F.max("even_starts").alias("even_starts"),
             F.expr(r"bool_or(range_start = 0 AND line_no = 1 AND endswith(line, '\r')) AS has_crlf"),
         )
@@ -114,5 +125,6 @@ def _range_starts(lines: DataFrame) -> DataFrame:
         .withColumn("has_crlf", F.bool_or("has_crlf").over(whole_file))
         .withColumn("is_closed", F.sum("flips").over(whole_file) % 2 == 0)
         .where(F.when(F.col("is_closed"), True).otherwise(unclosed))
-        .select(*_BYTE_RANGE, "starts_quoted", "records_before", "has_crlf")
+        .withColumn("carried_lines", F.expr("if(starts_quoted, even_starts, 0)"))
+        .select(*_BYTE_RANGE, "starts_quoted", "records_before", "has_crlf", "carried_lines")
     )

@@ -77,7 +77,8 @@ def _is_named_by_date(path: str) -> bool:
 
 
 def _checked(records: DataFrame, datasets: Sequence[Dataset]) -> LandedRecords:
-    return LandedRecords(materialize(with_files_rebound(records, datasets)), datasets)
+    """The records are stored first, or the search for their headers would cut all files a second time."""
+    return LandedRecords(with_files_rebound(materialize(records), datasets), datasets)
 
 
 def _document_feed(spark: SparkSession, paths: list[str], dataset: Dataset, run_date: Column) -> Feed:
