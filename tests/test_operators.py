@@ -7,7 +7,8 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, session_settings
+from tests.support import bag, frame, session_settings
+from tillhouse.marts.baskets import product_pairs
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.numbering import numbered
@@ -48,6 +49,15 @@ def test_pairs_are_exact_whichever_baskets_count_as_large(spark, min_together, b
     )
 
 
+def test_lift_counts_baskets_of_rare_products_but_no_null_returned_or_repeated_lines(spark):
+    bought = [(order, product, 1) for order in (1, 2, 3) for product in (7, 8, 8)]
+    odd = [(4, 9, 1), (None, 7, 1), (None, 8, 1), (5, None, 1), (6, 7, 0), (6, 8, -1), (7, 7, None)]
+    lines = frame(spark, bought + odd, "order_id long, product_id long, quantity int")
+    assert bag(product_pairs(lines)) == bag([(7, 8, 3, 3, 3, 1.0, 4 / 3)])
+    assert product_pairs(lines.where("order_id > 4")).isEmpty()
+    assert product_pairs(lines.limit(0)).isEmpty()
+
+
 def test_a_basket_with_five_billion_pairs_is_never_paired_up(spark):
     huge = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")
     members = huge.union(members_of(spark, [[1, 2, 3], [1, 2], [3, 4]]))

@@ -7,6 +7,7 @@ import pytest
 from tests import made_up_shop
 from tests.support import FRIDAY, assert_matches_sql, bag, session_settings, task_metrics
 from tillhouse.datasets import OUT_OF_STOCK
+from tillhouse.marts.baskets import product_pairs
 from tillhouse.marts.stock import lost_sales
 from tillhouse.operators import partitions
 from tillhouse.operators.frames import streamed_lookup
@@ -151,6 +152,23 @@ def test_client_activity_holds_few_lines_in_a_task(spark, shop, tmp_path):
     assert max(held) < FEW_ROWS
 
 
+def test_basket_pairs_hold_few_lines_in_a_task(spark, shop, tmp_path):
+    with rows_held_by_tasks(spark, tmp_path) as held:
+        assert_matches_sql(marts.basket_pairs(spark, shop), marts_sql.PRODUCT_PAIRS, shop)
+    assert max(held) < FEW_ROWS
+
+
+def test_a_task_holds_few_pairs_even_where_few_lines_make_many(spark, tmp_path):
+    # Each row, column and diagonal of 47 by 47 products is an order. These 6,627 lines make 152,421 different pairs.
+    orders = "explode(array(id DIV 47, 100 + id % 47, 200 + (id DIV 47 + id) % 47)) AS order_id"
+    grid = spark.range(47 * 47).selectExpr(orders, "id AS product_id", "1 AS quantity")
+    twice_more = spark.range(4).selectExpr("300 + id DIV 2", "id % 2", "1")
+    two_tasks = session_settings(spark, {"spark.sql.shuffle.partitions": "2"})
+    with two_tasks, rows_held_by_tasks(spark, tmp_path) as held:
+        assert bag(product_pairs(grid.union(twice_more))) == bag([(0, 1, 3, 5, 5, 3 / 5, 3 * 143 / 25)])
+    assert max(held) < FEW_ROWS
+
+
 def test_a_warehouse_verification_holds_few_rows_in_a_task(spark, shop, tmp_path):
     with rows_held_by_tasks(spark, tmp_path) as held:
         assert_matches_sql(warehouse.warehouse_verification(spark, shop), warehouse_sql.VERIFIED_TABLES, shop)

@@ -1,17 +1,38 @@
-"""Exact counts of the pairs of items that share baskets, however large a basket is."""
+"""Exact counts of the pairs of items that share baskets, however large a basket is.
+
+Baskets make many more pairs than they have members, and most pairs occur once. So the pairs are shuffled before they
+are counted, and their number, which the baskets' sizes tell beforehand, decides how many tasks make and count them.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import lookup
+from tillhouse.operators.frames import lookup, observed, streamed_lookup
+from tillhouse.operators.partitions import tasks_for
 from tillhouse.session import run_together
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_measured
 
 # A basket with more items is cut into blocks of about so many, and no task pairs up more than two blocks at once.
 BLOCK_SIZE = 512
 
+# The memory that a pair takes on its way into the shuffle, as a share of what it takes while it is counted.
+_STREAMED_SHARE = 1 / 4
+_PAIRS_IN_BASKET = "double(size) * (size - 1) / 2"
+
+
+@dataclass(frozen=True)
+class BasketCensus:
+    """The ``large`` baskets with their ``size``, and the numbers of members, baskets and pairs in small baskets."""
+
+    large: DataFrame
+    members: int
+    baskets: int
+    small_pairs: float
+
 
 def frequent_pairs(members: DataFrame, min_together: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` found in at least ``min_together`` baskets.
@@ -20,13 +41,15 @@ def frequent_pairs(members: DataFrame, min_together: int, block_size: int = BLOC
     comes with the baskets that hold both (``together``) and each (``baskets_a``, ``baskets_b``),
     the ``confidence`` of b given a, and the ``lift`` over what chance would give.
     """
-    per_item = materialize(members.groupBy("item").count().where(F.col("count") >= min_together))
-    common = lookup(members, per_item.select("item"), "item", "left_semi")
-    pairs, all_baskets = run_together(
+    per_item, seen = observed(members.groupBy("item").count(), members="coalesce(sum(count), 0)")
+    per_item = materialize(per_item.where(F.col("count") >= min_together))
+    common = streamed_lookup(members, per_item, "item").where("count IS NOT NULL").drop("count")
+    common, census = run_together(
         members.sparkSession,
-        lambda: pair_counts(materialize(common), min_together, block_size),
-        members.select("basket").distinct().count,
+        lambda: materialize(common),
+        lambda: _census(members, seen.get["members"], block_size),
     )
+    pairs = pair_counts(common, min_together, block_size, census)
     for side in "ab":
         pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
     return pairs.selectExpr(
@@ -36,26 +59,35 @@ def frequent_pairs(members: DataFrame, min_together: int, block_size: int = BLOC
         "baskets_a",
         "baskets_b",
         "together / baskets_a AS confidence",
-        f"double(together) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift",
+        f"double(together) * {census.baskets} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
-def pair_counts(members: DataFrame, min_together: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def pair_counts(
+    members: DataFrame, min_together: int, block_size: int = BLOCK_SIZE, census: BasketCensus | None = None
+) -> DataFrame:
     """``item_a``, ``item_b`` and ``together`` of all pairs with ``min_together``, without pairing up huge baskets.
 
     That would be quadratic work, nearly all of it on pairs that occur nowhere else. Instead each
     item sets aside its ``min_together - 1`` largest baskets of more than a block. A frequent pair
     still meets in the smallest basket that it shares, which neither item can have set aside. Only
     the pairs that do meet are then looked up in the baskets set aside.
+
+    A ``census`` only steers the work, so it may be from before rare items were taken out of ``members``.
     """
-    large = materialize(_sizes(members).where(F.col("size") > block_size))
-    in_large = materialize(lookup(members, large, "basket", "inner"))
+    spark, census = members.sparkSession, census or _census(members, members.count(), block_size)
+    in_large = materialize(lookup(members, census.large, "basket", "inner"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     set_aside = materialize(in_large.withColumn("place", place).where(F.col("place") < min_together))
 
     left_in_large = in_large.join(set_aside, ["basket", "item"], "left_anti").drop("size")
-    left = lookup(members, large, "basket", "left_anti").unionByName(left_in_large)
-    met = _tile_pairs(left, _sizes(left_in_large), block_size).groupBy("item_a", "item_b")
+    left = lookup(members, census.large, "basket", "left_anti").unionByName(left_in_large)
+    left_sizes, found = materialize_measured(_sizes(left_in_large), pairs=f"coalesce(sum({_PAIRS_IN_BASKET}), 0)")
+    all_pairs = census.small_pairs + found["pairs"]
+
+    pairing_tasks = tasks_for(spark, max(census.members, _STREAMED_SHARE * all_pairs))
+    pairs = _tile_pairs(left, left_sizes, block_size, pairing_tasks)
+    met = pairs.repartition(tasks_for(spark, all_pairs), "item_a", "item_b").groupBy("item_a", "item_b")
     counts = _add_set_aside(met.agg(F.count("*").alias("together")), set_aside, in_large, min_together)
     return counts.where(F.col("together") >= min_together)
 
@@ -65,27 +97,39 @@ def pairs_by_basket(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     return _tile_pairs(members, materialize(_sizes(members).where(F.col("size") > block_size)), block_size)
 
 
+def _census(members: DataFrame, count: int, block_size: int) -> BasketCensus:
+    """Size up the baskets of ``count`` members in one pass."""
+    sizes, seen = observed(
+        _sizes(members.repartition(tasks_for(members.sparkSession, count), "basket")),
+        baskets="count(*)",
+        small_pairs=f"coalesce(sum(if(size <= {block_size}, {_PAIRS_IN_BASKET}, 0)), 0)",
+    )
+    large = materialize(sizes.where(F.col("size") > block_size))
+    return BasketCensus(large, count, **seen.get)
+
+
 def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _tile_pairs(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
+def _tile_pairs(members: DataFrame, large: DataFrame, block_size: int, tasks: int | None = None) -> DataFrame:
     """Pair up tile by tile. The ``large`` baskets are hashed into blocks, and a tile is one block or two.
 
     Collecting shrinks nothing, so the rows are shuffled as they are and not as partial lists.
+    Without a number of ``tasks``, the session's settings decide it.
     """
-    tiles = (
+    tile = ["basket", "low", "high"]
+    placed = (
         lookup(members, large, "basket")
         .withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block_size).cast("int"), F.lit(1)))
         .withColumn("block", F.pmod(F.hash("item"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition("basket", "low", "high")
-        .groupBy("basket", "low", "high")
-        .agg(
-            F.expr("collect_list(if(block <= partner, item, NULL)) AS low_items"),
-            F.expr("collect_list(if(block > partner, item, NULL)) AS high_items"),
-        )
+    )
+    placed = placed.repartition(tasks, *tile) if tasks else placed.repartition(*tile)
+    tiles = placed.groupBy(*tile).agg(
+        F.expr("collect_list(if(block <= partner, item, NULL)) AS low_items"),
+        F.expr("collect_list(if(block > partner, item, NULL)) AS high_items"),
     )
     return (
         tiles.select("*", F.posexplode("low_items").alias("position", "one"))
@@ -98,7 +142,7 @@ def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame,
     """Add to each pair's count the baskets that one of its items set aside and the other is in."""
     per_item = set_aside.groupBy("item").agg(F.collect_list("basket"))
     for side in "ab":
-        pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"aside_{side}"), f"item_{side}")
+        pairs = streamed_lookup(pairs, per_item.toDF(f"item_{side}", f"aside_{side}"), f"item_{side}")
         pairs = pairs.withColumn(f"aside_{side}", F.coalesce(f"aside_{side}", F.array()))
     questions = (
         pairs.withColumn("aside", F.array_union("aside_a", "aside_b"))

@@ -61,6 +61,13 @@ def spread_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Dat
     return rows.repartition(min(tasks, MAX_TASKS), *columns)
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The number of small tasks that share so many narrow ``rows``, for a step whose rows were counted beforehand."""
+    size = int(MIN_BYTES_PER_ROW * rows)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK + 1)
+    return min(max(busy_cores, math.ceil(size / BYTES_PER_TASK)), MAX_TASKS)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind ``rows``. Spark's estimate of the rows themselves multiplies at every join."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
