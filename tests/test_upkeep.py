@@ -5,12 +5,13 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import FRIDAY, SATURDAY, SUNDAY, bag, data_files, frame
+from tests.support import FRIDAY, SATURDAY, SUNDAY, bag, data_files, frame, rows_read, task_metrics
 from tillhouse.datasets import AISLES, CLIENTS, DEPARTMENTS, LONG, ORDERS, RECORD_SCHEMA, schema_of
 from tillhouse.plans.bronze import land_records
 from tillhouse.plans.erasure import erase_deleted_clients, unerased_copies
 from tillhouse.plans.maintenance import maintain_silver
 from tillhouse.plans.silver import conform, store_snapshot
+from tillhouse.queries.upkeep import client_erasure
 from tillhouse.sources.csv_records import LandedRecords
 from tillhouse.sources.exports import read_export, write_export
 from tillhouse.storage import rewrites
@@ -35,6 +36,18 @@ def test_a_rewrite_that_broke_off_after_deleting_is_finished_by_the_next_writer(
     assert table.receipt(FRIDAY) == {"attempt": 4}
 
 
+def test_a_rewrite_reads_the_table_and_its_copy_once_each_and_shuffles_once(spark, lake, tmp_path):
+    table = lake.table("seen", schema_of(id=LONG), "ds")
+    table.append(spark.range(1010).selectExpr("id", f"date_add(DATE'{FRIDAY}', int(id >= 1000)) AS ds"))
+    table.seal([FRIDAY, SATURDAY], attempt=4)
+    with task_metrics(spark, tmp_path) as tasks:
+        rewrites.rewrite(table, [FRIDAY, SATURDAY], lambda rows: rows.where("id DIV 1000 = 0"))
+    assert rows_read(tasks) == 1010 + 1000
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) == 1000
+    assert bag(table.read()) == bag((number, FRIDAY) for number in range(1000))
+    assert table.receipt(FRIDAY) == table.receipt(SATURDAY) == {"attempt": 4}
+
+
 def test_a_rewrite_that_fails_before_its_copy_is_complete_leaves_none(spark, lake):
     store_snapshot(lake, CLIENTS, frame(spark, [(7, "Quirin", 2)], CLIENTS.schema), FRIDAY)
     with pytest.raises(Exception, match="made-up crash"):
@@ -105,3 +118,28 @@ def test_no_file_of_the_lake_still_names_an_erased_client(spark, lake):
     assert bag(read_export(lake, CLIENTS.name, SATURDAY)) == bag(clients[::2])
     assert lake.exports(CLIENTS.name).receipt(SATURDAY)["rows"] == 2
     assert erase_deleted_clients(lake, current).isEmpty()
+
+
+def test_a_search_of_landed_records_skips_other_datasets_and_all_but_the_headers(spark, lake, tmp_path):
+    dataset = "if(id < 100000, 'clients', 'orders')"
+    records = spark.range(200_000).selectExpr("id DIV 1000", dataset, f"DATE'{FRIDAY}'", "id % 1000", "string(id)")
+    landed = land_records(lake, records.toDF(*RECORD_SCHEMA.fieldNames()), [CLIENTS, ORDERS])
+    with task_metrics(spark, tmp_path) as tasks:
+        assert len(landed.where("dataset = 'clients' AND record_no = 0").collect()) == 100
+    assert rows_read(tasks) < 50_000
+
+
+def test_erasure_accounts_for_repeated_blank_null_and_undated_records_and_an_emptied_date(spark, tmp_path):
+    header = ",".join(CLIENTS.columns)
+    files = {
+        FRIDAY: [header, "1,Ann,2", "7,Quirin,2", "7,Quirin,2", ",Nobody,2", " ", None],
+        SATURDAY: [header, "7,Quirin,2"],
+        None: [header, "7,Quirin,2", "1,Ann,2"],
+    }
+    records = [(1, "clients", day, *line) for day, texts in files.items() for line in enumerate(texts)]
+    frame(spark, records, RECORD_SCHEMA).write.parquet(f"{tmp_path}/landed_csv.parquet")
+    current = [(1, "Ann", 2), (1, "Ann", 3), (None, "Nobody", 2)]
+    frame(spark, current, CLIENTS.schema).write.parquet(f"{tmp_path}/shop_clients.parquet")
+    assert bag(client_erasure(spark, str(tmp_path))) == bag(
+        [("clients", FRIDAY, 1, 2, 1, 2, 2), ("clients", SATURDAY, 1, 1, 1, 0, 0), ("clients", None, 1, 1, 0, 1, 0)]
+    )

@@ -66,14 +66,19 @@ def bronze_row_counts(lake: Lake, datasets: Sequence[Dataset], run_date: date) -
     return literal_rows(lake.spark, receipts, "dataset string, bronze_rows long").union(counted)
 
 
-def land_records(lake: Lake, records: DataFrame, datasets: Sequence[Dataset]) -> None:
-    """Keep the records of the datasets' files as they came, in place of earlier ones of the same run dates."""
+def land_records(lake: Lake, records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Keep the records of the datasets' files as they came, in place of earlier ones of the same run dates.
 
-    def land(dataset: Dataset) -> None:
+    Returns them as they are stored: by dataset and with the headers first, so that a search for either skips the rest.
+    """
+
+    def land(dataset: Dataset) -> DataFrame:
         landed = lake.landed_records(dataset.name)
-        landed.replace_dates_in(landed.gathered(records.where(F.col("dataset") == dataset.name)))
+        own = landed.gathered(records.where(F.col("dataset") == dataset.name))
+        dates = landed.replace_dates_in(own.sortWithinPartitions("ds", F.col("record_no") != 0))
+        return landed.read([*dates, None]).withColumn("dataset", F.lit(dataset.name))
 
-    run_each(lake.spark, land, datasets)
+    return union_all([records.limit(0), *run_each(lake.spark, land, datasets)])
 
 
 def export_tables(

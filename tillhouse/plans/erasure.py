@@ -21,13 +21,15 @@ from tillhouse.sources.csv_records import IS_DATA_RECORD, headers_of, with_colum
 from tillhouse.storage.dated_table import DatedTable
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.rewrites import Change, finish_rewrite, leftover_copies, rewrite
+from tillhouse.storage.rewrites import FILE_BYTES, Change, finish_rewrite, leftover_copies, rewrite
 from tillhouse.storage.scratch import materialize
 
 PERSONAL_DATASETS = (ORDERS, CLIENTS)
 
 _CLIENT_COLUMNS = {ORDERS.name: "client_id", CLIENTS.name: "id"}
 _CLIENT = "_client"
+# A task sorts the whole file that it writes, and raw text takes about ten times its stored size in memory.
+_RECORD_FILE_BYTES = FILE_BYTES // 4
 
 
 def erase_deleted_clients(lake: Lake, current_clients: DataFrame) -> DataFrame:
@@ -51,8 +53,8 @@ def erase_deleted_clients(lake: Lake, current_clients: DataFrame) -> DataFrame:
         with_client = partial(_with_client_of_record, dataset, materialize(_client_positions(landed.read(), dataset)))
         _erase_exports(lake, dataset, erased)
         _erase(lake.rejects(dataset), with_client, erased)
-        counts = _erase(landed, with_client, erased).toDF("ds", "erased_clients", "records_removed")
-        return counts.withColumn("dataset", F.lit(dataset.name))
+        counts = _erase(landed, with_client, erased, file_bytes=_RECORD_FILE_BYTES)
+        return counts.toDF("ds", "erased_clients", "records_removed").withColumn("dataset", F.lit(dataset.name))
 
     def erase_typed(dataset: Dataset) -> DataFrame:
         client = F.col(_CLIENT_COLUMNS[dataset.name])
@@ -85,7 +87,13 @@ def _tables_of(lake: Lake, dataset: Dataset) -> list[DatedTable]:
     return [lake.exports(dataset.name), lake.landed_records(dataset.name), lake.rejects(dataset), lake.silver(dataset)]
 
 
-def _erase(table: DatedTable, with_client: Change, erased: DataFrame, dates: list[date] | None = None) -> DataFrame:
+def _erase(
+    table: DatedTable,
+    with_client: Change,
+    erased: DataFrame,
+    dates: list[date] | None = None,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
     """Rewrite the dates that have rows of the ``erased``, and return their numbers of ``clients`` and ``rows``."""
     found = lookup(with_client(table.read(dates)), erased, _CLIENT, "left_semi").groupBy("ds")
     counts = materialize(found.agg(F.count_distinct(_CLIENT).alias("clients"), F.count("*").alias("rows")))
@@ -93,7 +101,7 @@ def _erase(table: DatedTable, with_client: Change, erased: DataFrame, dates: lis
     def without_them(rows: DataFrame) -> DataFrame:
         return lookup(with_client(rows), erased, _CLIENT, "left_anti").drop(_CLIENT)
 
-    rewrite(table, table.dates_in(counts), without_them)
+    rewrite(table, table.dates_in(counts), without_them, file_bytes)
     return counts
 
 

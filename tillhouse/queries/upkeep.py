@@ -9,16 +9,12 @@ from tillhouse.plans.bronze import land_records
 from tillhouse.plans.erasure import PERSONAL_DATASETS, erase_deleted_clients, erasure_account
 from tillhouse.plans.silver import conform_each
 from tillhouse.queries import inputs
-from tillhouse.session import run_together
 from tillhouse.sources.csv_records import LandedRecords
 
 
 def client_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed clients and orders, erase those of clients whom the source has deleted, and account for it."""
     lake, records = inputs.environment_for(spark, data_dir).lake, inputs.landed_csv(spark, data_dir)
-    run_together(
-        spark,
-        lambda: land_records(lake, records, PERSONAL_DATASETS),
-        lambda: conform_each(lake, LandedRecords(records, PERSONAL_DATASETS).feeds()),
-    )
+    landed = land_records(lake, records, PERSONAL_DATASETS)
+    conform_each(lake, LandedRecords(landed, PERSONAL_DATASETS).feeds())
     return erasure_account(lake, erase_deleted_clients(lake, inputs.table(spark, data_dir, CLIENTS)))

@@ -35,6 +35,8 @@ CSV_READ = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
+# A task reads at least one row group, and records are costly to parse.
+LANDED_RECORD_WRITE = {"parquet.block.size": str(8 * 2**20)}
 
 LANDED_RECORD_SCHEMA = schema_of(file_id=LONG, record_no=LONG, raw_text=TEXT)
 DOCUMENT_SCHEMA = schema_of(response_id=LONG, status=INT, body=TEXT)
@@ -61,7 +63,8 @@ class Lake:
 
     def landed_records(self, name: str) -> DatedTable:
         """Bronze: the CSV files of one dataset that another tool has landed, record by record."""
-        return DatedTable(self.root / "bronze" / "records" / name, LANDED_RECORD_SCHEMA)
+        folder = self.root / "bronze" / "records" / name
+        return DatedTable(folder, LANDED_RECORD_SCHEMA, write_options=LANDED_RECORD_WRITE)
 
     def documents(self) -> DatedTable:
         """Bronze: the stock service's accepted bodies, unchanged, one per line of JSON instead of one per file."""

@@ -41,7 +41,7 @@ def rewrite(table: DatedTable, dates: Collection[date | None], change: Change, f
         return
     copy, rows = _area(table).new_child("copy"), table.read(dates)
     try:
-        table.gathered(change(rows).select(*map(quoted, rows.columns))).write.mode("append").parquet(copy.path)
+        change(rows).select(*map(quoted, rows.columns)).write.mode("append").parquet(copy.path)
     except Exception:
         copy.remove()
         raise
@@ -76,7 +76,8 @@ def merge_small_files(
 
     counts = table.file_counts(dates)
     if uneven := [day for day, files in counts.items() if files > spare_files and is_uneven(day, files)]:
-        rewrite(table, uneven, lambda rows: rows, file_bytes)
+        # The size of the copy decides the number of files, and scattered rows take more room than gathered ones.
+        rewrite(table, uneven, table.gathered, file_bytes)
 
 
 @contextmanager
@@ -102,9 +103,11 @@ def _put_in_place(table: DatedTable) -> None:
     receipts = {day and date.fromisoformat(day): receipt for day, receipt in pending["receipts"]}
     rows = table.folder.spark.read.parquet((_area(table) / pending["copy"]).path)
     table = replace(table, schema=rows.drop(table.column).schema)
-    table.replace_dates_in(rows.repartitionByRange(pending["files"], table.column, row_hash(rows.columns)))
-    counts = dict(rows.groupBy(table.column).count().collect())
-    table.empty(receipts.keys() - counts.keys(), create=True)
+    written = table.replace_dates_in(rows.repartitionByRange(pending["files"], table.column, row_hash(rows.columns)))
+    # The write tells neither how many rows a date got nor whether any row was without a date.
+    needs_counts = None in receipts or any(receipt and "rows" in receipt for receipt in receipts.values())
+    counts = dict(rows.groupBy(table.column).count().collect()) if needs_counts else {}
+    table.empty(receipts.keys() - written - counts.keys(), create=True)
     for day, receipt in receipts.items():
         if receipt is not None:
             table.seal([day], **(receipt | {"rows": counts.get(day, 0)} if "rows" in receipt else receipt))
